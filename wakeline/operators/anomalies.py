@@ -105,13 +105,18 @@ def count_by_type() -> list:
     return [F.expr(f"count_if(anomaly_type = '{kind}')").alias(name) for kind, name in names.items()]
 
 
+def measure_turns(cleaned: DataFrame) -> DataFrame:
+    """Every report with what the speed and course rules judge it by."""
+    return per_vessel(cleaned.select(*RULE_INPUT_COLUMNS), _with_turns)
+
+
 def sweep_thresholds(
-    cleaned: DataFrame,
+    turns: DataFrame,
     knots: Sequence[int] = (30, 40, 50, 60, 80),
     degrees: Sequence[int] = (45, 90, 135),
     minutes: Sequence[int] = (1, 5, 15),
 ) -> DataFrame:
-    """How many events and vessels each setting of the speed and course rules would give.
+    """How many events and vessels each setting of the speed and course rules finds in :func:`measure_turns`.
 
     ``placeholder_events`` counts the events that rest on a "not available" code.
     """
@@ -132,8 +137,7 @@ def sweep_thresholds(
             coalesce(sum(events_{index}), 0) AS event_count, count_if(events_{index} > 0) AS vessel_count,
             coalesce(sum(placeholders_{index}), 0) AS placeholder_events)""")
     return (
-        per_vessel(cleaned.select(*RULE_INPUT_COLUMNS), _with_turns)
-        .groupBy("mmsi")
+        turns.groupBy("mmsi")
         .agg(*vessel_counts)
         .agg(F.expr(f"array({', '.join(totals)}) AS settings"))
         .select(F.inline("settings"))

@@ -127,7 +127,7 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-12,
     chunk_edges: int = EDGES_PER_CHUNK,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node`` over directed edges with a positive ``weight``.
@@ -139,12 +139,13 @@ def page_rank(
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"), F.count("*").alias("out_degree"))
     links = edges.join(outgoing, "src").selectExpr("src", "dst", "weight / out_weight AS share", "out_degree")
+    tasks = edges.count() // chunk_edges + 1
     push = partial(_push_locally, damping=damping, tolerance=tolerance, chunk_edges=chunk_edges)
     scores, unsettled = nodes.selectExpr("node", "1D AS score", "1D AS waiting"), 1.0
     while unsettled > tolerance:
         received = (
             links.join(scores.where("waiting > 0").selectExpr("node AS src", "waiting"), "src")
-            .hint("rebalance", "src")
+            .repartition(tasks, "src")
             .mapInArrow(push, "node long, score double, waiting double")
         )
         scores, unsettled = materialize_with(

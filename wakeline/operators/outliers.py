@@ -87,7 +87,12 @@ def _accepted(fixes: np.ndarray, starts: np.ndarray, max_kph: float) -> np.ndarr
 
 def walk_tracks(positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float) -> DataFrame:
     """Keep the reachable positions of each group of integer ``keys``. One task walks each group."""
+    return _walk_partitions(positions.repartition(*keys), keys, order, max_kph)
 
+
+def _walk_partitions(
+    positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float
+) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
@@ -96,7 +101,7 @@ def walk_tracks(positions: DataFrame, keys: Sequence[str], order: Sequence[Colum
             yield kept.slice(len(anchor)).drop_columns(list(_FIX.names))
             anchor = [kept.slice(kept.num_rows - 1)]
 
-    ordered = positions.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ordered = positions.sortWithinPartitions(*keys, *order)
     return _with_fix_columns(ordered).mapInArrow(walk, positions.schema)
 
 
@@ -118,7 +123,7 @@ def _guess_anchors(fixes: np.ndarray, max_kph: float) -> list[Fix]:
 
 
 def _try_anchors(
-    blocks: DataFrame, anchors: Mapping[Block, set[Fix]] | None, max_kph: float
+    blocks: DataFrame, split: SplitGroups, anchors: Mapping[Block, set[Fix]] | None, max_kph: float
 ) -> Iterator[tuple[Block, Fix, int | None, Fix]]:
     """Walk blocks from given or guessed anchors: block, anchor, first accepted ``place`` and exit anchor."""
 
@@ -144,7 +149,7 @@ def _try_anchors(
         wanted = _small_table(blocks, list(anchors), _BLOCK_KEYS)
         blocks = blocks.where(F.col(BLOCK).between(min(numbers), max(numbers))).join(wanted, list(_BLOCK_KEYS), "semi")
     points = _with_fix_columns(blocks).select(*_BLOCK_KEYS, "place", *_FIX.names)
-    ordered = points.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS, "place")
+    ordered = split.spread(points).sortWithinPartitions(*_BLOCK_KEYS, "place")
     for row in ordered.mapInArrow(walk, ", ".join(map(" ".join, fields.items()))).collect():
         yield tuple(row[:2]), tuple(row[2:5]), row.entry or None, tuple(row[6:])
 
@@ -153,7 +158,7 @@ def _small_table(like: DataFrame, rows: Sequence[tuple], columns: Sequence[str])
     return F.broadcast(like.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(columns))))
 
 
-def _first_accepted_places(blocks: DataFrame, max_kph: float) -> dict[Block, int]:
+def _first_accepted_places(blocks: DataFrame, split: SplitGroups, max_kph: float) -> dict[Block, int]:
     """The first accepted ``place`` of every block that has one.
 
     Only a few anchors per block leave the executors, and :class:`SplitGroups` bounds the blocks.
@@ -161,7 +166,7 @@ def _first_accepted_places(blocks: DataFrame, max_kph: float) -> dict[Block, int
     origins = _with_fix_columns(blocks.where("place = 1")).select("mmsi", *_FIX.names).collect()
     verified = {row.mmsi: tuple(row[1:]) for row in origins}
     exits = defaultdict(set)
-    for block, _, _, latest in _try_anchors(blocks, None, max_kph):
+    for block, _, _, latest in _try_anchors(blocks, split, None, max_kph):
         exits[block].add(latest)
     unsettled = {mmsi: sorted(block for block in exits if block[0] == mmsi) for mmsi in verified}
     entries = {waiting[0]: 1 for waiting in unsettled.values()}
@@ -175,7 +180,7 @@ def _first_accepted_places(blocks: DataFrame, max_kph: float) -> dict[Block, int
             for block, fix in {*guesses, *((block, verified[mmsi]) for block in near)} - walks.keys():
                 anchors[block].add(fix)
         exits.clear()
-        for block, anchor, entry, latest in _try_anchors(blocks, dict(anchors), max_kph):
+        for block, anchor, entry, latest in _try_anchors(blocks, split, dict(anchors), max_kph):
             walks[block, anchor] = entry, latest
             exits[block].add(latest)
         for mmsi, waiting in unsettled.items():
@@ -196,11 +201,12 @@ def reachable_positions(positions: DataFrame, max_kph: float = MAX_SPEED_KPH) ->
         if not isinstance(sequencer, SplitGroups):
             return walk_tracks(rows, ["mmsi"], order, max_kph)
         blocks = sequencer.number(rows, order, "place")
-        entries = [(*block, place) for block, place in _first_accepted_places(blocks, max_kph).items()]
+        entries = [(*block, place) for block, place in _first_accepted_places(blocks, sequencer, max_kph).items()]
         if not entries:
             return rows.limit(0)
         entered = blocks.join(_small_table(blocks, entries, (*_BLOCK_KEYS, "entry")), list(_BLOCK_KEYS))
-        return walk_tracks(entered.where("place >= entry"), _BLOCK_KEYS, ["place"], max_kph).select(*rows.columns)
+        from_entry = sequencer.spread(entered.where("place >= entry"))
+        return _walk_partitions(from_entry, _BLOCK_KEYS, ["place"], max_kph).select(*rows.columns)
 
     return per_vessel(positions.dropna(subset=["position_timestamp", "lat", "lon"]), keep_reachable)
 

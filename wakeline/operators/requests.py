@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import is_readable_time, to_utc
 from wakeline.operators import lookups
 from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details
+from wakeline.operators.columns import computed_once
 from wakeline.operators.map_layers import EMPTY_COLLECTION, EMPTY_MAP, feature_collection, map_view
 from wakeline.operators.outliers import MAX_SPEED_KPH, positions_of, walk_tracks
 from wakeline.operators.sequencing import Sequencer, WholeGroups, forget_skew, per_key, per_vessel
@@ -62,7 +63,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     in_effect |= {name: F.col(name) for name in ("max_points", "page_limit", "page_no")}
     is_ok = F.col("status") == OK
     parameters = (F.when(is_ok, value).alias(name) for name, value in in_effect.items())
-    return used.withColumn("status", status).select("request_id", "endpoint", "mmsi", "status", *parameters)
+    return computed_once(used, status=status).select("request_id", "endpoint", "mmsi", "status", *parameters)
 
 
 def _valid_requests(requests: DataFrame, *endpoints: str) -> DataFrame:

@@ -110,9 +110,12 @@ class SplitGroups(Sequencer):
 
     The tables broadcast here hold one row per block. Heavy keys and blocks are both sized as a
     share of the input, so their number is a small multiple of the shuffle partitions at any scale.
+    Blocks go to a fixed number of ``tasks``; adaptive execution would merge them again when they
+    compress well, as the rows of one vessel do.
     """
 
     task_rows: int
+    tasks: int
 
     def count_peers(self, rows, by, name, **aggregates):
         group = [self.key, *by]
@@ -129,7 +132,7 @@ class SplitGroups(Sequencer):
         keys = [self.key, *order, "_origin"]
         blocks = materialize(
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*keys)
+            .repartitionByRange(self.tasks, *keys)
             .sortWithinPartitions(*keys)
             .withColumns({BLOCK: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
             .drop("_origin"),
@@ -151,7 +154,8 @@ class SplitGroups(Sequencer):
         size = max(self._block_rows(), reach)
         home = f"{number} DIV {size}"
         overlapping = rows.withColumn(BLOCK, F.expr(f"explode(sequence({home}, ({number} + {reach}) DIV {size}))"))
-        return derive(overlapping, Window.partitionBy(self.key, BLOCK).orderBy(number)).where(f"{BLOCK} = {home}")
+        window = Window.partitionBy(self.key, BLOCK).orderBy(number)
+        return derive(self.spread(overlapping), window).where(f"{BLOCK} = {home}")
 
     def accumulate(self, rows, number, sums=(), latest=()):
         if BLOCK not in rows.columns:
@@ -173,7 +177,7 @@ class SplitGroups(Sequencer):
             )
         )
         return (
-            _accumulate_within(rows, [self.key, BLOCK], number, sums, latest)
+            _accumulate_within(self.spread(rows), [self.key, BLOCK], number, sums, latest)
             .join(F.broadcast(carried), [self.key, BLOCK])
             .withColumns(
                 {name: F.expr(f"_carried.{name} + {name}") for name in sums}
@@ -182,6 +186,10 @@ class SplitGroups(Sequencer):
             .drop("_carried")
         )
 
+    def spread(self, rows: DataFrame, block: str = BLOCK) -> DataFrame:
+        """Bring the rows of each block together in one of the tasks."""
+        return rows.repartition(self.tasks, self.key, block)
+
     def _block_rows(self) -> int:
         return math.ceil(self.task_rows / _BLOCKS_PER_TASK)
 
@@ -191,10 +199,11 @@ class SplitGroups(Sequencer):
 
 @dataclass(frozen=True)
 class Skew:
-    """Which keys of a table hold more than ``task_rows`` rows."""
+    """Which keys of a table hold more than ``task_rows`` rows, and how many tasks to share them among."""
 
     heavy_keys: list
     task_rows: int
+    heavy_tasks: int
     has_light_keys: bool = True
 
 
@@ -203,12 +212,12 @@ def measure_skew(rows: DataFrame, key: str) -> Skew:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     share = float(spark.conf.get(MAX_SHARE_SETTING, str(1 / tasks)))
-    task_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    largest = sizes.where(f"count > {task_rows}").orderBy(F.desc("count")).take(math.ceil(1 / share))
-    if largest:
-        task_rows = max(task_rows, math.ceil(rows.count() * share))
-    return Skew([value for value, size in largest if size > task_rows], task_rows)
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count()
+    largest = dict(sizes_and_total.where(f"count > {min_rows}").orderBy(F.desc("count")).take(math.ceil(1 / share) + 1))
+    task_rows = max(min_rows, math.ceil(largest.pop(None, 0) * share))
+    heavy = {value: size for value, size in largest.items() if size > task_rows}
+    return Skew(list(heavy), task_rows, min(tasks, math.ceil(_BLOCKS_PER_TASK * sum(heavy.values()) / task_rows)))
 
 
 def _remember(rows: DataFrame, key: str, skew: Skew) -> DataFrame:
@@ -232,7 +241,7 @@ def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], Dat
     if not skew.heavy_keys:
         result = job(rows, WholeGroups(key))
     elif not skew.has_light_keys:
-        result = job(rows, SplitGroups(key, skew.task_rows)).drop(BLOCK)
+        result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK)
     else:
         is_heavy = F.col(key).isin(skew.heavy_keys)
         light = _remember(rows.where(~is_heavy), key, replace(skew, heavy_keys=[]))

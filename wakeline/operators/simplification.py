@@ -52,13 +52,15 @@ def _shape_points(points: np.ndarray, starts: np.ndarray, limit_km: float) -> np
 
 
 def _simplify_spans(points: DataFrame, keys: list[str], limit_km: float) -> DataFrame:
+    """Simplify each span of points that are already partitioned by the spans' ``keys``."""
+
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in whole_groups(batches, keys):
             plane = spans["x"].to_numpy() + 1j * spans["y"].to_numpy()
             kept = _shape_points(plane, group_starts(spans, keys), limit_km)
             yield from spans.select(list(_OUTPUT)).filter(kept).to_batches()
 
-    ordered = points.repartition(*keys).sortWithinPartitions(*keys, "position_sequence")
+    ordered = points.sortWithinPartitions(*keys, "position_sequence")
     return ordered.mapInArrow(simplify, points.select(*_OUTPUT).schema)
 
 
@@ -94,8 +96,8 @@ def _split_spans(points: DataFrame, spans: DataFrame, stretch: int, limit_km: fl
     )
 
 
-def _simplify_heavy_tracks(points: DataFrame, task_rows: int, limit_km: float) -> DataFrame:
-    points = materialize(points, "track-points")
+def _simplify_heavy_tracks(points: DataFrame, split: SplitGroups, limit_km: float) -> DataFrame:
+    points, task_rows = materialize(points, "track-points"), split.task_rows
     too_long = F.expr(f"b.place - a.place > {task_rows}")
     ends = points.groupBy("mmsi").agg(F.expr(f"min({_CORNER}) AS a"), F.expr(f"max({_CORNER}) AS b"))
     spans = materialize(ends, "spans")
@@ -105,7 +107,7 @@ def _simplify_heavy_tracks(points: DataFrame, task_rows: int, limit_km: float) -
         halves = _split_spans(points, long_spans, task_rows, limit_km)
         spans = materialize(spans.where(~too_long).union(halves).union(ends).distinct(), "spans")
     in_spans = _points_in_spans(points, spans, task_rows).select(*points.columns, F.col("a.place").alias("span"))
-    return _simplify_spans(in_spans, ["mmsi", "span"], limit_km).distinct()
+    return _simplify_spans(split.spread(in_spans, "span"), ["mmsi", "span"], limit_km).distinct()
 
 
 def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5) -> DataFrame:
@@ -113,8 +115,8 @@ def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5) -> DataFrame:
 
     def simplify(points: DataFrame, sequencer: Sequencer) -> DataFrame:
         if isinstance(sequencer, SplitGroups):
-            return _simplify_heavy_tracks(points, sequencer.task_rows, limit_km)
-        return _simplify_spans(points, ["mmsi"], limit_km)
+            return _simplify_heavy_tracks(points, sequencer, limit_km)
+        return _simplify_spans(points.repartition("mmsi"), ["mmsi"], limit_km)
 
     on_map = tracks.where("abs(lat) < 90").select(*_OUTPUT, mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
     return per_vessel(on_map, simplify)

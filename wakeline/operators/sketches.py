@@ -70,11 +70,13 @@ def heavy_reporters(raw: DataFrame, share: float = 0.002) -> DataFrame:
     input order. Sketches are merged in two levels, so no task has to read them all.
     """
     tracked, listed = math.ceil(35 / share), math.ceil(2 / share)
+    # The last merge has a constant group because without one it fails on tasks that hold no sketch.
     return (
         raw.where("mmsi IS NOT NULL")
         .select("mmsi", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(mmsi, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total_rows")
         .where(f"count > {0.75 * share} * total_rows")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import KNOTS_PER_KPH, course_change, great_circle_km, mercator_km, point
 from wakeline.functions.ordering import report_order
 from wakeline.functions.times import hours_between
+from wakeline.operators.columns import computed_once
 from wakeline.operators.sequencing import Sequencer, per_vessel, with_skew
 from wakeline.schemas import MOTION_COLUMNS
 
@@ -106,23 +107,18 @@ def _measure_legs(positions: DataFrame, window: WindowSpec, distance: Distance)
         "prev_cog": F.when(F.expr("place = 1"), F.col("head.cog")).otherwise(F.lag("cog").over(window)),
     }
     recent_knots = F.sum(F.zeroifnull("calculated_speed_knots")).over(window.rowsBetween(1 - RECENT_POSITIONS, 0))
-    return (
-        positions.withColumns(before)
-        .withColumns(
-            {
-                "position_sequence": F.expr("place + coalesce(head.sequence, 0)"),
-                "hours_since_prev_position": hours_between("prev_position_timestamp", "position_timestamp"),
-                "distance_km_from_prev": distance("prev_lat", "prev_lon", "lat", "lon"),
-                "course_change_degrees": course_change("prev_cog", "cog"),
-            }
-        )
-        .withColumn("calculated_speed_knots", leg_speed("distance_km_from_prev"))
-        .withColumns(
-            {
-                "speed_difference_knots": F.expr("abs(double(sog) - calculated_speed_knots)"),
-                "recent_knots": recent_knots + F.expr("coalesce(get(head.speed_sums, try_cast(place - 1 AS int)), 0)"),
-            }
-        )
+    legs = computed_once(
+        positions.withColumns(before),
+        hours_since_prev_position=hours_between("prev_position_timestamp", "position_timestamp"),
+        distance_km_from_prev=distance("prev_lat", "prev_lon", "lat", "lon"),
+    ).withColumn("calculated_speed_knots", leg_speed("distance_km_from_prev"))
+    return legs.withColumns(
+        {
+            "position_sequence": F.expr("place + coalesce(head.sequence, 0)"),
+            "course_change_degrees": course_change("prev_cog", "cog"),
+            "speed_difference_knots": F.expr("abs(double(sog) - calculated_speed_knots)"),
+            "recent_knots": recent_knots + F.expr("coalesce(get(head.speed_sums, try_cast(place - 1 AS int)), 0)"),
+        }
     )
 
 

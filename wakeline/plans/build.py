@@ -12,6 +12,11 @@ from wakeline.sources.warehouse import Warehouse
 ALL_MODELS = (*MODELS, MART)
 
 
+def publish_if_sound(warehouse: Warehouse, anomaly_checks: Sequence[Outcome]) -> Outcome:
+    """Publish the mart, unless one of the checks on the stored anomalies has failed."""
+    return Outcome(MART, BUILT, publish_mart(warehouse).count()) if succeeded(anomaly_checks) else Outcome(MART, SKIPPED)
+
+
 def build_steps(
     warehouse: Warehouse, run: Run, settings: Settings = Settings(), models: Collection[str] = ALL_MODELS
 ) -> Iterator[Outcome]:
@@ -25,25 +30,19 @@ def build_steps(
     journal = Journal(warehouse, run)
 
     def built(name: str) -> list[Outcome]:
-        stored = MODELS[name].rebuild(warehouse, warehouse[MODELS[name].source].read(), run, settings)
-        return [Outcome(name, BUILT, stored.count())]
+        return [Outcome(name, BUILT, MODELS[name].rebuild(warehouse, run, settings).count())]
 
     def checked(name: str) -> list[Outcome]:
         task = f"{name}-checks"
         return journal.recall(task) or journal.record(task, MODELS[name].check(warehouse, settings))
 
-    def published() -> list[Outcome]:
-        if not succeeded(checked(ANOMALIES)):
-            return [Outcome(MART, SKIPPED)]
-        return [Outcome(MART, BUILT, publish_mart(warehouse).count())]
-
     for name, model in MODELS.items():
         if name in models:
             yield from journal.recall(name) or journal.record(name, built(name))
         if model.checks() and (name in models or (name == ANOMALIES and MART in models)):
             yield from checked(name)
     if MART in models or (ANOMALIES in models and warehouse[MART].exists()):
-        yield from journal.recall(MART) or journal.record(MART, published())
+        yield from journal.recall(MART) or journal.record(MART, [publish_if_sound(warehouse, checked(ANOMALIES))])
 
 
 def build_models(

@@ -20,6 +20,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_text", "problem", "ingested_at")
 # Load reports count progress in chunks of this many rows.
 CHUNK_ROWS = 5000
 
+_RAW_COMMENT = "Position reports as they were delivered"
+
 
 def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
     """Parse once and write once; the two outcomes land in two folders, which become the two tables."""
@@ -34,7 +36,7 @@ def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
     parsed.write.partitionBy("target").parquet(folder.path)
     for name, columns in ((QUARANTINE, QUARANTINE_COLUMNS), (RAW, (*RAW_COLUMNS, "ingested_at", "file_name"))):
         warehouse[name].adopt((folder / f"target={name}").make_folder().path, parsed.select(*columns).schema)
-    warehouse[RAW].publish("Position reports as they were delivered")
+    warehouse[RAW].publish(_RAW_COMMENT)
 
 
 def _file_counts(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
@@ -58,7 +60,7 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
     result, which is also added to the load log, has one row per file.
     """
     spark, run = warehouse.spark, run or Run()
-    present = [path for path in map(str, paths) if Location(spark, path).names()]
+    present = [path for path in map(str, paths) if Location(spark, path).has_content()]
     missing = [PurePosixPath(path).name for path in map(str, paths) if path not in present]
     report = (
         spark.range(1, numPartitions=1)
@@ -75,9 +77,11 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
         "target_table": F.lit(warehouse[RAW].qualified_name),
     }
     warehouse[LOAD_LOG].append(report.withColumns(context), run.run_id)
-    return warehouse[LOAD_LOG].read().where(F.col("run_id") == run.run_id)
+    return warehouse[LOAD_LOG].read([run.run_id])
 
 
 def append_delivery(warehouse: Warehouse, reports: DataFrame, delivery_id: str) -> bool:
     """Add raw reports to the raw table unless that delivery is in it already; True if they were added."""
-    return warehouse[RAW].append(reports, delivery_id)
+    added = warehouse[RAW].append(reports, delivery_id)
+    warehouse[RAW].publish(_RAW_COMMENT)
+    return added

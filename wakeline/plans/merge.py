@@ -18,16 +18,18 @@ from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_rep
 from wakeline.operators.lookups import SUMMARY_COLUMNS, newest_reports
 from wakeline.operators.sequencing import forget_skew, with_skew
 from wakeline.operators.tracks import build_tracks, track_heads
+from wakeline.plans.build import publish_if_sound
 from wakeline.plans.ingest import append_delivery
-from wakeline.plans.models import ANOMALIES, CLEANED, MART, MODELS, TRACKS, Settings, publish_mart
-from wakeline.plans.runs import BUILT, SKIPPED, Outcome, Run, succeeded
+from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS, Settings
+from wakeline.plans.runs import Outcome, Run
 from wakeline.schemas import REPORT_COLUMNS
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, scratch_scope
 from wakeline.sources.warehouse import Table, Warehouse, by_key
 
 SUMMARIES, ANOMALY_CHANGES = "summaries", "anomaly_changes"
 
 _EVENT = ("mmsi", "position_timestamp", "anomaly_type", "details")
+_SAME_REPORT = ["mmsi", "basedatetime"]
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,9 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
     if table.includes(delivery.delivery_id):
         return
     arrived = materialize(model.stamp(clean_reports(delivery.reports, settings.strict), run), "delivery")
+    keys = materialize(arrived.select(*_SAME_REPORT).distinct(), "delivered-keys")
     days = model.layout.partitions_of(arrived)
-    stored, same_report = table.read(days.__contains__), ["mmsi", "basedatetime"]
-    repeated, untouched = (stored.join(arrived.select(*same_report), same_report, how) for how in ("semi", "anti"))
+    repeated, untouched = (table.read(days).join(keys, _SAME_REPORT, how) for how in ("semi", "anti"))
     judged = model.stamp(reflag_reports(forget_skew(arrived.unionByName(repeated))), run)
     table.replace_partitions(judged.unionByName(untouched), days, delivery.delivery_id)
 
@@ -62,89 +64,96 @@ def merge_tracks(warehouse: Warehouse, delivery: Delivery, run: Run, settings: S
     table, model = warehouse[TRACKS], MODELS[TRACKS]
     if table.includes(delivery.delivery_id):
         return
+    cleaned = _cleaned_with(warehouse, delivery)
     changes = materialize(
         typed_reports(delivery.reports).groupBy("mmsi").agg(F.min("base_datetime").alias("changed_from")), "changes"
     )
     unchanged = table.read().join(changes, "mmsi").where("position_timestamp < changed_from")
     heads = materialize(changes.join(track_heads(unchanged), "mmsi", "left"), "track-heads")
-    first_day = heads.selectExpr("min(coalesce(string(date(head.time)), ''))").first()[0]
+    # A vessel without a head had no usable report before the change, so its track starts there.
+    cuts = heads.selectExpr("mmsi", "coalesce(head.time + INTERVAL 1 MICROSECOND, changed_from) AS redo_from")
+    earliest = cuts.agg(F.min("redo_from")).first()[0]
 
-    def after_heads(source: DataFrame, time: str) -> DataFrame:
-        marked = source.join(heads.selectExpr("mmsi", "head.time AS head_time", "true AS redone"), "mmsi", "left")
-        return marked.withColumn("redone", F.expr(f"redone IS TRUE AND ({time} <= head_time) IS NOT TRUE"))
-
-    def from_first_day(day: str) -> bool:
-        return first_day is not None and day >= first_day
-
-    reports = with_skew(_cleaned_with(warehouse, delivery).read(from_first_day))
-    reports = after_heads(reports, "base_datetime").where("redone")
+    reports = with_skew(cleaned.read_days(earliest)).join(cuts, "mmsi").where("base_datetime >= redo_from")
     days = MODELS[CLEANED].layout.partitions_of(reports)
     redone = model.stamp(build_tracks(reports, settings.distance, heads), run)
-    kept = after_heads(table.read(days.__contains__), "position_timestamp").where("NOT redone")
-    table.replace_partitions(redone.unionByName(kept.select(*redone.columns)), days, delivery.delivery_id)
+    kept = table.read(days).join(cuts, "mmsi", "left").where("(position_timestamp >= redo_from) IS NOT TRUE")
+    table.replace_partitions(redone.unionByName(kept.drop("redo_from")), days, delivery.delivery_id)
+
+
+def _slots_around(reports: DataFrame, seconds: int) -> DataFrame:
+    """The reports' own slots and the next ones, which are ``affected``, and the ones before as context."""
+    return (
+        reports.selectExpr("mmsi", "base_datetime", "explode(array(-1, 0, 1)) AS shift")
+        .groupBy("mmsi", (slot_of("base_datetime", seconds) + F.col("shift")).alias("slot"))
+        .agg(F.expr("max(shift) >= 0 AS affected"))
+    )
+
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    added, retracted = new.exceptAll(old), old.exceptAll(new)
+    return added.withColumn("change_type", F.lit("added")).union(retracted.withColumn("change_type", F.lit("retracted")))
 
-def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings = Settings()) -> DataFrame:
-    """Update the anomaly table, and return the events ``added`` and ``retracted``, which are logged too.
+
+def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings = Settings()) -> None:
+    """Update the anomaly table, and log the differences for :func:`anomaly_changes`.
 
     A report affects only the events of its vessel from its own time to one turn window later. Time
     is cut into slots of that length, and just the slots around delivered reports are judged again.
     """
-    table, model, log = warehouse[ANOMALIES], MODELS[ANOMALIES], warehouse[ANOMALY_CHANGES]
-    if not table.includes(delivery.delivery_id):
-        seconds = max(settings.rules.turn_seconds, 1)
-        slots = materialize(
-            typed_reports(delivery.reports)
-            .selectExpr("mmsi", "base_datetime", "explode(array(-1, 0, 1)) AS shift")
-            .groupBy("mmsi", (slot_of("base_datetime", seconds) + F.col("shift")).alias("slot"))
-            .agg(F.expr("max(shift) >= 0 AS affected")),
-            "slots",
-        )
-        span = F.sequence(slot_start("slot", seconds).cast("date"), slot_start("slot + 1", seconds).cast("date"))
-        days = model.layout.partitions_of(slots.select(F.explode(span).alias("position_timestamp")))
-
-        def within(rows: DataFrame, time: str, chosen: DataFrame, how: str = "semi") -> DataFrame:
-            return rows.withColumn("slot", slot_of(time, seconds)).join(chosen, ["mmsi", "slot"], how).drop("slot")
-
-        reports = with_skew(_cleaned_with(warehouse, delivery).read(days.__contains__))
-        events = detect_anomalies(within(reports, "base_datetime", slots), settings.rules)
-        affected, stored = slots.where("affected"), table.read(days.__contains__)
-        new = materialize(within(events, "position_timestamp", affected).select(*_EVENT), "events")
-        old = within(stored, "position_timestamp", affected).select(*_EVENT)
-        changes = (
-            new.exceptAll(old)
-            .withColumn("change_type", F.lit("added"))
-            .union(old.exceptAll(new).withColumn("change_type", F.lit("retracted")))
-        )
-        log.append(changes.withColumn("delivery_id", F.lit(delivery.delivery_id)), delivery.delivery_id)
-        kept = within(stored, "position_timestamp", affected, "anti")
-        table.replace_partitions(model.stamp(new, run).unionByName(kept), days, delivery.delivery_id)
-    return log.read().where(F.col("delivery_id") == delivery.delivery_id)
-
-
-def store_summaries(warehouse: Warehouse, cleaned: DataFrame, delivery_id: str = "initial") -> None:
+    table, model, seconds = warehouse[ANOMALIES], MODELS[ANOMALIES], max(settings.rules.turn_seconds, 1)
+    if table.includes(delivery.delivery_id):
+        return
+    cleaned = _cleaned_with(warehouse, delivery)
+    slots = materialize(_slots_around(typed_reports(delivery.reports), seconds), "slots")
+    span = F.sequence(slot_start("slot", seconds).cast("date"), slot_start("slot + 1", seconds).cast("date"))
+    days = model.layout.partitions_of(slots.select(F.explode(span).alias("position_timestamp")))
+
+    def within(rows: DataFrame, time: str, chosen: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.withColumn("slot", slot_of(time, seconds)).join(chosen, ["mmsi", "slot"], how).drop("slot")
+
+    affected = slots.where("affected")
+    events = detect_anomalies(within(with_skew(cleaned.read(days)), "base_datetime", slots), settings.rules)
+    new = materialize(within(events, "position_timestamp", affected), "events")
+    old, kept = (within(table.read(days), "position_timestamp", affected, how) for how in ("semi", "anti"))
+    changes = _differences(old.select(*_EVENT), new.select(*_EVENT))
+    warehouse[ANOMALY_CHANGES].append(changes.withColumn("delivery_id", F.lit(delivery.delivery_id)), delivery.delivery_id)
+    table.replace_partitions(model.stamp(new, run).unionByName(kept), days, delivery.delivery_id)
+
+
+def anomaly_changes(warehouse: Warehouse, delivery_id: str) -> DataFrame:
+    """The events that merging a delivery ``added`` or ``retracted``, one row per copy."""
+    return warehouse[ANOMALY_CHANGES].read([delivery_id])
+
+
+def store_summaries(warehouse: Warehouse, cleaned: DataFrame) -> None:
     """Replace the summary table. It keeps each vessel's whole newest report, to settle later ties."""
-    newest = newest_reports(cleaned).select(*REPORT_COLUMNS)
-    changed = newest.withColumns({"outcome": F.lit("inserted"), "delivery_id": F.lit(delivery_id)})
-    warehouse[SUMMARIES].replace(changed, by_key("mmsi"), delivery_id)
-
-
-def upsert_summaries(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Let delivered reports replace older summaries, and return all with this delivery's ``outcome``."""
-    table, delivery_id = warehouse[SUMMARIES], F.lit(delivery.delivery_id)
-    if not table.includes(delivery.delivery_id):
-        arrived = materialize(newest_reports(typed_reports(delivery.reports)).select(*REPORT_COLUMNS), "summaries")
-        stored = table.read().join(arrived.select("mmsi"), "mmsi", "semi").select(*REPORT_COLUMNS)
-        shown = F.struct(*SUMMARY_COLUMNS[:-1], "base_datetime")
-        outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") != shown, "updated").otherwise("unchanged")
-        changed = (
-            newest_reports(stored.union(arrived))
-            .join(stored.select("mmsi", shown.alias("before")), "mmsi", "left")
-            .select(*REPORT_COLUMNS, outcome.alias("outcome"), delivery_id.alias("delivery_id"))
-        )
-        table.upsert(materialize(changed, "summaries"), ["mmsi"], by_key("mmsi"), delivery.delivery_id)
+    newest = newest_reports(cleaned).selectExpr(*REPORT_COLUMNS, "'inserted' AS outcome", "string(NULL) AS delivery_id")
+    warehouse[SUMMARIES].replace(newest, by_key("mmsi"))
+
+
+def upsert_summaries(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Let delivered reports replace the summaries that they follow in report order, and add new vessels."""
+    table = warehouse[SUMMARIES]
+    if table.includes(delivery.delivery_id):
+        return
+    arrived = materialize(newest_reports(typed_reports(delivery.reports)).select(*REPORT_COLUMNS), "summaries")
+    stored = table.read().join(arrived.select("mmsi"), "mmsi", "semi").select(*REPORT_COLUMNS)
+    shown = F.struct(*(name for name in SUMMARY_COLUMNS if name in REPORT_COLUMNS), "base_datetime")
+    outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") != shown, "updated").otherwise("unchanged")
+    changed = (
+        newest_reports(stored.union(arrived))
+        .join(stored.select("mmsi", shown.alias("before")), "mmsi", "left")
+        .select(*REPORT_COLUMNS, outcome.alias("outcome"), F.lit(delivery.delivery_id).alias("delivery_id"))
+    )
+    table.upsert(materialize(changed, "summaries"), ["mmsi"], by_key("mmsi"), delivery.delivery_id)
+
+
+def summaries_after(warehouse: Warehouse, delivery_id: str) -> DataFrame:
+    """All summaries, each with the ``outcome`` that the latest delivery had for it."""
     outcome = F.when(F.col("delivery_id") == delivery_id, F.col("outcome")).otherwise("unchanged")
-    return table.read().withColumnRenamed("base_datetime", "last_seen").select(*SUMMARY_COLUMNS, outcome.alias("outcome"))
+    stored = warehouse[SUMMARIES].read().withColumnRenamed("base_datetime", "last_seen")
+    return stored.select(*SUMMARY_COLUMNS, outcome.alias("outcome"))
 
 
 def apply_delivery(
@@ -153,12 +162,12 @@ def apply_delivery(
     """Carry a delivery through every table of a built warehouse, check them, and move the mart on."""
     run = run or Run()
     append_delivery(warehouse, delivery.reports, delivery.delivery_id)
-    for merge in (merge_cleaned, merge_tracks, merge_anomalies):
-        merge(warehouse, delivery, run, settings)
-    if warehouse[SUMMARIES].exists():
-        upsert_summaries(warehouse, delivery)
+    with scratch_scope(warehouse.spark):
+        for merge in (merge_cleaned, merge_tracks, merge_anomalies):
+            merge(warehouse, delivery, run, settings)
+        if warehouse[SUMMARIES].exists():
+            upsert_summaries(warehouse, delivery)
     for model in MODELS.values():
         model.publish(warehouse)
-    gate = MODELS[ANOMALIES].check(warehouse, settings)
-    mart = Outcome(MART, BUILT, publish_mart(warehouse).count()) if succeeded(gate) else Outcome(MART, SKIPPED)
-    return [*MODELS[TRACKS].check(warehouse, settings), *gate, mart]
+    anomaly_checks = MODELS[ANOMALIES].check(warehouse, settings)
+    return [*MODELS[TRACKS].check(warehouse, settings), *anomaly_checks, publish_if_sound(warehouse, anomaly_checks)]

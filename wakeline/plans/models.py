@@ -18,6 +18,7 @@ from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.tracks import CONTINUITY_VALUES, MOVEMENT_VALUES, Distance, build_tracks
 from wakeline.plans.ingest import RAW
 from wakeline.plans.runs import FAILED, PASSED, Outcome, Run
+from wakeline.sources.scratch import scratch_scope
 from wakeline.sources.warehouse import Layout, Warehouse, by_day
 
 CLEANED, TRACKS, ANOMALIES, MART = "cleaned", "tracks", "anomalies", "mart"
@@ -59,9 +60,15 @@ class Model:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     analyze: bool = False
 
-    def rebuild(self, warehouse: Warehouse, source: DataFrame, run: Run, settings: Settings = Settings()) -> DataFrame:
+    def rebuild(self, warehouse: Warehouse, run: Run, settings: Settings = Settings()) -> DataFrame:
+        """Derive the model from the stored table above it, whose deliveries it then includes too."""
+        source = warehouse[self.source]
+        with scratch_scope(warehouse.spark):
+            return self.store(warehouse, self.derive(source.read(), settings), run, source.version().labels)
+
+    def store(self, warehouse: Warehouse, rows: DataFrame, run: Run, deliveries: Sequence[str] = ()) -> DataFrame:
         """Replace and publish the model's table, and return what is now stored."""
-        warehouse[self.name].replace(self.stamp(self.derive(source, settings), run), self.layout)
+        warehouse[self.name].replace(self.stamp(rows, run), self.layout, deliveries)
         self.publish(warehouse)
         return warehouse[self.name].read()
 

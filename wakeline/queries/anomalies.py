@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import triage
-from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details, sweep_thresholds
+from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details, measure_turns, sweep_thresholds
 from wakeline.plans.build import build_models
 from wakeline.plans.models import ANOMALIES, MART, MODELS
 from wakeline.plans.runs import Run
@@ -15,8 +15,7 @@ from wakeline.sources.warehouse import Warehouse
 
 def detect_anomalies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store the anomaly table: excessive speeds, sudden course jumps and repeated instants."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    stored = MODELS[ANOMALIES].rebuild(warehouse, inputs.reports_to_order(spark, data_dir), Run())
+    stored = MODELS[ANOMALIES].store(warehouse or Warehouse.temporary(spark), inputs.events(spark, data_dir), Run())
     return flatten_details(stored).select(*EVENT_COLUMNS)
 
 
@@ -50,4 +49,4 @@ def anomaly_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts the speed and course rules would raise at other thresholds."""
-    return sweep_thresholds(inputs.reports_to_order(spark, data_dir))
+    return sweep_thresholds(inputs.reports(spark, data_dir, measure_turns))

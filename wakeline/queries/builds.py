@@ -15,7 +15,6 @@ from wakeline.plans.ingest import RAW, append_delivery
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, TRACKS, Settings
 from wakeline.plans.runs import FAILED, Journal, Run
 from wakeline.queries import inputs
-from wakeline.queries.loading import restored_csv_folder
 from wakeline.schemas import REPORT_COLUMNS
 from wakeline.sources.dataset import read_table, table_path
 from wakeline.sources.warehouse import Warehouse
@@ -59,7 +58,7 @@ def transform_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def daily_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the daily job from CSV files to the mart, and sum up what it stored for each vessel."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    build.daily_rebuild(warehouse, [restored_csv_folder(spark, data_dir)])
+    build.daily_rebuild(warehouse, [inputs.csv_folder(spark, data_dir)])
     events = warehouse[MART].read().groupBy("mmsi").agg(*count_by_type())
     return (
         track_coverage(warehouse[CLEANED].read(), warehouse[TRACKS].read())
@@ -119,11 +118,13 @@ def merge_anomalies(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     build.build_models(warehouse, models=[CLEANED, ANOMALIES])
     run = Run()
     merge.merge_cleaned(warehouse, delivery, run)
-    return flatten_details(merge.merge_anomalies(warehouse, delivery, run)).select("change_type", *EVENT_COLUMNS)
+    merge.merge_anomalies(warehouse, delivery, run)
+    return flatten_details(merge.anomaly_changes(warehouse, delivery.delivery_id)).select("change_type", *EVENT_COLUMNS)
 
 
 def upsert_vessel_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The vessel summaries after upserting the next delivery, each marked inserted, updated or unchanged."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse, delivery = warehouse or Warehouse.temporary(spark), _next_delivery(spark, data_dir)
     merge.store_summaries(warehouse, inputs.reports(spark, data_dir))
-    return merge.upsert_summaries(warehouse, _next_delivery(spark, data_dir))
+    merge.upsert_summaries(warehouse, delivery)
+    return merge.summaries_after(warehouse, delivery.delivery_id)

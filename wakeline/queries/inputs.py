@@ -1,4 +1,8 @@
-"""The models of a data folder as unstored DataFrames, each carrying no more than its users need."""
+"""The models of a data folder as unstored DataFrames, each carrying no more than its users need.
+
+Per-vessel operators given as ``then`` join the model's own chain: they share its shuffle, and heavy
+vessels are found once, from a single column of the raw table.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.anomalies import detect_anomalies
 from wakeline.operators.cleaning import clean_reports, typed_reports
-from wakeline.operators.sequencing import chain_per_vessel, with_skew
+from wakeline.operators.sequencing import chain_per_vessel
 from wakeline.operators.tracks import build_tracks
 from wakeline.schemas import DESCRIPTIVE_COLUMNS
+from wakeline.sources.csv_files import restore_files
 from wakeline.sources.dataset import read_table
+from wakeline.sources.scratch import scratch_path
 
 Operator = Callable[[DataFrame], DataFrame]
 
 
-def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ais_reports")
+def csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the CSV files that the data folder keeps as a table of lines."""
+    folder = scratch_path(spark, "csv")
+    restore_files(read_table(spark, data_dir, "ais_csv_lines"), folder)
+    return folder
 
 
-def reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reports without flags, for aggregations."""
-    return typed_reports(raw(spark, data_dir))
+def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ais_reports")
 
 
-def reports_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`reports` with heavy vessels already counted, which on the raw table reads one column."""
-    return typed_reports(with_skew(raw(spark, data_dir)))
+def reports(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
+    """Cleaned reports without their flags."""
+    table = raw(spark, data_dir)
+    return chain_per_vessel(table, typed_reports, *then) if then else typed_reports(table)
 
 
 def cleaned(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
-    """The cleaned table, taken on through per-vessel operators that share its shuffle."""
+    """The cleaned table."""
     return chain_per_vessel(raw(spark, data_dir), clean_reports, *then)
 
 
@@ -46,4 +55,4 @@ def tracks(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detect_anomalies(reports_to_order(spark, data_dir))
+    return reports(spark, data_dir, detect_anomalies)

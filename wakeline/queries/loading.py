@@ -8,23 +8,14 @@ from pyspark.sql import functions as F
 from wakeline.plans import ingest
 from wakeline.queries import inputs
 from wakeline.schemas import RAW_COLUMNS
-from wakeline.sources.csv_files import restore_files
 from wakeline.sources.dataset import read_table
-from wakeline.sources.scratch import scratch_path
 from wakeline.sources.warehouse import Warehouse
 
 
-def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the CSV files that the data folder keeps as a table of lines."""
-    folder = scratch_path(spark, "csv")
-    restore_files(read_table(spark, data_dir, "ais_csv_lines"), folder)
-    return folder
-
-
 def csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the CSV files into the raw table and return it; lines that cannot be read are quarantined."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    ingest.load_csv(warehouse, [restored_csv_folder(spark, data_dir)])
+    ingest.load_csv(warehouse, [inputs.csv_folder(spark, data_dir)])
     return warehouse[ingest.RAW].read().select(*RAW_COLUMNS)
 
 
@@ -32,7 +23,7 @@ def ingest_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, also_expected: str = "absent.csv"
 ) -> DataFrame:
     """What each CSV file contributed to a load; an expected file that never came is reported as skipped."""
-    folder = restored_csv_folder(spark, data_dir)
+    folder = inputs.csv_folder(spark, data_dir)
     report = ingest.load_csv(warehouse or Warehouse.temporary(spark), [folder, f"{folder}/{also_expected}"])
     return report.select("file_name", "status", "rows_ingested", "rows_quarantined", "chunks_processed")
 
@@ -40,7 +31,7 @@ def ingest_report(
 def append_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The raw table per load day after the next delivery was submitted twice and appended once."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse[ingest.RAW].replace(inputs.raw(spark, data_dir), label="ais_reports")
+    warehouse[ingest.RAW].replace(inputs.raw(spark, data_dir), labels=["ais_reports"])
     for _ in range(2):
         ingest.append_delivery(warehouse, read_table(spark, data_dir, "ais_delivery"), "ais_delivery")
     return (

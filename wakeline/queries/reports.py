@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning, identity, monitoring, sketches
 from wakeline.operators.checks import NotNull, count_offences, unaccepted_values
+from wakeline.operators.sequencing import with_skew
 from wakeline.operators.tracks import build_tracks
 from wakeline.plans.exports import write_sorted_reports
 from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS
@@ -24,7 +25,7 @@ REPORT_CODES = {"status": range(16), "transceiver_class": ("A", "B")}
 
 def clean_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store the cleaned table: valid reports, typed and flagged, with duplicates kept."""
-    stored = MODELS[CLEANED].rebuild(warehouse or Warehouse.temporary(spark), inputs.raw(spark, data_dir), Run())
+    stored = MODELS[CLEANED].store(warehouse or Warehouse.temporary(spark), inputs.cleaned(spark, data_dir), Run())
     point = ("location_point.lon AS point_lon", "location_point.lat AS point_lat")
     return stored.selectExpr(*REPORT_COLUMNS, "flag_reason", "duplicate_count", *point)
 
@@ -43,7 +44,7 @@ def duplicate_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid raw report with its quality problems and the size of its duplicate group."""
-    flagged = cleaning.flag_reports(cleaning.valid_reports(inputs.raw(spark, data_dir)))
+    flagged = cleaning.flag_reports(cleaning.valid_reports(with_skew(inputs.raw(spark, data_dir))))
     return flagged.select("mmsi", "basedatetime", "lat", "lon", "flag_reason", "duplicate_count")
 
 
@@ -61,7 +62,7 @@ def track_order(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 def vessel_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's name, call sign and IMO number as versions with validity periods."""
-    return identity.identity_history(inputs.reports_to_order(spark, data_dir))
+    return inputs.reports(spark, data_dir, identity.identity_history)
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

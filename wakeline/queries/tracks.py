@@ -17,8 +17,8 @@ _POSITION = ("mmsi", "position_sequence")
 
 def vessel_tracks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store the track table: unflagged reports linked in time, with metrics and scores."""
-    stored = MODELS[TRACKS].rebuild(warehouse or Warehouse.temporary(spark), inputs.cleaned(spark, data_dir), Run())
-    return stored.select(*tracks.TRACK_COLUMNS)
+    built = inputs.cleaned(spark, data_dir, tracks.build_tracks)
+    return MODELS[TRACKS].store(warehouse or Warehouse.temporary(spark), built, Run()).select(*tracks.TRACK_COLUMNS)
 
 
 def track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def track_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def great_circle_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """True distance and implied speed between all successive reports of each vessel."""
-    return tracks.great_circle_legs(inputs.reports_to_order(spark, data_dir))
+    return inputs.reports(spark, data_dir, tracks.great_circle_legs)
 
 
 def vessel_tracks_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:

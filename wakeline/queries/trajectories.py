@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ from wakeline.sources.warehouse import Warehouse
 
 def speed_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's whole history without the points it could not have reached."""
-    return reachable_positions(positions_of(inputs.reports_to_order(spark, data_dir)))
+    return inputs.reports(spark, data_dir, positions_of, reachable_positions)
 
 
 def downsample_track(spark: SparkSession, data_dir: str, max_points: int = 500) -> DataFrame:
     """Every vessel's whole history thinned evenly to a point budget."""
-    return downsample(positions_of(inputs.reports_to_order(spark, data_dir)), max_points)
+    return inputs.reports(spark, data_dir, positions_of, partial(downsample, max_points=max_points))
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_positions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every vessel's display trajectory; ``options`` are those of :func:`display_positions`."""
-    return display_positions(inputs.reports_to_order(spark, data_dir), **options)
+    return inputs.reports(spark, data_dir, partial(display_positions, **options))
 
 
 def geojson_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -31,13 +31,18 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def _visible_names(self) -> Iterator[str]:
+        system, path = self._resolve()
+        names = (status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else ()
+        return (name for name in names if not name.startswith((".", "_")))
+
     def names(self) -> list[str]:
         """Sorted entries of this folder, without those Spark treats as hidden; none if it is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._visible_names())
+
+    def has_content(self) -> bool:
+        """Whether this is a file, or a folder with something in it, that Spark would read."""
+        return any(self._visible_names())
 
     def make_folder(self) -> Location:
         system, path = self._resolve()

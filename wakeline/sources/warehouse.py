@@ -10,8 +10,9 @@ One job at a time may write to a table.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from wakeline.sources.files import Location
 from wakeline.sources.scratch import scratch_path
 
-_WHOLE = "all"
+_BASE = "(base)"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,9 @@ class Version:
     folders: Mapping[str, str]
     labels: Sequence[str]
 
+    def struct(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class Table:
     def __init__(self, warehouse: Warehouse, name: str):
@@ -78,6 +82,13 @@ class Table:
         fields = json.loads((versions / names[-1]).read_text())
         return Version(**{**fields, "layout": fields["layout"] and Layout(**fields["layout"])})
 
+    def version(self) -> Version:
+        """As :meth:`current`, for a table that must exist."""
+        version = self.current()
+        if version is None:
+            raise LookupError(f"Table {self.qualified_name} has not been built")
+        return version
+
     def exists(self) -> bool:
         return self.current() is not None
 
@@ -86,33 +97,41 @@ class Table:
         version = self.current()
         return version is not None and label in version.labels
 
-    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
-        """The table as it is now, or those of its partitions whose name passes the test."""
-        version = self._existing()
-        schema = StructType.fromJson(json.loads(version.schema))
-        folders = [folder for name, folder in version.folders.items() if partitions is None or partitions(name)]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", len(folders) > 1).parquet(*folders)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only the named partitions or appended loads."""
+        version = self.version()
+        names = version.folders.keys() if parts is None else version.folders.keys() & set(parts)
+        return self.spark.read.schema(version.struct()).parquet(*(version.folders[name] for name in sorted(names)))
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, label: str | None = None) -> None:
+    def read_days(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """Of a table laid out :func:`by_day`, the days from that of ``start`` to that of ``end``."""
+        first, last = (bound and bound.isoformat()[:10] for bound in (start, end))
+        return self.read([day for day in self.version().folders if (first or day) <= day <= (last or day)])
+
+    def replace(self, rows: DataFrame, layout: Layout | None = None, labels: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. ``labels`` name the changes that they already include."""
         previous = self.current()
-        folders = self._write(rows, layout) if layout else {label or _WHOLE: self._write_whole(rows)}
-        self._commit(previous, rows.schema, layout, folders, [label] if label else [])
+        folders = self._write(rows, layout) if layout else {_BASE: self._write_whole(rows)}
+        self._commit(previous, rows.schema, layout, folders, labels)
 
     def append(self, rows: DataFrame, label: str) -> bool:
-        """Add a load exactly once: a label that the table already includes adds nothing and gives False."""
+        """Add a load in the table's schema, exactly once: a label it already includes adds nothing and gives False."""
         previous = self.current()
         folders, labels = (previous.folders, previous.labels) if previous else ({}, [])
         if label in labels:
             return False
         if previous and previous.layout:
             raise ValueError(f"{self.qualified_name} is partitioned; replace its partitions instead of appending")
-        folders = {**folders, f"{len(folders)}:{label}": self._write_whole(rows)}
-        self._commit(previous, rows.schema, None, folders, [*labels, label])
+        if label in folders:
+            raise ValueError(f"The label {label!r} is reserved")
+        if previous:
+            rows = rows.to(previous.struct())
+        self._commit(previous, rows.schema, None, {**folders, label: self._write_whole(rows)}, [*labels, label])
         return True
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
         """Make ``rows`` the whole content of the named partitions, and leave the others' files alone."""
-        previous = self._existing()
+        previous = self.version()
         written = self._write(rows, previous.layout)
         if strays := written.keys() - set(partitions):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
@@ -123,32 +142,30 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], layout: Layout, label: str | None = None) -> None:
         """Insert or overwrite rows by their never-null ``keys``, which must decide their partition."""
         if not self.exists():
-            self.replace(rows, layout, label)
+            self.replace(rows, layout, [label] if label else [])
             return
-        touched = self._existing().layout.partitions_of(rows)
+        touched = self.version().layout.partitions_of(rows)
         if touched or label:
             others = self.read(touched.__contains__).join(rows, list(keys), "left_anti")
             self.replace_partitions(rows.unionByName(others), touched, label)
 
-    def adopt(self, folder: str, schema: StructType, label: str | None = None) -> None:
+    def adopt(self, folder: str, schema: StructType) -> None:
         """Replace the table by Parquet data that is already written, without copying it."""
-        folders = {label or _WHOLE: Location(self.spark, folder).absolute().path}
-        self._commit(self.current(), schema, None, folders, [label] if label else [])
+        self._commit(self.current(), schema, None, {_BASE: Location(self.spark, folder).absolute().path}, [])
 
     def mirror(self, source: Table) -> None:
         """Replace the table by the present content of another, without copying it."""
-        version = source._existing()
-        schema = StructType.fromJson(json.loads(version.schema))
-        self._commit(self.current(), schema, version.layout, version.folders, version.labels)
+        version = source.version()
+        self._commit(self.current(), version.struct(), version.layout, version.folders, version.labels)
 
     def publish(self, comment: str = "", columns: str = "*", analyze: bool = False) -> None:
         """Show the present content to SQL users as the view :attr:`qualified_name`.
 
         Each version gets its own external catalog table, so switching the view is a single step.
         """
-        version, sql = self._existing(), self.spark.sql
+        version, sql = self.version(), self.spark.sql
         table, layout = self.catalog_table(), version.layout
-        fields = StructType.fromJson(json.loads(version.schema)).toDDL()
+        fields = version.struct().toDDL()
         column = layout.column if layout else "load_id"
         self.warehouse.create_namespace()
         sql(
@@ -164,7 +181,7 @@ class Table:
 
     def catalog_table(self) -> str:
         """The external table behind the view once the present version is published."""
-        return f"{self.qualified_name}_{self._existing().version_id}"
+        return f"{self.qualified_name}_{self.version().version_id}"
 
     def new_folder(self) -> str:
         return (self.location / "data" / uuid4().hex[:12]).path
@@ -176,12 +193,6 @@ class Table:
         written = ((self.location / "data" / name).path for name in (self.location / "data").names())
         return [folder for folder in written if not any(used.startswith(folder) for used in in_use)]
 
-    def _existing(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise LookupError(f"Table {self.qualified_name} has not been built")
-        return version
-
     def _write_whole(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         rows.write.parquet(folder)
