@@ -7,9 +7,10 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.plans.runs import Run
-from wakeline.schemas import RAW_COLUMNS
+from wakeline.schemas import RAW_COLUMNS, RAW_REPORTS
 from wakeline.sources.csv_files import list_files, parse_lines, read_lines
 from wakeline.sources.files import Location
 from wakeline.sources.warehouse import Warehouse
@@ -23,6 +24,12 @@ CHUNK_ROWS = 5000
 _RAW_COMMENT = "Position reports as they were delivered"
 
 
+def create_raw_table(warehouse: Warehouse) -> None:
+    """Start with an empty raw table if there is none, so that other jobs can run before the first file comes."""
+    if not warehouse[RAW].exists():
+        warehouse[RAW].create(StructType.fromDDL(f"{RAW_REPORTS}, file_name string"))
+
+
 def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
     """Parse once and write once; the two outcomes land in two folders, which become the two tables."""
     parsed = parse_lines(lines).withColumns(
@@ -60,8 +67,9 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
     result, which is also added to the load log, has one row per file.
     """
     spark, run = warehouse.spark, run or Run()
-    present = [path for path in map(str, paths) if Location(spark, path).has_content()]
-    missing = [PurePosixPath(path).name for path in map(str, paths) if path not in present]
+    paths = list(map(str, paths))
+    present = [path for path in paths if Location(spark, path).has_content()]
+    missing = [PurePosixPath(path).name for path in paths if not Location(spark, path).exists()]
     report = (
         spark.range(1, numPartitions=1)
         .select(F.explode(F.lit(missing).cast("array<string>")).alias("file_name"))
@@ -70,10 +78,12 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
     if present:
         _store_lines(warehouse, read_lines(spark, present), run)
         report = report.unionByName(_file_counts(warehouse, present))
+    else:
+        create_raw_table(warehouse)
     context = {
         "chunks_processed": F.expr(f"ceil(rows_ingested / {CHUNK_ROWS})"),
         "run_id": F.lit(run.run_id),
-        "source": F.lit(list(map(str, paths))).cast("array<string>"),
+        "source": F.lit(paths).cast("array<string>"),
         "target_table": F.lit(warehouse[RAW].qualified_name),
     }
     warehouse[LOAD_LOG].append(report.withColumns(context), run.run_id)

@@ -108,6 +108,10 @@ class Table:
         first, last = (bound and bound.isoformat()[:10] for bound in (start, end))
         return self.read([day for day in self.version().folders if (first or day) <= day <= (last or day)])
 
+    def create(self, schema: StructType) -> None:
+        """Make the first version of the table, without rows."""
+        self._commit(None, schema, None, {}, [])
+
     def replace(self, rows: DataFrame, layout: Layout | None = None, labels: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. ``labels`` name the changes that they already include."""
         previous = self.current()
@@ -146,7 +150,7 @@ class Table:
             return
         touched = self.version().layout.partitions_of(rows)
         if touched or label:
-            others = self.read(touched.__contains__).join(rows, list(keys), "left_anti")
+            others = self.read(touched).join(rows, list(keys), "left_anti")
             self.replace_partitions(rows.unionByName(others), touched, label)
 
     def adopt(self, folder: str, schema: StructType) -> None:

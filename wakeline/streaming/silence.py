@@ -46,6 +46,8 @@ def _join_spells(spells: Iterable[Spell], limit: int) -> list[Spell]:
 
 def _watch_vessel(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, limit: int) -> Iterator[pd.DataFrame]:
     """Report a silence once the watermark proves it, and again whenever its end may have moved."""
+    if pd.isna(key[0]):
+        return
     now = state.getCurrentWatermarkMs() * 1000
     spells = list(zip(*state.get)) if state.exists else []
     for part in [] if state.hasTimedOut else arrivals:
@@ -72,7 +74,6 @@ def silence_alerts(feed: DataFrame, warehouse: Warehouse, hours: int = 24) -> li
     )
     silences = (
         with_event_time(spells, feed, F.col("micros_max"))
-        .fillna(CLOSING_MICROS)
         .groupBy("mmsi")
         .applyInPandasWithState(
             partial(_watch_vessel, limit=limit),
