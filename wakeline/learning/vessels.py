@@ -43,7 +43,9 @@ MOVEMENT_AND_SIZE = (
 
 # No real feature is negative, so trees can give a missing one a branch of its own.
 _MISSING = -1.0
-_FOREST = {"numTrees": 40, "maxDepth": 7, "seed": 1, "labelCol": "target", "featureSubsetStrategy": "0.5"}
+
+# Trees differ by their features only: resampling a handful of vessels would leave some trees with none.
+_FOREST = {"numTrees": 30, "maxDepth": 7, "featureSubsetStrategy": "0.4", "bootstrap": False, "seed": 1}
 
 
 def vessel_kind(vessel_type: str = "vessel_type") -> Column:
@@ -91,7 +93,8 @@ def predict_kinds(cleaned: DataFrame, model_folder: str) -> DataFrame:
         "vessel-profiles",
     )
     features = VectorAssembler(inputCols=list(MOVEMENT_AND_SIZE), outputCol="features")
-    model = fit_and_save(Pipeline(stages=[features, RandomForestClassifier(**_FOREST)]), vessels, model_folder)
+    forest = RandomForestClassifier(labelCol="target", **_FOREST)
+    model = fit_and_save(Pipeline(stages=[features, forest]), vessels, model_folder)
     scored = model.transform(vessels) if model else vessels.withColumn("prediction", F.lit(None))
     return scored.select("mmsi", "fold", "label", F.get(kinds, F.col("prediction").cast("int")).alias("predicted"))
 
@@ -102,7 +105,7 @@ def predict_drafts(cleaned: DataFrame, model_folder: str) -> DataFrame:
         vessel_profiles(cleaned).fillna({"vessel_type": 0}).withColumn("fold", fold("mean_draft")), "vessel-profiles"
     )
     features = VectorAssembler(inputCols=[*MOVEMENT_AND_SIZE, "vessel_type"], outputCol="features")
-    forest = RandomForestRegressor(**_FOREST | {"labelCol": "mean_draft"})
+    forest = RandomForestRegressor(labelCol="mean_draft", **_FOREST)
     model = fit_and_save(Pipeline(stages=[features, forest]), vessels, model_folder)
     scored = model.transform(vessels) if model else vessels.withColumn("prediction", F.lit(None))
     return scored.select("mmsi", "fold", "mean_draft", F.col("prediction").cast("double").alias("predicted_draft"))

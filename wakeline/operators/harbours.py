@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import great_circle_km
-from wakeline.functions.times import hours_between
+from wakeline.functions.times import hours_between, slot_of, slot_start
 from wakeline.operators.graphs import page_rank
 from wakeline.operators.proximity import CUBE, with_home_cube, with_nearby_cubes
 from wakeline.operators.sequencing import Sequencer, per_key, per_vessel
 from wakeline.operators.voyages import consecutive_runs
 from wakeline.sources.scratch import materialize
 
+_DAY = 86_400
+
 
 def harbour_calls(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Each unbroken stay near one harbour in which the vessel lay still, numbered per vessel.
@@ -54,6 +56,36 @@ def harbour_calls(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0
     return per_vessel(tracks, calls)
 
 
+def harbour_occupancy(calls: DataFrame) -> DataFrame:
+    """Per harbour and day: the vessels that called, their hours there, and the most calls open at once.
+
+    The peak is the top of a running count over arrivals and departures; a call includes both its ends.
+    """
+    came, went = "greatest(arrived_at, midnight)", "least(departed_at, midnight + INTERVAL 1 DAY)"
+    movements = materialize(
+        calls.withColumn("day", F.explode(F.sequence(slot_of("arrived_at", _DAY), slot_of("departed_at", _DAY))))
+        .withColumn("midnight", slot_start("day", _DAY))
+        .withColumn("hours", hours_between(came, went))
+        .selectExpr("harbour_id", "mmsi", "midnight", "hours", f"stack(2, {came}, 1, {went}, -1) AS (time, change)"),
+        "harbour-movements",
+    )
+
+    def count_open(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
+        in_turn = sequencer.number(rows, ["midnight", "time", F.desc("change"), "mmsi"], "turn")
+        return sequencer.accumulate(in_turn.withColumn("open_calls", F.col("change")), "turn", sums=["open_calls"])
+
+    return (
+        per_key(movements, "harbour_id", count_open)
+        .where("change = 1")
+        .groupBy("harbour_id", F.expr("date(midnight) AS occupancy_date"))
+        .agg(
+            F.count_distinct("mmsi").alias("vessel_count"),
+            F.sum("hours").alias("vessel_hours"),
+            F.max("open_calls").alias("peak_calls"),
+        )
+    )
+
+
 def harbour_passages(calls: DataFrame) -> DataFrame:
     """Each move of a vessel from one call to the next at another harbour, with its ``hours``."""
     before = {"from_harbour_id": "harbour_id", "left_at": "departed_at"}

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import KNOTS_PER_KPH, degree_cell, sphere_xyz
 from wakeline.functions.ordering import report_order
+from wakeline.functions.times import slot_of, slot_start
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.sequencing import Sequencer, per_vessel
 from wakeline.schemas import MOTION_COLUMNS
@@ -61,3 +63,32 @@ def identity_groups(cleaned: DataFrame) -> DataFrame:
     hubs = materialize(uses.dropna().groupBy("kind", "value").agg(F.min("mmsi").alias("hub")), "hubs")
     links = uses.join(hubs, ["kind", "value"], "left").selectExpr("mmsi AS src", "coalesce(hub, mmsi) AS dst")
     return connected_components(links).toDF("mmsi", "group_id", "group_size")
+
+
+def identity_conflicts(cleaned: DataFrame, slot_hours: int = 3, max_knots: float = 60) -> DataFrame:
+    """Identities used by several ships at once: seen in one time slot at places too far apart for one.
+
+    A place counts only if it is reported at more than one instant, so a lone bad fix proves nothing.
+    ``apart_km`` is the places' widest extent along an axis through the Earth, which never exceeds
+    their true distance and needs no comparison of pairs.
+    """
+    seconds = 3600 * slot_hours
+    return (
+        cleaned.where("lat != 0 OR lon != 0")
+        .groupBy("mmsi", slot_of("base_datetime", seconds).alias("slot"), *degree_cell().values())
+        .agg(
+            F.expr("min(base_datetime) < max(base_datetime) AS confirmed"),
+            *(F.avg(km).alias(axis) for axis, km in sphere_xyz("lat", "lon").items()),
+        )
+        .where("confirmed")
+        .groupBy("mmsi", "slot")
+        .agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xyz")).alias("apart_km"))
+        .where(f"apart_km > {slot_hours * max_knots / KNOTS_PER_KPH}")
+        .groupBy("mmsi")
+        .agg(
+            F.count("*").alias("conflict_slots"),
+            slot_start("min(slot)", seconds).alias("first_slot"),
+            slot_start("max(slot)", seconds).alias("last_slot"),
+            F.max("apart_km").alias("apart_km"),
+        )
+    )

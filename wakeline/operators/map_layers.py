@@ -66,6 +66,12 @@ def feature_collections(points: DataFrame, time_property: str = "timestamp", key
     )
 
 
+def single_map(points: DataFrame) -> DataFrame:
+    """One row with the ``geojson``, centre and zoom of a single trajectory, also if it has no points."""
+    drawn = points.agg(feature_collection().alias("geojson"), *map_view())
+    return drawn.withColumn("zoom", F.expr("nvl2(center_lat, zoom, NULL)")).fillna(EMPTY_MAP)
+
+
 def track_paths(points: DataFrame, key: str = "mmsi") -> DataFrame:
     """One row per trajectory: its ``path`` of [lat, lon] vertices in time order, centre and zoom."""
     path = _in_point_order(F.expr("array(double(lat), double(lon))"))

@@ -31,7 +31,9 @@ MAX_SHARE_SETTING = "spark.wakeline.skew.maxShare"
 MIN_ROWS_SETTING = "spark.wakeline.skew.minRows"
 DEFAULT_MIN_ROWS = 30_000
 
-BLOCK = "_block"
+# Working columns of split groups, which :func:`per_key` drops at the end.
+BLOCK, TASK = "_block", "_task"
+
 _BLOCKS_PER_TASK = 4
 _SKEW_METADATA = "wakeline.skew"
 
@@ -135,7 +137,7 @@ class SplitGroups(Sequencer):
             .repartitionByRange(self.tasks, *keys)
             .sortWithinPartitions(*keys)
             .withColumns({BLOCK: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-            .drop("_origin"),
+            .drop("_origin", TASK),
             "blocks",
         )
         offsets = (
@@ -154,12 +156,13 @@ class SplitGroups(Sequencer):
         size = max(self._block_rows(), reach)
         home = f"{number} DIV {size}"
         overlapping = rows.withColumn(BLOCK, F.expr(f"explode(sequence({home}, ({number} + {reach}) DIV {size}))"))
-        window = Window.partitionBy(self.key, BLOCK).orderBy(number)
+        window = Window.partitionBy(self.key, BLOCK, TASK).orderBy(number)
         return derive(self.spread(overlapping), window).where(f"{BLOCK} = {home}")
 
     def accumulate(self, rows, number, sums=(), latest=()):
         if BLOCK not in rows.columns:
             rows = rows.withColumn(BLOCK, F.expr(f"{number} DIV {self._block_rows()}"))
+        dealt = rows if TASK in rows.columns else self.spread(rows)
         earlier = self._earlier_blocks()
         carried = (
             rows.groupBy(self.key, BLOCK)
@@ -177,7 +180,7 @@ class SplitGroups(Sequencer):
             )
         )
         return (
-            _accumulate_within(self.spread(rows), [self.key, BLOCK], number, sums, latest)
+            _accumulate_within(dealt, [self.key, BLOCK, TASK], number, sums, latest)
             .join(F.broadcast(carried), [self.key, BLOCK])
             .withColumns(
                 {name: F.expr(f"_carried.{name} + {name}") for name in sums}
@@ -186,9 +189,10 @@ class SplitGroups(Sequencer):
             .drop("_carried")
         )
 
-    def spread(self, rows: DataFrame, block: str = BLOCK) -> DataFrame:
-        """Bring the rows of each block together in one of the tasks."""
-        return rows.repartition(self.tasks, self.key, block)
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal each key's blocks out to the tasks in turn, which unlike hashing leaves none with extra blocks."""
+        task = F.expr(f"int(pmod(bigint(hash({self.key})) + {BLOCK}, {self.tasks}))")
+        return rows.withColumn(TASK, task).repartitionById(self.tasks, F.col(TASK))
 
     def _block_rows(self) -> int:
         return math.ceil(self.task_rows / _BLOCKS_PER_TASK)
@@ -241,7 +245,7 @@ def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], Dat
     if not skew.heavy_keys:
         result = job(rows, WholeGroups(key))
     elif not skew.has_light_keys:
-        result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK)
+        result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK, TASK)
     else:
         is_heavy = F.col(key).isin(skew.heavy_keys)
         light = _remember(rows.where(~is_heavy), key, replace(skew, heavy_keys=[]))

@@ -107,7 +107,7 @@ def _simplify_heavy_tracks(points: DataFrame, split: SplitGroups, limit_km: floa
         halves = _split_spans(points, long_spans, task_rows, limit_km)
         spans = materialize(spans.where(~too_long).union(halves).union(ends).distinct(), "spans")
     in_spans = _points_in_spans(points, spans, task_rows).select(*points.columns, F.col("a.place").alias("span"))
-    return _simplify_spans(split.spread(in_spans, "span"), ["mmsi", "span"], limit_km).distinct()
+    return _simplify_spans(in_spans.repartition(split.tasks, "mmsi", "span"), ["mmsi", "span"], limit_km).distinct()
 
 
 def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5) -> DataFrame:

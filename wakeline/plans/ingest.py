@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.plans.runs import Run
-from wakeline.schemas import RAW_COLUMNS, RAW_REPORTS
+from wakeline.schemas import RAW_REPORTS
 from wakeline.sources.csv_files import list_files, parse_lines, read_lines
 from wakeline.sources.files import Location
 from wakeline.sources.warehouse import Warehouse
 
 RAW, QUARANTINE, LOAD_LOG = "raw", "quarantine", "load_log"
-QUARANTINE_COLUMNS = ("file_name", "line_text", "problem", "ingested_at")
+LOAD_SCHEMAS = {
+    QUARANTINE: "file_name string, line_text string, problem string, ingested_at timestamp_ntz",
+    RAW: f"{RAW_REPORTS}, file_name string",
+}
 
 # Load reports count progress in chunks of this many rows.
 CHUNK_ROWS = 5000
@@ -24,10 +27,11 @@ CHUNK_ROWS = 5000
 _RAW_COMMENT = "Position reports as they were delivered"
 
 
-def create_raw_table(warehouse: Warehouse) -> None:
-    """Start with an empty raw table if there is none, so that other jobs can run before the first file comes."""
-    if not warehouse[RAW].exists():
-        warehouse[RAW].create(StructType.fromDDL(f"{RAW_REPORTS}, file_name string"))
+def create_load_tables(warehouse: Warehouse) -> None:
+    """Start with empty tables where there are none, so that other jobs can run before the first file comes."""
+    for name, schema in LOAD_SCHEMAS.items():
+        if not warehouse[name].exists():
+            warehouse[name].create(StructType.fromDDL(schema))
 
 
 def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
@@ -41,8 +45,8 @@ def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
     )
     folder = Location(warehouse.spark, warehouse[RAW].new_folder())
     parsed.write.partitionBy("target").parquet(folder.path)
-    for name, columns in ((QUARANTINE, QUARANTINE_COLUMNS), (RAW, (*RAW_COLUMNS, "ingested_at", "file_name"))):
-        warehouse[name].adopt((folder / f"target={name}").make_folder().path, parsed.select(*columns).schema)
+    for name, schema in LOAD_SCHEMAS.items():
+        warehouse[name].adopt((folder / f"target={name}").make_folder().path, StructType.fromDDL(schema))
     warehouse[RAW].publish(_RAW_COMMENT)
 
 
@@ -79,7 +83,7 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
         _store_lines(warehouse, read_lines(spark, present), run)
         report = report.unionByName(_file_counts(warehouse, present))
     else:
-        create_raw_table(warehouse)
+        create_load_tables(warehouse)
     context = {
         "chunks_processed": F.expr(f"ceil(rows_ingested / {CHUNK_ROWS})"),
         "run_id": F.lit(run.run_id),

@@ -13,7 +13,7 @@ from wakeline.operators.tracks import CLASS_COLUMNS, RUNNING_COLUMNS
 from wakeline.plans import build, merge
 from wakeline.plans.ingest import RAW, append_delivery
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, TRACKS, Settings
-from wakeline.plans.runs import FAILED, Journal, Run
+from wakeline.plans.runs import FAILED, Journal, Outcome, Run
 from wakeline.queries import inputs
 from wakeline.schemas import REPORT_COLUMNS
 from wakeline.sources.dataset import read_table, table_path
@@ -42,11 +42,7 @@ def _describe(warehouse: Warehouse, model: str) -> DataFrame:
     )
 
 
-def transform_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild every model from the raw table, and describe each with the results of its checks."""
-    warehouse = _with_raw_table(spark, data_dir, warehouse)
-    outcomes = build.build_models(warehouse)
-
+def _describe_build(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
     def with_checks(model: str) -> DataFrame:
         statuses = [outcome.status for outcome in outcomes if outcome.step.startswith(f"{model}.")]
         counts = {"checks_run": F.lit(len(statuses)), "checks_failed": F.lit(statuses.count(FAILED))}
@@ -55,6 +51,19 @@ def transform_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return reduce(DataFrame.union, map(with_checks, build.ALL_MODELS))
 
 
+def transform_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild every model from the raw table, and describe each with the results of its checks."""
+    warehouse = _with_raw_table(spark, data_dir, warehouse)
+    return _describe_build(warehouse, build.build_models(warehouse))
+
+
+def incremental_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Carry the next delivery through a built warehouse up to the mart, and describe each model afterwards."""
+    warehouse = _with_raw_table(spark, data_dir, warehouse)
+    build.build_models(warehouse)
+    return _describe_build(warehouse, merge.apply_delivery(warehouse, _next_delivery(spark, data_dir)))
+
+
 def daily_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the daily job from CSV files to the mart, and sum up what it stored for each vessel."""
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -28,6 +28,13 @@ def ingest_report(
     return report.select("file_name", "status", "rows_ingested", "rows_quarantined", "chunks_processed")
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The CSV lines that a load sets aside, each with its file and what is wrong with it."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    ingest.load_csv(warehouse, [inputs.csv_folder(spark, data_dir)])
+    return warehouse[ingest.QUARANTINE].read().drop("ingested_at")
+
+
 def append_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The raw table per load day after the next delivery was submitted twice and appended once."""
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -36,6 +36,11 @@ def harbour_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return harbours.harbour_calls(inputs.tracks(spark, data_dir), read_table(spark, data_dir, "harbours"))
 
 
+def harbour_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each harbour was each day: vessels, their hours there, and the most at once."""
+    return harbours.harbour_occupancy(harbour_calls(spark, data_dir))
+
+
 def harbour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages between each two harbours and their median duration."""
     return harbours.harbour_flows(harbour_calls(spark, data_dir))

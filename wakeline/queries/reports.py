@@ -70,6 +70,11 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(inputs.reports(spark, data_dir))
 
 
+def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities that two or more ships use at once, which garbles their tracks."""
+    return identity.identity_conflicts(inputs.reports(spark, data_dir))
+
+
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, how many reports were rejected, flagged, usable or late."""
     return monitoring.feed_quality(inputs.raw(spark, data_dir), inputs.cleaned(spark, data_dir))

@@ -1,2 +1,2 @@
 -- uses: parsed_lines
-SELECT * EXCLUDE (file_name, loaded) FROM parsed_lines WHERE loaded
+SELECT * EXCLUDE (file_name, loaded, line_text, problem) FROM parsed_lines WHERE loaded

@@ -1,5 +1,5 @@
 WITH split AS (
-    SELECT file_name,
+    SELECT file_name, line_text,
            regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') AS quotes_closed,
            [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
             FOR x IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts,
@@ -13,6 +13,7 @@ SELECT file_name,
            AND (f[1] IS NULL OR coalesce(try_cast(f[1] AS BIGINT) = try_cast(f[1] AS DOUBLE), false))
            AND len([x FOR x IN f[1:1] || f[3:7] || f[11:16]
                     IF NOT regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')]) = 0 AS loaded,
+       line_text, if(quotes_closed, if(len(f) > 17, 'too_many_fields', 'bad_number'), 'unclosed_quote') AS problem,
        try_cast(f[1] AS BIGINT) AS mmsi, f[2] AS basedatetime,
        try_cast(f[3] AS DOUBLE) AS lat, try_cast(f[4] AS DOUBLE) AS lon, try_cast(f[5] AS DOUBLE) AS sog,
        try_cast(f[6] AS DOUBLE) AS cog, try_cast(f[7] AS DOUBLE) AS heading,

@@ -1,2 +1,2 @@
 -- uses: parsed_lines
-SELECT * EXCLUDE (loaded) FROM parsed_lines WHERE loaded
+SELECT * EXCLUDE (loaded, line_text, problem) FROM parsed_lines WHERE loaded

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import iso_text, seconds_between
-from wakeline.operators.map_layers import point_feature
+from wakeline.operators.map_layers import point_feature, track_paths
 from wakeline.operators.outliers import positions_of, reachable_positions
 from wakeline.operators.trajectories import display_positions, downsample, resample
 from wakeline.plans import exports
@@ -79,3 +79,8 @@ def map_preview_layers(spark: SparkSession, data_dir: str, warehouse: Warehouse
     markers = exports.store_markers(warehouse, clean_positions(spark, data_dir))
     exports.store_paths(warehouse, markers)
     return markers
+
+
+def track_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vessel's display trajectory as a JSON polyline of [lat, lon] vertices, with its map's centre and zoom."""
+    return track_paths(clean_positions(spark, data_dir)).withColumn("path", F.to_json("path"))
