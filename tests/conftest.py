@@ -25,9 +25,10 @@ HOSTILE_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -19,7 +19,7 @@ from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
 from wakeline.plans.merge import Delivery, anomaly_changes, apply_delivery, merge_tracks
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, MODELS, TRACKS, Settings
-from wakeline.plans.runs import Outcome, Run, succeeded
+from wakeline.plans.runs import Outcome, Run, run_history, succeeded
 from wakeline.queries import inputs
 from wakeline.queries.anomalies import anomaly_mart
 from wakeline.queries.reports import track_order
@@ -130,6 +130,7 @@ def test_a_build_that_dies_in_a_write_resumes_with_the_unfinished_steps(spark):
     assert len(build_models(warehouse, SECOND_RUN)) == 12
     assert [warehouse[name].read().count() for name in (CLEANED, TRACKS, MART)] == [8, 7, 3]
     assert warehouse[CLEANED].version() == cleaned_version
+    assert values(run_history(warehouse), "succeeded", by="ended_at") == [True, False, True]
 
 
 def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):

@@ -70,6 +70,13 @@ def test_a_write_that_fails_leaves_the_table_as_it_was_and_can_be_repeated(spark
     assert table.read().count() == 200
 
 
+def test_the_latest_of_many_versions_is_read(spark, warehouse):
+    warehouse["numbers"].create(spark.range(0).schema)
+    for number in range(1, 20):
+        assert warehouse["numbers"].version().number == number
+        warehouse["numbers"].mirror(warehouse["numbers"])
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     table, layout = warehouse["readings"], by_day("time")
     table.replace(frame(spark, [(1, at(0), 1), (1, at(DAY), 2), (2, at(DAY), 3)], READINGS), layout)

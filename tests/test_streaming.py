@@ -85,7 +85,7 @@ def test_jobs_run_together_and_batch_boundaries_do_not_matter(spark, awkward_dir
         intake.clean_reports: (intake.LIVE_REPORTS, "stream_clean_reports"),
     }
     raw = inputs.raw(spark, awkward_dir)
-    replay(raw, warehouse, [*stated, intake.set_aside_untimely], wave_count=5)
+    replay(raw, warehouse, [*stated, intake.set_aside_untimely], min_waves=5)
     for table, name in stated.values():
         assert_same_rows(warehouse[table].read(), connect(awkward_dir).sql(statement(name)).to_arrow_table())
     valid = warehouse[intake.LIVE_REPORTS].read()

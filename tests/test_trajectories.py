@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.builders import VESSEL, at, cleaned_from, frame, report, sphere_km, tracks_from, values
 from wakeline.operators.cleaning import typed_reports
+from wakeline.operators.lookups import position_history
 from wakeline.operators.outliers import positions_of, reachable_positions
 from wakeline.operators.simplification import simplify_tracks
 from wakeline.operators.trajectories import display_positions, downsample, resample
@@ -77,10 +78,11 @@ def test_thinning_keeps_the_last_point_only_if_there_is_room(any_spark):
     assert values(downsample(positions(any_spark, reports), 5), "mmsi", "source_index") == expected
 
 
-def test_a_display_trajectory_starts_from_five_times_its_budget(spark):
-    cleaned = cleaned_from(spark, [report(second) for second in range(100)])
-    shown = display_positions(cleaned, start=at(20), max_points=10)
-    assert values(shown, "point_no", "position_timestamp") == [(n + 1, at(20 + 5 * n)) for n in range(10)]
+def test_a_display_trajectory_starts_from_five_times_its_budget(any_spark):
+    cleaned = cleaned_from(any_spark, [report(1000 * step) for step in range(100)])
+    shown = display_positions(cleaned, start=at(20_000), max_points=10)
+    assert values(shown, "point_no", "position_timestamp") == [(n + 1, at(20_000 + 5000 * n)) for n in range(10)]
+    assert values(position_history(cleaned, limit=50), "position_timestamp") == [at(1000 * n) for n in range(50)]
     for budget in (0, 10_001):
         with pytest.raises(ValueError, match="max_points"):
             display_positions(cleaned, max_points=budget)

@@ -53,7 +53,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def _run(args: Arguments) -> Run:
     run = Run(args.run_time) if args.run_time else Run()
-    print(f"run time {parse_time(run.started_at).isoformat()}")
+    print(f"run time {run.utc.isoformat()}")
     return run
 
 

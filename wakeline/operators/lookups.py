@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.ordering import report_order, report_rank
-from wakeline.functions.times import time_literal
+from wakeline.functions.times import slot_of, time_literal
 from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details
-from wakeline.operators.sequencing import Sequencer, per_key, per_vessel
+from wakeline.operators.sequencing import Sequencer, SplitGroups, per_key, per_vessel
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, MOTION_COLUMNS, POSITION_COLUMNS, REPORT_COLUMNS
 
 Time = str | datetime
@@ -84,6 +84,21 @@ def latest_position(tracks: DataFrame, mmsi: int | None = None) -> DataFrame:
     return narrow(tracks, mmsi).groupBy("mmsi").agg(*newest)
 
 
+def _earliest_hours(reports: DataFrame, limit: int) -> DataFrame:
+    """Each vessel's reports through the hour of its ``limit``-th, found by counting instead of sorting them all."""
+    hour = slot_of("base_datetime", 3600)
+    last_hours = (
+        reports.groupBy("mmsi", hour.alias("hour"))
+        .count()
+        .withColumn("so_far", F.sum("count").over(Window.partitionBy("mmsi").orderBy("hour")))
+        .where(f"so_far - count < {limit}")
+        .groupBy("mmsi")
+        .agg(F.max("hour").alias("last_hour"))
+    )
+    earliest = reports.join(materialize(last_hours, "last-hours"), "mmsi").where(hour <= F.col("last_hour"))
+    return materialize(earliest.drop("last_hour"), "earliest-reports")
+
+
 def position_history(
     cleaned: DataFrame,
     mmsi: int | None = None,
@@ -95,6 +110,8 @@ def position_history(
     require_within("limit", limit, 1)
 
     def earliest(reports: DataFrame, sequencer: Sequencer) -> DataFrame:
+        if isinstance(sequencer, SplitGroups):
+            reports = _earliest_hours(reports, limit)
         return sequencer.number(reports, report_order(reports.columns), "point_no").where(f"point_no <= {limit}")
 
     reports = narrow(cleaned, mmsi, start, end).select("mmsi", "base_datetime", *MOTION_COLUMNS)

@@ -40,7 +40,7 @@ def encounters(tracks: DataFrame, radius_km: float = 0.5, slot_seconds: int = 60
     """Pairs of vessels whose last positions in a time slot were within ``radius_km``.
 
     Only vessels in the same slot and neighbouring cubes are compared. A cube with more than
-    ``crowd`` vessels is salted into parts of about that size, which spread over the tasks.
+    ``crowd`` vessels is salted into parts of about that size, which a shuffle spreads over the tasks.
     """
     positions = materialize(
         tracks.groupBy("mmsi", slot_of("position_timestamp", slot_seconds).alias("slot")).agg(
@@ -62,7 +62,7 @@ def encounters(tracks: DataFrame, radius_km: float = 0.5, slot_seconds: int = 60
         .selectExpr(*place, "explode(sequence(0, coalesce(parts, 1) - 1)) AS part", "mmsi AS mmsi_a", "lat", "lon")
     )
     return (
-        visitors.join(hosts, [*place, "part"])
+        visitors.join(hosts.hint("shuffle_hash"), [*place, "part"])
         .where("mmsi_a < mmsi_b")
         .withColumn("km", great_circle_km("lat", "lon", "lat_b", "lon_b"))
         .where(f"km <= {radius_km}")

@@ -211,10 +211,15 @@ class Skew:
     has_light_keys: bool = True
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share the rows of a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def measure_skew(rows: DataFrame, key: str) -> Skew:
     """Count rows per key. At most ``1 / share`` keys can exceed a share, which bounds what is fetched."""
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = shuffle_tasks(spark)
     share = float(spark.conf.get(MAX_SHARE_SETTING, str(1 / tasks)))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count()

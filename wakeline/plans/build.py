@@ -49,7 +49,8 @@ def build_models(
     warehouse: Warehouse, run: Run | None = None, settings: Settings = Settings(), models: Collection[str] = ALL_MODELS
 ) -> list[Outcome]:
     """The transforms-only job. Pass the ``run`` of a build that stopped in order to finish it."""
-    return list(build_steps(warehouse, run or Run(), settings, models))
+    run = run or Run()
+    return Journal(warehouse, run).see_through(build_steps(warehouse, run, settings, models))
 
 
 def daily_rebuild(
@@ -63,4 +64,8 @@ def daily_rebuild(
         rows = load_csv(warehouse, csv_paths, run).groupBy().sum("rows_ingested").first()[0]
         return [Outcome(RAW, SKIPPED if rows is None else BUILT, rows)]
 
-    return [*(journal.recall(RAW) or journal.record(RAW, loaded())), *build_steps(warehouse, run, settings)]
+    def steps() -> Iterator[Outcome]:
+        yield from journal.recall(RAW) or journal.record(RAW, loaded())
+        yield from build_steps(warehouse, run, settings)
+
+    return journal.see_through(steps())

@@ -7,6 +7,7 @@ id. Repeating a merge therefore changes nothing, and one that stopped can simply
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,12 @@ from wakeline.functions.times import slot_of, slot_start
 from wakeline.operators.anomalies import detect_anomalies
 from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_reports
 from wakeline.operators.lookups import SUMMARY_COLUMNS, newest_reports
-from wakeline.operators.sequencing import forget_skew, with_skew
+from wakeline.operators.sequencing import forget_skew, shuffle_tasks, with_skew
 from wakeline.operators.tracks import build_tracks, track_heads
 from wakeline.plans.build import publish_if_sound
 from wakeline.plans.ingest import append_delivery
 from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS, Settings
-from wakeline.plans.runs import Outcome, Run
+from wakeline.plans.runs import Journal, Outcome, Run
 from wakeline.schemas import REPORT_COLUMNS
 from wakeline.sources.scratch import materialize, scratch_scope
 from wakeline.sources.warehouse import Table, Warehouse, by_key
@@ -30,6 +31,7 @@ SUMMARIES, ANOMALY_CHANGES = "summaries", "anomaly_changes"
 
 _EVENT = ("mmsi", "position_timestamp", "anomaly_type", "details")
 _SAME_REPORT = ["mmsi", "basedatetime"]
+_COPIES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,18 @@ def _slots_around(reports: DataFrame, seconds: int) -> DataFrame:
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    added, retracted = new.exceptAll(old), old.exceptAll(new)
-    return added.withColumn("change_type", F.lit("added")).union(retracted.withColumn("change_type", F.lit("retracted")))
+    """One row for each copy that one side has beyond the other. A flood of copies is spelled out by many tasks."""
+    return (
+        new.withColumn("surplus", F.lit(1))
+        .union(old.withColumn("surplus", F.lit(-1)))
+        .groupBy(*new.columns)
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus != 0")
+        .withColumn("remaining", F.expr(f"explode(sequence(abs(surplus), 1, -{_COPIES_AT_ONCE}))"))
+        .repartition(shuffle_tasks(new.sparkSession), *new.columns, "remaining")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(remaining, {_COPIES_AT_ONCE})))"))
+        .selectExpr(*new.columns, "if(surplus > 0, 'added', 'retracted') AS change_type")
+    )
 
 
 def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings = Settings()) -> None:
@@ -156,11 +168,7 @@ def summaries_after(warehouse: Warehouse, delivery_id: str) -> DataFrame:
     return stored.select(*SUMMARY_COLUMNS, outcome.alias("outcome"))
 
 
-def apply_delivery(
-    warehouse: Warehouse, delivery: Delivery, run: Run | None = None, settings: Settings = Settings()
-) -> list[Outcome]:
-    """Carry a delivery through every table of a built warehouse, check them, and move the mart on."""
-    run = run or Run()
+def _delivery_steps(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings) -> Iterator[Outcome]:
     append_delivery(warehouse, delivery.reports, delivery.delivery_id)
     with scratch_scope(warehouse.spark):
         for merge in (merge_cleaned, merge_tracks, merge_anomalies):
@@ -169,5 +177,15 @@ def apply_delivery(
             upsert_summaries(warehouse, delivery)
     for model in MODELS.values():
         model.publish(warehouse)
+    yield from MODELS[TRACKS].check(warehouse, settings)
     anomaly_checks = MODELS[ANOMALIES].check(warehouse, settings)
-    return [*MODELS[TRACKS].check(warehouse, settings), *anomaly_checks, publish_if_sound(warehouse, anomaly_checks)]
+    yield from anomaly_checks
+    yield publish_if_sound(warehouse, anomaly_checks)
+
+
+def apply_delivery(
+    warehouse: Warehouse, delivery: Delivery, run: Run | None = None, settings: Settings = Settings()
+) -> list[Outcome]:
+    """Carry a delivery through every table of a built warehouse, check them, and move the mart on."""
+    run = run or Run()
+    return Journal(warehouse, run).see_through(_delivery_steps(warehouse, delivery, run, settings))

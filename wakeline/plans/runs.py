@@ -16,6 +16,8 @@ from wakeline.sources.warehouse import Warehouse
 
 BUILT, PASSED, FAILED, SKIPPED = "built", "passed", "failed", "skipped"
 
+_VERDICTS = "_runs/verdicts"
+
 log = logging.getLogger(__name__)
 
 
@@ -25,15 +27,19 @@ class Run:
 
     started_at: str | datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
+    @property
+    def utc(self) -> datetime:
+        return parse_time(self.started_at)
+
     @property
     def run_id(self) -> str:
-        return f"{parse_time(self.started_at):%Y%m%dT%H%M%S.%f}"
+        return f"{self.utc:%Y%m%dT%H%M%S.%f}"
 
     def stamp(self) -> Column:
         return time_literal(self.started_at)
 
     def stamp_text(self) -> Column:
-        return F.lit(f"{parse_time(self.started_at):%Y-%m-%d %H:%M:%S} UTC")
+        return F.lit(f"{self.utc:%Y-%m-%d %H:%M:%S} UTC")
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,9 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse, run: Run):
         self.spark = warehouse.spark
+        self.run = run
         self.location = warehouse.location / "_runs" / run.run_id
+        self.verdicts = warehouse.location / _VERDICTS
 
     def recall(self, task: str) -> list[Outcome] | None:
         """The outcomes of a task that has finished in this run."""
@@ -64,8 +72,33 @@ class Journal:
     def record(self, task: str, outcomes: list[Outcome]) -> list[Outcome]:
         (self.location / f"{task}.json").create_text("\n".join(json.dumps(asdict(outcome)) for outcome in outcomes))
         for outcome in outcomes:
-            log.log(logging.ERROR if outcome.status == FAILED else logging.INFO, "%s", outcome)
+            log.info("Run %s: %s", self.run.run_id, outcome)
+        return outcomes
+
+    def see_through(self, steps: Iterable[Outcome]) -> list[Outcome]:
+        """Take all steps, and report to the log and to :func:`run_history` whether the run succeeded."""
+        try:
+            outcomes = list(steps)
+        except Exception as error:
+            self._conclude([f"{type(error).__name__}: {error}"])
+            raise
+        self._conclude([outcome.step for outcome in outcomes if outcome.status == FAILED])
         return outcomes
 
     def read(self) -> DataFrame:
         return self.spark.read.schema("step string, status string, row_count bigint").json(self.location.path)
+
+    def _conclude(self, failures: list[str]) -> None:
+        run_id, ended = self.run.run_id, Run()
+        verdict = {"run_id": run_id, "ended_at": ended.utc.isoformat(), "succeeded": not failures, "failures": failures}
+        (self.verdicts / f"{run_id}-{ended.run_id}.json").create_text(json.dumps(verdict))
+        if failures:
+            log.error("Run %s failed: %s", run_id, "; ".join(failures))
+        else:
+            log.info("Run %s succeeded", run_id)
+
+
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """One row per attempt at a run, with the checks that failed or the error that ended it."""
+    schema = "run_id string, ended_at timestamp_ntz, succeeded boolean, failures array<string>"
+    return warehouse.spark.read.schema(schema).json((warehouse.location / _VERDICTS).make_folder().path)

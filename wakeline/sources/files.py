@@ -70,7 +70,7 @@ class Location:
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

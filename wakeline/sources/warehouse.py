@@ -10,6 +10,7 @@ One job at a time may write to a table.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -75,11 +76,14 @@ class Table:
         return f"{self.warehouse.namespace}.{self.name}"
 
     def current(self) -> Version | None:
-        versions = self.location / "versions"
-        names = versions.names()
-        if not names:
+        """The latest version, if any. Numbers have no holes, so it is found without listing them all."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        if beyond == 1:
             return None
-        fields = json.loads((versions / names[-1]).read_text())
+        absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._version_file(n).exists())
+        fields = json.loads(self._version_file(absent - 1).read_text())
         return Version(**{**fields, "layout": fields["layout"] and Layout(**fields["layout"])})
 
     def version(self) -> Version:
@@ -197,6 +201,9 @@ class Table:
         written = ((self.location / "data" / name).path for name in (self.location / "data").names())
         return [folder for folder in written if not any(used.startswith(folder) for used in in_use)]
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010d}.json"
+
     def _write_whole(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         rows.write.parquet(folder)
@@ -222,7 +229,7 @@ class Table:
         plain = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
         number = previous.number + 1 if previous else 1
         version = Version(number, uuid4().hex[:12], plain.json(), layout, folders, labels)
-        (self.location / "versions" / f"{number:010d}.json").create_text(json.dumps(asdict(version)))
+        self._version_file(number).create_text(json.dumps(asdict(version)))
 
 
 class Warehouse:
