@@ -47,6 +47,7 @@ ODD_LINES = [
     *(f"{mmsi},t,1,2" for mmsi in ("9223372036854775807", "9223372036854775808", "1.5", "-7", "#1", " ")),
     *(f"211000001,t,{lat}" for lat in ("Infinity", "1d", "0x10", "1.2.3", " ", "1 2", '"1.5"')),
 ]
+ENDPOINTS = ["summary", "position", "positions", "map_preview", "anomalies", "anomalies", "Summary"]
 FILE_NAMES = ["plain.csv", "PLAIN.csv", "_hidden.csv", "a b+c%20*[1]~:é/=.csv.gz", ""]
 
 
@@ -95,8 +96,8 @@ def _request(rng: Random, request_id: int, reports: list[dict]) -> dict:
     return {
         "request_id": request_id,
         "requested_at": at(0),
-        "endpoint": rng.choice(["summary", "position", "positions", "map_preview", "anomalies", "anomalies", "Summary"]),
-        "mmsi": rng.choice([None, VESSEL, VESSEL, VESSEL + 99, rng.choice(reports)["mmsi"], rng.choice(reports)["mmsi"]]),
+        "endpoint": rng.choice(ENDPOINTS),
+        "mmsi": rng.choice([None, VESSEL, VESSEL, VESSEL + 99, *(rng.choice(reports)["mmsi"] for _ in range(2))]),
         "start_text": bound(),
         "end_text": bound(),
         "since_text": bound(),
@@ -121,14 +122,14 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     lines = [*ODD_LINES, *map(_csv_line, reports[:600])]
     files = {name: [HEADER, *lines[index :: len(FILE_NAMES)]] for index, name in enumerate(FILE_NAMES)}
     files["header_only.csv"] = [HEADER]
-    berths = [end for lane in LANES for end in lane]
+    berths = [end for lane in LANES for end in lane] + [LANES[0][0], (5.0, 5.0)]
     return write_data_folder(
         folder,
         ais_reports=stored,
         ais_delivery=delivered,
         ais_csv_lines=[(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)],
         api_requests=[_request(rng, request_id, reports) for request_id in range(400)],
-        harbours=[(index, rng.choice(["Twin", None]), *spot) for index, spot in enumerate([*berths, berths[0], (5.0, 5.0)])],
+        harbours=[(index, rng.choice(["Twin", None]), *spot) for index, spot in enumerate(berths)],
         sea_areas=[
             (1, "Notch", "district", _ring((9.9, -0.1), (10.2, -0.1), (10.2, 0.1), (10.03, -0.053), (9.9, 0.1))),
             (2, "Bow tie", None, _ring((9.91, -0.031), (10.13, 0.021), (10.13, -0.031), (9.91, 0.021))),

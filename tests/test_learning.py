@@ -100,7 +100,8 @@ def sail(mmsi: int, waypoints: list[tuple[float, float]], steps: int = 10, secon
 def test_the_wrong_way_and_the_wrong_speed_for_a_lane_score_highest(spark):
     east, west, usual = [(1.5, 1.2), (1.5, 1.5)], [(1.5, 1.5), (1.5, 1.2)], {"sog": 10.8}
     reports = [row for ship in range(30) for row in sail(VESSEL + ship, east, **usual)]
-    reports += [row for ship in range(30, 60) for row in sail(VESSEL + ship, [(9.5, 1.5), (9.5, 1.2)], cog=270.0, **usual)]
+    other_lane = [(9.5, 1.5), (9.5, 1.2)]
+    reports += [row for ship in range(30, 60) for row in sail(VESSEL + ship, other_lane, cog=270.0, **usual)]
     reports += sail(VESSEL + 70, west, cog=270.0, **usual) + sail(VESSEL + 71, east, seconds=200, sog=32.4)
     tracks = tracks_from(spark, reports).where("movement_classification != 'anchored'")
     assert tracks.where("has_potential_anomaly").isEmpty()
@@ -111,14 +112,16 @@ def test_the_wrong_way_and_the_wrong_speed_for_a_lane_score_highest(spark):
 
 
 def test_routes_are_told_apart_by_direction_and_by_the_side_they_pass_an_island(any_spark):
-    rng, west, east = Random(6), (1.0, 10.0), (1.0, 12.0)
-    lanes = {6: [west, (2.0, 11.0), east], 4: [west, (0.0, 11.0), east], 3: [east, (2.0, 11.0), west], 1: [west, (5.0, 5.0)]}
+    rng = Random(6)
+    west, east, north, south = (1.0, 10.0), (1.0, 12.0), (2.0, 11.0), (0.0, 11.0)
+    lanes = {6: [west, north, east], 4: [west, south, east], 3: [east, north, west], 1: [west, (5.0, 5.0)]}
     reports = []
     for ships, waypoints in lanes.items():
         for ship in range(ships):
             scattered = [(lat + rng.uniform(-0.02, 0.02), lon + rng.uniform(-0.02, 0.02)) for lat, lon in waypoints]
             reports += sail(VESSEL + 10 * ships + ship, scattered, steps=rng.choice([30, 40]), seconds=1200)
-    found = routes.describe_routes(routes.assign_routes(routes.find_passages(tracks_from(any_spark, reports)))).collect()
+    passages = routes.find_passages(tracks_from(any_spark, reports))
+    found = routes.describe_routes(routes.assign_routes(passages)).collect()
     assert sorted(route.passage_count for route in found) == [3, 4, 6]
     for route in found:
         path = json.loads(route.path)["coordinates"]

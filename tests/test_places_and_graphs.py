@@ -68,7 +68,8 @@ def test_encounters_match_all_pairs_at_the_pole_and_across_longitude_180(spark,
         ]
     spots = [(round(lat, 6), round(lon, 6)) for lat, lon in spots + spots[:3]]
     tracks = tracks_from(spark, [report(mmsi=VESSEL + i, lat=lat, lon=lon) for i, (lat, lon) in enumerate(spots)])
-    expected = [(VESSEL + i, VESSEL + j, 1) for (i, a), (j, b) in combinations(enumerate(spots), 2) if sphere_km(*a, *b) <= 0.5]
+    pairs = combinations(enumerate(spots), 2)
+    expected = [(VESSEL + i, VESSEL + j, 1) for (i, a), (j, b) in pairs if sphere_km(*a, *b) <= 0.5]
     assert values(encounters(tracks, crowd=crowd), "mmsi_a", "mmsi_b", "slot_count") == expected
 
 
@@ -84,7 +85,8 @@ def test_an_anchorage_continues_across_longitude_180(spark):
 
 
 def test_identities_are_linked_through_others_but_not_by_placeholders(spark):
-    used = [("IMO1111111", "A"), ("IMO1111111", "B"), ("IMO2222222", " b"), ("IMO0000000", "IMO1111111"), ("IMO0000000", None)]
+    used = [("IMO1111111", "A"), ("IMO1111111", "B"), ("IMO2222222", " b")]
+    used += [("IMO0000000", "IMO1111111"), ("IMO0000000", None)]
     reports = [report(mmsi=VESSEL + i, imo=imo, callsign=sign) for i, (imo, sign) in enumerate(used)]
     groups = identity_groups(cleaned_from(spark, reports))
     assert values(groups, "group_id", "group_size", by="mmsi") == [*[(VESSEL, 3)] * 3, (VESSEL + 3, 1), (VESSEL + 4, 1)]

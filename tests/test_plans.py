@@ -58,13 +58,14 @@ def built(spark) -> Warehouse:
 
 def test_stored_rows_carry_their_point_and_the_time_of_the_run(built):
     started = datetime(2024, 3, 15, 5)
-    assert set(values(built[CLEANED].read(), "processed_at")) == set(values(built[MART].read(), "created_at")) == {started}
+    assert set(values(built[CLEANED].read(), "processed_at")) == {started}
+    assert set(values(built[MART].read(), "created_at")) == {started}
     stamps = values(built[TRACKS].read(), "location_point", "track_processed_at", "run_timestamp")
     assert stamps[0] == ((20, 10), started, "2024-03-15 05:00:00 UTC")
 
 
 def test_the_track_table_has_statistics_and_a_comment(spark, built):
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {built[TRACKS].catalog_table()}").collect()}
+    details = dict(spark.sql(f"DESC EXTENDED {built[TRACKS].catalog_table()}").drop("comment").collect())
     assert details["Comment"] == MODELS[TRACKS].comment
     assert details["Statistics"].endswith(" 6 rows")
 
@@ -111,7 +112,8 @@ def test_the_mart_holds_exactly_the_evidence_as_json(spark, awkward_dir):
 
 def test_the_mart_follows_rebuilt_anomalies_but_not_past_a_failed_check(spark):
     warehouse, lenient = build(spark, HISTORY), Settings(rules=AnomalyRules(max_knots=80))
-    outcomes = build_models(warehouse, settings=replace(lenient, accepted_values={"anomaly_type": []}), models=[ANOMALIES])
+    refusing = replace(lenient, accepted_values={"anomaly_type": []})
+    outcomes = build_models(warehouse, settings=refusing, models=[ANOMALIES])
     assert not succeeded(outcomes)
     assert outcomes[-1] == Outcome(MART, "skipped")
     assert mart_types(warehouse) == ["cog_jump", "high_speed"]
@@ -143,7 +145,8 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
         apply_delivery(warehouse, delivery, SECOND_RUN, BREAKING_TRACKS)
     assert succeeded(apply_delivery(warehouse, delivery, SECOND_RUN))
 
-    rebuilt, stamps = build(spark, HISTORY + arrived), ("processed_at", "track_processed_at", "run_timestamp", "created_at")
+    rebuilt = build(spark, HISTORY + arrived)
+    stamps = ("processed_at", "track_processed_at", "run_timestamp", "created_at")
     for name in (RAW, CLEANED, TRACKS, MART):
         assert_same_rows(warehouse[name].read().drop(*stamps), rebuilt[name].read().drop(*stamps))
     assert values(anomaly_changes(warehouse, "next"), "change_type", "anomaly_type") == [
@@ -151,7 +154,7 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
         ("retracted", "cog_jump"),
     ]
     not_redone = warehouse[TRACKS].read().where(F.col("track_processed_at") == FIRST_RUN.stamp())
-    assert values(not_redone, "mmsi", "position_sequence") == [(VESSEL, 1), (VESSEL, 2), (VESSEL + 1, 1), (VESSEL + 1, 2)]
+    assert values(not_redone, "mmsi", "position_sequence") == [(VESSEL + v, n) for v in (0, 1) for n in (1, 2)]
 
     versions = [warehouse[name].version() for name in (RAW, *MODELS)]
     apply_delivery(warehouse, delivery)
@@ -166,12 +169,13 @@ def test_a_delivery_is_not_merged_again_after_a_rebuild_has_taken_it_in(spark, w
     assert warehouse[CLEANED].read().count() == len(HISTORY)
 
 
-def test_exported_files_are_sorted_in_name_order(hostile_spark, awkward_dir, tmp_path):
-    session = hostile_spark.newSession()
+def test_exported_files_are_sorted_in_name_order(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     track_order(session, awkward_dir, str(tmp_path / "sorted"))
     files = sorted(tmp_path.glob("sorted/*.parquet"))
-    keys = [(row["mmsi"], row["report_no"], row["base_datetime"]) for path in files for row in pq.read_table(path).to_pylist()]
+    rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+    keys = [(row["mmsi"], row["report_no"], row["base_datetime"]) for row in rows]
     assert len(files) > 1
     assert keys == sorted(keys) == sorted(keys, key=lambda key: (key[0], key[2]))
 

@@ -31,7 +31,7 @@ from wakeline.queries.catalog import QUERIES
 def every_operation(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
     numbered = sequencer.number(rows, ["time", F.asc_nulls_last("label")], "place")
     counted = sequencer.count_peers(numbered, ["time"], "peers")
-    looked = sequencer.look_back(counted, "place", 3, lambda part, w: part.withColumn("third", F.lag("time", 3).over(w)))
+    looked = sequencer.look_back(counted, "place", 3, lambda part, w: part.withColumn("lag", F.lag("time", 3).over(w)))
     return sequencer.accumulate(looked, "place", sums=["time"], latest=["label"]).drop(BLOCK, TASK)
 
 
@@ -91,7 +91,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["track_running_metrics", "voyage_segments", "vessel_identity_history", "latest_position", "fleet_snapshots"]
+    "name",
+    ["track_running_metrics", "voyage_segments", "vessel_identity_history", "latest_position", "fleet_snapshots"],
 )
 def test_light_vessels_cost_one_pruned_scan_and_one_shuffle(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))

@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import values
 from tests.comparison import connect
@@ -46,12 +45,17 @@ def test_daily_sketches_answer_for_any_range_of_days(spark):
 
 def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     tracks = connect(data_dir).sql(statement("vessel_tracks")).df().fillna({"vessel_type": 0})
-    ascending = {(kind, metric): sorted(rows[metric].dropna()) for kind, rows in tracks.groupby("vessel_type") for metric in LEG_METRICS}
+    ascending = {
+        (kind, metric): sorted(rows[metric].dropna())
+        for kind, rows in tracks.groupby("vessel_type")
+        for metric in LEG_METRICS
+    }
     estimates = approx_leg_quantiles(spark, data_dir).collect()
     assert len(estimates) == 3 * sum(map(bool, ascending.values()))
     for kind, metric, pct, count, estimate in estimates:
         exact = ascending[kind, metric]
-        lowest, highest = max(math.floor((pct - 0.5) * count / 100), 1), min(math.ceil((pct + 0.5) * count / 100), count)
+        lowest = max(math.floor((pct - 0.5) * count / 100), 1)
+        highest = min(math.ceil((pct + 0.5) * count / 100), count)
         assert count == len(exact)
         assert min(max(estimate, exact[lowest - 1]), exact[highest - 1]) == pytest.approx(estimate)
 

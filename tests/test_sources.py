@@ -27,8 +27,9 @@ READINGS = "mmsi long, time timestamp_ntz, value long"
 def test_quoted_text_survives_parsing(spark):
     rng = Random(5)
     # Made-up scraps of the characters that CSV parsers trip over.
-    scraps = ["".join(rng.choices('a ,"\\\'#\té\x1f', k=rng.randrange(7))) for _ in range(900)] + [*MISSING_VALUE_TOKENS]
-    records = [[number, "t", 1, 2, 3, 4, 5, *rng.choices(scraps, k=3), 6, 7, 8, 9, 10, 11, last] for number, last in enumerate(scraps)]
+    scraps = ["".join(rng.choices('a ,"\\\'#\té\x1f', k=rng.randrange(7))) for _ in range(900)]
+    scraps += MISSING_VALUE_TOKENS
+    records = [[mmsi, "t", *range(5), *rng.choices(scraps, k=3), *range(6), last] for mmsi, last in enumerate(scraps)]
     text = io.StringIO()
     for record in records:
         csv.writer(text, lineterminator="\n", quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
@@ -50,7 +51,8 @@ def test_a_load_replaces_the_table_and_missing_input_leaves_it_alone(spark, ware
     (tmp_path / "day2.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{VESSEL},t,3,NA\n".encode()))
     for _ in range(2):
         loaded = load_csv(warehouse, [tmp_path])
-    assert values(loaded, "file_name", "rows_ingested", "rows_quarantined") == [("day 1+.csv", 1, 1), ("day2.csv.gz", 1, 0)]
+    counts = values(loaded, "file_name", "rows_ingested", "rows_quarantined")
+    assert counts == [("day 1+.csv", 1, 1), ("day2.csv.gz", 1, 0)]
 
     assert values(load_csv(warehouse, [tmp_path / "gone.csv"]), "file_name", "status") == [("gone.csv", "skipped")]
     assert values(spark.table(warehouse[RAW].qualified_name), "lat", "lon") == [(1, 2), (3, None)]

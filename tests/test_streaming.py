@@ -10,8 +10,9 @@ from wakeline.queries import inputs
 from wakeline.queries.statements import statement
 from wakeline.sources.warehouse import Table
 from wakeline.streaming import aggregates, intake, silence, tracking
+from wakeline.streaming.backfill import replay_reports
 from wakeline.streaming.feed import Feed
-from wakeline.streaming.runner import replay, run
+from wakeline.streaming.runner import run
 
 HOUR, DAY = 3600, 86_400
 
@@ -56,7 +57,8 @@ def test_a_silence_is_stored_while_it_lasts_and_ended_by_the_earliest_return(ste
 def test_a_copy_that_is_exactly_an_hour_late_still_counts(step, warehouse):
     step(aggregates.duplicate_alerts, report(0), report(HOUR, ingested_at=at(HOUR)))
     step(aggregates.duplicate_alerts, report(0, ingested_at=at(HOUR)), report(0, ingested_at=at(HOUR + 1)), clock(DAY))
-    assert values(warehouse[aggregates.DUPLICATE_ALERTS].read(), "position_timestamp", "duplicate_count") == [(at(0), 2)]
+    alerts = warehouse[aggregates.DUPLICATE_ALERTS].read()
+    assert values(alerts, "position_timestamp", "duplicate_count") == [(at(0), 2)]
 
 
 def test_tracks_survive_a_crash_between_storing_rows_and_tails(spark, step, warehouse, monkeypatch):
@@ -85,7 +87,7 @@ def test_jobs_run_together_and_batch_boundaries_do_not_matter(spark, awkward_dir
         intake.clean_reports: (intake.LIVE_REPORTS, "stream_clean_reports"),
     }
     raw = inputs.raw(spark, awkward_dir)
-    replay(raw, warehouse, [*stated, intake.set_aside_untimely], min_waves=5)
+    replay_reports(raw, warehouse, [*stated, intake.set_aside_untimely], min_waves=5)
     for table, name in stated.values():
         assert_same_rows(warehouse[table].read(), connect(awkward_dir).sql(statement(name)).to_arrow_table())
     valid = warehouse[intake.LIVE_REPORTS].read()

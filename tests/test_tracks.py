@@ -40,7 +40,8 @@ def test_turns_go_the_short_way(spark):
 def test_gap_classes_include_their_limits(spark):
     hours = [0, 0.5, 2.5, 8.5, 32.5]
     tracks = tracks_from(spark, [*(report(hour * HOUR) for hour in hours), report(56.5 * HOUR + 1)])
-    assert values(tracks, "track_continuity", "movement_classification", "position_quality_score", by="position_sequence") == [
+    classes = ("track_continuity", "movement_classification", "position_quality_score")
+    assert values(tracks, *classes, by="position_sequence") == [
         ("first_position", "initial", 0.8),
         ("high_frequency", "anchored", 1.0),
         ("normal_frequency", "anchored", 1.0),
@@ -59,7 +60,8 @@ def test_speed_classes_exclude_their_limits(spark):
         *(f"0D AS {name}" for name in ("speed_difference_knots", "course_change_degrees")),
         *(f"TIMESTAMP_NTZ '2024-01-01' AS {name}" for name in ("position_timestamp", "prev_position_timestamp")),
     )
-    assert values(classify_legs(legs), "movement_classification", "has_potential_anomaly", by="calculated_speed_knots") == [
+    classified = classify_legs(legs)
+    assert values(classified, "movement_classification", "has_potential_anomaly", by="calculated_speed_knots") == [
         ("anchored", False),
         ("slow_movement", False),
         ("normal_transit", False),

@@ -19,6 +19,7 @@ from wakeline.queries.lookups import answer_trajectory_requests
 from wakeline.queries.tracks import track_simplify
 
 HOUR = 3600
+LONGITUDES = st.sampled_from([-180, -179, 0, 1, 3, 180])
 
 
 def positions(spark, reports):
@@ -56,7 +57,8 @@ def test_blocks_of_an_identity_shared_by_many_ships_are_walked_exactly(any_spark
     reports = []
     for _ in range(900):
         lat, lon = rng.choice(places) if rng.random() < 0.95 else (rng.uniform(-90, 90), rng.uniform(-170, 170))
-        reports.append(report(10 * rng.randrange(2000), mmsi=VESSEL + rng.randrange(2), lat=lat, lon=lon + rng.random() / 50))
+        seconds, mmsi = 10 * rng.randrange(2000), VESSEL + rng.randrange(2)
+        reports.append(report(seconds, mmsi=mmsi, lat=lat, lon=lon + rng.random() / 50))
     assert_filter_matches_plain_walk(any_spark, reports)
 
 
@@ -65,7 +67,7 @@ def test_a_bad_first_fix_rejects_whole_blocks(hostile_spark):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), st.sampled_from([-180, -179, 0, 1, 3, 180])), max_size=80))
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), LONGITUDES), max_size=80))
 def test_the_filter_matches_a_plain_walk_on_any_points(spark, points):
     reports = [report(hour * HOUR, mmsi=VESSEL + ship, lon=float(lon)) for ship, hour, lon in points]
     assert_filter_matches_plain_walk(spark, reports)
@@ -91,7 +93,11 @@ def test_a_display_trajectory_starts_from_five_times_its_budget(any_spark):
 def test_resampling_crosses_longitude_180_but_no_long_gap(spark):
     reports = [report(300, lon=179.9), report(1500, lon=-179.9), report(9000, lon=-179.0)]
     ticks = values(resample(positions(spark, reports)), "tick", "lon", "interpolated")
-    assert ticks == [(at(600), pytest.approx(179.95), True), (at(1200), pytest.approx(-179.95), True), (at(9000), -179, False)]
+    assert ticks == [
+        (at(600), pytest.approx(179.95), True),
+        (at(1200), pytest.approx(-179.95), True),
+        (at(9000), -179, False),
+    ]
 
 
 def simplify_recursively(line: list[tuple[int, complex]]) -> set[int]:

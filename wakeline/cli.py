@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -44,7 +43,16 @@ LIVE_JOBS = {
         silence.silence_alerts,
     )
 }
-LOOKUPS = (serving.summary, serving.position, serving.trajectory, serving.anomalies)
+LOOKUP_OPTIONS = {
+    serving.summary: {},
+    serving.position: {},
+    serving.trajectory: {"start": parse_time, "end": parse_time, "max_points": int},
+    serving.anomalies: {"since": parse_time, "limit": int, "page": int},
+}
+
+# An hour of reports waits in state, which is more than belongs on the JVM heap.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -106,6 +114,8 @@ def _export_database(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run streaming jobs over a folder in which raw reports land as Parquet files."""
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
     feed, warehouse = Feed(spark, args.folder).stream(), _warehouse(spark, args)
     runner.run([writer for name in args.job or LIVE_JOBS for writer in LIVE_JOBS[name](feed, warehouse)], args.interval)
 
@@ -117,8 +127,8 @@ def _stream_csv(spark: SparkSession, args: Arguments) -> None:
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
     """Print a lookup's answer, which is at most a page, as JSON lines."""
-    names = list(inspect.signature(args.lookup).parameters)[1:]
-    answer = args.lookup(_warehouse(spark, args), **{name: getattr(args, name) for name in names})
+    options = {name: value for name, value in vars(args).items() if name in LOOKUP_OPTIONS[args.lookup]}
+    answer = args.lookup(_warehouse(spark, args), args.mmsi, **options)
     for (line,) in answer.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect():
         print(line)
 
@@ -153,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("ingest", _ingest, stored, timed).add_argument("paths", nargs="+")
-    add("transform", _transform, stored, timed, ruled).add_argument("--model", action="append", choices=build.ALL_MODELS)
+    transform = add("transform", _transform, stored, timed, ruled)
+    transform.add_argument("--model", action="append", choices=build.ALL_MODELS)
     add("daily", _daily, stored, timed, ruled).add_argument("paths", nargs="+")
     deliver = add("deliver", _deliver, stored, timed, ruled)
     deliver.add_argument("delivery_id")
@@ -165,12 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     add("export-database", _export_database, stored)
     add("stream", _stream, stored, live).add_argument("--job", action="append", choices=LIVE_JOBS)
     add("stream-csv", _stream_csv, stored, live)
-    for lookup in LOOKUPS:
+    for lookup, options in LOOKUP_OPTIONS.items():
         subparser = add(lookup.__name__, _lookup, stored, text=lookup.__doc__)
         subparser.set_defaults(lookup=lookup)
-        for name, parameter in list(inspect.signature(lookup).parameters.items())[1:]:
-            kind, required = parse_time if "Time" in parameter.annotation else int, parameter.default is parameter.empty
-            subparser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, required=required)
+        subparser.add_argument("--mmsi", type=int, required=lookup is not serving.anomalies)
+        for name, kind in options.items():
+            subparser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")

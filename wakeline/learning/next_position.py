@@ -108,11 +108,11 @@ def predict_next_positions(tracks: DataFrame, model_folder: str, max_horizon_sec
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = fit_and_save(Pipeline(stages=[assembler, regression]), examples, model_folder)
 
-    kept = steps.columns
+    degrees = F.expr(f"prediction * horizon_seconds / 3600 / {_MILES_PER_DEGREE}")
     for axis in _AXES:
         inputs = steps.select("*", f"{axis}.*")
         scored = model.transform(inputs) if model else inputs.withColumn("prediction", F.col("velocity"))
-        steps = scored.withColumn(axis, F.expr(f"prediction * horizon_seconds / 3600 / {_MILES_PER_DEGREE}")).select(kept)
+        steps = scored.withColumn(axis, degrees).select(steps.columns)
     return steps.withColumns(
         {
             "predicted_lat": F.expr("greatest(-90D, least(90D, lat + north))"),

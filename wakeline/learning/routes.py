@@ -23,24 +23,31 @@ from wakeline.sources.scratch import materialize
 PATH_PARTS = 24
 
 _PASSAGE = ["mmsi", "run"]
+_ENDS = ("origin", "destination")
+_MARKS = (*_ENDS, "middle")
 
 
 def _km(a: str, b: str) -> str:
+    """The straight distance between two structs of Earth-centred coordinates."""
     return "sqrt(" + " + ".join(f"pow({a}.{axis} - {b}.{axis}, 2)" for axis in "xyz") + ")"
 
 
-def find_passages(tracks: DataFrame, min_km: float = 10.0) -> DataFrame:
-    """Each trip between two spells at rest whose ends are ``min_km`` apart, with a short ``path``.
-
-    A bad fix does not end a trip; it is only left out of the path.
-    """
-    fix = F.struct("position_sequence", "lat", "lon", *(km.alias(axis) for axis, km in sphere_xyz("lat", "lon").items()))
-    moving = tracks.where("movement_classification NOT IN ('anchored', 'stationary_or_gap')")
-    points = materialize(
-        label_runs(moving.select("mmsi", "position_sequence", "position_timestamp", "movement_classification", fix.alias("fix")))
-        .where(is_under_way()),
-        "passage-points",
+def _passage_points(tracks: DataFrame) -> DataFrame:
+    """The sound fixes between two spells at rest. A bad fix is left out, but does not end its ``run``."""
+    xyz = (km.alias(axis) for axis, km in sphere_xyz("lat", "lon").items())
+    moving = tracks.where("movement_classification NOT IN ('anchored', 'stationary_or_gap')").select(
+        "mmsi",
+        "position_sequence",
+        "position_timestamp",
+        is_under_way().alias("is_sound"),
+        F.struct(F.col("position_sequence").alias("place"), "lat", "lon", *xyz).alias("fix"),
     )
+    return label_runs(moving).where("is_sound")
+
+
+def find_passages(tracks: DataFrame, min_km: float = 10.0) -> DataFrame:
+    """Each trip between two spells at rest whose ends are ``min_km`` apart, with a short ``path``."""
+    points = materialize(_passage_points(tracks), "passage-points")
     passages = materialize(
         points.groupBy(*_PASSAGE)
         .agg(
@@ -48,20 +55,20 @@ def find_passages(tracks: DataFrame, min_km: float = 10.0) -> DataFrame:
             F.max("fix").alias("destination"),
             hours_between("min(position_timestamp)", "max(position_timestamp)").alias("hours"),
         )
-        .where(f"{_km('origin', 'destination')} >= {min_km}"),
+        .where(f"{_km(*_ENDS)} >= {min_km}"),
         "passages",
     )
-    progress = "(position_sequence - origin.position_sequence) / (destination.position_sequence - origin.position_sequence)"
-    middle = ", ".join(f"(path[(size(path) - 1) DIV 2].{axis} + path[size(path) DIV 2].{axis}) / 2 AS {axis}" for axis in "xyz")
+    part = f"{PATH_PARTS} * (fix.place - origin.place) DIV (destination.place - origin.place)"
+    middle = (f"(path[(size(path) - 1) DIV 2].{axis} + path[size(path) DIV 2].{axis}) / 2 AS {axis}" for axis in "xyz")
     return (
         points.join(passages, _PASSAGE)
-        .groupBy(*passages.columns, F.expr(f"floor({PATH_PARTS} * {progress})"))
+        .groupBy(*passages.columns, F.expr(part))
         .agg(F.min("fix").alias("fix"))
         .groupBy(*passages.columns)
         .agg(F.sort_array(F.collect_list("fix")).alias("path"))
         .selectExpr(
             "*",
-            f"struct({middle}) AS middle",
+            f"struct({', '.join(middle)}) AS middle",
             f"aggregate(sequence(1, size(path) - 1), 0D, (km, i) -> km + {_km('path[i - 1]', 'path[i]')}) AS km",
         )
     )
@@ -73,9 +80,8 @@ def _density_peaks(rows: DataFrame, point: str, by: Sequence[str], cell_km: floa
     Every grid cell is linked to the fullest cell around it. Unlike linking all cells that touch,
     this does not let a thin trail of points chain two busy places together.
     """
-    cell = [f"cell_{axis}" for axis in "xyz"]
-    placed = rows.withColumns({f"cell_{axis}": F.floor(F.col(f"{point}.{axis}") / cell_km) for axis in "xyz"})
-    placed = placed.withColumn("node", F.xxhash64(*by, *cell))
+    cell = {f"cell_{axis}": F.floor(F.col(f"{point}.{axis}") / cell_km) for axis in "xyz"}
+    placed = rows.withColumns(cell).withColumn("node", F.xxhash64(*by, *cell))
     cells = materialize(placed.groupBy("node", *by, *cell).count(), "cells")
     around = ", ".join(
         "xxhash64(" + ", ".join([*by, *(f"{axis} + {step}" for axis, step in zip(cell, steps))]) + ")"
@@ -94,13 +100,10 @@ def _density_peaks(rows: DataFrame, point: str, by: Sequence[str], cell_km: floa
 def assign_routes(passages: DataFrame, terminal_km: float = 15.0, corridor_km: float = 30.0) -> DataFrame:
     """Give each passage a ``route_id``; the two distances are the grid sizes of the clustering."""
     passages = materialize(passages, "passages")
-    ends = passages.unpivot(_PASSAGE, ["origin", "destination"], "end", "point")
-    terminals = (
-        _density_peaks(ends, "point", [], terminal_km, "terminal")
-        .groupBy(*_PASSAGE)
-        .agg(*(F.max(F.when(F.col("end") == end, F.col("terminal"))).alias(f"{end}_id") for end in ("origin", "destination")))
-    )
-    return _density_peaks(passages.join(terminals, _PASSAGE), "middle", ["origin_id", "destination_id"], corridor_km, "route_id")
+    ends = _density_peaks(passages.unpivot(_PASSAGE, list(_ENDS), "end", "point"), "point", [], terminal_km, "terminal")
+    pair = [f"{end}_id" for end in _ENDS]
+    terminals = ends.groupBy(*_PASSAGE).pivot("end", list(_ENDS)).max("terminal").toDF(*_PASSAGE, *pair)
+    return _density_peaks(passages.join(terminals, _PASSAGE), "middle", pair, corridor_km, "route_id")
 
 
 def describe_routes(routed_passages: DataFrame, min_passages: int = 2) -> DataFrame:
@@ -109,15 +112,15 @@ def describe_routes(routed_passages: DataFrame, min_passages: int = 2) -> DataFr
     That path, a GeoJSON LineString, is the real passage whose ends and middle are closest to the
     route's mean ones; ``spread_km`` is the mean distance of all its passages from those.
     """
-    passages, marks = materialize(routed_passages, "routed-passages"), ("origin", "middle", "destination")
+    passages = materialize(routed_passages, "routed-passages")
     means = passages.groupBy("route_id").agg(
-        *(F.struct(*(F.avg(f"{mark}.{axis}").alias(axis) for axis in "xyz")).alias(f"mean_{mark}") for mark in marks)
+        *(F.struct(*(F.avg(f"{mark}.{axis}").alias(axis) for axis in "xyz")).alias(f"mean_{mark}") for mark in _MARKS)
     )
-    off_km = "(" + " + ".join(_km(mark, f"mean_{mark}") for mark in marks) + f") / {len(marks)}"
+    off_km = F.expr(" + ".join(_km(mark, f"mean_{mark}") for mark in _MARKS)) / len(_MARKS)
     line = "struct('LineString' AS type, transform(typical.path, fix -> array(fix.lon, fix.lat)) AS coordinates)"
     return (
         passages.join(materialize(means, "route-means"), "route_id")
-        .withColumn("off_km", F.expr(off_km))
+        .withColumn("off_km", off_km)
         .groupBy("route_id")
         .agg(
             F.count("*").alias("passage_count"),
@@ -130,7 +133,7 @@ def describe_routes(routed_passages: DataFrame, min_passages: int = 2) -> DataFr
         .where(f"passage_count >= {min_passages}")
         .selectExpr(
             "* EXCEPT (typical)",
-            *(f"typical.{end}.{axis} AS {end}_{axis}" for end in ("origin", "destination") for axis in ("lat", "lon")),
+            *(f"typical.{end}.{axis} AS {end}_{axis}" for end in _ENDS for axis in ("lat", "lon")),
             "typical.mmsi AS representative_mmsi",
             f"to_json({line}) AS path",
         )

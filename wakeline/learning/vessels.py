@@ -38,7 +38,7 @@ MOVEMENT_AND_SIZE = (
     "knots_deviation",
     "cruising_knots",
     "range_km",
-    *(f"share_from_{low}_knots" for low, _ in _SPEED_BANDS),
+    *(f"from_{low}_knots" for low, _ in _SPEED_BANDS),
 )
 
 # No real feature is negative, so trees can give a missing one a branch of its own.
@@ -67,7 +67,7 @@ def vessel_profiles(cleaned: DataFrame) -> DataFrame:
         "knots_deviation": f"stddev_pop({moving})",
         "cruising_knots": f"try_divide(sum(pow({moving}, 4)), sum(pow({moving}, 3)))",
         "range_km": "sqrt(var_pop(x) + var_pop(y) + var_pop(z))",
-        **{f"share_from_{low}_knots": f"avg(int({moving} >= {low} AND {moving} < {high}))" for low, high in _SPEED_BANDS},
+        **{f"from_{low}_knots": f"avg(int({moving} >= {low} AND {moving} < {high}))" for low, high in _SPEED_BANDS},
         "mean_draft": "try_divide(double(sum(if(draft > 0, draft, NULL))), count_if(draft > 0))",
     }
     last_typed = F.max(F.when(F.col("vessel_type") > 0, report_rank()))

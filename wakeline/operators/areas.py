@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from wakeline.operators.voyages import consecutive_runs
 from wakeline.sources.scratch import materialize
 
+# The height and width of a grid cell. They affect speed only.
 BAND_DEGREES = 0.05
 STRIP_DEGREES = 4.0
 
+VISIT_COLUMNS = (
+    "area_id",
+    "mmsi",
+    "first_sequence",
+    "area_kind",
+    "entered_at",
+    "last_inside_at",
+    "position_count",
+    "max_sog",
+)
+
 
 def _band(lat: str) -> str:
     return f"floor(greatest(-90D, least(90D, {lat})) / {BAND_DEGREES})"
@@ -71,7 +83,5 @@ def area_visits(tracks: DataFrame, areas: DataFrame) -> DataFrame:
             F.count("*").alias("position_count"),
             F.max("sog").alias("max_sog"),
         )
-        .select(
-            "area_id", "mmsi", "first_sequence", "area_kind", "entered_at", "last_inside_at", "position_count", "max_sog"
-        )
+        .select(*VISIT_COLUMNS)
     )

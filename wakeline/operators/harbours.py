@@ -29,17 +29,18 @@ def harbour_calls(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0
     )
 
     def calls(positions: DataFrame, sequencer: Sequencer) -> DataFrame:
+        shown = ("position_timestamp", "movement_classification")
         at_harbour = (
             with_home_cube(positions, radius_km)
             .join(approaches, list(CUBE))
             .withColumn("km", great_circle_km("lat", "lon", "harbour_lat", "harbour_lon"))
             .where(f"km <= {radius_km}")
-            .groupBy("mmsi", "position_sequence", "position_timestamp", "movement_classification")
+            .groupBy("mmsi", "position_sequence", *shown)
             .agg(F.expr("min(struct(km, harbour_id, harbour_name)) AS nearest"))
             .select("*", "nearest.*")
         )
         stays = (
-            consecutive_runs(at_harbour, ["position_timestamp", "movement_classification"], ["harbour_id", "harbour_name"])
+            consecutive_runs(at_harbour, shown, ["harbour_id", "harbour_name"])
             .agg(
                 F.min("position_sequence").alias("first_sequence"),
                 F.min("position_timestamp").alias("arrived_at"),
@@ -126,9 +127,8 @@ def harbour_flows(calls: DataFrame) -> DataFrame:
 
 def rank_harbours(calls: DataFrame, harbours: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every harbour's PageRank ``score`` over the observed passages, and its number of arrivals."""
-    lanes = materialize(
-        harbour_passages(calls).groupBy("from_harbour_id", "to_harbour_id").count().toDF("src", "dst", "weight"), "lanes"
-    )
+    passage_counts = harbour_passages(calls).groupBy("from_harbour_id", "to_harbour_id").count()
+    lanes = materialize(passage_counts.toDF("src", "dst", "weight"), "lanes")
     arrivals = lanes.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("arrival_count"))
     return (
         page_rank(harbours.selectExpr("harbour_id AS node"), lanes, damping)

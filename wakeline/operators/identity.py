@@ -26,9 +26,9 @@ def identity_history(cleaned: DataFrame) -> DataFrame:
 
     def versions(reports: DataFrame, sequencer: Sequencer) -> DataFrame:
         numbered = sequencer.number(reports, report_order(reports.columns), "place")
-        named = sequencer.accumulate(numbered, "place", latest=NAME_COLUMNS).withColumn("names", F.struct(*NAME_COLUMNS))
+        named = sequencer.accumulate(numbered, "place", latest=NAME_COLUMNS)
         marked = (
-            sequencer.previous(named, "place", {"names_before": "names"})
+            sequencer.previous(named.withColumn("names", F.struct(*NAME_COLUMNS)), "place", {"names_before": "names"})
             .withColumn("opens", F.expr("names IS DISTINCT FROM names_before"))
             .withColumn("version_no", F.expr("bigint(opens)"))
         )

@@ -93,7 +93,10 @@ def anchorage_clusters(tracks: DataFrame, cells_per_degree: int = 100, min_vesse
         return f"bigint({y} + {south}) * {width} + pmod({x} + {width // 2}, {width})"
 
     def coordinates(number: str, prefix: str) -> list[str]:
-        return [f"int({number} DIV {width} - {south}) AS {prefix}_y", f"int({number} % {width} - {width // 2}) AS {prefix}_x"]
+        return [
+            f"int({number} DIV {width} - {south}) AS {prefix}_y",
+            f"int({number} % {width} - {width // 2}) AS {prefix}_x",
+        ]
 
     cell = cell_number(f"floor(lat * {cells_per_degree})", f"bigint(floor(lon * {cells_per_degree}))")
     busy = materialize(

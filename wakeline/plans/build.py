@@ -14,7 +14,9 @@ ALL_MODELS = (*MODELS, MART)
 
 def publish_if_sound(warehouse: Warehouse, anomaly_checks: Sequence[Outcome]) -> Outcome:
     """Publish the mart, unless one of the checks on the stored anomalies has failed."""
-    return Outcome(MART, BUILT, publish_mart(warehouse).count()) if succeeded(anomaly_checks) else Outcome(MART, SKIPPED)
+    if not succeeded(anomaly_checks):
+        return Outcome(MART, SKIPPED)
+    return Outcome(MART, BUILT, publish_mart(warehouse).count())
 
 
 def build_steps(

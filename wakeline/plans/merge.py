@@ -29,7 +29,6 @@ from wakeline.sources.warehouse import Table, Warehouse, by_key
 
 SUMMARIES, ANOMALY_CHANGES = "summaries", "anomaly_changes"
 
-_EVENT = ("mmsi", "position_timestamp", "anomaly_type", "details")
 _SAME_REPORT = ["mmsi", "basedatetime"]
 _COPIES_AT_ONCE = 10_000
 
@@ -128,8 +127,8 @@ def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings
     events = detect_anomalies(within(with_skew(cleaned.read(days)), "base_datetime", slots), settings.rules)
     new = materialize(within(events, "position_timestamp", affected), "events")
     old, kept = (within(table.read(days), "position_timestamp", affected, how) for how in ("semi", "anti"))
-    changes = _differences(old.select(*_EVENT), new.select(*_EVENT))
-    warehouse[ANOMALY_CHANGES].append(changes.withColumn("delivery_id", F.lit(delivery.delivery_id)), delivery.delivery_id)
+    changes = _differences(old.select(new.columns), new).withColumn("delivery_id", F.lit(delivery.delivery_id))
+    warehouse[ANOMALY_CHANGES].append(changes, delivery.delivery_id)
     table.replace_partitions(model.stamp(new, run).unionByName(kept), days, delivery.delivery_id)
 
 

@@ -21,7 +21,8 @@ def traffic_density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vessels(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store daily sketches, and estimate from them the vessels in each one-degree cell per day and in all."""
     table = (warehouse or Warehouse.temporary(spark))["vessel_sketches"]
-    table.replace(sketches.daily_vessel_sketches(inputs.reports(spark, data_dir)), by_day("day", ["cell_lat", "cell_lon"]))
+    daily = sketches.daily_vessel_sketches(inputs.reports(spark, data_dir))
+    table.replace(daily, by_day("day", ["cell_lat", "cell_lon"]))
     periods = table.read().withColumn("period", F.expr("explode(array(string(day), 'all'))"))
     return sketches.estimate_vessels(periods, by=["period"])
 

@@ -1,6 +1,7 @@
 -- uses: ordered_reports
 WITH RECURSIVE walk AS (
-    SELECT mmsi, report_no, true AS accepted, struct_pack(base_datetime, lat, lon) AS anchor FROM ordered_reports WHERE report_no = 1
+    SELECT mmsi, report_no, true AS accepted, struct_pack(base_datetime, lat, lon) AS anchor
+    FROM ordered_reports WHERE report_no = 1
     UNION ALL
     SELECT p.mmsi, p.report_no,
            p.base_datetime > anchor.base_datetime

@@ -1,6 +1,7 @@
 -- uses: vessel_tracks
 WITH RECURSIVE busy AS MATERIALIZED (
-    SELECT [floor(lat * 100)::INT, (floor(lon * 100)::INT + 18000) % 36000 - 18000] AS cell, count(DISTINCT mmsi) AS vessel_count
+    SELECT [floor(lat * 100)::INT, (floor(lon * 100)::INT + 18000) % 36000 - 18000] AS cell,
+           count(DISTINCT mmsi) AS vessel_count
     FROM vessel_tracks WHERE movement_classification = 'anchored'
     GROUP BY ALL HAVING vessel_count >= 2
 ), touching AS MATERIALIZED (

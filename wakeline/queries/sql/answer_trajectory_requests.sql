@@ -1,11 +1,14 @@
 -- uses: valid_requests, ordered_reports
 WITH RECURSIVE fetched AS MATERIALIZED (
-    SELECT request_id, max_points, base_datetime, lat, lon, rank() OVER (PARTITION BY request_id ORDER BY report_no) AS place
+    SELECT request_id, max_points, base_datetime, lat, lon,
+           rank() OVER (PARTITION BY request_id ORDER BY report_no) AS place
     FROM valid_requests JOIN ordered_reports USING (mmsi)
-    WHERE max_points IS NOT NULL AND base_datetime BETWEEN coalesce(from_time, '-infinity') AND coalesce(to_time, 'infinity')
+    WHERE max_points IS NOT NULL AND base_datetime BETWEEN coalesce(from_time, '-infinity')
+        AND coalesce(to_time, 'infinity')
     QUALIFY place <= 5 * max_points
 ), walk AS (
-    SELECT request_id, place, true AS accepted, struct_pack(base_datetime, lat, lon) AS anchor FROM fetched WHERE place = 1
+    SELECT request_id, place, true AS accepted, struct_pack(base_datetime, lat, lon) AS anchor
+    FROM fetched WHERE place = 1
     UNION ALL
     SELECT p.request_id, p.place,
            p.base_datetime > anchor.base_datetime
@@ -15,7 +18,8 @@ WITH RECURSIVE fetched AS MATERIALIZED (
            if(reached, struct_pack(p.base_datetime, p.lat, p.lon), anchor)
     FROM walk JOIN fetched p ON p.request_id = walk.request_id AND p.place = walk.place + 1
 ), survivors AS (
-    SELECT *, rank() OVER (PARTITION BY request_id ORDER BY place) - 1 AS i, count(*) OVER (PARTITION BY request_id) AS n,
+    SELECT *, rank() OVER (PARTITION BY request_id ORDER BY place) - 1 AS i,
+           count(*) OVER (PARTITION BY request_id) AS n,
            (n + max_points - 1) // max_points AS step
     FROM walk JOIN fetched USING (request_id, place) WHERE accepted
 ), shown AS (

@@ -13,5 +13,6 @@ WITH edges AS (
 )
 SELECT area_id, mmsi, min(position_sequence) AS first_sequence, area_kind, min(position_timestamp) AS entered_at,
        max(position_timestamp) AS last_inside_at, count(*) AS position_count, max(sog) AS max_sog
-FROM (SELECT *, position_sequence - rank() OVER (PARTITION BY area_id, mmsi ORDER BY position_sequence) AS run FROM inside)
+FROM (SELECT *, position_sequence - rank() OVER (PARTITION BY area_id, mmsi ORDER BY position_sequence) AS run
+      FROM inside)
 GROUP BY area_id, area_kind, mmsi, run

@@ -9,6 +9,7 @@ WITH nearest AS (
 )
 SELECT mmsi, rank() OVER (PARTITION BY mmsi ORDER BY min(position_sequence)) AS call_no, harbour_id, harbour_name,
        min(position_timestamp) AS arrived_at, max(position_timestamp) AS departed_at, count(*) AS position_count
-FROM (SELECT *, position_sequence - rank() OVER (PARTITION BY harbour_id, mmsi ORDER BY position_sequence) AS run FROM nearest)
+FROM (SELECT *, position_sequence - rank() OVER (PARTITION BY harbour_id, mmsi ORDER BY position_sequence) AS run
+      FROM nearest)
 GROUP BY mmsi, harbour_id, harbour_name, run
 HAVING bool_or(movement_classification = 'anchored')

@@ -1,7 +1,8 @@
 -- uses: harbour_calls
 WITH stays AS (
     SELECT harbour_id, mmsi, day, greatest(arrived_at, day) AS came, least(departed_at, day + INTERVAL 1 DAY) AS went
-    FROM (SELECT *, unnest(generate_series(date_trunc('day', arrived_at), departed_at, INTERVAL 1 DAY)) AS day FROM harbour_calls)
+    FROM (SELECT *, unnest(generate_series(date_trunc('day', arrived_at), departed_at, INTERVAL 1 DAY)) AS day
+          FROM harbour_calls)
 )
 SELECT harbour_id, day::DATE AS occupancy_date, count(DISTINCT mmsi) AS vessel_count,
        sum(date_diff('microsecond', came, went) / 3.6e9) AS vessel_hours,

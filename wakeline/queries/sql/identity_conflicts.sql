@@ -1,7 +1,8 @@
 -- uses: clean_reports
 WITH sightings AS (
     SELECT mmsi, time_bucket(INTERVAL 3 HOUR, base_datetime) AS slot,
-           avg(6371 * cos(radians(lat)) * cos(radians(lon))) AS x, avg(6371 * cos(radians(lat)) * sin(radians(lon))) AS y,
+           avg(6371 * cos(radians(lat)) * cos(radians(lon))) AS x,
+           avg(6371 * cos(radians(lat)) * sin(radians(lon))) AS y,
            avg(6371 * sin(radians(lat))) AS z
     FROM clean_reports
     WHERE lat != 0 OR lon != 0

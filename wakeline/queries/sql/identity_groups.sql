@@ -1,6 +1,7 @@
 -- uses: clean_reports
 WITH RECURSIVE uses AS MATERIALIZED (
-    SELECT DISTINCT mmsi, unnest(['imo ' || nullif(imo, 'IMO0000000'), 'call sign ' || call_sign]) AS value FROM clean_reports
+    SELECT DISTINCT mmsi, unnest(['imo ' || nullif(imo, 'IMO0000000'), 'call sign ' || call_sign]) AS value
+    FROM clean_reports
 ), reach AS (
     SELECT mmsi, mmsi AS other FROM uses
     UNION

@@ -3,7 +3,8 @@ WITH split AS (
            regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') AS quotes_closed,
            [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
             FOR x IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts,
-           [if(x IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#NA', '#N/A',
+           [if(x IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#NA',
+                     '#N/A',
                      '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, x) FOR x IN texts] AS f
     FROM ais_csv_lines
     WHERE line_no != 1 AND trim(line_text, ' ') != ''
@@ -18,7 +19,8 @@ SELECT file_name,
        try_cast(f[3] AS DOUBLE) AS lat, try_cast(f[4] AS DOUBLE) AS lon, try_cast(f[5] AS DOUBLE) AS sog,
        try_cast(f[6] AS DOUBLE) AS cog, try_cast(f[7] AS DOUBLE) AS heading,
        f[8] AS vesselname, f[9] AS imo, f[10] AS callsign,
-       try_cast(f[11] AS DOUBLE) AS vesseltype, try_cast(f[12] AS DOUBLE) AS status, try_cast(f[13] AS DOUBLE) AS length,
+       try_cast(f[11] AS DOUBLE) AS vesseltype, try_cast(f[12] AS DOUBLE) AS status,
+       try_cast(f[13] AS DOUBLE) AS length,
        try_cast(f[14] AS DOUBLE) AS width, try_cast(f[15] AS DOUBLE) AS draft, try_cast(f[16] AS DOUBLE) AS cargo,
        f[17] AS transceiverclass
 FROM split

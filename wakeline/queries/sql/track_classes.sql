@@ -11,5 +11,6 @@ SELECT mmsi,
        CASE WHEN n = 1 THEN 0.8 WHEN h > 24 THEN 0.4 WHEN sd > 20 THEN 0.5 WHEN h <= 2 AND km IS NOT NULL THEN 1.0
             WHEN h <= 6 THEN 0.9 ELSE 0.7
        END::DOUBLE AS position_quality_score,
-       coalesce(kn > 60 OR sd > 30 OR (turn > 90 AND ended <= began + INTERVAL 300 SECOND), false) AS has_potential_anomaly
+       coalesce(kn > 60 OR sd > 30 OR (turn > 90 AND ended <= began + INTERVAL 300 SECOND), false)
+           AS has_potential_anomaly
 FROM track_legs AS leg(mmsi, n, ended, began, h, km, kn, turn, sd)

@@ -9,11 +9,13 @@ WITH used AS (
     FROM api_requests
 ), times AS (
     SELECT text,
-           CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
+           CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                                       || '(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
                  AND t NOT LIKE '0000%'
                 THEN try_cast(regexp_replace(t, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                      - to_minutes(CASE WHEN regexp_matches(t, '[+-]\d\d:\d\d$')
-                                       THEN try_cast(t[-6:-4] AS INT) * 60 + try_cast(t[-6] || t[-2:] AS INT) ELSE 0 END)
+                                       THEN try_cast(t[-6:-4] AS INT) * 60 + try_cast(t[-6] || t[-2:] AS INT)
+                                           ELSE 0 END)
            END AS utc
     FROM (SELECT text, trim(text, ' ') AS t FROM (SELECT from_text AS text FROM used UNION SELECT to_text FROM used))
 )

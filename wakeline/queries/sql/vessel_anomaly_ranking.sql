@@ -6,7 +6,8 @@ WITH fired AS (
            count(*) FILTER (anomaly_type = 'duplicate_mmsi_timestamp') AS duplicate_events
     FROM detect_anomalies GROUP BY ALL
 )
-SELECT event_date, rank() OVER (PARTITION BY event_date ORDER BY event_count DESC, mmsi)::INT AS place, mmsi, vessel_name,
+SELECT event_date, rank() OVER (PARTITION BY event_date ORDER BY event_count DESC, mmsi)::INT AS place, mmsi,
+       vessel_name,
        event_count, high_speed_events, cog_jump_events, duplicate_events, event_count / reports AS events_per_report
 FROM fired
 JOIN vessel_summary USING (mmsi)

@@ -18,6 +18,7 @@ SELECT mmsi, position_sequence, position_timestamp,
        movement AS movement_classification,
        CASE WHEN h IS NULL THEN 0.8 WHEN h > 24 THEN 0.4 WHEN sd > 20 THEN 0.5 WHEN h <= 2 THEN 1.0
             WHEN h <= 6 THEN 0.9 ELSE 0.7 END::DOUBLE AS position_quality_score,
-       coalesce(kn > 60 OR sd > 30 OR (course_change_degrees > 90 AND h <= 3e8 / 3.6e9), false) AS has_potential_anomaly,
+       coalesce(kn > 60 OR sd > 30 OR (course_change_degrees > 90 AND h <= 3e8 / 3.6e9), false)
+           AS has_potential_anomaly,
        movement != vessel_tracks.movement_classification AS class_changed
 FROM legs JOIN vessel_tracks USING (mmsi, position_sequence)

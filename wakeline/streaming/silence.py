@@ -44,7 +44,9 @@ def _join_spells(spells: Iterable[Spell], limit: int) -> list[Spell]:
     return joined
 
 
-def _watch_vessel(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, limit: int) -> Iterator[pd.DataFrame]:
+def _watch_vessel(
+    key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, limit: int
+) -> Iterator[pd.DataFrame]:
     """Report a silence once the watermark proves it, and again whenever its end may have moved."""
     if pd.isna(key[0]):
         return
