@@ -53,15 +53,15 @@ def test_held_out_vessels_teach_the_models_nothing(spark, tmp_path):
     assert values(predict_kinds(cleaned_from(spark, held_out), str(tmp_path / "none")), "predicted") == [None]
 
 
+def test_the_models_learn_from_the_right_facts(spark, awkward_dir):
+    labels, shares = (connect(awkward_dir).sql(statement(name)) for name in ("vessel_labels", "daily_shares"))
+    kinds, drafts = predictions.vessel_type_model(spark, awkward_dir), predictions.draft_model(spark, awkward_dir)
+    assert_same_rows(kinds.join(drafts, "mmsi").select(*labels.columns), labels.to_arrow_table())
+    assert_same_rows(predictions.behaviour_clusters(spark, awkward_dir).drop("cluster_id"), shares.to_arrow_table())
+
+
 def test_next_positions_beat_standing_still(spark, sample_dir):
-    steps = connect(sample_dir).sql(f"""
-        WITH tracks AS ({statement("vessel_tracks")})
-        SELECT a.mmsi, a.position_sequence, if(a.mmsi % 5 = 0, 'test', 'train') AS fold,
-               date_diff('microsecond', a.position_timestamp, b.position_timestamp) / 1e6 AS horizon_seconds,
-               b.lat AS next_lat, b.lon AS next_lon, a.lat, a.lon
-        FROM tracks a JOIN tracks b ON a.mmsi = b.mmsi AND b.position_sequence = a.position_sequence + 1
-        WHERE a.sog >= 1 AND horizon_seconds > 0 AND horizon_seconds <= 1800
-    """).to_arrow_table()
+    steps = connect(sample_dir).sql(statement("next_positions")).to_arrow_table()
     predicted = predictions.next_position_model(spark, sample_dir).toArrow()
     assert_same_rows(predicted.select(range(6)), steps.select(range(6)))
     test = list(predicted.to_pandas().merge(steps.to_pandas()).query("fold == 'test'").itertuples())

@@ -5,9 +5,13 @@ import numpy as np
 import pytest
 
 from tests.builders import VESSEL, cleaned_from, frame, report, sphere_km, tracks_from, values
+from tests.comparison import connect
 from wakeline.operators.graphs import connected_components, nearest_sources, page_rank
 from wakeline.operators.identity import identity_conflicts, identity_groups
 from wakeline.operators.proximity import anchorage_clusters, encounters
+from wakeline.queries.places import harbour_rank
+from wakeline.queries.statements import statement
+from wakeline.sources.dataset import read_table
 
 EDGES = "src long, dst long"
 
@@ -42,16 +46,32 @@ def test_nearest_sources_match_a_search_from_each(spark):
     assert values(found, "node", "hop_count", "source") == expected
 
 
-@pytest.mark.parametrize(("chunk_edges", "damping"), [(1_000_000, 0.85), (12, 0.2)])
-def test_page_rank_is_the_fixed_point(spark, chunk_edges, damping):
-    rng, size = Random(3), 12
-    weights = {(rng.randrange(8), rng.randrange(10)): rng.randint(1, 9) for _ in range(25)}
+def solve_page_rank(size: int, weights: dict[tuple[int, int], int], damping: float = 0.85) -> np.ndarray:
     moves = np.zeros((size, size))
     for pair, weight in weights.items():
         moves[pair] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    expected = np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
+    return np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_harbours_are_ranked_over_their_flows(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    harbours = harbour_rank(spark, data_dir).orderBy("harbour_id").toPandas()
+    index = {harbour_id: place for place, harbour_id in enumerate(harbours.harbour_id)}
+    flows = connect(data_dir).sql(statement("harbour_flows")).fetchall()
+    weights = {(index[origin], index[destination]): passages for origin, destination, passages, *_ in flows}
+    assert len(harbours) == read_table(spark, data_dir, "harbours").count()
+    assert list(harbours.score) == pytest.approx(solve_page_rank(len(harbours), weights), rel=1e-9)
+    assert list(harbours.arrival_count) == [sum(flow[2] for flow in flows if flow[1] == to) for to in index]
+
+
+@pytest.mark.parametrize(("chunk_edges", "damping"), [(1_000_000, 0.85), (12, 0.2)])
+def test_page_rank_is_the_fixed_point(spark, chunk_edges, damping):
+    rng, size = Random(3), 12
+    weights = {(rng.randrange(8), rng.randrange(10)): rng.randint(1, 9) for _ in range(25)}
+    expected = solve_page_rank(size, weights, damping)
     edges = frame(spark, [(*pair, weight) for pair, weight in weights.items()], f"{EDGES}, weight long")
     scores = page_rank(spark.range(size).toDF("node"), edges, damping, chunk_edges=chunk_edges)
     assert values(scores, "score", by="node") == pytest.approx(expected, rel=1e-9)

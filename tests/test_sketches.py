@@ -22,13 +22,9 @@ def data_dir(request) -> str:
 
 
 def test_vessel_estimates_are_close_and_report_counts_exact(spark, data_dir):
-    exact = connect(data_dir).sql(f"""
-        SELECT floor(lat)::INT, floor(lon)::INT, period, count(*), count(DISTINCT mmsi)
-        FROM (SELECT *, unnest([base_datetime::DATE::VARCHAR, 'all']) AS period FROM ({statement("clean_reports")}))
-        GROUP BY ALL ORDER BY ALL
-    """)
+    exact = connect(data_dir).sql(statement("distinct_vessels"))
     estimates = approx_distinct_vessels(spark, data_dir)
-    expected = [(*row[:4], pytest.approx(row[4], rel=0.05, abs=1)) for row in exact.fetchall()]
+    expected = [(*row[:4], pytest.approx(row[4], rel=0.05, abs=1)) for row in sorted(exact.fetchall())]
     assert values(estimates, *estimates.columns) == expected
 
 

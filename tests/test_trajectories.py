@@ -126,10 +126,11 @@ def test_simplification_matches_plain_recursion(any_spark, awkward_dir):
     assert_simplified_like_recursion(inputs.tracks(any_spark, awkward_dir), track_simplify(any_spark, awkward_dir))
 
 
-def test_simplification_of_straight_still_and_repeated_lines(any_spark):
+@pytest.mark.parametrize("max_span_points", [18, 1_000_000])
+def test_simplification_of_straight_still_and_repeated_lines(spark, max_span_points):
     shapes = [range(1, 41), [5] * 40, [1, 2] * 12 + [1], [7]]
-    tracks = tracks_from(any_spark, [row for i, shape in enumerate(shapes) for row in hourly(shape, mmsi=VESSEL + i)])
-    assert_simplified_like_recursion(tracks, simplify_tracks(tracks))
+    tracks = tracks_from(spark, [row for i, shape in enumerate(shapes) for row in hourly(shape, mmsi=VESSEL + i)])
+    assert_simplified_like_recursion(tracks, simplify_tracks(tracks, max_span_points=max_span_points))
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or a scheduler. The exit status is 1 if a data check failed."""
+"""Run the jobs from a shell or a scheduler. The exit status is 1 if a job or data check failed, 2 for bad arguments."""
 
 from __future__ import annotations
 
@@ -48,6 +48,7 @@ LOOKUP_OPTIONS = {
     serving.position: {},
     serving.trajectory: {"start": parse_time, "end": parse_time, "max_points": int},
     serving.anomalies: {"since": parse_time, "limit": int, "page": int},
+    serving.anomaly_total: {"since": parse_time},
 }
 
 # An hour of reports waits in state, which is more than belongs on the JVM heap.
@@ -177,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, stored, live).add_argument("--job", action="append", choices=LIVE_JOBS)
     add("stream-csv", _stream_csv, stored, live)
     for lookup, options in LOOKUP_OPTIONS.items():
-        subparser = add(lookup.__name__, _lookup, stored, text=lookup.__doc__)
+        subparser = add(lookup.__name__.replace("_", "-"), _lookup, stored, text=lookup.__doc__)
         subparser.set_defaults(lookup=lookup)
         subparser.add_argument("--mmsi", type=int, required=lookup is not serving.anomalies)
         for name, kind in options.items():
@@ -190,9 +191,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    outcomes = args.command(build_session(), args) or []
+    try:
+        outcomes = args.command(build_session(), args) or []
+    except ValueError as refusal:
+        parser.error(str(refusal))
     for outcome in outcomes:
         print(f"{outcome.status:8} {outcome.step:50} {'' if outcome.row_count is None else outcome.row_count}")
     return 0 if succeeded(outcomes) else 1

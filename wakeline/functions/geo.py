@@ -57,7 +57,8 @@ def great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
 
 def course_change(before: str, after: str) -> Column:
     """Degrees turned the short way. Courses over 360 apart, which are faulty, give a negative."""
-    return F.expr(f"cast(180 - abs(180 - abs({after} - {before})) AS decimal(7, 2))")
+    apart = f"abs({after} - {before})"
+    return F.expr(f"cast(least({apart}, 360 - {apart}) AS decimal(7, 2))")
 
 
 def wrap_degrees(angle: str) -> Column:

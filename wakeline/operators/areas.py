@@ -38,11 +38,15 @@ def _strip(lon: str) -> str:
 
 
 def _edge_index(areas: DataFrame) -> DataFrame:
-    """Each edge, south end first, under every grid cell in which its area has to test it."""
+    """Each edge, south end first, under every grid cell in which its area has to test it.
+
+    An outline with an unknown corner has no edges. One that folds back on itself has each edge
+    twice, so it contains nothing either.
+    """
     corner_known = "(abs(corner.lon) + abs(corner.lat) < double('inf')) IS TRUE"
     within_band = Window.partitionBy("area_id", "band")
     return (
-        areas.where(f"forall(ring, corner -> {corner_known}) AND size(array_distinct(ring)) >= 3")
+        areas.where(f"forall(ring, corner -> {corner_known})")
         .selectExpr(
             "area_id",
             "area_kind",

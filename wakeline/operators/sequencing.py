@@ -222,8 +222,9 @@ def measure_skew(rows: DataFrame, key: str) -> Skew:
     tasks = shuffle_tasks(spark)
     share = float(spark.conf.get(MAX_SHARE_SETTING, str(1 / tasks)))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count()
-    largest = dict(sizes_and_total.where(f"count > {min_rows}").orderBy(F.desc("count")).take(math.ceil(1 / share) + 1))
+    sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count().where(f"count > {min_rows}")
+    total = sizes_and_total.agg(F.max("count")).scalar()
+    largest = dict(sizes_and_total.where(F.col("count") >= share * total).collect())
     task_rows = max(min_rows, math.ceil(largest.pop(None, 0) * share))
     heavy = {value: size for value, size in largest.items() if size > task_rows}
     return Skew(list(heavy), task_rows, min(tasks, math.ceil(_BLOCKS_PER_TASK * sum(heavy.values()) / task_rows)))
@@ -238,6 +239,10 @@ def with_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
     return rows if _SKEW_METADATA in rows.schema[key].metadata else _remember(rows, key, measure_skew(rows, key))
 
 
+def skew_of(rows: DataFrame, key: str = "mmsi") -> Skew:
+    return Skew(**with_skew(rows, key).schema[key].metadata[_SKEW_METADATA])
+
+
 def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
     """Have the next operator count again. Use it after a union, which keeps only its first input's note."""
     return rows.withMetadata(key, {})
@@ -246,7 +251,7 @@ def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
 def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], DataFrame]) -> DataFrame:
     """Run a job that treats each non-null key on its own, with a sequencer that suits the key's size."""
     rows = with_skew(rows, key)
-    skew = Skew(**rows.schema[key].metadata[_SKEW_METADATA])
+    skew = skew_of(rows, key)
     if not skew.heavy_keys:
         result = job(rows, WholeGroups(key))
     elif not skew.has_light_keys:

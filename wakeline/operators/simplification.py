@@ -1,6 +1,6 @@
 """Douglas-Peucker simplification of tracks in the Web Mercator plane.
 
-Once a point is kept, the stretches before and after it are independent. A heavy vessel's track is
+Once a point is kept, the stretches before and after it are independent. A long track is
 therefore split by Spark aggregations until every *span* between kept points fits one task. Spans
 are then finished in Arrow functions, many at a time.
 """
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import mercator_x, mercator_y
 from wakeline.operators.batches import group_starts, whole_groups
-from wakeline.operators.sequencing import Sequencer, SplitGroups, per_vessel
+from wakeline.operators.sequencing import Sequencer, per_vessel, shuffle_tasks, skew_of
 from wakeline.sources.scratch import materialize
 
 # Distances this close to the greatest count as equal, and the earliest of those points is taken.
 TIE_KM = 1e-9
 
+# The most points of one span that a task holds in memory.
+MAX_SPAN_POINTS = 1_000_000
+
 _OUTPUT = ("mmsi", "position_sequence", "position_timestamp", "lat", "lon")
 _CORNER = "struct(position_sequence AS place, x, y)"
 
@@ -84,8 +87,7 @@ def _split_spans(points: DataFrame, spans: DataFrame, stretch: int, limit_km: fl
         .withColumn("km", F.expr(f"hypot(x - a.x - {along} * {dx}, y - a.y - {along} * {dy})"))
         .withColumn("span", F.col("a.place"))
     )
-    # Each span here is longer than a task's share of all rows, so there are no more spans than tasks.
-    greatest = F.broadcast(inner.groupBy("mmsi", "span").agg(F.max("km").alias("greatest_km")))
+    greatest = materialize(inner.groupBy("mmsi", "span").agg(F.max("km").alias("greatest_km")), "greatest")
     return (
         inner.join(greatest, ["mmsi", "span"])
         .where(f"km >= greatest_km - {TIE_KM}")
@@ -96,26 +98,28 @@ def _split_spans(points: DataFrame, spans: DataFrame, stretch: int, limit_km: fl
     )
 
 
-def _simplify_heavy_tracks(points: DataFrame, split: SplitGroups, limit_km: float) -> DataFrame:
-    points, task_rows = materialize(points, "track-points"), split.task_rows
-    too_long = F.expr(f"b.place - a.place > {task_rows}")
+def _simplify_long_tracks(points: DataFrame, span_points: int, limit_km: float) -> DataFrame:
+    points = materialize(points, "track-points")
+    too_long = F.expr(f"b.place - a.place > {span_points}")
     ends = points.groupBy("mmsi").agg(F.expr(f"min({_CORNER}) AS a"), F.expr(f"max({_CORNER}) AS b"))
     spans = materialize(ends, "spans")
     while not (long_spans := spans.where(too_long)).isEmpty():
         # Ends also become spans of their own, which is all that remains of a span that needs no cut.
         ends = long_spans.selectExpr("mmsi", "inline(array(struct(a, a AS b), struct(b AS a, b)))")
-        halves = _split_spans(points, long_spans, task_rows, limit_km)
+        halves = _split_spans(points, long_spans, span_points, limit_km)
         spans = materialize(spans.where(~too_long).union(halves).union(ends).distinct(), "spans")
-    in_spans = _points_in_spans(points, spans, task_rows).select(*points.columns, F.col("a.place").alias("span"))
-    return _simplify_spans(in_spans.repartition(split.tasks, "mmsi", "span"), ["mmsi", "span"], limit_km).distinct()
+    in_spans = _points_in_spans(points, spans, span_points).select(*points.columns, F.col("a.place").alias("span"))
+    keys = ["mmsi", "span"]
+    return _simplify_spans(in_spans.repartition(shuffle_tasks(points.sparkSession), *keys), keys, limit_km).distinct()
 
 
-def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5) -> DataFrame:
+def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5, max_span_points: int = MAX_SPAN_POINTS) -> DataFrame:
     """The points that carry each track's shape; every other lies within ``limit_km`` of the line."""
 
-    def simplify(points: DataFrame, sequencer: Sequencer) -> DataFrame:
-        if isinstance(sequencer, SplitGroups):
-            return _simplify_heavy_tracks(points, sequencer, limit_km)
+    def simplify(points: DataFrame, _: Sequencer) -> DataFrame:
+        skew = skew_of(points)
+        if skew.heavy_keys or skew.task_rows > max_span_points:
+            return _simplify_long_tracks(points, min(skew.task_rows // 2 + 1, max_span_points), limit_km)
         return _simplify_spans(points.repartition("mmsi"), ["mmsi"], limit_km)
 
     on_map = tracks.where("abs(lat) < 90").select(*_OUTPUT, mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))

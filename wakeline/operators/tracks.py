@@ -16,6 +16,9 @@ from wakeline.schemas import MOTION_COLUMNS
 
 Distance = Callable[[str, str, str, str], Column]
 
+_HOURS = "hours_since_prev_position"
+_IS_FIRST = "position_sequence = 1"
+
 # Classes of a leg: by its hours, up to and including each limit, and by its knots, below each limit.
 GAP_CLASSES = {"high_frequency": 0.5, "normal_frequency": 2, "low_frequency": 6, "daily_report": 24}
 SPEED_CLASSES = {"anchored": 0.5, "slow_movement": 5, "normal_transit": 15, "fast_transit": 25, "high_speed": 60}
@@ -23,6 +26,24 @@ CONTINUITY_VALUES = ("first_position", "data_gap", *GAP_CLASSES, "large_gap")
 MOVEMENT_VALUES = ("initial", "stationary_or_gap", *SPEED_CLASSES, "anomalous_speed")
 UNDER_WAY = ("slow_movement", "normal_transit", "fast_transit", "high_speed")
 
+# A position's quality score is that of the first condition that it meets.
+QUALITY_SCORES = {
+    _IS_FIRST: 0.8,
+    f"{_HOURS} IS NULL": 0.3,
+    f"{_HOURS} > 24": 0.4,
+    "speed_difference_knots > 20": 0.5,
+    f"{_HOURS} <= 2 AND distance_km_from_prev IS NOT NULL": 1.0,
+    f"{_HOURS} <= 6": 0.9,
+}
+OTHER_QUALITY_SCORE = 0.7
+
+# Any of these marks a leg as a potential anomaly.
+SUSPECT_MOVEMENT = (
+    "calculated_speed_knots > 60",
+    "course_change_degrees > 90 AND position_timestamp - prev_position_timestamp <= INTERVAL 5 MINUTES",
+    "speed_difference_knots > 30",
+)
+
 # Longer legs have no meaningful speed, and still longer ones are left out of the track table.
 MAX_SPEED_GAP_HOURS = 24
 MAX_TRACK_GAP_HOURS = 72
@@ -66,35 +87,34 @@ def is_under_way() -> Column:
     return F.expr(f"movement_classification IN {UNDER_WAY}")
 
 
-def _ladder(value: str, comparison: str, classes: Mapping[str, float]) -> str:
-    return " ".join(f"WHEN {value} {comparison} {limit} THEN '{name}'" for name, limit in classes.items())
+def _first_match(cases: Mapping[str, str | float], otherwise: str | float) -> Column:
+    branches = " ".join(f"WHEN {condition} THEN {value!r}" for condition, value in cases.items())
+    return F.expr(f"CASE {branches} ELSE {otherwise!r} END")
 
 
-def leg_speed(km: str, hours: str = "hours_since_prev_position") -> Column:
+def leg_speed(km: str) -> Column:
     """Knots over a leg; null if it took no time or too long."""
-    return F.expr(f"if({hours} > 0 AND {hours} <= {MAX_SPEED_GAP_HOURS}, {km} / {hours} * {KNOTS_PER_KPH}, NULL)")
+    return F.expr(f"if({_HOURS} > 0 AND {_HOURS} <= {MAX_SPEED_GAP_HOURS}, {km} / {_HOURS} * {KNOTS_PER_KPH}, NULL)")
+
+
+def continuity_class() -> Column:
+    by_gap = {f"{_HOURS} <= {limit}": name for name, limit in GAP_CLASSES.items()}
+    return _first_match({_IS_FIRST: "first_position", f"{_HOURS} IS NULL": "data_gap", **by_gap}, "large_gap")
 
 
-def movement_class(knots: str) -> Column:
-    return F.expr(f"""
-        CASE WHEN position_sequence = 1 THEN 'initial' WHEN {knots} IS NULL THEN 'stationary_or_gap'
-        {_ladder(knots, "<", SPEED_CLASSES)} ELSE 'anomalous_speed' END
-    """)
+def movement_class(knots: str = "calculated_speed_knots") -> Column:
+    by_speed = {f"{knots} < {limit}": name for name, limit in SPEED_CLASSES.items()}
+    return _first_match({_IS_FIRST: "initial", f"{knots} IS NULL": "stationary_or_gap", **by_speed}, "anomalous_speed")
 
 
 def classify_legs(legs: DataFrame) -> DataFrame:
     """Label each leg by its gap and speed, score how far it can be trusted, and mark suspect movement."""
-    hours, knots, mismatch = "hours_since_prev_position", "calculated_speed_knots", "speed_difference_knots"
-    gap_class = f"CASE {_ladder(hours, '<=', GAP_CLASSES)} ELSE nvl2({hours}, 'large_gap', 'data_gap') END"
-    gap_score = f"if({hours} > 6, 0.7, if({hours} > 2 OR distance_km_from_prev IS NULL, 0.9, 1.0))"
-    leg_score = f"if({hours} <= {MAX_SPEED_GAP_HOURS}, if({mismatch} > 20, 0.5, {gap_score}), nvl2({hours}, 0.4, 0.3))"
-    sharp_turn = "course_change_degrees > 90 AND position_timestamp - prev_position_timestamp <= INTERVAL 5 MINUTES"
     return legs.withColumns(
         {
-            "track_continuity": F.expr(f"if(position_sequence = 1, 'first_position', {gap_class})"),
-            "movement_classification": movement_class(knots),
-            "position_quality_score": F.expr(f"double(if(position_sequence = 1, 0.8, {leg_score}))"),
-            "has_potential_anomaly": F.expr(f"({knots} > 60 OR {mismatch} > 30 OR {sharp_turn}) IS TRUE"),
+            "track_continuity": continuity_class(),
+            "movement_classification": movement_class(),
+            "position_quality_score": _first_match(QUALITY_SCORES, OTHER_QUALITY_SCORE).cast("double"),
+            "has_potential_anomaly": F.expr(f"({' OR '.join(SUSPECT_MOVEMENT)}) IS TRUE"),
         }
     )
 

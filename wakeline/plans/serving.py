@@ -47,3 +47,8 @@ def anomalies(
 ) -> DataFrame:
     """One page of the published anomalies, newest first."""
     return lookups.anomaly_page(_days(warehouse[MART], since), mmsi, since, limit, page)
+
+
+def anomaly_total(warehouse: Warehouse, mmsi: int | None = None, since: Time | None = None) -> DataFrame:
+    """The number of published anomalies that match, which an empty page cannot tell."""
+    return lookups.count_anomalies(_days(warehouse[MART], since), mmsi, since)

@@ -41,8 +41,9 @@ _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_COLUMNS) - 1}}}+\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 # The reader drops each file's header and blank lines but leaves the others in one piece, since a
-# quarantined line is kept as it came. A line that happens to hold the separator lands in `whole`.
-_LINE_SCHEMA = "line string, whole string"
+# quarantined line is kept as it came. Naming that one column after the header makes Spark warn of
+# files with another. A line that happens to hold the unused separator lands in `whole`.
+_LINE_SCHEMA = f"`{HEADER}` string, whole string"
 _LINE_OPTIONS = {
     "header": True,
     "sep": "\x1f",
@@ -70,7 +71,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _named_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(_file_name(), F.coalesce("whole", "line").alias("line_text"))
+    return lines.select(_file_name(), F.coalesce("whole", HEADER).alias("line_text"))
 
 
 def _file_name() -> Column:
