@@ -50,7 +50,8 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
     keys = materialize(arrived.select(*_SAME_REPORT).distinct(), "delivered-keys")
     days = model.layout.partitions_of(arrived)
     repeated, untouched = (table.read(days).join(keys, _SAME_REPORT, how) for how in ("semi", "anti"))
-    judged = model.stamp(reflag_reports(forget_skew(arrived.unionByName(repeated))), run)
+    copies = materialize(forget_skew(arrived.unionByName(repeated)), "copies")
+    judged = model.stamp(reflag_reports(copies), run)
     table.replace_partitions(judged.unionByName(untouched), days, delivery.delivery_id)
 
 
