@@ -38,6 +38,13 @@ def test_quoted_text_survives_parsing(spark):
     assert values(parsed, "problem", "vesselname", "imo", "callsign", "transceiverclass", by="mmsi") == expected
 
 
+def test_a_monstrous_line_is_quarantined_without_failing_the_load(spark):
+    # Made-up corrupt lines, far beyond what a CSV parser or a backtracking pattern copes with.
+    lines = {"," * 50_000: "too_many_fields", '"' + 'a""' * 50_000: "unclosed_quote", "9" * 50_000: "bad_number"}
+    parsed = parse_lines(frame(spark, [(line,) for line in lines], "line_text string"))
+    assert {row.line_text: row.problem for row in parsed.collect()} == lines
+
+
 def test_a_long_archived_file_is_restored_in_pieces_under_its_own_name(spark, tmp_path):
     lines = [("_a b/é%+.csv", number, HEADER if number == 1 else f"line\x1f{number}") for number in range(1, 12)]
     restore_files(frame(spark, lines, CSV_LINES), str(tmp_path), lines_per_piece=4)

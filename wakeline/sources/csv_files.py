@@ -38,7 +38,9 @@ LINES_PER_PIECE = 50_000
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_COLUMNS) - 1}}}+\z"
-_DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+
+# A cast alone would also take "Infinity", "1d" and hexadecimal for numbers.
+_NOT_IN_A_NUMBER = "[^0-9.eE+ -]"
 
 # The reader drops each file's header and blank lines but leaves the others in one piece, since a
 # quarantined line is kept as it came. Naming that one column after the header makes Spark warn of
@@ -51,7 +53,6 @@ _LINE_OPTIONS = {
     "columnNameOfCorruptRecord": "whole",
     "recursiveFileLookup": True,
 }
-_PIECE_FOLDER = r"/piece=[0-9]+-([^/]*)/[^/]+$"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -75,10 +76,11 @@ def _named_lines(lines: DataFrame) -> DataFrame:
 
 
 def _file_name() -> Column:
-    path = F.col("_metadata.file_path")
-    of_piece = F.translate(F.regexp_extract(path, _PIECE_FOLDER, 1), "~", "%")
-    of_file = F.expr("replace(_metadata.file_name, '+', '%2B')")
-    return F.url_decode(F.when(path.rlike(_PIECE_FOLDER), of_piece).otherwise(of_file)).alias("file_name")
+    """The name of the file being read, or of the file that :func:`restore_files` made it a piece of."""
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    of_piece = f"replace(substring({folder}, instr({folder}, '-') + 1), '~', '%')"
+    of_file = "replace(_metadata.file_name, '+', '%2B')"
+    return F.expr(f"url_decode(if(startswith({folder}, 'piece='), {of_piece}, {of_file})) AS file_name")
 
 
 def null_if_missing(field: str) -> Column:
@@ -86,13 +88,13 @@ def null_if_missing(field: str) -> Column:
     return F.expr(f"if({field} IN {MISSING_VALUE_TOKENS}, NULL, {field})")
 
 
-def _typed(name: str) -> Column:
-    if RAW_TYPES[name] == "double":
-        value = f"try_cast({name} AS double)"
-    else:
+def _number(name: str) -> Column:
+    """A numeric field in its declared type, or null. A whole number may be spelled with a point or exponent."""
+    value = f"try_cast({name} AS {RAW_TYPES[name]})"
+    if RAW_TYPES[name] == "bigint":
         exact = f"try_cast(trim({name}) AS decimal(38, 19))"
-        value = f"coalesce(try_cast({name} AS bigint), if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL))"
-    return F.when(F.regexp_like(name, F.lit(_DECIMAL_NUMBER)), F.expr(value)).alias(name)
+        value = f"coalesce({value}, if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL))"
+    return F.expr(value).alias(name)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -100,19 +102,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Short lines are padded with nulls. Values are not range-checked here.
     """
-    numeric = [name for name, data_type in RAW_TYPES.items() if data_type != "string"]
-    as_text = ", ".join(f"{name} string" for name in RAW_COLUMNS)
     line = F.col("line_text")
-    unreadable = F.expr(" OR ".join(f"{name} IS NOT NULL AND numbers.{name} IS NULL" for name in numeric))
-    problem = (
-        F.when(line.rlike(_WELL_FORMED), F.when(unreadable, "bad_number"))
-        .when(line.rlike(_WELL_QUOTED), "too_many_fields")
-        .otherwise("unclosed_quote")
-    )
+    as_text = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+    numeric = [name for name, data_type in RAW_TYPES.items() if data_type != "string"]
+    not_cast = F.expr(" OR ".join(f"{name} IS NOT NULL AND numbers.{name} IS NULL" for name in numeric))
+    misshapen = F.when(line.rlike(_WELL_QUOTED), "too_many_fields").otherwise("unclosed_quote")
+    unreadable = not_cast | F.concat_ws("", *numeric).rlike(_NOT_IN_A_NUMBER)
+    problem = F.when(F.isnull("fields"), misshapen).when(unreadable, "bad_number")
     return (
-        lines.withColumn("fields", F.from_csv(line, as_text, {"escape": '"'}))
+        lines.withColumn("fields", F.from_csv(F.when(line.rlike(_WELL_FORMED), line), as_text, {"escape": '"'}))
         .withColumns({name: null_if_missing(f"fields.{name}") for name in RAW_COLUMNS})
-        .withColumn("numbers", F.struct(*map(_typed, numeric)))
+        .withColumn("numbers", F.struct(*map(_number, numeric)))
         .withColumns({"problem": problem} | {name: F.col(f"numbers.{name}") for name in numeric})
         .drop("fields", "numbers")
     )
@@ -124,7 +124,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     A long file becomes several headed pieces, so no task writes more than a piece. Each piece's
     folder spells out the file's name, whatever characters it has, and the readers restore it.
     """
-    name = "translate(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
     piece = F.expr(f"concat(abs(line_no DIV {lines_per_piece}), '-', {name})")
     lines = archive.select(piece.alias("piece"), F.lit(True).alias("is_record"), "line_no", "line_text")
     headers = lines.select("piece").distinct().select("piece", F.lit(False), F.lit(1), F.lit(HEADER))
