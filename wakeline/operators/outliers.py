@@ -1,113 +1,95 @@
 """Rejects the positions that a vessel could not have reached from its last accepted one.
 
 Whether a point is accepted depends on every decision before it, which no window expresses. Spark
-partitions and sorts the points, and an Arrow function walks them, carrying one point (the
-*anchor*) from batch to batch, so memory does not depend on the length of a track.
+partitions and sorts the points, and :mod:`wakeline.operators.walking` walks them.
 
 A heavy vessel's track is cut into blocks that are walked in parallel from guessed anchors. Walks
 from different anchors agree as soon as they accept the same point, so the guesses are nearly
 always right. They are verified from the first block on, and a block is walked again until its true
-anchor has been tried. The result is that of a single walk.
+anchor has been tried. The result is always that of a single walk; only an identity shared by many
+distant ships needs about one pass per block to get there.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_KM
-from wakeline.functions.times import epoch_micros
-from wakeline.operators.batches import group_starts, stream_groups
+from wakeline.operators.batches import stream_groups
 from wakeline.operators.sequencing import BLOCK, Sequencer, SplitGroups, per_vessel
+from wakeline.operators.walking import FIX_COLUMNS, Fix, accepted_after, fixes_of, walk_groups, with_fix_columns
 from wakeline.schemas import MOTION_COLUMNS, POSITION_COLUMNS
 
 MAX_SPEED_KPH = 200.0
 
-_FIX = np.dtype([("_micros", "i8"), ("_lat", "f8"), ("_lon", "f8")])
-_BLOCK_KEYS = ("mmsi", BLOCK)
+_BLOCK_KEYS = ["mmsi", BLOCK]
 _GUESSES_PER_BLOCK = 4
 _BLOCKS_PER_RETRY = 16
+_WALK_FIELDS = {
+    "mmsi": "long",
+    "block": "long",
+    "anchor_micros": "long",
+    "anchor_lat": "double",
+    "anchor_lon": "double",
+    "first_place": "long",
+    "exit_micros": "long",
+    "exit_lat": "double",
+    "exit_lon": "double",
+}
 
-Fix = tuple[int, float, float]
 Block = tuple[int, int]
+Attempt = tuple[Block, Fix]
 
 
-def _with_fix_columns(positions: DataFrame) -> DataFrame:
-    return positions.withColumns(
-        {"_micros": epoch_micros("position_timestamp"), "_lat": F.radians("lat"), "_lon": F.radians("lon")}
-    )
+class Walk(NamedTuple):
+    """What a block comes to from some anchor: its first accepted ``place`` (0 if none) and the anchor after it."""
 
+    first_place: int
+    exit: Fix
 
-def _fixes(batch: pa.RecordBatch) -> np.ndarray:
-    fixes = np.empty(batch.num_rows, _FIX)
-    for name in _FIX.names:
-        fixes[name] = batch[name].to_numpy()
-    return fixes
-
-
-def _reachable(origins: np.ndarray, targets: np.ndarray, max_kph: float) -> np.ndarray:
-    hours = (targets["_micros"] - origins["_micros"]) / 3.6e9
-    north, east = (np.sin((targets[axis] - origins[axis]) / 2) ** 2 for axis in ("_lat", "_lon"))
-    haversine = np.minimum(north + np.cos(origins["_lat"]) * np.cos(targets["_lat"]) * east, 1)
-    return (hours > 0) & (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine)) <= max_kph * hours)
-
-
-def _accepted(fixes: np.ndarray, starts: np.ndarray, max_kph: float) -> np.ndarray:
-    """A mask of the accepted fixes; those in ``starts``, among them the first, begin a track.
-
-    A fix that can be reached from an accepted neighbour is accepted, so only the places where
-    that chain breaks need a search for where it resumes.
-    """
-    count = len(fixes)
-    breaks = 1 + np.flatnonzero(~(starts[1:] | _reachable(fixes[:-1], fixes[1:], max_kph)))
-    after = np.minimum(breaks + 1, count - 1)
-    lone = starts[after] | _reachable(fixes[breaks - 1], fixes[after], max_kph)
-    accepted = np.ones(count, dtype=bool)
-    resume = 0
-    for broken, is_lone in zip(breaks.tolist(), lone.tolist()):
-        if broken <= resume:
-            continue
-        resume, width = broken + 1, 16
-        while not is_lone and resume < count:
-            ahead = slice(resume, resume + width)
-            hits = np.flatnonzero(starts[ahead] | _reachable(fixes[broken - 1], fixes[ahead], max_kph))
-            if len(hits):
-                resume += int(hits[0])
-                break
-            resume, width = resume + width, 4 * width
-        accepted[broken:resume] = False
-    return accepted
-
-
-def walk_tracks(positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float) -> DataFrame:
-    """Keep the reachable positions of each group of integer ``keys``. One task walks each group."""
-    return _walk_partitions(positions.repartition(*keys), keys, order, max_kph)
-
-
-def _walk_partitions(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float
-) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            rows = pa.concat_batches([*anchor, batch])
-            kept = rows.filter(_accepted(_fixes(rows), group_starts(rows, keys), max_kph))
-            yield kept.slice(len(anchor)).drop_columns(list(_FIX.names))
-            anchor = [kept.slice(kept.num_rows - 1)]
 
-    ordered = positions.sortWithinPartitions(*keys, *order)
-    return _with_fix_columns(ordered).mapInArrow(walk, positions.schema)
+def positions_of(cleaned: DataFrame) -> DataFrame:
+    """Cleaned reports reduced to what a map shows."""
+    return cleaned.selectExpr("mmsi", "base_datetime AS position_timestamp", *MOTION_COLUMNS)
+
+
+def reachable_positions(positions: DataFrame, max_kph: float = MAX_SPEED_KPH) -> DataFrame:
+    """Keep each vessel's first position, then every later one within ``max_kph`` of the last one kept."""
+    order = [F.asc_nulls_last(name) for name in POSITION_COLUMNS]
+
+    def keep_reachable(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
+        if not isinstance(sequencer, SplitGroups):
+            return reachable_in_groups(rows, ["mmsi"], order, max_kph)
+        blocks = sequencer.number(rows, order, "place")
+        first_places = [(*block, place) for block, place in _first_accepted_places(blocks, sequencer, max_kph).items()]
+        entered = blocks.join(_per_block(rows.sparkSession, first_places, "first_place"), _BLOCK_KEYS)
+        from_first = sequencer.spread(entered.where("place >= first_place"))
+        return walk_groups(from_first, _BLOCK_KEYS, ["place"], max_kph).select(*rows.columns)
+
+    return per_vessel(positions.dropna(subset=["position_timestamp", "lat", "lon"]), keep_reachable)
+
+
+def reachable_in_groups(
+    positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float = MAX_SPEED_KPH
+) -> DataFrame:
+    """The same rule within each group of integer ``keys``, for groups known to be of bounded size."""
+    return walk_groups(positions.repartition(*keys), keys, order, max_kph)
 
 
-def _accepted_after(anchor: Fix, fixes: np.ndarray, max_kph: float) -> np.ndarray:
-    track = np.concatenate([np.array([anchor], _FIX), fixes])
-    return _accepted(track, np.arange(len(track)) == 0, max_kph)[1:]
+def _per_block(spark: SparkSession, rows: Sequence[tuple], *columns: str) -> DataFrame:
+    """A table of integers with one row per block, which :class:`SplitGroups` keeps small enough to broadcast."""
+    names = [*_BLOCK_KEYS, *columns]
+    table = pa.table({name: pa.array([row[index] for row in rows], pa.int64()) for index, name in enumerate(names)})
+    return F.broadcast(spark.createDataFrame(table))
 
 
 def _guess_anchors(fixes: np.ndarray, max_kph: float) -> list[Fix]:
@@ -117,100 +99,91 @@ def _guess_anchors(fixes: np.ndarray, max_kph: float) -> list[Fix]:
     while uncovered.any() and len(anchors) < _GUESSES_PER_BLOCK:
         start = int(uncovered.argmax())
         anchors.append(fixes[start].item())
-        uncovered &= ~_accepted_after(anchors[-1], fixes, max_kph)
+        uncovered &= ~accepted_after(anchors[-1], fixes, max_kph)
         uncovered[start] = False
     return anchors
 
 
-def _try_anchors(
-    blocks: DataFrame, split: SplitGroups, anchors: Mapping[Block, set[Fix]] | None, max_kph: float
-) -> Iterator[tuple[Block, Fix, int | None, Fix]]:
-    """Walk blocks from given or guessed anchors: block, anchor, first accepted ``place`` and exit anchor."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, parts in stream_groups(batches, _BLOCK_KEYS):
-            exits, entries = {}, {}
-            for part in parts:
-                fixes = _fixes(part)
-                exits = exits or {fix: fix for fix in (anchors[block] if anchors else _guess_anchors(fixes, max_kph))}
-                for anchor, latest in exits.items():
-                    hits = np.flatnonzero(_accepted_after(latest, fixes, max_kph))
-                    if len(hits):
-                        entries.setdefault(anchor, part["place"][hits[0]].as_py())
-                        exits[anchor] = fixes[hits[-1]].item()
-            walks = [(*block, *anchor, entries.get(anchor, 0), *latest) for anchor, latest in exits.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*walks)], list(fields))
-
-    fix_types = dict(zip(_FIX.names, ("long", "double", "double")))
-    fields = {"mmsi": "long", BLOCK: "long", **fix_types, "entry": "long"}
-    fields |= {f"exit{name}": kind for name, kind in fix_types.items()}
+def _walk_blocks(
+    batches: Iterator[pa.RecordBatch], anchors: Mapping[Block, list[Fix]], max_kph: float
+) -> Iterator[pa.RecordBatch]:
+    for block, parts in stream_groups(batches, _BLOCK_KEYS):
+        walks: dict[Fix, Walk] = {}
+        for part in parts:
+            fixes = fixes_of(part)
+            if not walks:
+                walks = {anchor: Walk(0, anchor) for anchor in anchors.get(block) or _guess_anchors(fixes, max_kph)}
+            for anchor, walk in walks.items():
+                hits = np.flatnonzero(accepted_after(walk.exit, fixes, max_kph))
+                if len(hits):
+                    walks[anchor] = Walk(walk.first_place or part["place"][hits[0]].as_py(), fixes[hits[-1]].item())
+        rows = [(*block, *anchor, walk.first_place, *walk.exit) for anchor, walk in walks.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_WALK_FIELDS, row)) for row in rows])
+
+
+def _try(blocks: DataFrame, split: SplitGroups, attempts: set[Attempt], max_kph: float) -> dict[Attempt, Walk]:
+    """Walk blocks from the given anchors, or without any, all blocks from guessed ones. Only outcomes are fetched."""
+    anchors = defaultdict(list)
+    for block, anchor in attempts:
+        anchors[block].append(anchor)
     if anchors:
         numbers = [number for _, number in anchors]
-        wanted = _small_table(blocks, list(anchors), _BLOCK_KEYS)
-        blocks = blocks.where(F.col(BLOCK).between(min(numbers), max(numbers))).join(wanted, list(_BLOCK_KEYS), "semi")
-    points = _with_fix_columns(blocks).select(*_BLOCK_KEYS, "place", *_FIX.names)
-    ordered = split.spread(points).sortWithinPartitions(*_BLOCK_KEYS, "place")
-    for row in ordered.mapInArrow(walk, ", ".join(map(" ".join, fields.items()))).collect():
-        yield tuple(row[:2]), tuple(row[2:5]), row.entry or None, tuple(row[6:])
+        in_range = blocks.where(F.col(BLOCK).between(min(numbers), max(numbers)))
+        blocks = in_range.join(_per_block(blocks.sparkSession, list(anchors)), _BLOCK_KEYS, "semi")
+        split = replace(split, tasks=min(split.tasks, len(anchors)))
+    outcomes = (
+        split.spread(with_fix_columns(blocks).select(*_BLOCK_KEYS, "place", *FIX_COLUMNS))
+        .sortWithinPartitions(*_BLOCK_KEYS, "place")
+        .mapInArrow(
+            partial(_walk_blocks, anchors=anchors, max_kph=max_kph),
+            ", ".join(f"{name} {kind}" for name, kind in _WALK_FIELDS.items()),
+        )
+    )
+    return {(row[:2], row[2:5]): Walk(row.first_place, row[6:]) for row in outcomes.collect()}
 
 
-def _small_table(like: DataFrame, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
-    return F.broadcast(like.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(columns))))
+@dataclass
+class _Frontier:
+    """A vessel's blocks that are not yet verified, and the true anchor before the first of them."""
 
+    anchor: Fix
+    blocks: list[Block]
 
-def _first_accepted_places(blocks: DataFrame, split: SplitGroups, max_kph: float) -> dict[Block, int]:
-    """The first accepted ``place`` of every block that has one.
-
-    Only a few anchors per block leave the executors, and :class:`SplitGroups` bounds the blocks.
-    """
-    origins = _with_fix_columns(blocks.where("place = 1")).select("mmsi", *_FIX.names).collect()
-    verified = {row.mmsi: tuple(row[1:]) for row in origins}
-    exits = defaultdict(set)
-    for block, _, _, latest in _try_anchors(blocks, split, None, max_kph):
-        exits[block].add(latest)
-    unsettled = {mmsi: sorted(block for block in exits if block[0] == mmsi) for mmsi in verified}
-    entries = {waiting[0]: 1 for waiting in unsettled.values()}
-    walks: dict[tuple[Block, Fix], tuple[int | None, Fix]] = {}
-    while unsettled:
-        anchors = defaultdict(set)
-        for mmsi, waiting in unsettled.items():
-            # A far-off anchor can reject whole blocks, so the verified one is tried on several.
-            near = waiting[:_BLOCKS_PER_RETRY]
-            guesses = [(block, fix) for before, block in pairwise(near if walks else waiting) for fix in exits[before]]
-            for block, fix in {*guesses, *((block, verified[mmsi]) for block in near)} - walks.keys():
-                anchors[block].add(fix)
-        exits.clear()
-        for block, anchor, entry, latest in _try_anchors(blocks, split, dict(anchors), max_kph):
-            walks[block, anchor] = entry, latest
-            exits[block].add(latest)
-        for mmsi, waiting in unsettled.items():
-            while waiting and (waiting[0], verified[mmsi]) in walks:
-                block = waiting.pop(0)
-                entry, verified[mmsi] = walks[block, verified[mmsi]]
-                if entry:
-                    entries.setdefault(block, entry)
-        unsettled = {mmsi: waiting for mmsi, waiting in unsettled.items() if waiting}
-    return entries
+    def attempts(self, exits: Mapping[Block, set[Fix]], reach: int | None) -> Iterator[Attempt]:
+        """Each of the next ``reach`` blocks from the newest exits of the one before, and several from the anchor.
 
+        A far-off anchor can reject whole blocks, which it then passes in one go.
+        """
+        yield from ((block, self.anchor) for block in self.blocks[:_BLOCKS_PER_RETRY])
+        yield from ((block, fix) for before, block in pairwise(self.blocks[:reach]) for fix in exits[before])
 
-def reachable_positions(positions: DataFrame, max_kph: float = MAX_SPEED_KPH) -> DataFrame:
-    """Keep each vessel's first position, then every later one within ``max_kph`` of the last one kept."""
-    order = [F.asc_nulls_last(name) for name in POSITION_COLUMNS]
-
-    def keep_reachable(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
-        if not isinstance(sequencer, SplitGroups):
-            return walk_tracks(rows, ["mmsi"], order, max_kph)
-        blocks = sequencer.number(rows, order, "place")
-        entries = [(*block, place) for block, place in _first_accepted_places(blocks, sequencer, max_kph).items()]
-        if not entries:
-            return rows.limit(0)
-        entered = blocks.join(_small_table(blocks, entries, (*_BLOCK_KEYS, "entry")), list(_BLOCK_KEYS))
-        from_entry = sequencer.spread(entered.where("place >= entry"))
-        return _walk_partitions(from_entry, _BLOCK_KEYS, ["place"], max_kph).select(*rows.columns)
-
-    return per_vessel(positions.dropna(subset=["position_timestamp", "lat", "lon"]), keep_reachable)
+    def advance(self, walks: Mapping[Attempt, Walk]) -> Iterator[tuple[Block, int]]:
+        """Move past the blocks that have been walked from their true anchor, giving their first accepted places."""
+        while self.blocks and (walk := walks.get((self.blocks[0], self.anchor))):
+            block, self.anchor = self.blocks.pop(0), walk.exit
+            if walk.first_place:
+                yield block, walk.first_place
 
 
-def positions_of(cleaned: DataFrame) -> DataFrame:
-    """Cleaned reports reduced to what a map shows."""
-    return cleaned.selectExpr("mmsi", "base_datetime AS position_timestamp", *MOTION_COLUMNS)
+def _first_accepted_places(blocks: DataFrame, split: SplitGroups, max_kph: float) -> dict[Block, int]:
+    """The first accepted ``place`` of every block that has one."""
+    newest = _try(blocks, split, set(), max_kph)
+    origins = with_fix_columns(blocks.where("place = 1")).select("mmsi", *FIX_COLUMNS).collect()
+    frontiers = {row.mmsi: _Frontier(row[1:], []) for row in origins}
+    for block in sorted({block for block, _ in newest}):
+        frontiers[block[0]].blocks.append(block)
+    track_starts = {frontier.blocks[0]: 1 for frontier in frontiers.values()}
+
+    first_places: dict[Block, int] = {}
+    walks: dict[Attempt, Walk] = {}
+    while unsettled := [frontier for frontier in frontiers.values() if frontier.blocks]:
+        exits = defaultdict(set)
+        for (block, _), walk in newest.items():
+            exits[block].add(walk.exit)
+        reach = _BLOCKS_PER_RETRY if walks else None
+        attempts = {attempt for frontier in unsettled for attempt in frontier.attempts(exits, reach)}
+        newest = _try(blocks, split, attempts - walks.keys(), max_kph)
+        walks |= newest
+        for frontier in unsettled:
+            first_places.update(frontier.advance(walks))
+    return first_places | track_starts

@@ -15,7 +15,7 @@ from wakeline.operators import lookups
 from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details
 from wakeline.operators.columns import computed_once
 from wakeline.operators.map_layers import EMPTY_COLLECTION, EMPTY_MAP, feature_collection, map_view
-from wakeline.operators.outliers import MAX_SPEED_KPH, positions_of, walk_tracks
+from wakeline.operators.outliers import MAX_SPEED_KPH, positions_of, reachable_in_groups
 from wakeline.operators.sequencing import Sequencer, WholeGroups, forget_skew, per_key, per_vessel
 from wakeline.operators.trajectories import FETCH_FACTOR, thin
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, MOTION_COLUMNS, POSITION_COLUMNS
@@ -182,7 +182,7 @@ def answer_trajectory_requests(requests: DataFrame, cleaned: DataFrame, max_kph:
     distinct_ranges = ranges.where("fetched_points > 0").select(*same_work).distinct()
     positions = placed.where("side = 0").select("mmsi", "place", *POSITION_COLUMNS)
     fetched = _fetch_places(distinct_ranges, positions, "mmsi").select(*same_work, "place", *POSITION_COLUMNS)
-    accepted = walk_tracks(fetched, same_work, ["place"], max_kph).withColumn("work", F.struct(*same_work))
+    accepted = reachable_in_groups(fetched, same_work, ["place"], max_kph).withColumn("work", F.struct(*same_work))
     trajectories = (
         thin(accepted, WholeGroups("work"), "max_points")
         .groupBy("work")

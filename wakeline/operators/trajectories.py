@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import wrap_degrees
 from wakeline.functions.times import next_slot, seconds_between, slot_of, slot_start
 from wakeline.operators.lookups import DEFAULT_MAX_POINTS, MAX_POINTS, Time, position_history, require_within
-from wakeline.operators.outliers import MAX_SPEED_KPH, walk_tracks
+from wakeline.operators.outliers import MAX_SPEED_KPH, reachable_in_groups
 from wakeline.operators.sequencing import Sequencer, WholeGroups, per_vessel
 from wakeline.schemas import POSITION_COLUMNS
 
@@ -55,7 +55,7 @@ def display_positions(
     """
     require_within("max_points", max_points, 1, MAX_POINTS)
     fetched = position_history(cleaned, mmsi, start, end, fetch_factor * max_points)
-    accepted = walk_tracks(fetched, ["mmsi"], ["point_no"], max_kph)
+    accepted = reachable_in_groups(fetched, ["mmsi"], ["point_no"], max_kph)
     return thin(accepted, WholeGroups("mmsi"), max_points).select("mmsi", "point_no", *POSITION_COLUMNS)
 
 
