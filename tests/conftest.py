@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_folder
 from tests.builders import write_data_folder
-from wakeline.operators.sequencing import MAX_SHARE_SETTING, MIN_ROWS_SETTING
+from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING
 from wakeline.session import build_session
 from wakeline.sources.warehouse import Warehouse
 

@@ -13,17 +13,8 @@ from tests.builders import VESSEL, frame, report, values
 from tests.comparison import assert_same_rows
 from wakeline.operators.cleaning import clean_reports, number_reports, typed_reports
 from wakeline.operators.outliers import positions_of, reachable_positions
-from wakeline.operators.sequencing import (
-    BLOCK,
-    MAX_SHARE_SETTING,
-    MIN_ROWS_SETTING,
-    TASK,
-    Sequencer,
-    SplitGroups,
-    WholeGroups,
-    chain_per_vessel,
-    measure_skew,
-)
+from wakeline.operators.sequencing import BLOCK, TASK, Sequencer, SplitGroups, WholeGroups, chain_per_vessel
+from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, measure_skew
 from wakeline.operators.tracks import build_tracks
 from wakeline.queries.catalog import QUERIES
 

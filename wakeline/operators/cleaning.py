@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import point
 from wakeline.functions.ordering import report_order, report_rank
 from wakeline.functions.times import is_readable_time, to_utc
-from wakeline.operators.sequencing import Sequencer, per_vessel, with_skew
+from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.skew import with_skew
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, RAW_TYPES, REPORT_COLUMNS
 
 ZERO_POSITION = "zero_position"

@@ -16,7 +16,8 @@ from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details
 from wakeline.operators.columns import computed_once
 from wakeline.operators.map_layers import EMPTY_COLLECTION, EMPTY_MAP, feature_collection, map_view
 from wakeline.operators.outliers import MAX_SPEED_KPH, positions_of, reachable_in_groups
-from wakeline.operators.sequencing import Sequencer, WholeGroups, forget_skew, per_key, per_vessel
+from wakeline.operators.sequencing import Sequencer, WholeGroups, per_key, per_vessel
+from wakeline.operators.skew import forget_skew
 from wakeline.operators.trajectories import FETCH_FACTOR, thin
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, MOTION_COLUMNS, POSITION_COLUMNS
 from wakeline.sources.scratch import materialize

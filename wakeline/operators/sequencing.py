@@ -8,8 +8,7 @@ counts the keys first and runs the job in up to two branches:
 * heavier keys are cut into ordered blocks that run in parallel, and only a few values per block
   cross the cuts (:class:`SplitGroups`).
 
-A job is written once, against :class:`Sequencer`. Both branches give the same results, so the
-count only ever affects balance.
+A job is written once, against :class:`Sequencer`. Both branches give the same results.
 """
 
 from __future__ import annotations
@@ -17,26 +16,18 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import BLOCKS_PER_TASK, note_skew, skew_of, with_skew
 from wakeline.sources.scratch import materialize
 
-# A key is heavy if it exceeds both this share of all rows (by default one shuffle partition's)
-# and this number of rows.
-MAX_SHARE_SETTING = "spark.wakeline.skew.maxShare"
-MIN_ROWS_SETTING = "spark.wakeline.skew.minRows"
-DEFAULT_MIN_ROWS = 30_000
-
 # Working columns of split groups, which :func:`per_key` drops at the end.
 BLOCK, TASK = "_block", "_task"
 
-_BLOCKS_PER_TASK = 4
-_SKEW_METADATA = "wakeline.skew"
-
 
 @dataclass(frozen=True)
 class Sequencer(ABC):
@@ -195,59 +186,12 @@ class SplitGroups(Sequencer):
         return rows.withColumn(TASK, task).repartitionById(self.tasks, F.col(TASK))
 
     def _block_rows(self) -> int:
-        return math.ceil(self.task_rows / _BLOCKS_PER_TASK)
+        return math.ceil(self.task_rows / BLOCKS_PER_TASK)
 
     def _earlier_blocks(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-@dataclass(frozen=True)
-class Skew:
-    """Which keys of a table hold more than ``task_rows`` rows, and how many tasks to share them among."""
-
-    heavy_keys: list
-    task_rows: int
-    heavy_tasks: int
-    has_light_keys: bool = True
-
-
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks share the rows of a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def measure_skew(rows: DataFrame, key: str) -> Skew:
-    """Count rows per key. At most ``1 / share`` keys can exceed a share, which bounds what is fetched."""
-    spark = rows.sparkSession
-    tasks = shuffle_tasks(spark)
-    share = float(spark.conf.get(MAX_SHARE_SETTING, str(1 / tasks)))
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count().where(f"count > {min_rows}")
-    total = sizes_and_total.agg(F.max("count")).scalar()
-    largest = dict(sizes_and_total.where(F.col("count") >= share * total).collect())
-    task_rows = max(min_rows, math.ceil(largest.pop(None, 0) * share))
-    heavy = {value: size for value, size in largest.items() if size > task_rows}
-    return Skew(list(heavy), task_rows, min(tasks, math.ceil(_BLOCKS_PER_TASK * sum(heavy.values()) / task_rows)))
-
-
-def _remember(rows: DataFrame, key: str, skew: Skew) -> DataFrame:
-    return rows.withMetadata(key, {_SKEW_METADATA: asdict(skew)})
-
-
-def with_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
-    """Note the heavy keys in the key column's metadata, so that a chain of operators counts them once."""
-    return rows if _SKEW_METADATA in rows.schema[key].metadata else _remember(rows, key, measure_skew(rows, key))
-
-
-def skew_of(rows: DataFrame, key: str = "mmsi") -> Skew:
-    return Skew(**with_skew(rows, key).schema[key].metadata[_SKEW_METADATA])
-
-
-def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
-    """Have the next operator count again. Use it after a union, which keeps only its first input's note."""
-    return rows.withMetadata(key, {})
-
-
 def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], DataFrame]) -> DataFrame:
     """Run a job that treats each non-null key on its own, with a sequencer that suits the key's size."""
     rows = with_skew(rows, key)
@@ -258,10 +202,10 @@ def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], Dat
         result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK, TASK)
     else:
         is_heavy = F.col(key).isin(skew.heavy_keys)
-        light = _remember(rows.where(~is_heavy), key, replace(skew, heavy_keys=[]))
-        heavy = _remember(rows.where(is_heavy), key, replace(skew, has_light_keys=False))
+        light = note_skew(rows.where(~is_heavy), key, replace(skew, heavy_keys=[]))
+        heavy = note_skew(rows.where(is_heavy), key, replace(skew, has_light_keys=False))
         result = per_key(light, key, job).unionByName(per_key(heavy, key, job))
-    return _remember(result, key, skew) if key in result.columns else result
+    return note_skew(result, key, skew) if key in result.columns else result
 
 
 def per_vessel(rows: DataFrame, job: Callable[[DataFrame, Sequencer], DataFrame]) -> DataFrame:

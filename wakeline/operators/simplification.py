@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import mercator_x, mercator_y
 from wakeline.operators.batches import group_starts, whole_groups
-from wakeline.operators.sequencing import Sequencer, per_vessel, shuffle_tasks, skew_of
+from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.skew import shuffle_tasks, skew_of
 from wakeline.sources.scratch import materialize
 
 # Distances this close to the greatest count as equal, and the earliest of those points is taken.

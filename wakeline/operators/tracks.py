@@ -11,7 +11,8 @@ from wakeline.functions.geo import KNOTS_PER_KPH, course_change, great_circle_km
 from wakeline.functions.ordering import report_order
 from wakeline.functions.times import hours_between
 from wakeline.operators.columns import computed_once
-from wakeline.operators.sequencing import Sequencer, per_vessel, with_skew
+from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.skew import with_skew
 from wakeline.schemas import MOTION_COLUMNS
 
 Distance = Callable[[str, str, str, str], Column]

@@ -17,7 +17,7 @@ from wakeline.functions.times import slot_of, slot_start
 from wakeline.operators.anomalies import detect_anomalies
 from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_reports
 from wakeline.operators.lookups import SUMMARY_COLUMNS, newest_reports
-from wakeline.operators.sequencing import forget_skew, shuffle_tasks, with_skew
+from wakeline.operators.skew import forget_skew, shuffle_tasks, with_skew
 from wakeline.operators.tracks import build_tracks, track_heads
 from wakeline.plans.build import publish_if_sound
 from wakeline.plans.ingest import append_delivery

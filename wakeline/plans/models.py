@@ -50,6 +50,8 @@ def stamp_anomalies(events: DataFrame, run: Run) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
+    """A table derived from the stored table named ``source``, with the checks that it must pass."""
+
     name: str
     source: str
     derive: Callable[[DataFrame, Settings], DataFrame]

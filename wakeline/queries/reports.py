@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning, identity, monitoring, sketches
 from wakeline.operators.checks import NotNull, count_offences, unaccepted_values
-from wakeline.operators.sequencing import with_skew
+from wakeline.operators.skew import with_skew
 from wakeline.operators.tracks import build_tracks
 from wakeline.plans.exports import write_sorted_reports
 from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS

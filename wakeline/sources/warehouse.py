@@ -65,6 +65,8 @@ class Version:
 
 
 class Table:
+    """A named table of a warehouse. Every call looks up its latest version."""
+
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -192,6 +194,7 @@ class Table:
         return f"{self.qualified_name}_{self.version().version_id}"
 
     def new_folder(self) -> str:
+        """An unused path for data that this table will :meth:`adopt`."""
         return (self.location / "data" / uuid4().hex[:12]).path
 
     def unused_folders(self) -> list[str]:

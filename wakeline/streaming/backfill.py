@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.sequencing import shuffle_tasks
+from wakeline.operators.skew import shuffle_tasks
 from wakeline.sources.csv_files import restore_files, stream_lines
 from wakeline.sources.warehouse import Warehouse
 from wakeline.streaming.feed import Feed
