@@ -67,20 +67,25 @@ def test_tracks_survive_a_crash_between_storing_rows_and_tails(spark, step, ware
     step(tracking.vessel_tracks, *reports[:6])
     assert values(warehouse[tracking.LIVE_TRACKS].read(), "position_sequence") == [1, 2, 3, 4]
 
-    def crash(*_, **__):
-        raise OSError("stopped midway")
+    def crash_at_tails(table, rows, label, append=Table.append):
+        if table.name.endswith("_tails"):
+            raise OSError("stopped midway")
+        return append(table, rows, label)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped midway"):
-        patch.setattr(Table, "replace", crash)
+        patch.setattr(Table, "append", crash_at_tails)
         step(tracking.vessel_tracks, late_copy, *reports[6:])
+    assert warehouse[tracking.LIVE_TRACKS].read().count() == 9
     step(tracking.vessel_tracks, close=True)
     expected = tracks_from(spark, [*reports, late_copy]).select(*TRACK_COLUMNS)
     assert_same_rows(warehouse[tracking.LIVE_TRACKS].read(), expected)
 
 
-def test_jobs_run_together_and_batch_boundaries_do_not_matter(spark, awkward_dir, warehouse):
+def test_jobs_run_together_and_batch_boundaries_do_not_matter(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(tracking, "COMPACT_TAILS_AFTER", 3)
     stated = {
         tracking.course_alerts: (tracking.COURSE_ALERTS, "stream_cog_jumps"),
+        tracking.vessel_tracks: (tracking.LIVE_TRACKS, "stream_vessel_tracks"),
         tracking.accepted_positions: (tracking.LIVE_POSITIONS, "stream_outlier_filter"),
         aggregates.traffic_windows: (aggregates.TRAFFIC_WINDOWS, "stream_traffic_windows"),
         silence.silence_alerts: (silence.SILENCE_ALERTS, "stream_silence_alerts"),
@@ -89,7 +94,8 @@ def test_jobs_run_together_and_batch_boundaries_do_not_matter(spark, awkward_dir
     raw = inputs.raw(spark, awkward_dir)
     replay_reports(raw, warehouse, [*stated, intake.set_aside_untimely], min_waves=5)
     for table, name in stated.values():
-        assert_same_rows(warehouse[table].read(), connect(awkward_dir).sql(statement(name)).to_arrow_table())
+        expected = connect(awkward_dir).sql(statement(name)).to_arrow_table()
+        assert_same_rows(warehouse[table].read().select(expected.column_names), expected)
     valid = warehouse[intake.LIVE_REPORTS].read()
     assert_same_rows(warehouse[intake.UNTIMELY_REPORTS].read(), valid.where("arrival != 'timely'"))
     assert warehouse[intake.LIVE_REJECTED].read().count() == raw.count() - valid.count()

@@ -117,7 +117,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run streaming jobs over a folder in which raw reports land as Parquet files."""
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    feed, warehouse = Feed(spark, args.folder).stream(), _warehouse(spark, args)
+    feed, warehouse = Feed(spark, args.folder).stream(args.max_files), _warehouse(spark, args)
     runner.run([writer for name in args.job or LIVE_JOBS for writer in LIVE_JOBS[name](feed, warehouse)], args.interval)
 
 
@@ -175,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     maps.add_argument("--features", help="a new folder for text files with one GeoJSON feature per line")
     add("export-sorted", _export_sorted, stored).add_argument("folder")
     add("export-database", _export_database, stored)
-    add("stream", _stream, stored, live).add_argument("--job", action="append", choices=LIVE_JOBS)
+    stream = add("stream", _stream, stored, live)
+    stream.add_argument("--job", action="append", choices=LIVE_JOBS, help="run only these jobs")
+    stream.add_argument("--max-files", type=int, help="the most files in one batch, for working off a backlog")
     add("stream-csv", _stream_csv, stored, live)
     for lookup, options in LOOKUP_OPTIONS.items():
         subparser = add(lookup.__name__.replace("_", "-"), _lookup, stored, text=lookup.__doc__)

@@ -100,19 +100,23 @@ def duplicate_patterns(valid: DataFrame) -> DataFrame:
     )
 
 
+def is_at_zero() -> Column:
+    """Whether the unrounded position is (0, 0), which is what a receiver without a fix sends."""
+    return F.expr("location_point.lat = 0 AND location_point.lon = 0")
+
+
 def flag_reports(valid: DataFrame) -> DataFrame:
     """Add ``duplicate_count`` and the comma-joined ``flag_reason``, which is null on a sound report.
 
     Copies are the reports of one vessel with the same time text. All of them are kept.
     """
-    one_position = "south = north AND west = east"
-    reasons = F.expr(f"""
-        nullif(concat_ws(',',
-            if(location_point.lat = 0 AND location_point.lon = 0, '{ZERO_POSITION}', NULL),
-            if(lacks_field, '{MISSING_FIELD}', NULL),
-            if(duplicate_count = 1, NULL, if({one_position}, '{EXACT_DUPLICATE}', '{CONFLICTING_DUPLICATE}'))
-        ), '')
-    """)
+    flags = {
+        ZERO_POSITION: is_at_zero(),
+        MISSING_FIELD: F.col("lacks_field"),
+        EXACT_DUPLICATE: F.expr("duplicate_count > 1 AND south = north AND west = east"),
+        CONFLICTING_DUPLICATE: F.expr("south < north OR west < east"),
+    }
+    reasons = F.nullif(F.concat_ws(",", *(F.when(applies, flag) for flag, applies in flags.items())), F.lit(""))
     extent = {
         "south": F.min("location_point.lat"),
         "north": F.max("location_point.lat"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KNOTS_PER_KPH, great_circle_km
 from wakeline.functions.times import hours_between, slot_of
+from wakeline.operators.cleaning import is_at_zero
 from wakeline.operators.sequencing import Sequencer, per_vessel
 from wakeline.operators.tracks import is_under_way
 
@@ -76,7 +77,7 @@ def reporting_gaps(cleaned: DataFrame, min_hours: int = 24) -> DataFrame:
     """
     fix = F.struct("base_datetime", "lat", "lon")
     return (
-        cleaned.where("location_point.lat != 0 OR location_point.lon != 0")
+        cleaned.where(~is_at_zero())
         .groupBy("mmsi", slot_of("base_datetime", 3600 * min_hours).alias("slot"))
         .agg(F.min(fix).alias("after"), F.max(fix).alias("last"))
         .withColumn("before", F.lag("last").over(Window.partitionBy("mmsi").orderBy("slot")))
