@@ -17,7 +17,7 @@ from wakeline.operators.anomalies import EVENT_COLUMNS, AnomalyRules, flatten_de
 from wakeline.plans import serving
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
-from wakeline.plans.merge import Delivery, anomaly_changes, apply_delivery, merge_tracks
+from wakeline.plans.merge import Delivery, anomaly_changes, apply_delivery, merge_anomalies, merge_cleaned, merge_tracks
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, MODELS, TRACKS, Settings
 from wakeline.plans.runs import Outcome, Run, run_history, succeeded
 from wakeline.queries import inputs
@@ -161,6 +161,15 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
     assert [warehouse[name].version() for name in (RAW, *MODELS)] == versions
 
 
+def test_a_flood_of_delivered_copies_is_listed_copy_by_copy(spark, monkeypatch):
+    monkeypatch.setattr("wakeline.plans.merge._COPIES_AT_ONCE", 7)
+    warehouse, flood = build(spark, HISTORY), Delivery("flood", frame(spark, [HISTORY[2]] * 30))
+    merge_cleaned(warehouse, flood, SECOND_RUN)
+    merge_anomalies(warehouse, flood, SECOND_RUN)
+    changes = values(anomaly_changes(warehouse, "flood"), "change_type", "anomaly_type")
+    assert changes == [("added", "duplicate_mmsi_timestamp"), *[("added", "high_speed")] * 30]
+
+
 def test_a_delivery_is_not_merged_again_after_a_rebuild_has_taken_it_in(spark, warehouse):
     delivery = Delivery("only", frame(spark, HISTORY))
     warehouse[RAW].append(delivery.reports, delivery.delivery_id)
@@ -194,3 +203,5 @@ def test_the_command_line_builds_exports_and_answers(spark, tmp_path, capsys):
     main(["anomalies", *target, "--since", "2024-03-10"])
     summary, anomaly = map(json.loads, capsys.readouterr().out.splitlines())
     assert (summary["vessel_name"], anomaly["sog"], anomaly["total"]) == ("test ship", 70, 1)
+    with pytest.raises(SystemExit, match="2"):
+        main(["position", *target, "--mmsi", "123"])

@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows
 from wakeline.operators.cleaning import clean_reports, number_reports, typed_reports
 from wakeline.operators.outliers import positions_of, reachable_positions
 from wakeline.operators.sequencing import BLOCK, TASK, Sequencer, SplitGroups, WholeGroups, chain_per_vessel
-from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, measure_skew
+from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, measure_skew, with_skew
 from wakeline.operators.tracks import build_tracks
 from wakeline.queries.catalog import QUERIES
 
@@ -60,6 +60,11 @@ def test_only_keys_beyond_a_fair_share_are_heavy(spark, eager_spark):
     assert measure_skew(flooded_feed(spark, "id"), "mmsi").heavy_keys == []
 
 
+def test_a_stored_table_is_counted_afresh(eager_spark, warehouse):
+    warehouse["reports"].replace(with_skew(flooded_feed(eager_spark, "id")))
+    assert not warehouse["reports"].read().schema["mmsi"].metadata
+
+
 @pytest.mark.parametrize(
     ("time", "operators"),
     [

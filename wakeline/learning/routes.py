@@ -106,13 +106,13 @@ def assign_routes(passages: DataFrame, terminal_km: float = 15.0, corridor_km: f
     return _density_peaks(passages.join(terminals, _PASSAGE), "middle", pair, corridor_km, "route_id")
 
 
-def describe_routes(routed_passages: DataFrame, min_passages: int = 2) -> DataFrame:
+def describe_routes(passages: DataFrame, min_passages: int = 2) -> DataFrame:
     """Each route sailed at least ``min_passages`` times, with its traffic and a representative ``path``.
 
     That path, a GeoJSON LineString, is the real passage whose ends and middle are closest to the
-    route's mean ones; ``spread_km`` is the mean distance of all its passages from those.
+    route's mean ones; ``spread_km`` is the mean distance of all its passages from those. The
+    passages from :func:`assign_routes` are read twice, so they should be a stored table.
     """
-    passages = materialize(routed_passages, "routed-passages")
     means = passages.groupBy("route_id").agg(
         *(F.struct(*(F.avg(f"{mark}.{axis}").alias(axis) for axis in "xyz")).alias(f"mean_{mark}") for mark in _MARKS)
     )

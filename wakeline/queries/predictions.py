@@ -47,7 +47,9 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str, warehouse: Wareho
     return normality.score_legs(legs, model.read())
 
 
-def route_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_discovery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Shipping routes found by clustering similar passages, each with a representative path."""
     passages = routes.find_passages(inputs.motion(spark, data_dir, build_true_distance_tracks))
-    return routes.describe_routes(routes.assign_routes(passages))
+    routed = (warehouse or Warehouse.temporary(spark))["routed_passages"]
+    routed.replace(routes.assign_routes(passages))
+    return routes.describe_routes(routed.read())

@@ -247,7 +247,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder that lasts as long as the application."""
+        """An empty warehouse in the shared folder whose files last as long as the application.
+
+        It publishes under a namespace of its own, which a persistent catalog would go on listing.
+        """
         return cls(spark, scratch_path(spark, "warehouse"), f"wakeline_{uuid4().hex[:12]}")
 
     def __getitem__(self, name: str) -> Table:
