@@ -30,6 +30,11 @@ def spark(tmp_path_factory) -> SparkSession:
         # Hundreds of tiny queries finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Tiny inputs spend most of their time on creating files, so they get few of them.
+        "spark.default.parallelism": "3",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.log.level": "OFF",
