@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.frames import free_name, uniform_draw, with_total_before
-from wakeline.llm.tokenizing import ID_TYPE, Vocabulary, id_count
+from wakeline.llm.tokenizing import ID_TYPE, Vocabulary
+from wakeline.llm.words import from_raw_bytes
 from wakeline.sources.scratch import materialize
 
 _SLOT_FIELDS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "offset")
@@ -80,22 +81,25 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     ``ids``. A null or empty text is the end id alone. Every row is cut, whether its ``doc_id`` is null
     or repeats. Other columns are ignored.
     """
-    step = capacity * ID_TYPE.itemsize
-
-    def cut(ids: pa.Array) -> pa.Array:
-        documents = (value.as_py() for value in ids)
-        pieces = ([data[at : at + step] for at in range(0, len(data), step)] for data in documents)
-        return pa.array(pieces, pa.list_(pa.binary()), size=len(ids))
-
-    pieces = F.arrow_udf(cut, "array<binary>")(vocabulary.ids("text"))
-    doc_tokens = (F.size("pieces") - 1).cast("long") * capacity + id_count(F.element_at("pieces", -1))
-    return (
-        docs.select("doc_id", pieces.alias("pieces"))
-        .withColumn("doc_tokens", doc_tokens)
-        .select("doc_id", "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
-        .withColumns({"start": F.col("piece").cast("long") * capacity, "length": id_count("ids")})
-        .select("doc_id", "start", "length", "doc_tokens", "ids")
-    )
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids, offsets in vocabulary.encode_documents(batches):
+            doc_tokens = np.diff(offsets)
+            owners = np.repeat(np.arange(len(doc_ids)), -(-doc_tokens // capacity))
+            starts = capacity * (np.arange(len(owners)) - np.searchsorted(owners, owners))
+            bounds = np.append(offsets[owners] + starts, len(ids))
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.take(owners),
+                    "start": starts,
+                    "length": np.diff(bounds),
+                    "doc_tokens": doc_tokens[owners],
+                    "ids": from_raw_bytes(ids, bounds * ID_TYPE.itemsize, pa.large_binary()).cast(pa.binary()),
+                }
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:

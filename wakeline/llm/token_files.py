@@ -12,7 +12,7 @@ protocol and lets them live on any file system that Spark reaches.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,23 +40,23 @@ class _PlainBlock(NamedTuple):
     ids: np.ndarray
 
 
-def _fill_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[_PlainBlock]:
-    """Successive documents, in runs that end as soon as they hold ``block_tokens`` ids."""
-    doc_ids, lengths, data = [], [], bytearray()
-    for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), map(pa.BinaryScalar.as_buffer, batch["ids"])):
+def _fill_blocks(documents: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], size: int) -> Iterator[_PlainBlock]:
+    """Successive documents, in runs that end as soon as they hold ``size`` ids."""
+    doc_ids, parts, held = [], [], 0
+    for more_doc_ids, ids, offsets in documents:
+        for doc_id, (start, stop) in zip(more_doc_ids.to_pylist(), pairwise(offsets.tolist())):
             doc_ids.append(doc_id)
-            lengths.append(len(ids) // ID_TYPE.itemsize)
-            data += ids
-            if len(data) >= block_tokens * ID_TYPE.itemsize:
-                yield _PlainBlock(doc_ids, lengths, np.frombuffer(data, ID_TYPE))
-                doc_ids, lengths, data = [], [], bytearray()
-    if doc_ids:
-        yield _PlainBlock(doc_ids, lengths, np.frombuffer(data, ID_TYPE))
+            parts.append(ids[start:stop])
+            held += stop - start
+            if held >= size:
+                yield _PlainBlock(doc_ids, list(map(len, parts)), np.concatenate(parts))
+                doc_ids, parts, held = [], [], 0
+    if parts:
+        yield _PlainBlock(doc_ids, list(map(len, parts)), np.concatenate(parts))
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1_000_000, blocks_per_table: int = 16
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1_000_000, blocks_per_table: int = 8
 ) -> None:
     """Write the ids of every whole ``text`` to a new token folder, in ascending ``doc_id`` order.
 
@@ -70,7 +70,7 @@ def write_token_files(
     """
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, written = _fill_blocks(batches, block_tokens), 0
+        blocks, written = _fill_blocks(vocabulary.encode_documents(batches), block_tokens), 0
         while sharing := list(islice(blocks, blocks_per_table)):
             n_ids = max(block.ids.max() for block in sharing) + 1
             coder = BlockCoder(frequency_table(sum(np.bincount(block.ids, minlength=n_ids) for block in sharing)))
@@ -92,8 +92,7 @@ def write_token_files(
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
     keyed = keyed.withColumn("text_hash", F.xxhash64("text"))
     ordered = keyed.repartitionByRange("doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
-    tokenized = ordered.select("doc_id", vocabulary.ids("text").alias("ids"))
-    tokenized.mapInArrow(encode_shard, BLOCKS).write.options(**_FRAMING).parquet(f"{folder}/blocks")
+    ordered.mapInArrow(encode_shard, BLOCKS).write.options(**_FRAMING).parquet(f"{folder}/blocks")
 
     shards = docs.sparkSession.read.schema(BLOCKS).parquet(f"{folder}/blocks").groupBy("shard")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

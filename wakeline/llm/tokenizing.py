@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from itertools import product
 from pathlib import Path
 from string import ascii_letters
@@ -14,20 +15,21 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wakeline.llm.words import from_raw_bytes, is_among, raw_bytes, text_slices
+from wakeline.llm.words import from_raw_bytes, is_among, raw_bytes, scramble, text_slices
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 2_000_000
+MAX_CACHED_WORDS = 1_500_000
 
-_SLICE_BYTES = 12 << 20
+_KEY_BYTES = 24
 # Bytes with which a white-space or control character can start in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PUNCTUATION = ".,!?;:"
-_PROBE_PARTS = (" ", "\n", "\t", "\xa0", "the", "s", "É", "\u0301", "Σ", "7", "'", ".", "!")
+_PROBE_PARTS = (" ", "\n", "\t", "\xa0", "the", "S", "É", "́", "Σ", "7", "'", ".", "!")
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -35,13 +37,69 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / file_name)
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.LargeBinaryArray:
+    ids, ends = array("I"), array("q", [0])
+    for more in id_lists:
+        ids.fromlist(more)
+        ends.append(len(ids))
+    return from_raw_bytes(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize, pa.large_binary())
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` in the marked places, and those of ``second`` in the others."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+class WordCache:
+    """The ids of short words in arrays of a fixed size, looked up many at a time. It starts afresh when full."""
+
+    def __init__(self, max_words: int):
+        self._entry_at = np.zeros(4 * max_words, np.int32)
+        self._keys = np.zeros((max_words, _KEY_BYTES // 8), np.uint64)
+        self._offsets = np.zeros(max_words + 1, np.int64)
+        self._ids = np.zeros(_KEY_BYTES * max_words, np.uint8)
+        self._count = 0
+
+    def _locate(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word as a key, filled up with a byte that UTF-8 never uses; its slot; and whether it fits the key."""
+        data, offsets = raw_bytes(words)
+        keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]].view(np.uint64)
+        fillers = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+        keys |= fillers.take(np.diff(offsets), axis=0, mode="clip")
+        hashes = scramble(scramble(scramble(keys[:, 0]) + keys[:, 1]) + keys[:, 2])
+        return keys, (hashes % np.uint64(len(self._entry_at))).view(np.int64), np.diff(offsets) <= _KEY_BYTES
+
+    def find(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        """Which of the words are known, and the ids of those."""
+        keys, slots, fits = self._locate(words)
+        entries = self._entry_at[slots]
+        is_known = fits & (entries < self._count) & (self._keys.take(entries, axis=0) == keys).all(axis=1)
+        stored = from_raw_bytes(self._ids, self._offsets[: self._count + 1], pa.large_binary())
+        return is_known, stored.take(entries[is_known])
+
+    def add(self, words: pa.LargeBinaryArray, word_ids: pa.LargeBinaryArray) -> None:
+        keys, slots, fits = self._locate(words)
+        ids, offsets = raw_bytes(word_ids.filter(fits))
+        first, end, used = self._count, self._count + len(offsets) - 1, self._offsets[self._count]
+        if end > len(self._keys) or used + len(ids) > len(self._ids):
+            self._count = 0
+            return
+        self._entry_at[slots[fits]] = np.arange(first, end)
+        self._keys[first:end] = keys[fits]
+        self._offsets[first : end + 1] = used + offsets
+        self._ids[used : used + len(ids)] = ids
+        self._count = end
+
+
 class WordCachingEncoder:
     """Gives the tokenizer's own ids for whole texts, but shows it each distinct word only once.
 
     A tokenizer that first splits text into words forms no token across certain places: before the last
     space or line feed ahead of a word, after that line feed, and between a letter and punctuation. Texts
-    are cut there and the ids of the pieces are cached. A probe text with all such neighbourhoods decides
-    whether this holds for the tokenizer at hand; if not, it gets each text in one piece.
+    are cut there and the ids of the pieces are cached. A piece of only Latin letters needs no splitting, and
+    goes straight to the tokenizer's model. A probe text with all such neighbourhoods decides whether this
+    holds for the tokenizer at hand; if not, it gets each text in one piece.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_CACHED_WORDS):
@@ -50,14 +108,15 @@ class WordCachingEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._max_words = max_words
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._cache = WordCache(max_words)
+        self._spellings = {ord(letter): self._spelling(letter) for letter in f" {ascii_letters}{_ACCENTED}"}
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._not_word_leads = _SPACE_LEADS + bytes(token.content.encode()[0] for token in added)
         probe = pa.array(["".join(map("".join, product(_PROBE_PARTS, repeat=3)))], pa.large_binary())
         self.cuts_at_words = (
             self._tokenizer.pre_tokenizer is not None
-            and not any(token.lstrip or token.rstrip or {*token.content} & {*f" \n{_PUNCTUATION}"} for token in added)
+            and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
+            and not any(mark in token.content for token in added for mark in f" \n{_PUNCTUATION}")
             and self._encode_by_words(probe).equals(self._encode_each(probe))
         )
 
@@ -65,34 +124,32 @@ class WordCachingEncoder:
         texts = texts.cast(pa.large_binary())
         return self._encode_by_words(texts) if self.cuts_at_words else self._encode_each(texts)
 
-    def _encode_each(self, texts: pa.LargeBinaryArray, step: int = 128) -> pa.LargeBinaryArray:
-        ids, ends = array("I"), array("q", [0])
-        for start in range(0, len(texts), step):
-            batch = [text.decode(errors="replace") for text in texts.slice(start, step).to_numpy(zero_copy_only=False)]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                ends.append(len(ids))
-        return from_raw_bytes(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize, pa.large_binary())
-
-    def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        wanted_at = pc.index_in(self._words, value_set=words)
-        entries = np.full(len(words), -1)
-        entries[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
-        new_words = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
-        # Common words turn up early, so a full cache keeps its oldest entries.
-        self._words = pa.concat_arrays([self._words, new_words])[: self._max_words]
-        self._word_ids = word_ids[: self._max_words]
-        return word_ids.take(entries)
+    def _spelling(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+
+    def _encode_each(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded)
+
+    def _encode_new_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        readable, tokenize = words.view(pa.large_string()), self._tokenizer.model.tokenize
+        is_plain = np.array(pc.match_substring_regex(readable, f"^ ?[{ascii_letters}{_ACCENTED}]+$"), bool)
+        spelled = "\0".join(["", *readable.filter(is_plain).to_numpy(zero_copy_only=False)]).translate(self._spellings)
+        plain = _packed([token.id for token in tokenize(word)] for word in spelled.split("\0")[1:])
+        return _interleaved(is_plain, plain, self._encode_each(words.filter(~is_plain)))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         before_word = ~is_among(data[1:], self._not_word_leads)
         is_line_feed = (data[:-1] == ord("\n")) & before_word
         is_cut[:-2] = (data[:-1] == ord(" ")) & before_word | is_line_feed
-        ends_word = is_among(data[:-1], ascii_letters.encode()) & is_among(data[1:], _PUNCTUATION.encode())
-        is_cut[1:-1] |= is_line_feed | ends_word
+        is_cut[1:-1] |= is_line_feed
+        marks = np.flatnonzero(is_among(data[2:], _PUNCTUATION.encode())) + 2
+        is_accented = (data[marks - 2] == 0xC3) & is_among(data[marks - 1], _ACCENTED.encode()[1::2])
+        is_cut[marks[is_accented | is_among(data[marks - 1], ascii_letters.encode())]] = True
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -100,7 +157,11 @@ class WordCachingEncoder:
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = from_raw_bytes(data, cuts, pa.large_binary()).dictionary_encode()
-        ids, word_offsets = raw_bytes(self._look_up(words.dictionary).take(words.indices))
+        is_known, known_ids = self._cache.find(words.dictionary)
+        new_words = words.dictionary.filter(~is_known)
+        new_ids = self._encode_new_words(new_words)
+        self._cache.add(new_words, new_ids)
+        ids, word_offsets = raw_bytes(_interleaved(is_known, known_ids, new_ids).take(words.indices))
         return from_raw_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)], pa.large_binary())
 
 
@@ -108,24 +169,25 @@ class Vocabulary:
     """A tokenizer file, read where the application starts and sent to the executors, and the id that ends a text."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self.end_id = end_id
+        self._end = np.array([end_id], ID_TYPE).tobytes()
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
-    def ids(self, text: Column | str) -> Column:
-        """The ids of a whole text, without added special tokens, then the end id. A null text is empty."""
-        shared, end = self._shared, np.array([self.end_id], ID_TYPE).tobytes()
-
-        def token_ids(texts: pa.Array) -> pa.Array:
-            # A worker keeps a broadcast's value between tasks, and so the encoder and its cache.
-            state = shared.value
-            if "encoder" not in state:
-                state["encoder"] = WordCachingEncoder(state["definition"])
-            ids = (state["encoder"].encode(piece).cast(pa.binary()) for piece in text_slices(texts, _SLICE_BYTES))
-            return pa.concat_arrays([pc.binary_join_element_wise(piece, end, b"") for piece in ids])
-
-        # Declared nondeterministic so that the optimizer does not copy the call into inferred filters.
-        return F.arrow_udf(token_ids, "binary").asNondeterministic()(text)
-
-
-def id_count(ids: Column | str) -> Column:
-    return (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
+    def encode_documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Within a task, a few megabytes at a time: ``doc_id`` values, all their ids, and where each one's start.
+
+        A document has the ids of its whole ``text`` without added special tokens, then the end id. Null is empty.
+        """
+        for batch in batches:
+            done = 0
+            for texts in text_slices(batch["text"]):
+                ends = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
+                ids, offsets = raw_bytes(pc.binary_join_element_wise(self._encoder().encode(texts), *ends))
+                yield batch["doc_id"].slice(done, len(texts)), ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
+                done += len(texts)
+
+    def _encoder(self) -> WordCachingEncoder:
+        # A worker keeps a broadcast's value between tasks, and so the encoder and its cache.
+        state = self._shared.value
+        if "encoder" not in state:
+            state["encoder"] = WordCachingEncoder(state["definition"])
+        return state["encoder"]

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Parts(NamedTuple):
@@ -40,11 +40,11 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.LargeStringArray]:
+def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """The texts, whole and in order, a few megabytes at a time. This bounds the working arrays."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends // slice_bytes)) + 1, len(texts)]):
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(texts)]):
         yield texts.slice(start, stop - start)
 
 
