@@ -143,14 +143,14 @@ class WordCachingEncoder:
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        before_word = ~is_among(data[1:], self._not_word_leads)
+        is_cut[offsets] = True
+        before_word = ~is_among(data[1:], self._not_word_leads) & ~is_cut[1:-1]
         is_line_feed = (data[:-1] == ord("\n")) & before_word
-        is_cut[:-2] = (data[:-1] == ord(" ")) & before_word | is_line_feed
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & before_word | is_line_feed
         is_cut[1:-1] |= is_line_feed
         marks = np.flatnonzero(is_among(data[2:], _PUNCTUATION.encode())) + 2
         is_accented = (data[marks - 2] == 0xC3) & is_among(data[marks - 1], _ACCENTED.encode()[1::2])
         is_cut[marks[is_accented | is_among(data[marks - 1], ascii_letters.encode())]] = True
-        is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
     def _encode_by_words(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
