@@ -112,7 +112,15 @@ def test_identities_are_linked_through_others_but_not_by_placeholders(spark):
     assert values(groups, "group_id", "group_size", by="mmsi") == [*[(VESSEL, 3)] * 3, (VESSEL + 3, 1), (VESSEL + 4, 1)]
 
 
-def test_two_ships_on_one_identity_conflict_but_a_lone_bad_fix_does_not(spark):
-    shared = [report(600 * step, lon=20.0 if step % 2 else 60.0) for step in range(4)]
-    glitch = [report(600 * step, mmsi=VESSEL + 1, lon=60.0 if step == 2 else 20.0) for step in range(4)]
-    assert values(identity_conflicts(cleaned_from(spark, shared + glitch)), "mmsi", "conflict_slots") == [(VESSEL, 1)]
+def test_ships_on_one_identity_conflict_but_lone_bad_fixes_do_not(any_spark):
+    longitudes = {
+        VESSEL: [20.0, 60.0] * 2,
+        VESSEL + 1: [20.0, 20.0, 20.92, 20.92] * 2,
+        VESSEL + 2: [20.0, 60.0, -30.0, 100.0],
+        VESSEL + 3: [20.0, 20.0, 60.0, 20.0],
+        VESSEL + 4: [-50.0, 20.0, 60.0, 20.0, -30.0, 20.0, 20.0, 100.0, 20.0],
+    }
+    reports = [report(600 * n, mmsi=mmsi, lon=lon) for mmsi, lons in longitudes.items() for n, lon in enumerate(lons)]
+    conflicts = identity_conflicts(cleaned_from(any_spark, reports * 2))
+    assert values(conflicts, "mmsi", "conflict_jumps") == [(VESSEL, 3), (VESSEL + 1, 3), (VESSEL + 2, 3)]
+    assert values(conflicts, "mean_jump_km")[0] == pytest.approx(100, abs=1)

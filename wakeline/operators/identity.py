@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import KNOTS_PER_KPH, degree_cell, sphere_xyz
+from wakeline.functions.geo import KNOTS_PER_KPH, great_circle_km
 from wakeline.functions.ordering import report_order
-from wakeline.functions.times import slot_of, slot_start
+from wakeline.functions.times import hours_between
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.sequencing import Sequencer, per_vessel
 from wakeline.schemas import MOTION_COLUMNS
@@ -65,30 +65,53 @@ def identity_groups(cleaned: DataFrame) -> DataFrame:
     return connected_components(links).toDF("mmsi", "group_id", "group_size")
 
 
-def identity_conflicts(cleaned: DataFrame, slot_hours: int = 3, max_knots: float = 60) -> DataFrame:
-    """Identities used by several ships at once: seen in one time slot at places too far apart for one.
+def identity_conflicts(
+    cleaned: DataFrame, max_knots: float = 60, slack_km: float = 10, min_jumps: int = 3, min_share: float = 0.5
+) -> DataFrame:
+    """Identities used by several ships at once, which makes them jump again and again between distant places.
 
-    A place counts only if it is reported at more than one instant, so a lone bad fix proves nothing.
-    ``apart_km`` is the places' widest extent along an axis through the Earth, which never exceeds
-    their true distance and needs no comparison of pairs.
+    A jump is a step between successive reports that exceeds what ``max_knots`` allows by ``slack_km``. A lone
+    bad fix makes two, out and straight back, and these do not count unless the next jump goes to the same
+    place again. An identity is listed if at least ``min_jumps``, and ``min_share`` of all its jumps, do count.
     """
-    seconds = 3600 * slot_hours
-    return (
-        cleaned.where("lat != 0 OR lon != 0")
-        .groupBy("mmsi", slot_of("base_datetime", seconds).alias("slot"), *degree_cell().values())
-        .agg(
-            F.expr("min(base_datetime) < max(base_datetime) AS confirmed"),
-            *(F.avg(km).alias(axis) for axis, km in sphere_xyz("lat", "lon").items()),
+
+    def km(start: str) -> Column:
+        return great_circle_km(f"{start}.lat", f"{start}.lon", "lat", "lon")
+
+    def reachable_from(start: str) -> Column:
+        return km(start) <= slack_km + hours_between(f"{start}.time", "base_datetime") * max_knots / KNOTS_PER_KPH
+
+    def explain(jumps: DataFrame, window: WindowSpec) -> DataFrame:
+        def after(name: str) -> Column:
+            return F.lag(name, 1, False).over(window)
+
+        is_back = reachable_from("left").eqNullSafe(True)
+        revisits = is_back & (km("left") <= F.col("km") / 10) & F.expr("left.time < base_datetime")
+        at_once = F.lag("place").over(window) == F.col("place") - 1
+        return (
+            jumps.withColumn("left", F.lag("start").over(window))
+            .withColumn("revisits", revisits)
+            .withColumn("ends_glitch", is_back & at_once & ~after("revisits"))
+            .withColumn("was_no_glitch", F.col("revisits") & after("ends_glitch"))
         )
-        .where("confirmed")
-        .groupBy("mmsi", "slot")
-        .agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xyz")).alias("apart_km"))
-        .where(f"apart_km > {slot_hours * max_knots / KNOTS_PER_KPH}")
+
+    def judge_jumps(reports: DataFrame, sequencer: Sequencer) -> DataFrame:
+        fixes = sequencer.number(reports.distinct(), report_order(reports.columns), "place")
+        fixes = fixes.withColumn("fix", F.expr("struct(base_datetime AS time, lat, lon)"))
+        jumps = sequencer.previous(fixes, "place", {"start": "fix"}).where(~reachable_from("start"))
+        jumps = sequencer.number(jumps.withColumn("km", km("start")), ["place"], "jump_no")
+        return sequencer.look_back(jumps, "jump_no", 3, explain)
+
+    placed = cleaned.where("lat != 0 OR lon != 0").select("mmsi", "base_datetime", "lat", "lon")
+    return (
+        per_vessel(placed, judge_jumps)
         .groupBy("mmsi")
         .agg(
-            F.count("*").alias("conflict_slots"),
-            slot_start("min(slot)", seconds).alias("first_slot"),
-            slot_start("max(slot)", seconds).alias("last_slot"),
-            F.max("apart_km").alias("apart_km"),
+            F.count("*").alias("jump_count"),
+            F.expr("count(*) - 2 * (count_if(ends_glitch) - count_if(was_no_glitch)) AS conflict_jumps"),
+            F.min("base_datetime").alias("first_jump"),
+            F.max("base_datetime").alias("last_jump"),
+            F.avg("km").alias("mean_jump_km"),
         )
+        .where(f"conflict_jumps >= greatest({min_jumps}, {min_share} * jump_count)")
     )
