@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import VESSEL, at, cleaned_from, frame, report, sphere_km, tracks_from, values
+from tests.builders import VESSEL, at, cleaned_from, frame, report, sphere_km, tracks_from, values, write_data_folder
+from wakeline.operators import simplification
 from wakeline.operators.cleaning import typed_reports
 from wakeline.operators.lookups import position_history
 from wakeline.operators.outliers import positions_of, reachable_positions
@@ -133,6 +134,23 @@ def test_simplification_of_straight_still_and_repeated_lines(spark, max_span_poi
     assert_simplified_like_recursion(tracks, simplify_tracks(tracks, max_span_points=max_span_points))
 
 
+@pytest.mark.parametrize("scatter", [0, 0.002])
+def test_a_shuttle_with_hundreds_of_trips_is_simplified_in_a_few_passes(spark, monkeypatch, scatter):
+    rng, passes, cut_long_spans = Random(3), [], simplification._cut_long_spans
+    round_trip = [(0.0, 1.0), (0.0, 1.1), (0.0, 1.2), (0.1, 1.3), (0.1, 1.2), (0.1, 1.1)]
+    fixes = [(lat + rng.uniform(0, scatter), lon + rng.uniform(0, scatter)) for lat, lon in round_trip * 300]
+    shuttle = [report(hour * HOUR, lat=lat, lon=lon) for hour, (lat, lon) in enumerate(fixes)]
+    tracks = tracks_from(spark, shuttle + hourly(range(1, 9), mmsi=VESSEL + 1))
+
+    def counted_pass(points, *arguments):
+        passes.append(values(points.select("mmsi").distinct(), "mmsi"))
+        return cut_long_spans(points, *arguments)
+
+    monkeypatch.setattr(simplification, "_cut_long_spans", counted_pass)
+    assert_simplified_like_recursion(tracks, simplify_tracks(tracks, max_span_points=600))
+    assert passes in ([[VESSEL]] * count for count in range(1, 6))
+
+
 @pytest.fixture(scope="module")
 def shown(spark, awkward_dir) -> dict[int, list]:
     by_vessel = {}
@@ -191,6 +209,20 @@ def test_paths_list_latitude_first_and_are_centred_on_their_mean(spark, awkward_
         assert view == pytest.approx([*(sum(axis) / len(axis) for axis in zip(*vertices)), 6])
 
 
+def test_a_path_covers_a_history_of_any_length(spark, tmp_path):
+    reports = [report(60 * minute, lon=20 + minute / 1000) for minute in range(12_001)]
+    (path,) = values(trajectories.track_path(spark, write_data_folder(tmp_path, ais_reports=reports)), "path")
+    vertices = json.loads(path)
+    assert (vertices[0], vertices[-1]) == ([10, 20], [10, 32])
+    assert len(vertices) <= 2000
+
+
+def test_map_previews_store_their_paths(spark, awkward_dir, shown, warehouse):
+    trajectories.map_preview_layers(spark, awkward_dir, warehouse)
+    expected = {mmsi: [[float(point.lat), float(point.lon)] for point in points] for mmsi, points in shown.items()}
+    assert dict(values(warehouse[exports.PATHS].read(), "mmsi", "path")) == expected
+
+
 def test_every_trajectory_request_gets_a_collection_of_its_points(spark, awkward_dir, warehouse):
     answer_trajectory_requests(spark, awkward_dir, warehouse)
     answers = warehouse[exports.TRAJECTORY_ANSWERS].read().collect()

@@ -1,13 +1,18 @@
 """Douglas-Peucker simplification of tracks in the Web Mercator plane.
 
-Once a point is kept, the stretches before and after it are independent. A long track is
-therefore split by Spark aggregations until every *span* between kept points fits one task. Spans
-are then finished in Arrow functions, many at a time.
+Once a point is kept, the stretches before and after it are independent. A long track is therefore
+cut until every *span* between kept points fits one task. Spans are then finished in Arrow functions,
+many at a time.
+
+The point of a block that is farthest from a segment lies on the block's convex hull. So a task that
+has the hulls of a long span knows which block holds the next cut, and it goes on cutting for as long as
+it was given that block whole. The passes thus follow the track's length, and not its number of turns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,20 @@ TIE_KM = 1e-9
 MAX_SPAN_POINTS = 1_000_000
 
 _OUTPUT = ("mmsi", "position_sequence", "position_timestamp", "lat", "lon")
-_CORNER = "struct(position_sequence AS place, x, y)"
+_SPAN_FIELDS = ("mmsi", "first", "last", "wanted_block")
+_BLOCKS_PER_PASS = 16
+
+
+def _segment_km(points: np.ndarray, start: np.ndarray | complex, end: np.ndarray | complex) -> np.ndarray:
+    """The distances from segments of points given as complex numbers."""
+    chord, offset = end - start, points - start
+    squared = chord.real**2 + chord.imag**2
+    along = np.divide((offset * chord.conj()).real, squared, out=np.zeros(len(points)), where=squared > 0)
+    return np.abs(offset - along.clip(0, 1) * chord)
+
+
+def _plane(points: pa.Table) -> np.ndarray:
+    return points["x"].to_numpy() + 1j * points["y"].to_numpy()
 
 
 def _shape_points(points: np.ndarray, starts: np.ndarray, limit_km: float) -> np.ndarray:
@@ -38,10 +56,7 @@ def _shape_points(points: np.ndarray, starts: np.ndarray, limit_km: float) -> np
     following = np.searchsorted(corners, pending)
     left, right = corners[following - 1], corners[following]
     while len(pending):
-        chord, offset = points[right] - points[left], points[pending] - points[left]
-        squared = chord.real**2 + chord.imag**2
-        along = np.divide((offset * chord.conj()).real, squared, out=np.zeros(len(chord)), where=squared > 0)
-        km = np.abs(offset - along.clip(0, 1) * chord)
+        km = _segment_km(points[pending], points[left], points[right])
         opens_span = np.append(True, left[1:] != left[:-1])
         firsts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         farthest = km >= np.maximum.reduceat(km, firsts)[span] - TIE_KM
@@ -60,68 +75,113 @@ def _simplify_spans(points: DataFrame, keys: list[str], limit_km: float) -> Data
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in whole_groups(batches, keys):
-            plane = spans["x"].to_numpy() + 1j * spans["y"].to_numpy()
-            kept = _shape_points(plane, group_starts(spans, keys), limit_km)
+            kept = _shape_points(_plane(spans), group_starts(spans, keys), limit_km)
             yield from spans.select(list(_OUTPUT)).filter(kept).to_batches()
 
     ordered = points.sortWithinPartitions(*keys, "position_sequence")
     return ordered.mapInArrow(simplify, points.select(*_OUTPUT).schema)
 
 
-def _points_in_spans(points: DataFrame, spans: DataFrame, stretch: int) -> DataFrame:
-    """Join points to the spans that contain them, ends included, by equal stretches of sequence."""
-    covered = F.expr(f"explode(sequence(a.place DIV {stretch}, b.place DIV {stretch}))")
-    return (
-        points.withColumn("stretch", F.expr(f"position_sequence DIV {stretch}"))
-        .join(spans.withColumn("stretch", covered), ["mmsi", "stretch"])
-        .where("position_sequence BETWEEN a.place AND b.place")
-    )
-
-
-def _split_spans(points: DataFrame, spans: DataFrame, stretch: int, limit_km: float) -> DataFrame:
-    """The two halves of each span whose farthest point is beyond the limit."""
-    dx, dy = "(b.x - a.x)", "(b.y - a.y)"
-    along = f"least(1, greatest(0, try_divide((x - a.x) * {dx} + (y - a.y) * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    inner = (
-        _points_in_spans(points, spans, stretch)
-        .where("position_sequence NOT IN (a.place, b.place)")
-        .withColumn("km", F.expr(f"hypot(x - a.x - {along} * {dx}, y - a.y - {along} * {dy})"))
-        .withColumn("span", F.col("a.place"))
-    )
-    greatest = materialize(inner.groupBy("mmsi", "span").agg(F.max("km").alias("greatest_km")), "greatest")
-    return (
-        inner.join(greatest, ["mmsi", "span"])
-        .where(f"km >= greatest_km - {TIE_KM}")
-        .groupBy("mmsi", "a", "b")
-        .agg(F.expr(f"min_by(if(km > {limit_km}, {_CORNER}, NULL), position_sequence) AS cut"))
-        .where("cut IS NOT NULL")
-        .selectExpr("mmsi", "inline(array(struct(a, cut AS b), struct(cut AS a, b)))")
-    )
-
-
-def _simplify_long_tracks(points: DataFrame, span_points: int, limit_km: float) -> DataFrame:
-    points = materialize(points, "track-points")
-    too_long = F.expr(f"b.place - a.place > {span_points}")
-    ends = points.groupBy("mmsi").agg(F.expr(f"min({_CORNER}) AS a"), F.expr(f"max({_CORNER}) AS b"))
-    spans = materialize(ends, "spans")
+def _mark_hull(block: pa.Table) -> pa.Table:
+    """Add whether each point is a corner of the block's convex hull, by Andrew's monotone chain."""
+    places, rows = np.unique(_plane(block), return_index=True)
+    on_hull, corners = np.zeros(len(block), bool), list(zip(places.tolist(), rows.tolist()))
+    for side in (corners, corners[::-1]):
+        chain: list[tuple[complex, int]] = []
+        for place, row in side:
+            while len(chain) > 1 and ((chain[-1][0] - chain[-2][0]).conjugate() * (place - chain[-2][0])).imag <= 0:
+                chain.pop()
+            chain.append((place, row))
+        on_hull[[row for _, row in chain]] = True
+    return block.append_column("on_hull", [on_hull])
+
+
+def _cut_span(points: pa.Table, span_points: int, limit_km: float) -> pa.Table:
+    """Cut one long span as far as its blocks that are ``whole`` allow; the others bring only their hulls.
+
+    Returns spans that are short enough, or that name the block they need next. Of a span that needs no
+    cut only its ends remain, as spans of their own.
+    """
+    points = points.sort_by("position_sequence")
+    plane, hulls = _plane(points), np.flatnonzero(points["on_hull"])
+    sequence, block, is_whole = (points[name].to_numpy() for name in ("position_sequence", "block", "whole"))
+    spans, pending = [], [(0, len(points) - 1)]
+    while pending:
+        first, last = pending.pop()
+        if sequence[last] - sequence[first] <= span_points:
+            spans.append((first, last, first))
+            continue
+        inner_from = min(np.searchsorted(block, block[first], "right"), last)
+        inner_to = max(np.searchsorted(block, block[last]), inner_from)
+        rows = np.r_[first:inner_from, hulls[slice(*np.searchsorted(hulls, [inner_from, inner_to]))], inner_to:last]
+        km = _segment_km(plane[rows], plane[first], plane[last])
+        bar = km.max() - TIE_KM
+        cut = rows[np.argmax(km >= bar)]
+        if km.max() > limit_km and not is_whole[cut]:
+            spans.append((first, last, cut))
+            continue
+        rows = np.arange(max(np.searchsorted(block, block[cut]), first), cut + 1)
+        km = _segment_km(plane[rows], plane[first], plane[last])
+        earliest = np.argmax(km >= min(bar, km[-1]))
+        if km[earliest] > limit_km:
+            pending += [(first, rows[earliest]), (rows[earliest], last)]
+        else:
+            spans += [(first, first, first), (last, last, last)]
+    firsts, lasts, cuts = np.array(spans).T
+    return pa.table([points["mmsi"].take(firsts), sequence[firsts], sequence[lasts], block[cuts]], names=_SPAN_FIELDS)
+
+
+def _points_in_spans(points: DataFrame, spans: DataFrame, block_points: int) -> DataFrame:
+    """Join points to the spans that contain them, ends included, by their blocks."""
+    covered = F.expr(f"explode(sequence(first DIV {block_points}, last DIV {block_points}))")
+    in_blocks = points.join(spans.withColumn("block", covered), ["mmsi", "block"])
+    return in_blocks.where("position_sequence BETWEEN first AND last")
+
+
+def _cut_long_spans(points: DataFrame, spans: DataFrame, block_points: int, cut: Callable) -> DataFrame:
+    """One pass. A span gets its two end blocks whole, and a run of blocks around the one it wants."""
+    low, high = f"first DIV {block_points}", f"last DIV {block_points}"
+    start = f"greatest({low}, least(wanted_block - {_BLOCKS_PER_PASS // 2}, {high} - {_BLOCKS_PER_PASS - 1}))"
+    is_whole = F.expr(f"block IN ({low}, {high}) OR block - {start} BETWEEN 0 AND {_BLOCKS_PER_PASS - 1}")
+    given = _points_in_spans(points, spans, block_points).withColumn("whole", is_whole).where("whole OR on_hull")
+    given = given.select("mmsi", "first", "position_sequence", "x", "y", "block", "whole", "on_hull")
+    schema = ", ".join(f"{name} long" for name in _SPAN_FIELDS)
+    return given.groupBy("mmsi", "first").applyInArrow(lambda span: cut(span), schema)
+
+
+def _simplify_long_tracks(points: DataFrame, span_points: int, max_span_points: int, limit_km: float) -> DataFrame:
+    block_points = max(max_span_points // _BLOCKS_PER_PASS, 1)
+    blocks = points.withColumn("block", F.expr(f"position_sequence DIV {block_points}"))
+    marked = blocks.groupBy("mmsi", "block").applyInArrow(_mark_hull, f"{blocks.schema.toDDL()}, on_hull boolean")
+    points, too_long = materialize(marked, "track-points"), F.expr(f"last - first > {span_points}")
+    ends = points.groupBy("mmsi").agg(F.min("position_sequence"), F.max("position_sequence"), F.min("block"))
+    spans = materialize(ends.toDF(*_SPAN_FIELDS), "spans")
+    cut = partial(_cut_span, span_points=span_points, limit_km=limit_km)
     while not (long_spans := spans.where(too_long)).isEmpty():
-        # Ends also become spans of their own, which is all that remains of a span that needs no cut.
-        ends = long_spans.selectExpr("mmsi", "inline(array(struct(a, a AS b), struct(b AS a, b)))")
-        halves = _split_spans(points, long_spans, span_points, limit_km)
-        spans = materialize(spans.where(~too_long).union(halves).union(ends).distinct(), "spans")
-    in_spans = _points_in_spans(points, spans, span_points).select(*points.columns, F.col("a.place").alias("span"))
-    keys = ["mmsi", "span"]
+        shorter = _cut_long_spans(points, long_spans, block_points, cut)
+        spans = materialize(spans.where(~too_long).union(shorter), "spans")
+    keys = ["mmsi", "first", "last"]
+    in_spans = _points_in_spans(points, spans.distinct(), block_points)
     return _simplify_spans(in_spans.repartition(shuffle_tasks(points.sparkSession), *keys), keys, limit_km).distinct()
 
 
 def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5, max_span_points: int = MAX_SPAN_POINTS) -> DataFrame:
     """The points that carry each track's shape; every other lies within ``limit_km`` of the line."""
 
+    def whole(points: DataFrame) -> DataFrame:
+        return _simplify_spans(points.repartition("mmsi"), ["mmsi"], limit_km)
+
     def simplify(points: DataFrame, _: Sequencer) -> DataFrame:
         skew = skew_of(points)
-        if skew.heavy_keys or skew.task_rows > max_span_points:
-            return _simplify_long_tracks(points, min(skew.task_rows // 2 + 1, max_span_points), limit_km)
-        return _simplify_spans(points.repartition("mmsi"), ["mmsi"], limit_km)
+        span_points = min(skew.task_rows // 2 + 1, max_span_points)
+        if skew.heavy_keys:
+            return _simplify_long_tracks(points, span_points, max_span_points, limit_km)
+        if skew.task_rows <= max_span_points:
+            return whole(points)
+        points = materialize(points, "track-points")
+        lengthy = materialize(points.groupBy("mmsi").count().where(f"count > {max_span_points}"), "long-tracks")
+        long, short = (points.join(lengthy, "mmsi", how) for how in ("semi", "anti"))
+        return whole(short).union(_simplify_long_tracks(long, span_points, max_span_points, limit_km))
 
     on_map = tracks.where("abs(lat) < 90").select(*_OUTPUT, mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
     return per_vessel(on_map, simplify)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import iso_text, seconds_between
+from wakeline.operators.lookups import DEFAULT_MAX_POINTS
 from wakeline.operators.map_layers import point_feature, track_paths
 from wakeline.operators.outliers import positions_of, reachable_positions
 from wakeline.operators.trajectories import display_positions, downsample, resample
@@ -81,6 +82,8 @@ def map_preview_layers(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return markers
 
 
-def track_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vessel's display trajectory as a JSON polyline of [lat, lon] vertices, with its map's centre and zoom."""
-    return track_paths(clean_positions(spark, data_dir)).withColumn("path", F.to_json("path"))
+def track_path(spark: SparkSession, data_dir: str, max_points: int = DEFAULT_MAX_POINTS) -> DataFrame:
+    """Every vessel's whole history without jumps, thinned to a JSON polyline of [lat, lon], with centre and zoom."""
+    thinned = partial(downsample, max_points=max_points)
+    points = inputs.reports(spark, data_dir, positions_of, reachable_positions, thinned)
+    return track_paths(points.withColumnRenamed("source_index", "point_no")).withColumn("path", F.to_json("path"))
