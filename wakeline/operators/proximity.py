@@ -1,12 +1,17 @@
-"""Vessels near each other: encounters, their reach, and the places where many lie still."""
+"""Vessels near each other: encounters, collision risks, nearest neighbours, and the places where many lie still."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import great_circle_km, sphere_xyz
-from wakeline.functions.times import slot_of, slot_start
+from wakeline.functions.geo import EARTH_RADIUS_KM, great_circle_km, sphere_xyz, wrap_degrees
+from wakeline.functions.times import hours_between, slot_of, slot_start
+from wakeline.operators.columns import computed_once
 from wakeline.operators.graphs import connected_components, nearest_sources
 from wakeline.sources.scratch import materialize
 
@@ -14,6 +19,10 @@ CUBE = ("cube_x", "cube_y", "cube_z")
 
 _RADII_PER_CUBE = 3
 _ROUNDING_MARGIN = 1.000001
+_KPH_PER_KNOT = 1.852
+
+# The radii of a search for nearest points. The last takes in the whole globe.
+_SEARCH_RADII_KM = (15.0, 120.0, 1000.0, math.pi * EARTH_RADIUS_KM + 1)
 
 
 def with_home_cube(points: DataFrame, radius_km: float) -> DataFrame:
@@ -36,36 +45,45 @@ def with_nearby_cubes(points: DataFrame, radius_km: float) -> DataFrame:
     return spread.drop(*"xyz")
 
 
-def encounters(tracks: DataFrame, radius_km: float = 0.5, slot_seconds: int = 600, crowd: int = 256) -> DataFrame:
-    """Pairs of vessels whose last positions in a time slot were within ``radius_km``.
+def _slot_positions(tracks: DataFrame, slot_seconds: int, *columns: str) -> DataFrame:
+    """Each vessel's last position in each time slot, with its time and the named numbers."""
+    last = (F.max_by(name, "position_sequence").cast("double").alias(name) for name in ("lat", "lon", *columns))
+    slots = tracks.groupBy("mmsi", slot_of("position_timestamp", slot_seconds).alias("slot"))
+    return slots.agg(*last, F.max("position_timestamp").alias("time"))
 
-    Only vessels in the same slot and neighbouring cubes are compared. A cube with more than
-    ``crowd`` vessels is salted into parts of about that size, which a shuffle spreads over the tasks.
+
+def _pairs_within(positions: DataFrame, radius_km: float, crowd: int) -> DataFrame:
+    """Each two vessels in one ``slot`` whose ``km`` are within the radius, their columns ending in ``_a`` and ``_b``.
+
+    Only vessels in neighbouring cubes are compared. A cube with more than ``crowd`` vessels is
+    salted into parts of about that size, which a shuffle spreads over the tasks.
     """
-    positions = materialize(
-        tracks.groupBy("mmsi", slot_of("position_timestamp", slot_seconds).alias("slot")).agg(
-            *(F.max_by(axis, "position_sequence").cast("double").alias(axis) for axis in ("lat", "lon"))
-        ),
-        "slot-positions",
-    )
-    place = ["slot", *CUBE]
+    positions, place = materialize(positions, "slot-positions"), ["slot", *CUBE]
+    a, b = ([f"{name} AS {name}_{ship}" for name in positions.columns if name != "slot"] for ship in "ab")
     homes = with_home_cube(positions, radius_km)
     crowded = materialize(
         homes.groupBy(*place).agg(F.expr(f"ceil(count(*) / {crowd}) AS parts")).where("parts > 1"), "crowded-cubes"
     )
     hosts = homes.join(crowded, place, "left").selectExpr(
-        *place, "pmod(xxhash64(mmsi), coalesce(parts, 1)) AS part", "mmsi AS mmsi_b", "lat AS lat_b", "lon AS lon_b"
+        *place, "pmod(xxhash64(mmsi), coalesce(parts, 1)) AS part", *b
     )
     visitors = (
         with_nearby_cubes(positions, radius_km)
         .join(crowded, place, "left")
-        .selectExpr(*place, "explode(sequence(0, coalesce(parts, 1) - 1)) AS part", "mmsi AS mmsi_a", "lat", "lon")
+        .selectExpr(*place, "explode(sequence(0, coalesce(parts, 1) - 1)) AS part", *a)
     )
     return (
         visitors.join(hosts.hint("shuffle_hash"), [*place, "part"])
         .where("mmsi_a < mmsi_b")
-        .withColumn("km", great_circle_km("lat", "lon", "lat_b", "lon_b"))
+        .withColumn("km", great_circle_km("lat_a", "lon_a", "lat_b", "lon_b"))
         .where(f"km <= {radius_km}")
+    )
+
+
+def encounters(tracks: DataFrame, radius_km: float = 0.5, slot_seconds: int = 600, crowd: int = 256) -> DataFrame:
+    """Pairs of vessels whose last positions in a time slot were within ``radius_km``."""
+    return (
+        _pairs_within(_slot_positions(tracks, slot_seconds).drop("time"), radius_km, crowd)
         .groupBy("mmsi_a", "mmsi_b")
         .agg(
             F.count("*").alias("slot_count"),
@@ -76,6 +94,93 @@ def encounters(tracks: DataFrame, radius_km: float = 0.5, slot_seconds: int = 60
     )
 
 
+def collision_risks(
+    tracks: DataFrame,
+    safe_km: float = 0.5,
+    horizon_minutes: float = 30,
+    min_relative_kph: float = 5,
+    lookout_km: float = 20.0,
+    slot_seconds: int = 600,
+    crowd: int = 256,
+) -> DataFrame:
+    """Pairs of moving vessels that would pass within ``safe_km`` if both held the course and speed of a time slot.
+
+    Each pair is put on a plane of its own, and the horizon counts from the later of its two reports.
+    """
+    positions = _slot_positions(tracks, slot_seconds, "sog", "cog")
+    apart = {
+        "east": F.radians(wrap_degrees("lon_b - lon_a")) * F.expr("cos(radians((lat_a + lat_b) / 2))"),
+        "north": F.expr("radians(lat_b - lat_a)"),
+    }
+    pairs = _pairs_within(positions.where("sog BETWEEN 1 AND 60 AND cog >= 0 AND cog < 360"), lookout_km, crowd)
+    relative = {}
+    for axis, part in (("east", "sin"), ("north", "cos")):
+        a_kph, b_kph = (F.expr(f"sog_{ship} * {_KPH_PER_KNOT} * {part}(radians(cog_{ship}))") for ship in "ab")
+        a_hours, b_hours = (hours_between(f"time_{ship}", "greatest(time_a, time_b)") for ship in "ab")
+        offset = EARTH_RADIUS_KM * apart[axis] + b_kph * b_hours - a_kph * a_hours
+        relative |= {f"{axis}_km": offset, f"{axis}_kph": b_kph - a_kph}
+    return (
+        computed_once(pairs, **relative)
+        .withColumn("relative_kph", F.hypot("east_kph", "north_kph"))
+        .withColumn("hours", F.expr("try_divide(-east_km * east_kph - north_km * north_kph, pow(relative_kph, 2))"))
+        .select(
+            slot_start("slot", slot_seconds).alias("slot_start"),
+            "mmsi_a",
+            "mmsi_b",
+            "relative_kph",
+            F.expr("hypot(east_km + hours * east_kph, north_km + hours * north_kph) AS closest_km"),
+            F.expr("60 * hours AS minutes_to_closest"),
+        )
+        .where(f"relative_kph >= {min_relative_kph} AND closest_km <= {safe_km}")
+        .where(f"minutes_to_closest > 0 AND minutes_to_closest <= {horizon_minutes}")
+    )
+
+
+def nearest_points(
+    origins: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    count: int,
+    ties: str,
+    within: Sequence[str] = (),
+    eligible: str = "true",
+) -> DataFrame:
+    """Each origin with its ``count`` nearest points, however far, as ``near``, ``distance_km`` and ``place``.
+
+    ``keys`` identify an origin, and it meets only ``eligible`` points with the same ``within`` columns. The
+    search widens in a few steps, each only for the origins that have not yet found enough.
+    """
+    waiting, found = materialize(origins, "origins"), []
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", ties))
+    for radius in _SEARCH_RADII_KM:
+        homes = with_home_cube(points.withColumn("near", F.struct("*")), radius).select(*within, *CUBE, "near")
+        nearest = (
+            with_nearby_cubes(waiting, radius)
+            .join(homes, [*within, *CUBE])
+            .drop(*CUBE)
+            .withColumn("distance_km", great_circle_km("lat", "lon", "near.lat", "near.lon"))
+            .where(f"distance_km <= {radius} AND {eligible}")
+            .withColumn("place", place)
+            .where(f"place <= {count}")
+            .withColumn("settled", F.max("place").over(Window.partitionBy(*keys)) == count)
+        )
+        nearest = nearest if radius == _SEARCH_RADII_KM[-1] else nearest.where("settled")
+        found.append(materialize(nearest.drop("settled"), "nearest"))
+        waiting = waiting.join(found[-1].where("place = 1"), list(keys), "anti")
+    return reduce(DataFrame.unionByName, found)
+
+
+def nearest_vessels(gaps: DataFrame, snapshots: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` other vessels that were nearest to where each reporting gap began, as of the hour before."""
+    hour = slot_of("gap_start", 3600).alias("hour")
+    went_dark = gaps.select("mmsi", "gap_start", hour, F.expr("start_lat AS lat"), F.expr("start_lon AS lon"))
+    fleet = snapshots.select(slot_of("snapshot_time", 3600).alias("hour"), "mmsi", "position_timestamp", "lat", "lon")
+    fleet = materialize(fleet, "snapshots")
+    found = nearest_points(went_dark, fleet, ["mmsi", "gap_start"], count, "near.mmsi", ["hour"], "near.mmsi != mmsi")
+    shown = ("near.mmsi AS neighbour_mmsi", "near.position_timestamp", "near.lat", "near.lon")
+    return found.selectExpr("mmsi", "gap_start", "place", *shown, "distance_km")
+
+
 def hops_to_dark_vessels(pairs: DataFrame, gaps: DataFrame) -> DataFrame:
     """How many encounters lie between each vessel and the nearest one that has one of the ``gaps``."""
     links = pairs.selectExpr("mmsi_a AS src", "mmsi_b AS dst")

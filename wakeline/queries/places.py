@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import areas, harbours, proximity, sketches
 from wakeline.operators.activity import density_tiles
+from wakeline.operators.trajectories import hourly_snapshots
 from wakeline.operators.voyages import reporting_gaps
 from wakeline.queries import inputs
 from wakeline.sources.dataset import read_table
@@ -66,3 +67,14 @@ def encounter_hops(spark: SparkSession, data_dir: str, dark_hours: int = 72) ->
     """How many encounters separate each vessel from one that went dark for over three days."""
     gaps = reporting_gaps(inputs.reports(spark, data_dir), dark_hours)
     return proximity.hops_to_dark_vessels(vessel_encounters(spark, data_dir), gaps)
+
+
+def collision_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of moving vessels whose courses would bring them within 500 metres in the next half hour."""
+    return proximity.collision_risks(inputs.tracks(spark, data_dir))
+
+
+def nearest_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vessels nearest to each place where a vessel went dark, as possible witnesses or helpers."""
+    gaps = reporting_gaps(inputs.reports(spark, data_dir))
+    return proximity.nearest_vessels(gaps, hourly_snapshots(inputs.tracks(spark, data_dir)))
