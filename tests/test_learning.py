@@ -1,21 +1,26 @@
 """The models beat simple baselines on vessels they have not seen, and cope with odd and missing data."""
 
 import json
+from itertools import pairwise
 from random import Random
 from statistics import median
 
 import numpy as np
 import pytest
 from pyspark.ml.pipeline import PipelineModel
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.builders import VESSEL, cleaned_from, report, sphere_km, tracks_from, values
 from tests.comparison import assert_same_rows, connect
 from wakeline.learning import normality, routes
 from wakeline.learning.next_position import predict_next_positions
 from wakeline.learning.vessels import KINDS, predict_drafts, predict_kinds, vessel_profiles
+from wakeline.operators.tracks import build_true_distance_tracks
 from wakeline.queries import inputs, predictions
 from wakeline.queries.catalog import QUERIES
 from wakeline.queries.statements import statement
+from wakeline.sources.scratch import materialize
 
 
 def test_kinds_are_predicted_well_and_by_the_saved_model_too(spark, sample_dir, tmp_path):
@@ -80,6 +85,18 @@ def test_a_prediction_does_not_depend_on_where_the_vessel_really_went(any_spark,
     assert straight == turning == pytest.approx((0, -179.99), abs=1e-3)
 
 
+def test_arrivals_beat_the_nearest_harbour_and_the_usual_time(spark, sample_dir):
+    calls = connect(sample_dir).sql(statement("next_calls")).to_arrow_table()
+    predicted = predictions.arrival_model(spark, sample_dir).toArrow()
+    assert_same_rows(predicted.select(range(5)), calls.select(range(5)))
+    rows = predicted.to_pandas().merge(calls.to_pandas(), on=["mmsi", "position_sequence"], suffixes=("", "_stated"))
+    test, usual = rows[rows.fold == "test"], rows[rows.fold == "train"].hours_to_arrival.median()
+    hits, nearest_hits = ((test[f"{by}_harbour_id"] == test.harbour_id).mean() for by in ("predicted", "nearest"))
+    missed, usually_missed = ((test.hours_to_arrival - hours).abs().mean() for hours in (test.predicted_hours, usual))
+    assert hits >= nearest_hits + 0.08
+    assert missed <= 0.9 * usually_missed
+
+
 def test_days_fall_into_tight_clusters_whose_centres_are_stored(spark, sample_dir, warehouse):
     days = predictions.behaviour_clusters(spark, sample_dir, warehouse).toPandas()
     shares = days.filter(like="_share").to_numpy()
@@ -111,22 +128,50 @@ def test_the_wrong_way_and_the_wrong_speed_for_a_lane_score_highest(spark):
     assert {(leg.mmsi, leg.main_aspect) for leg in highest} == {(VESSEL + 70, "course"), (VESSEL + 71, "speed")}
 
 
-def test_routes_are_told_apart_by_direction_and_by_the_side_they_pass_an_island(any_spark):
+def test_every_leg_is_scored_and_planted_jumps_and_silences_rank_near_the_top(spark, sample_dir):
+    reports = inputs.cleaned(spark, sample_dir).where("flag_reason IS NULL")
+    step = F.row_number().over(Window.partitionBy("mmsi").orderBy("base_datetime"))
+    # Made-up faults: some vessels' 20th fix is moved far south, and others fall silent for 30 hours before it.
+    faults = {
+        "lat": F.expr("cast(if(step = 20 AND mmsi % 8 = 0, greatest(lat - 9, -90), lat) AS decimal(10, 6))"),
+        "base_datetime": F.expr("base_datetime + INTERVAL 30 HOURS * int(step >= 20 AND mmsi % 8 = 1)"),
+    }
+    tracks = materialize(build_true_distance_tracks(reports.withColumn("step", step).withColumns(faults)), "tracks")
+    legs = normality.binned_legs(tracks)
+    scores = normality.score_legs(legs, normality.learn_normal_movement(legs)).toPandas()
+    planted = scores.assign(rank=scores.anomaly_score.rank(pct=True)).query("position_sequence == 20 and mmsi % 8 < 2")
+    assert len(scores) == tracks.where("position_sequence > 1").count()
+    assert len(planted) >= 10
+    assert planted["rank"].min() >= 0.97
+
+
+def test_every_passage_is_put_on_its_route_with_its_true_length(any_spark):
     rng = Random(6)
-    west, east, north, south = (1.0, 10.0), (1.0, 12.0), (2.0, 11.0), (0.0, 11.0)
-    lanes = {6: [west, north, east], 4: [west, south, east], 3: [east, north, west], 1: [west, (5.0, 5.0)]}
+    west, east, north, south, middle = (1.0, 10.0), (1.0, 12.0), (2.0, 11.0), (0.0, 11.0), (1.0, 11.0)
+    lanes = {
+        8: [west, (2.0, 10.5), middle, (0.0, 11.5), east],
+        7: [west, (0.0, 10.5), middle, (2.0, 11.5), east],
+        6: [west, north, east],
+        4: [west, south, east],
+        3: [east, north, west],
+        2: [west, north, west],
+        1: [west, (3.0, 7.5), (5.0, 5.0)],
+    }
     reports = []
     for ships, waypoints in lanes.items():
         for ship in range(ships):
             scattered = [(lat + rng.uniform(-0.02, 0.02), lon + rng.uniform(-0.02, 0.02)) for lat, lon in waypoints]
             reports += sail(VESSEL + 10 * ships + ship, scattered, steps=rng.choice([30, 40]), seconds=1200)
+    reports[20]["lat"] = 50.0
     passages = routes.find_passages(tracks_from(any_spark, reports))
-    found = routes.describe_routes(routes.assign_routes(passages)).collect()
-    assert sorted(route.passage_count for route in found) == [3, 4, 6]
-    for route in found:
-        path = json.loads(route.path)["coordinates"]
-        for (lon, lat), waypoint in zip([path[0], path[len(path) // 2], path[-1]], lanes[route.passage_count]):
+    found = {route.passage_count: route for route in routes.describe_routes(routes.assign_routes(passages)).collect()}
+    assert found.keys() == lanes.keys()
+    assert (found[2].kind, found[2].outcome, found[1].outcome) == ("round_trip", "route", "lone_passage")
+    for ships, waypoints in lanes.items():
+        path = json.loads(found[ships].path)["coordinates"]
+        for (lon, lat), waypoint in zip(path[:: routes.PATH_PARTS // (len(waypoints) - 1)], waypoints, strict=True):
             assert sphere_km(lat, lon, *waypoint) < 20
+        assert found[ships].mean_km == pytest.approx(sum(sphere_km(*a, *b) for a, b in pairwise(waypoints)), rel=0.02)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == predictions.__name__])

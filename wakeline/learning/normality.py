@@ -1,9 +1,12 @@
 """How unusual each leg is for that kind of vessel in that stretch of sea.
 
-Normal movement is a histogram per aspect of a leg, kind of vessel and one-degree cell. A thin
-histogram leans on the one above it: the cell's on the kind's, and the kind's on the fleet's. A leg
-is judged by what *other* legs did, and each vessel-day has one vote per histogram, so neither a
-lone oddity nor a flood of reports can make itself normal.
+Normal movement is a histogram per aspect of a leg, kind of vessel and one-degree cell, learned from
+the legs that no fixed rule objects to. A thin histogram leans on the one above it: the cell's on the
+kind's, and the kind's on the fleet's. A leg is judged by what *other* legs did, and each vessel-day
+has one vote per histogram, so neither a lone oddity nor a flood of reports can make itself normal.
+
+Each aspect gives a tail probability: the chance of a bin as rare as the leg's, or rarer. Fisher's
+method joins these into one, so that legs with different numbers of aspects can be compared.
 """
 
 from __future__ import annotations
@@ -13,16 +16,21 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import degree_cell
 from wakeline.learning.vessels import vessel_kind
+from wakeline.operators.tracks import MAX_SPEED_GAP_HOURS
 from wakeline.sources.scratch import materialize
 
 BINS = 12
 
+_HOURS = "hours_since_prev_position"
+_IS_SILENCE = f"{_HOURS} > {MAX_SPEED_GAP_HOURS}"
+
 # How each aspect of a leg falls into bins 0 to 11. It has no bin where it means nothing.
 ASPECTS = {
-    "speed": "floor(sqrt(2 * calculated_speed_knots))",
+    "speed": "if(calculated_speed_knots < 0.5, 0, floor(sqrt(2 * calculated_speed_knots + 1)))",
     "speed_mismatch": "floor(log2(1 + speed_difference_knots))",
     "course": "if(calculated_speed_knots >= 2 AND cog >= 0 AND cog < 360, floor(cog / 30), NULL)",
     "turn": "if(calculated_speed_knots >= 2 AND course_change_degrees >= 0, floor(course_change_degrees / 15), NULL)",
+    "gap": f"if({_IS_SILENCE}, {BINS - 1}, floor(log2(1 + 60 * {_HOURS})))",
 }
 
 # The weight, in vessel-days, that a histogram gives to the broader one above it.
@@ -32,30 +40,40 @@ _LOCAL = ["aspect", "kind", "cell_lat", "cell_lon"]
 
 
 def binned_legs(tracks: DataFrame) -> DataFrame:
-    """Each leg that has a speed, with its vessel's ``kind``, its cell and one bin per aspect."""
+    """Every leg with its vessel's ``kind``, its cell, one bin per aspect, and whether it ``is_sound`` to learn from."""
     bins = {name: F.expr(f"nvl2({value}, int(least({value}, {BINS - 1})), NULL)") for name, value in ASPECTS.items()}
     context = {"kind": F.coalesce(vessel_kind(), F.lit("unknown")), **degree_cell()}
+    context["is_sound"] = F.expr(f"NOT (has_potential_anomaly OR {_IS_SILENCE})")
     return (
-        tracks.where("calculated_speed_knots IS NOT NULL")
+        tracks.where(f"{_HOURS} IS NOT NULL")
         .withColumns(context | bins)
         .select("mmsi", "position_sequence", "position_timestamp", *context, *bins)
     )
 
 
-def learn_normal_movement(legs: DataFrame) -> DataFrame:
-    """The model: the ``surprise``, in bits, of every bin that occurs for an aspect, kind and cell."""
+def _votes(legs: DataFrame) -> DataFrame:
+    """Every bin of every histogram that a leg falls in, with its ``votes`` and the mean ``own_vote`` of one leg."""
     voter = ["mmsi", "day", *_LOCAL]
-    votes = (
+    tally = F.struct("bin", F.struct("votes", "own_vote"))
+    return (
         legs.withColumn("day", F.to_date("position_timestamp"))
-        .unpivot(["mmsi", "day", *_LOCAL[1:]], list(ASPECTS), "aspect", "bin")
+        .unpivot(["mmsi", "day", *_LOCAL[1:], "is_sound"], list(ASPECTS), "aspect", "bin")
         .where("bin IS NOT NULL")
         .groupBy(*voter, "bin")
-        .count()
-        .withColumn("vote", F.col("count") / F.sum("count").over(Window.partitionBy(*voter)))
+        .agg(F.count_if("is_sound").alias("count"))
+        .withColumn("vote", F.try_divide("count", F.sum("count").over(Window.partitionBy(*voter))))
         .groupBy(*_LOCAL, "bin")
-        .agg(F.sum("vote").alias("votes"), (F.sum("vote") / F.sum("count")).alias("own_vote"))
+        .agg(F.sum("vote").alias("votes"), F.try_divide(F.sum("vote"), F.sum("count")).alias("own_vote"))
+        .groupBy(*_LOCAL)
+        .agg(F.map_from_entries(F.collect_list(tally)).alias("tallies"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(BINS - 1))))
+        .selectExpr(*_LOCAL, "bin", *(f"coalesce(tallies[bin].{name}, 0) AS {name}" for name in ("votes", "own_vote")))
     )
-    votes = materialize(votes, "votes")
+
+
+def learn_normal_movement(legs: DataFrame) -> DataFrame:
+    """The model: the ``tail`` probability of every bin for an aspect, kind and cell."""
+    votes = materialize(_votes(legs), "votes")
     chance = F.expr(f"(greatest(in_bin - own_vote, 0) + {PRIOR_VOTES} * chance) / (in_all - own_vote + {PRIOR_VOTES})")
     model = votes.withColumn("chance", F.lit(1 / BINS))
     for level in (_LOCAL[:1], _LOCAL[:2], _LOCAL):
@@ -65,28 +83,32 @@ def learn_normal_movement(legs: DataFrame) -> DataFrame:
             .withColumn("in_all", F.sum("in_bin").over(Window.partitionBy(*level)))
         )
         model = model.join(histogram, [*level, "bin"]).withColumn("chance", chance).drop("in_bin", "in_all")
-    return model.select(*_LOCAL, "bin", "votes", (-F.log2("chance")).alias("surprise"))
+    whole = Window.partitionBy(*_LOCAL)
+    tail = F.sum("chance").over(whole.orderBy(F.round(F.log("chance"), 6))) / F.sum("chance").over(whole)
+    return model.select(*_LOCAL, "bin", "votes", tail.alias("tail"))
 
 
 def score_legs(legs: DataFrame, model: DataFrame) -> DataFrame:
-    """Each leg's ``anomaly_score``, the bits of surprise over all its aspects, and its ``main_aspect``.
+    """Each leg's ``anomaly_score`` and the ``main_aspect`` behind it. About one normal leg in 2^score scores as high.
 
-    A bin that the model has never seen counts as much as the rarest one it has.
+    An aspect for which the model has no histogram of that kind and cell counts as ordinary.
     """
-    by_bin = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "aspect", "bin"), "surprise")))
+    by_bin = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "aspect", "bin"), -F.log("tail"))))
     surprises = materialize(model.groupBy(*_LOCAL[1:]).agg(by_bin.alias("surprises")), "surprises")
-    bits = {name: f"nvl2({name}, coalesce(surprises[concat('{name}:', {name})], unseen, 0), 0)" for name in ASPECTS}
-    ranked = ", ".join(f"struct({name}_bits AS bits, '{name}' AS aspect)" for name in ASPECTS)
+    nats = {f"{name}_nats": F.expr(f"coalesce(surprises[concat('{name}:', {name})], 0)") for name in ASPECTS}
+    totals = {"nats": " + ".join(nats), "aspects": " + ".join(f"int({name} IS NOT NULL)" for name in ASPECTS)}
+    series = " + ".join(f"if(aspects > {n}, pow(nats, {n}) / factorial({n}), 0)" for n in range(len(ASPECTS)))
+    ranked = ", ".join(f"struct(round({name}_nats, 6) AS nats, '{name}' AS aspect)" for name in ASPECTS)
     return (
         legs.join(surprises, _LOCAL[1:], "left")
-        .withColumn("unseen", model.agg(F.max("surprise")).scalar())
-        .withColumns({f"{name}_bits": F.expr(value) for name, value in bits.items()})
+        .withColumns(nats)
+        .withColumns({name: F.expr(total) for name, total in totals.items()})
         .selectExpr(
             "mmsi",
             "position_sequence",
             "position_timestamp",
             *_LOCAL[1:],
-            " + ".join(f"{name}_bits" for name in ASPECTS) + " AS anomaly_score",
+            f"greatest(nats / ln(2) - log2({series}), 0) AS anomaly_score",
             f"greatest({ranked}).aspect AS main_aspect",
         )
     )

@@ -1,30 +1,35 @@
 """Shipping routes: passages that leave from, arrive at and go through the same waters.
 
 No two passages are compared. Their ends are clustered into terminals by climbing the density of a
-grid, and the passages between two terminals into corridors by their midpoints in the same way.
+grid. Among the passages between two terminals, several marks along the way are clustered likewise, and
+passages that agree in all of them form a route. Every passage belongs to exactly one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import sphere_xyz
+from wakeline.functions.geo import great_circle_km, sphere_xyz
 from wakeline.functions.times import hours_between
 from wakeline.operators.graphs import connected_components
+from wakeline.operators.sequencing import Sequencer, per_vessel
 from wakeline.operators.tracks import is_under_way
 from wakeline.operators.voyages import label_runs
 from wakeline.sources.scratch import materialize
 
-# A passage's path keeps one position from each of this many equal parts, and its last one.
+# A passage's path is the ends of this many parts of equal length. Passages are compared at the marks.
 PATH_PARTS = 24
+_MARKS = range(4, PATH_PARTS, 4)
+
+# Shorter passages, such as a change of berth, are local moves and form routes of their own.
+LOCAL_KM = 10
 
 _PASSAGE = ["mmsi", "run"]
-_ENDS = ("origin", "destination")
-_MARKS = (*_ENDS, "middle")
+_ENDS = {"origin": 0, "destination": PATH_PARTS}
 
 
 def _km(a: str, b: str) -> str:
@@ -32,45 +37,44 @@ def _km(a: str, b: str) -> str:
     return "sqrt(" + " + ".join(f"pow({a}.{axis} - {b}.{axis}, 2)" for axis in "xyz") + ")"
 
 
-def _passage_points(tracks: DataFrame) -> DataFrame:
-    """The sound fixes between two spells at rest. A bad fix is left out, but does not end its ``run``."""
-    xyz = (km.alias(axis) for axis, km in sphere_xyz("lat", "lon").items())
-    moving = tracks.where("movement_classification NOT IN ('anchored', 'stationary_or_gap')").select(
-        "mmsi",
-        "position_sequence",
-        "position_timestamp",
-        is_under_way().alias("is_sound"),
-        F.struct(F.col("position_sequence").alias("place"), "lat", "lon", *xyz).alias("fix"),
+def _passage_legs(tracks: DataFrame, sequencer: Sequencer) -> DataFrame:
+    """The legs between sound fixes from one spell at rest to the next. A bad fix is skipped but ends no ``run``."""
+    fixes = sequencer.previous(tracks, "position_sequence", {"before": "fix"})
+    moving = fixes.where("movement_classification NOT IN ('anchored', 'stationary_or_gap')")
+    sound = label_runs(moving.select(*tracks.columns, "before")).where(is_under_way())
+    steps = sequencer.number(sound, ["position_sequence"], "step")
+    start = "CASE WHEN last_run = run THEN last_fix WHEN before.place = fix.place - 1 THEN before ELSE fix END"
+    metres = F.ceil(1000 * great_circle_km("start.lat", "start.lon", "fix.lat", "fix.lon") - 0.5)
+    legs = (
+        sequencer.previous(steps, "step", {"last_fix": "fix", "last_run": "run"})
+        .withColumn("start", F.expr(start))
+        .withColumns(dict.fromkeys(("metres", "logged"), F.greatest(metres, F.lit(1))))
     )
-    return label_runs(moving).where("is_sound")
-
-
-def find_passages(tracks: DataFrame, min_km: float = 10.0) -> DataFrame:
-    """Each trip between two spells at rest whose ends are ``min_km`` apart, with a short ``path``."""
-    points = materialize(_passage_points(tracks), "passage-points")
-    passages = materialize(
-        points.groupBy(*_PASSAGE)
-        .agg(
-            F.min("fix").alias("origin"),
-            F.max("fix").alias("destination"),
-            hours_between("min(position_timestamp)", "max(position_timestamp)").alias("hours"),
-        )
-        .where(f"{_km(*_ENDS)} >= {min_km}"),
-        "passages",
+    return sequencer.accumulate(legs, "step", sums=["logged"]).select(*_PASSAGE, "start", "fix", "metres", "logged")
+
+
+def find_passages(tracks: DataFrame) -> DataFrame:
+    """Every trip between two spells at rest, with its true ``km``, its ``hours`` and an evenly spaced ``path``."""
+    fix = F.expr("struct(position_sequence AS place, position_timestamp AS time, lat, lon) AS fix")
+    fixes = tracks.select("mmsi", "position_sequence", "movement_classification", fix)
+    legs = materialize(per_vessel(fixes, _passage_legs), "passage-legs")
+    passages = legs.groupBy(*_PASSAGE).agg(
+        F.sum("metres").alias("length"),
+        F.expr("min(logged - metres) AS logged_before"),
+        hours_between("min(start.time)", "max(fix.time)").alias("hours"),
     )
-    part = f"{PATH_PARTS} * (fix.place - origin.place) DIV (destination.place - origin.place)"
-    middle = (f"(path[(size(path) - 1) DIV 2].{axis} + path[size(path) DIV 2].{axis}) / 2 AS {axis}" for axis in "xyz")
+    first_mark = f"if(sailed = metres, 0, {PATH_PARTS} * (sailed - metres) DIV length + 1)"
+    last_mark = f"{PATH_PARTS} * sailed DIV length"
+    left = F.expr(f"(sailed - mark * length / {PATH_PARTS}) / metres")
+    start, end = sphere_xyz("start.lat", "start.lon"), sphere_xyz("fix.lat", "fix.lon")
+    point = F.struct(*((left * start[axis] + (1 - left) * end[axis]).alias(axis) for axis in "xyz"))
     return (
-        points.join(passages, _PASSAGE)
-        .groupBy(*passages.columns, F.expr(part))
-        .agg(F.min("fix").alias("fix"))
-        .groupBy(*passages.columns)
-        .agg(F.sort_array(F.collect_list("fix")).alias("path"))
-        .selectExpr(
-            "*",
-            f"struct({', '.join(middle)}) AS middle",
-            f"aggregate(sequence(1, size(path) - 1), 0D, (km, i) -> km + {_km('path[i - 1]', 'path[i]')}) AS km",
-        )
+        legs.join(materialize(passages, "passages"), _PASSAGE)
+        .withColumn("sailed", F.expr("logged - logged_before"))
+        .where(f"{first_mark} <= {last_mark}")
+        .withColumn("mark", F.expr(f"explode(sequence({first_mark}, {last_mark}))"))
+        .groupBy(*_PASSAGE, F.expr("length / 1000 AS km"), "hours")
+        .agg(F.sort_array(F.collect_list(F.struct("mark", point.alias("point"))))["point"].alias("path"))
     )
 
 
@@ -98,43 +102,53 @@ def _density_peaks(rows: DataFrame, point: str, by: Sequence[str], cell_km: floa
 
 
 def assign_routes(passages: DataFrame, terminal_km: float = 15.0, corridor_km: float = 30.0) -> DataFrame:
-    """Give each passage a ``route_id``; the two distances are the grid sizes of the clustering."""
+    """Give each passage a ``route_id`` and its ``kind``; the two distances are the grid sizes of the clustering."""
     passages = materialize(passages, "passages")
-    ends = _density_peaks(passages.unpivot(_PASSAGE, list(_ENDS), "end", "point"), "point", [], terminal_km, "terminal")
-    pair = [f"{end}_id" for end in _ENDS]
-    terminals = ends.groupBy(*_PASSAGE).pivot("end", list(_ENDS)).max("terminal").toDF(*_PASSAGE, *pair)
-    return _density_peaks(passages.join(terminals, _PASSAGE), "middle", pair, corridor_km, "route_id")
+
+    def at_marks(rows: DataFrame, marks: Iterable[int]) -> DataFrame:
+        marked = rows.withColumn("mark", F.explode(F.lit(list(marks))))
+        return marked.withColumn("point", F.expr("path[mark]")).drop("path")
+
+    ends = _density_peaks(at_marks(passages, _ENDS.values()), "point", [], terminal_km, "peak")
+    terminals = ends.groupBy(*_PASSAGE).agg(F.min_by("peak", "mark").alias("a"), F.max_by("peak", "mark").alias("b"))
+    kind = F.expr(f"CASE WHEN km < {LOCAL_KM} THEN 'local' WHEN a = b THEN 'round_trip' ELSE 'transit' END")
+    between = materialize(at_marks(passages.join(terminals, _PASSAGE).withColumn("kind", kind), _MARKS), "marks")
+    corridors = _density_peaks(between, "point", ["a", "b", "kind", "mark"], corridor_km, "peak")
+    return passages.join(corridors.groupBy(*_PASSAGE, "kind").agg(F.bit_xor("peak").alias("route_id")), _PASSAGE)
 
 
 def describe_routes(passages: DataFrame, min_passages: int = 2) -> DataFrame:
-    """Each route sailed at least ``min_passages`` times, with its traffic and a representative ``path``.
+    """Every route with its traffic and a representative ``path``.
 
-    That path, a GeoJSON LineString, is the real passage whose ends and middle are closest to the
+    Its ``outcome`` is ``route`` if it was sailed at least ``min_passages`` times, and else ``lone_passage``.
+    The path, a GeoJSON LineString, is that of the real passage whose ends and marks are closest to the
     route's mean ones; ``spread_km`` is the mean distance of all its passages from those. The
     passages from :func:`assign_routes` are read twice, so they should be a stored table.
     """
+    marks = (*_ENDS.values(), *_MARKS)
     means = passages.groupBy("route_id").agg(
-        *(F.struct(*(F.avg(f"{mark}.{axis}").alias(axis) for axis in "xyz")).alias(f"mean_{mark}") for mark in _MARKS)
+        *(F.struct(*(F.expr(f"avg(path[{n}].{axis}) AS {axis}") for axis in "xyz")).alias(f"mean_{n}") for n in marks)
     )
-    off_km = F.expr(" + ".join(_km(mark, f"mean_{mark}") for mark in _MARKS)) / len(_MARKS)
-    line = "struct('LineString' AS type, transform(typical.path, fix -> array(fix.lon, fix.lat)) AS coordinates)"
+    off_km = F.expr(" + ".join(_km(f"path[{mark}]", f"mean_{mark}") for mark in marks)) / len(marks)
+    lon, lat = (f"round(degrees(atan2({sides})), 6)" for sides in ("at.y, at.x", "at.z, hypot(at.x, at.y)"))
     return (
         passages.join(materialize(means, "route-means"), "route_id")
         .withColumn("off_km", off_km)
-        .groupBy("route_id")
+        .groupBy("route_id", "kind")
         .agg(
+            F.expr(f"if(count(*) >= {min_passages}, 'route', 'lone_passage') AS outcome"),
             F.count("*").alias("passage_count"),
             F.count_distinct("mmsi").alias("vessel_count"),
             F.avg("km").alias("mean_km"),
             F.avg("hours").alias("mean_hours"),
             F.avg("off_km").alias("spread_km"),
-            F.expr("min(struct(round(off_km, 6), mmsi, run, origin, destination, path)) AS typical"),
+            F.expr("min(struct(round(off_km, 6), mmsi, run, path)) AS typical"),
         )
-        .where(f"passage_count >= {min_passages}")
+        .withColumn("line", F.expr(f"transform(typical.path, at -> array({lon}, {lat}))"))
         .selectExpr(
-            "* EXCEPT (typical)",
-            *(f"typical.{end}.{axis} AS {end}_{axis}" for end in _ENDS for axis in ("lat", "lon")),
+            "* EXCEPT (typical, line)",
+            *(f"line[{n}][{at}] AS {end}_{axis}" for end, n in _ENDS.items() for axis, at in (("lat", 1), ("lon", 0))),
             "typical.mmsi AS representative_mmsi",
-            f"to_json({line}) AS path",
+            "to_json(struct('LineString' AS type, line AS coordinates)) AS path",
         )
     )

@@ -10,46 +10,56 @@ from wakeline.functions.times import hours_between, slot_of, slot_start
 from wakeline.operators.graphs import page_rank
 from wakeline.operators.proximity import CUBE, with_home_cube, with_nearby_cubes
 from wakeline.operators.sequencing import Sequencer, per_key, per_vessel
+from wakeline.operators.skew import with_skew
 from wakeline.operators.voyages import consecutive_runs
 from wakeline.sources.scratch import materialize
 
 _DAY = 86_400
 
 
-def harbour_calls(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0) -> DataFrame:
-    """Each unbroken stay near one harbour in which the vessel lay still, numbered per vessel.
+def placed_harbours(harbours: DataFrame) -> DataFrame:
+    return harbours.where("abs(lat) + abs(lon) < double('inf')")
 
-    A position belongs to the nearest harbour within ``radius_km``; ties go to the lower id.
-    """
+
+def positions_at_harbours(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """The track rows within ``radius_km`` of a harbour, each with the nearest one; ties go to the lower id."""
     approaches = materialize(
-        with_nearby_cubes(harbours.where("abs(lat) + abs(lon) < double('inf')"), radius_km).selectExpr(
+        with_nearby_cubes(placed_harbours(harbours), radius_km).selectExpr(
             *CUBE, "harbour_id", "harbour_name", "lat AS harbour_lat", "lon AS harbour_lon"
         ),
         "harbour-cubes",
     )
+    return (
+        with_home_cube(with_skew(tracks), radius_km)
+        .join(approaches, list(CUBE))
+        .withColumn("km", great_circle_km("lat", "lon", "harbour_lat", "harbour_lon"))
+        .where(f"km <= {radius_km}")
+        .groupBy("mmsi", "position_sequence", "position_timestamp", "lat", "lon", "movement_classification")
+        .agg(F.expr("min(struct(km, harbour_id, harbour_name)) AS nearest"))
+        .selectExpr("* EXCEPT (nearest)", "nearest.harbour_id", "nearest.harbour_name")
+    )
 
-    def calls(positions: DataFrame, sequencer: Sequencer) -> DataFrame:
-        shown = ("position_timestamp", "movement_classification")
-        at_harbour = (
-            with_home_cube(positions, radius_km)
-            .join(approaches, list(CUBE))
-            .withColumn("km", great_circle_km("lat", "lon", "harbour_lat", "harbour_lon"))
-            .where(f"km <= {radius_km}")
-            .groupBy("mmsi", "position_sequence", *shown)
-            .agg(F.expr("min(struct(km, harbour_id, harbour_name)) AS nearest"))
-            .select("*", "nearest.*")
-        )
-        stays = (
-            consecutive_runs(at_harbour, shown, ["harbour_id", "harbour_name"])
-            .agg(
-                F.min("position_sequence").alias("first_sequence"),
-                F.min("position_timestamp").alias("arrived_at"),
-                F.max("position_timestamp").alias("departed_at"),
-                F.count("*").alias("position_count"),
-                F.expr("any(movement_classification = 'anchored') AS lay_still"),
-            )
-            .where("lay_still")
+
+def harbour_stays(at_harbour: DataFrame) -> DataFrame:
+    """Each unbroken run of :func:`positions_at_harbours` at one harbour in which the vessel lay still."""
+    return (
+        consecutive_runs(at_harbour, ("position_timestamp", "movement_classification"), ["harbour_id", "harbour_name"])
+        .agg(
+            F.min("position_sequence").alias("first_sequence"),
+            F.min("position_timestamp").alias("arrived_at"),
+            F.max("position_timestamp").alias("departed_at"),
+            F.count("*").alias("position_count"),
+            F.expr("any(movement_classification = 'anchored') AS lay_still"),
         )
+        .where("lay_still")
+    )
+
+
+def harbour_calls(tracks: DataFrame, harbours: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """Each unbroken stay near one harbour in which the vessel lay still, numbered per vessel."""
+
+    def calls(positions: DataFrame, sequencer: Sequencer) -> DataFrame:
+        stays = harbour_stays(positions_at_harbours(positions, harbours, radius_km))
         return sequencer.number(stays, ["first_sequence"], "call_no").select(
             "mmsi", "call_no", "harbour_id", "harbour_name", "arrived_at", "departed_at", "position_count"
         )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning import behaviour, normality, routes, vessels
+from wakeline.learning.arrivals import predict_arrivals
 from wakeline.learning.next_position import predict_next_positions
-from wakeline.operators.tracks import build_true_distance_tracks
+from wakeline.operators.tracks import build_tracks, build_true_distance_tracks
 from wakeline.plans.runs import Run
 from wakeline.queries import inputs
+from wakeline.sources.dataset import read_table
 from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
 
@@ -32,6 +34,12 @@ def next_position_model(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return predict_next_positions(inputs.tracks(spark, data_dir), _model_folder(spark, warehouse, "next_position"))
 
 
+def arrival_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """At which harbour each vessel under way is predicted to call next, and in how many hours."""
+    tracks, harbours = inputs.cleaned(spark, data_dir, build_tracks), read_table(spark, data_dir, "harbours")
+    return predict_arrivals(tracks, harbours, _model_folder(spark, warehouse, "arrival"))
+
+
 def behaviour_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Vessel-days grouped into five patterns of lying still, creeping, cruising and running fast."""
     days = behaviour.cluster_days(inputs.tracks(spark, data_dir))
@@ -48,7 +56,7 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def route_discovery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Shipping routes found by clustering similar passages, each with a representative path."""
+    """All passages clustered into shipping routes, or named as lone ones, each with a representative path."""
     passages = routes.find_passages(inputs.motion(spark, data_dir, build_true_distance_tracks))
     routed = (warehouse or Warehouse.temporary(spark))["routed_passages"]
     routed.replace(routes.assign_routes(passages))
