@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.ordering import report_order, report_rank
-from wakeline.functions.times import slot_of, time_literal
+from wakeline.functions.times import parse_time, slot_of, time_literal
 from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details
 from wakeline.operators.sequencing import Sequencer, SplitGroups, per_key, per_vessel
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, MOTION_COLUMNS, POSITION_COLUMNS, REPORT_COLUMNS
@@ -135,17 +135,18 @@ def events_on_page() -> Column:
     return F.expr("int(least(page_limit, greatest(0, total - (bigint(page_no) - 1) * page_limit)))")
 
 
-def anomaly_page(
-    events: DataFrame,
-    mmsi: int | None = None,
-    since: Time | None = None,
-    limit: int = DEFAULT_PAGE_LIMIT,
-    page: int = 1,
-) -> DataFrame:
-    """One page of the anomaly listing. Each row has its ``place`` in it and the paging figures."""
+def require_valid_page(since: Time | None, limit: int, page: int) -> None:
     require_within("limit", limit, 1, MAX_PAGE_LIMIT)
     require_within("page", page, 1)
-    matching = flatten_details(narrow(events, mmsi, since, time_column="position_timestamp"))
+    if since is not None:
+        parse_time(since)
+
+
+def events_of_page(events: DataFrame, mmsi: int | None, since: Time | None, limit: int, page: int) -> DataFrame:
+    """The events on one page of the listing, with their ``place`` in it and their evidence also as columns."""
+    require_valid_page(since, limit, page)
+    matching = narrow(events, mmsi, since, time_column="position_timestamp").withColumn("evidence", F.col("details"))
+    matching = flatten_details(matching).withColumnRenamed("evidence", "details")
     last_place = page * limit
     if last_place <= _MAX_TOP_EVENTS:
         place = F.row_number().over(Window.orderBy(*listing_order())).cast("long")
@@ -156,9 +157,20 @@ def anomaly_page(
             "listing",
             lambda rows, sequencer: sequencer.number(rows, listing_order(), "place"),
         )
+    return listing.where(F.col("place").between(last_place - limit + 1, last_place))
+
+
+def anomaly_page(
+    events: DataFrame,
+    mmsi: int | None = None,
+    since: Time | None = None,
+    limit: int = DEFAULT_PAGE_LIMIT,
+    page: int = 1,
+) -> DataFrame:
+    """One page of the anomaly listing. Each row has its ``place`` in it and the paging figures."""
     total = count_anomalies(events, mmsi, since).scalar()
     return (
-        listing.where(F.col("place").between(last_place - limit + 1, last_place))
+        events_of_page(events, mmsi, since, limit, page)
         .withColumns({"page_limit": F.lit(limit), "page_no": F.lit(page), "total": total})
         .select("place", *EVENT_COLUMNS, events_on_page().alias("page_count"), "page_limit", "page_no", "total")
     )

@@ -17,7 +17,7 @@ from wakeline.operators.columns import computed_once
 from wakeline.operators.map_layers import EMPTY_COLLECTION, EMPTY_MAP, feature_collection, map_view
 from wakeline.operators.outliers import MAX_SPEED_KPH, positions_of, reachable_in_groups
 from wakeline.operators.sequencing import Sequencer, WholeGroups, per_key, per_vessel
-from wakeline.operators.skew import forget_skew
+from wakeline.operators.skew import forget_skew, shuffle_tasks
 from wakeline.operators.trajectories import FETCH_FACTOR, thin
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, MOTION_COLUMNS, POSITION_COLUMNS
 from wakeline.sources.scratch import materialize
@@ -30,6 +30,7 @@ LISTING_ENDPOINT = "anomalies"
 
 _FLEET_LISTING = 0
 _ROWS_PER_FETCH = 64
+_RANGES_PER_FETCH = 64
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -84,13 +85,25 @@ def answer_vessel_lookups(requests: DataFrame, summaries: DataFrame, positions:
 
 
 def _fetch_places(ranges: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Join each range to the rows of its key whose ``place`` is from ``first_place`` to ``last_place``."""
+    """Join each range to the rows of its key whose ``place`` is from ``first_place`` to ``last_place``.
+
+    Rows that many ranges ask for, such as the fleet's first page, are repeated under several salts. The
+    join runs on a fixed number of tasks, because adaptive execution sees only its small input.
+    """
+    fetch = [key, "fetch_no"]
     pages = F.expr(f"explode(sequence(first_place DIV {_ROWS_PER_FETCH}, last_place DIV {_ROWS_PER_FETCH}))")
-    return (
-        ranges.withColumn("fetch_no", pages)
-        .join(rows.withColumn("fetch_no", F.expr(f"place DIV {_ROWS_PER_FETCH}")), [key, "fetch_no"])
-        .where("place BETWEEN first_place AND last_place")
+    asked = ranges.withColumn("fetch_no", pages)
+    demand = asked.groupBy(*fetch).agg(F.ceil(F.count("*") / _RANGES_PER_FETCH).alias("salts"))
+    crowded, salts = materialize(demand.where("salts > 1"), "crowded-fetches"), F.expr("coalesce(salts, 1)")
+    asked = asked.join(crowded, fetch, "left").withColumn("salt", F.pmod(F.xxhash64(*ranges.columns), salts))
+    offered = (
+        rows.withColumn("fetch_no", F.expr(f"place DIV {_ROWS_PER_FETCH}"))
+        .join(crowded, fetch, "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
+    tasks = shuffle_tasks(rows.sparkSession)
+    asked, offered = (side.drop("salts").repartition(tasks, *fetch, "salt") for side in (asked, offered))
+    return asked.join(offered.hint("merge"), [*fetch, "salt"]).where("place BETWEEN first_place AND last_place")
 
 
 def _listings(events: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The models of a data folder as unstored DataFrames, each carrying no more than its users need.
 
 Per-vessel operators given as ``then`` join the model's own chain: they share its shuffle, and heavy
-vessels are found once, from a single column of the raw table.
+vessels are found once, from a single column of the raw table. An ``mmsi`` narrows the scan of that table.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.anomalies import detect_anomalies
 from wakeline.operators.cleaning import clean_reports, typed_reports
+from wakeline.operators.lookups import narrow
 from wakeline.operators.sequencing import chain_per_vessel
 from wakeline.operators.tracks import build_tracks
 from wakeline.schemas import DESCRIPTIVE_COLUMNS
@@ -29,30 +30,30 @@ def csv_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ais_reports")
+def raw(spark: SparkSession, data_dir: str, mmsi: int | None = None) -> DataFrame:
+    return narrow(read_table(spark, data_dir, "ais_reports"), mmsi)
 
 
-def reports(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
+def reports(spark: SparkSession, data_dir: str, *then: Operator, mmsi: int | None = None) -> DataFrame:
     """Cleaned reports without their flags."""
-    table = raw(spark, data_dir)
+    table = raw(spark, data_dir, mmsi)
     return chain_per_vessel(table, typed_reports, *then) if then else typed_reports(table)
 
 
-def cleaned(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str, *then: Operator, mmsi: int | None = None) -> DataFrame:
     """The cleaned table."""
-    return chain_per_vessel(raw(spark, data_dir), clean_reports, *then)
+    return chain_per_vessel(raw(spark, data_dir, mmsi), clean_reports, *then)
 
 
-def motion(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
+def motion(spark: SparkSession, data_dir: str, *then: Operator, mmsi: int | None = None) -> DataFrame:
     """As :func:`cleaned`, without the names and dimensions."""
-    return cleaned(spark, data_dir, lambda rows: rows.drop(*DESCRIPTIVE_COLUMNS), *then)
+    return cleaned(spark, data_dir, lambda rows: rows.drop(*DESCRIPTIVE_COLUMNS), *then, mmsi=mmsi)
 
 
-def tracks(spark: SparkSession, data_dir: str, *then: Operator) -> DataFrame:
+def tracks(spark: SparkSession, data_dir: str, *then: Operator, mmsi: int | None = None) -> DataFrame:
     """The track table without its identity columns."""
-    return motion(spark, data_dir, build_tracks, *then)
+    return motion(spark, data_dir, build_tracks, *then, mmsi=mmsi)
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports(spark, data_dir, detect_anomalies)
+def events(spark: SparkSession, data_dir: str, mmsi: int | None = None) -> DataFrame:
+    return reports(spark, data_dir, detect_anomalies, mmsi=mmsi)
