@@ -37,6 +37,8 @@ ODD_VALUES = {
 ODD_LINES = [
     "",
     "   ",
+    "\t",
+    " \t ",
     HEADER,
     "211000001",
     "NA,N/A,null,NaN,<NA>,#N/A N/A,-1.#IND,None,\"NULL\", NA ,,,,,,,\"\"",

@@ -10,19 +10,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import VESSEL, at, frame, report, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 from wakeline.cli import main
 from wakeline.operators import lookups
 from wakeline.operators.anomalies import EVENT_COLUMNS, AnomalyRules, flatten_details
-from wakeline.plans import serving
+from wakeline.operators.requests import answer_anomaly_requests
+from wakeline.plans import lookup_tables, serving, upkeep
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
+from wakeline.plans.lookup_tables import POSITIONS
 from wakeline.plans.merge import Delivery, anomaly_changes, apply_delivery, merge_anomalies, merge_cleaned, merge_tracks
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, MODELS, TRACKS, Settings
 from wakeline.plans.runs import Outcome, Run, run_history, succeeded
 from wakeline.queries import inputs
 from wakeline.queries.anomalies import anomaly_mart
+from wakeline.queries.builds import compact_warehouse
+from wakeline.queries.lookups import anomaly_page, latest_position
 from wakeline.queries.reports import track_order
+from wakeline.queries.statements import statement
+from wakeline.schemas import REQUESTS
 from wakeline.sources.csv_files import HEADER
 from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
@@ -75,6 +81,38 @@ def test_a_vessel_can_have_a_summary_but_no_position(built):
     assert serving.position(built, VESSEL + 2).isEmpty()
 
 
+@pytest.mark.parametrize(("lookup", "table"), [(serving.summary, "summaries"), (serving.position, "positions")])
+def test_one_vessel_is_looked_up_without_reading_any_history(built, lookup, table):
+    answer = lookup(built, VESSEL)
+    assert at(2 * DAY) in tuple(answer.first())
+    assert all(f"/{table}/" in path for path in answer.inputFiles())
+
+
+def test_the_listing_has_details_and_figures_even_on_an_empty_page(built):
+    (event,), *figures = serving.anomalies(built, limit=1).first()
+    assert (event.anomaly_type, event.details.diff, event.created_at) == ("cog_jump", 170, FIRST_RUN.utc)
+    assert figures == [1, 1, 1, 2]
+    assert tuple(serving.anomalies(built, page=9).first()) == ([], 0, 50, 9, 2)
+
+
+def test_a_query_for_one_vessel_narrows_the_raw_scan(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("wakeline.queries.lookups.materialize", lambda rows, _: rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    for query in (anomaly_page, latest_position):
+        plan = query(session, awkward_dir, mmsi=VESSEL)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(f"EqualTo(mmsi,{VESSEL})") == plan.count("PushedFilters") > 0
+
+
+def test_many_requests_for_the_first_page_are_spread_over_the_tasks(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    requests = frame(session, [{"request_id": number, "endpoint": "anomalies"} for number in range(4000)], REQUESTS)
+    answers = answer_anomaly_requests(requests, inputs.events(session, awkward_dir))
+    per_task = values(answers.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000 * 50 > 3 * max(per_task)
+
+
 def test_a_trajectory_has_inclusive_bounds_and_may_be_empty(built):
     instant = serving.trajectory(built, VESSEL, "2024-03-12T01:00:00.000+01:00", at(2 * DAY))
     assert len(instant.inputFiles()) == 1
@@ -84,9 +122,15 @@ def test_a_trajectory_has_inclusive_bounds_and_may_be_empty(built):
 
 
 @pytest.mark.parametrize("arguments", [{"mmsi": 12345}, {"since": "today"}, {"limit": 0}, {"limit": 501}, {"page": 0}])
-def test_bad_lookup_arguments_are_refused(built, arguments):
+def test_bad_lookup_arguments_are_refused_before_any_job(built, awkward_dir, arguments):
     with pytest.raises(ValueError):
         serving.anomalies(built, **arguments)
+    context = built.spark.sparkContext
+    context.setJobGroup("refused", "")
+    with pytest.raises(ValueError):
+        anomaly_page(built.spark, awkward_dir, **arguments)
+    context.setJobGroup("others", "")
+    assert context.statusTracker().getJobIdsForGroup("refused") == []
 
 
 def test_successive_pages_cover_each_event_once_however_deep(spark, awkward_dir, monkeypatch):
@@ -147,7 +191,7 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
 
     rebuilt = build(spark, HISTORY + arrived)
     stamps = ("processed_at", "track_processed_at", "run_timestamp", "created_at")
-    for name in (RAW, CLEANED, TRACKS, MART):
+    for name in (RAW, CLEANED, TRACKS, MART, POSITIONS):
         assert_same_rows(warehouse[name].read().drop(*stamps), rebuilt[name].read().drop(*stamps))
     assert values(anomaly_changes(warehouse, "next"), "change_type", "anomaly_type") == [
         ("added", "duplicate_mmsi_timestamp"),
@@ -161,6 +205,41 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
     assert [warehouse[name].version() for name in (RAW, *MODELS)] == versions
 
 
+def test_one_late_row_per_day_writes_only_what_it_changes(spark, monkeypatch):
+    history = [report(n * DAY / 4, mmsi=VESSEL + ship, sog=70.0) for ship in range(6) for n in range(20)]
+    late = [report(day * DAY + 60, mmsi=VESSEL + day) for day in range(5)]
+    warehouse, delivery = build(spark, history), Delivery("late", frame(spark, late))
+    before = {name: warehouse[name].version().folders for name in MODELS}
+    with monkeypatch.context() as stop, pytest.raises(TypeError):
+        stop.setattr(lookup_tables, "replace_positions", None)
+        apply_delivery(warehouse, delivery, SECOND_RUN)
+    apply_delivery(warehouse, delivery, SECOND_RUN)
+
+    versions = {name: warehouse[name].version() for name in MODELS}
+    assert {name: version.folders for name, version in versions.items()} == before
+    patches = (spark.read.schema(v.struct()).parquet(*v.patches[0].folders.values()) for v in versions.values())
+    assert [patch.count() for patch in patches] == [5, 20 + 16 + 12 + 8 + 4, 0]
+    last_rows = warehouse[POSITIONS].read().selectExpr("mmsi", "tail[0].position_sequence AS last")
+    assert values(last_rows, "last", by="mmsi") == [*[21] * 5, 20]
+
+
+def test_compaction_leaves_only_the_rows_that_readers_see(spark, awkward_dir, warehouse):
+    stated = connect(awkward_dir).sql(statement("compacted_tables")).to_arrow_table()
+    assert_same_rows(compact_warehouse(spark, awkward_dir, warehouse).drop("file_count"), stated)
+    versions = [table.version() for table in warehouse.tables()]
+    assert upkeep.compact_tables(warehouse) == []
+    assert [table.version() for table in warehouse.tables()] == versions
+    assert len(mart_types(warehouse)) == warehouse[ANOMALIES].read().count()
+    assert spark.sql(f"SHOW TABLES IN {warehouse.namespace}").where("NOT isTemporary").count() == 2 * len(versions)
+
+
+def test_upkeep_does_not_publish_a_mart_that_a_failed_check_held_back(spark, warehouse):
+    warehouse[RAW].replace(frame(spark, HISTORY))
+    build_models(warehouse, settings=Settings(accepted_values={"anomaly_type": []}), models=[CLEANED, ANOMALIES, MART])
+    upkeep.compact_tables(warehouse)
+    assert [spark.catalog.tableExists(warehouse[name].qualified_name) for name in (RAW, MART)] == [True, False]
+
+
 def test_a_flood_of_delivered_copies_is_listed_copy_by_copy(spark, monkeypatch):
     monkeypatch.setattr("wakeline.plans.merge._COPIES_AT_ONCE", 7)
     warehouse, flood = build(spark, HISTORY), Delivery("flood", frame(spark, [HISTORY[2]] * 30))
@@ -201,7 +280,11 @@ def test_the_command_line_builds_exports_and_answers(spark, tmp_path, capsys):
 
     main(["summary", *target, "--mmsi", str(VESSEL)])
     main(["anomalies", *target, "--since", "2024-03-10"])
-    summary, anomaly = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (summary["vessel_name"], anomaly["sog"], anomaly["total"]) == ("test ship", 70, 1)
+    summary, page = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (summary["vessel_name"], page["data"][0]["details"]["sog"], page["total"]) == ("test ship", 70, 1)
     with pytest.raises(SystemExit, match="2"):
         main(["position", *target, "--mmsi", "123"])
+
+    for command in ("publish", "compact"):
+        assert main([command, *target[:-1], command]) == 0
+        assert spark.table(f"{command}.mart").count() == spark.table(f"{command}.raw").count() == 1

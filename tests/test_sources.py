@@ -2,6 +2,7 @@ import csv
 import gzip
 import io
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -14,11 +15,11 @@ from tests.builders import VESSEL, at, frame, values
 from tests.comparison import assert_same_rows
 from wakeline.plans.ingest import LOAD_LOG, QUARANTINE, RAW, load_csv
 from wakeline.schemas import CSV_LINES
-from wakeline.sources.csv_files import HEADER, MISSING_VALUE_TOKENS, parse_lines, read_lines, restore_files
+from wakeline.sources.csv_files import HEADER, MISSING_VALUE_TOKENS, parse_files, parse_lines, read_lines, restore_files
 from wakeline.sources.database import Database
 from wakeline.sources.files import Location
 from wakeline.sources.scratch import materialize, scratch_scope, shared_folder
-from wakeline.sources.warehouse import Warehouse, by_day
+from wakeline.sources.warehouse import Warehouse, batch_label, by_day
 
 DAY = 86_400
 READINGS = "mmsi long, time timestamp_ntz, value long"
@@ -50,7 +51,8 @@ def test_a_long_archived_file_is_restored_in_pieces_under_its_own_name(spark, tm
     restore_files(frame(spark, lines, CSV_LINES), str(tmp_path), lines_per_piece=4)
     restored = read_lines(spark, [str(tmp_path)])
     assert len(restored.inputFiles()) == 3
-    assert values(restored, "file_name", "line_text") == sorted((name, text) for name, _, text in lines[1:])
+    records = parse_files(restored, str(tmp_path))
+    assert values(records, "file_name", "line_text") == sorted((name, text) for name, _, text in lines[1:])
 
 
 def test_a_load_replaces_the_table_and_missing_input_leaves_it_alone(spark, warehouse, tmp_path):
@@ -67,6 +69,30 @@ def test_a_load_replaces_the_table_and_missing_input_leaves_it_alone(spark, ware
     assert warehouse[LOAD_LOG].read().select("run_id").distinct().count() == 3
 
 
+def test_columns_are_found_by_name_and_every_line_of_every_file_is_accounted_for(spark, tmp_path):
+    session, backwards = spark.newSession(), ",".join(f'"{name}"' for name in ["Note", *reversed(HEADER.split(","))])
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    files = {
+        "a/ais.csv": [HEADER.replace("LAT,LON", "LON,LAT"), *["1,t,20,10"] * 40, "\t", " \t", "  "],
+        "b/ais.csv": [backwards, '"x,""y"' + "," * 14 + "21,11,t,2", backwards, "," * 18, '"open'],
+        "no lat.csv": [HEADER.replace("LAT,", "lat,").replace(",Draft", ""), "3,t,12,22"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    warehouse = Warehouse.temporary(session)
+    loaded = load_csv(warehouse, [tmp_path / name for name in (*files, "c/ais.csv")])
+    assert values(loaded, "file_name", "status", "rows_ingested", "rows_quarantined", "missing_columns") == [
+        ("a/ais.csv", "loaded", 40, 2, None),
+        ("b/ais.csv", "loaded", 1, 3, None),
+        ("c/ais.csv", "skipped", None, None, None),
+        ("no lat.csv", "refused", 0, 2, "LAT,Draft"),
+    ]
+    assert set(values(warehouse[RAW].read(), "mmsi", "lat", "lon")) == {(1, 10, 20), (2, 11, 21)}
+    problems = values(warehouse[QUARANTINE].read().where("file_name = 'b/ais.csv'"), "problem")
+    assert problems == ["bad_number", "too_many_fields", "unclosed_quote"]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was_and_can_be_repeated(spark, warehouse):
     table, rows = warehouse["numbers"], spark.range(100, numPartitions=4)
     breaking = rows.select(F.expr("if(id = 99, raise_error('stopped midway'), id) AS id"))
@@ -86,16 +112,49 @@ def test_the_latest_of_many_versions_is_read(spark, warehouse):
         warehouse["numbers"].mirror(warehouse["numbers"])
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
-    table, layout = warehouse["readings"], by_day("time")
-    table.replace(frame(spark, [(1, at(0), 1), (1, at(DAY), 2), (2, at(DAY), 3)], READINGS), layout)
-    first_day = table.read_days(end=at(0)).inputFiles()
-    table.upsert(frame(spark, [(1, at(DAY), 20), (3, at(2 * DAY), 4)], READINGS), ["mmsi", "time"], layout)
-    assert values(table.read(), "value") == [1, 3, 4, 20]
+def test_patches_rewrite_nothing_and_compaction_only_the_days_they_touched(spark, warehouse):
+    table, layout, keys = warehouse["readings"], by_day("time"), ["mmsi", "time"]
+    readings = [(1, at(0), 1), (1, at(DAY), 2), (2, at(DAY), 3), (5, at(5 * DAY), 5)]
+    table.replace(frame(spark, readings, READINGS), layout)
+    first_day, files = table.read_days(end=at(0)).inputFiles(), table.read().inputFiles()
+    table.upsert(frame(spark, [(1, at(DAY), 20), (3, at(2 * DAY), 40)], READINGS), keys, layout)
+    again = frame(spark, [(3, at(2 * DAY), 4), (5, at(5 * DAY), None)], READINGS)
+    table.patch(again.dropna(), again.select(*keys), "again")
+    assert set(files) < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="same keys"):
+        table.patch(again, again.select("mmsi"))
+
+    for _ in range(2):
+        table.publish()
+        assert values(table.read(), "value") == values(spark.table(table.qualified_name), "value") == [1, 3, 4, 20]
+        assert values(table.read_days(at(DAY + 5), at(DAY + 6)), "value") == [3, 20]
+        table.compact()
     assert table.read_days(end=at(0)).inputFiles() == first_day
-    assert values(table.read_days(at(DAY + 5), at(DAY + 6)), "value") == [3, 20]
-    with pytest.raises(ValueError, match="outside"):
-        table.replace_partitions(frame(spark, [(9, at(0), 9)], READINGS), ["2030-01-01"])
+    assert table.includes("again")
+
+
+def test_the_files_of_a_day_hold_separate_ranges_of_vessels(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Warehouse.temporary(session)["readings"]
+    table.replace(frame(session, [(n * 37 % 1000, at(n), 0) for n in range(1000)], READINGS), by_day("time"))
+    files = table.read().groupBy("_metadata.file_name")
+    ranges = values(files.agg(F.min("mmsi").alias("lowest"), F.max("mmsi").alias("highest")), "lowest", "highest")
+    assert len(ranges) == 8
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_compacted_loads_stay_known_and_only_folders_of_this_run_are_removed(spark, warehouse):
+    warehouse["numbers"].append(spark.range(1), "earlier")
+    reopened = Warehouse(spark, warehouse.location.path)
+    table, (earlier,) = reopened["numbers"], warehouse["numbers"].version().folders.values()
+    for batch in range(3):
+        table.append(spark.range(2), batch_label(batch))
+    table.compact()
+    assert (len(table.version().folders), table.version().labels) == (1, ["earlier", batch_label(2)])
+    assert [table.append(spark.range(9), label) for label in ("earlier", batch_label(1))] == [False, False]
+    assert reopened.dispose() == table.unused_folders() == [earlier]
+    assert table.read().count() == 7
 
 
 def test_superseded_folders_are_listed_once_no_table_reads_them(spark, warehouse):

@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import VESSEL, at, frame, report, tracks_from, values
 from tests.comparison import assert_same_rows, connect
 from wakeline.operators.tracks import TRACK_COLUMNS
+from wakeline.plans.ingest import QUARANTINE, RAW
 from wakeline.queries import inputs
 from wakeline.queries.statements import statement
-from wakeline.sources.warehouse import Table
-from wakeline.streaming import aggregates, intake, silence, tracking
+from wakeline.sources.csv_files import HEADER
+from wakeline.sources.warehouse import Table, Warehouse
+from wakeline.streaming import aggregates, intake, runner, silence, tracking
 from wakeline.streaming.backfill import replay_reports
 from wakeline.streaming.feed import Feed
 from wakeline.streaming.runner import run
@@ -41,6 +43,49 @@ def test_a_speed_alert_is_stored_by_the_batch_that_brings_it(step, warehouse):
     assert values(warehouse[intake.SPEED_ALERTS].read(), "sog") == [61]
 
 
+def test_streamed_csv_files_show_in_the_published_table_and_their_bad_lines_are_kept(spark, warehouse, tmp_path):
+    files = {"a": f"{HEADER}\n1,t,10,20\n\t\n", "b": f"{HEADER.replace('LAT,LON', 'LON,LAT')}\n2,t,21,11\nfast\n"}
+    for folder, text in files.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "ais.csv").write_text(text)
+        run(intake.ingest_csv(str(tmp_path), warehouse))
+    assert values(spark.table(warehouse[RAW].qualified_name), "mmsi", "lat") == [(1, 10), (2, 11)]
+    quarantined = values(warehouse[QUARANTINE].read(), "file_name", "line_text")
+    assert quarantined == [("a/ais.csv", "\t"), ("b/ais.csv", "fast")]
+
+
+def test_a_batch_writes_only_its_own_summaries_until_the_stream_compacts_them(spark, step, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    table = warehouse[aggregates.LIVE_SUMMARIES]
+    step(aggregates.vessel_summaries, *(report(0, mmsi=VESSEL + ship) for ship in range(50)))
+    step(aggregates.vessel_summaries, report(1))
+    (patch,) = table.version().patches
+    assert spark.read.parquet(*patch.folders.values()).count() == 1
+    step(aggregates.vessel_summaries, report(2))
+    assert not table.version().patches
+    assert values(table.read(), "report_count") == [*[1] * 49, 3]
+
+
+def test_the_files_of_a_landing_are_not_seen_until_all_are_written(spark, step, warehouse, tmp_path):
+    with Feed(spark, str(tmp_path)).folder.folder_shown_when_done("landing") as landing:
+        frame(spark, [clock(DAY)]).write.parquet(landing.path)
+        step(aggregates.duplicate_alerts)
+        frame(spark, [report(0)] * 2).write.mode("append").parquet(landing.path)
+    step(aggregates.duplicate_alerts)
+    assert values(warehouse[aggregates.DUPLICATE_ALERTS].read(), "duplicate_count") == [2]
+
+
+def test_a_replay_leaves_the_shared_session_alone(hostile_spark):
+    names, seen = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"), set()
+
+    def note_settings(feed, _):
+        seen.add(tuple(session.conf.get(name) for session in (hostile_spark, feed.sparkSession) for name in names))
+        return []
+
+    replay_reports(frame(hostile_spark, [report()]), Warehouse.temporary(hostile_spark), [note_settings])
+    assert seen == {("8", "America/New_York", "3", "America/New_York")}
+
+
 def test_a_silence_is_stored_while_it_lasts_and_ended_by_the_earliest_return(step, warehouse):
     def alerts():
         return values(warehouse[silence.SILENCE_ALERTS].read(), "mmsi", "silent_since", "resumed_at")

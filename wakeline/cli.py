@@ -12,13 +12,12 @@ from wakeline.functions.geo import great_circle_km, mercator_km
 from wakeline.functions.times import parse_time
 from wakeline.operators.lookups import DEFAULT_MAX_POINTS
 from wakeline.operators.trajectories import display_positions
-from wakeline.plans import build, exports, ingest, merge, serving
+from wakeline.plans import build, exports, ingest, merge, serving, upkeep
 from wakeline.plans.models import CLEANED, MART, TRACKS, Settings
 from wakeline.plans.runs import Outcome, Run, succeeded
 from wakeline.queries.catalog import QUERIES
 from wakeline.schemas import RAW_REPORTS
 from wakeline.session import build_session
-from wakeline.sources.csv_files import stream_lines
 from wakeline.sources.database import Database
 from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
@@ -92,6 +91,16 @@ def _deliver(spark: SparkSession, args: Arguments) -> list[Outcome]:
     return merge.apply_delivery(_warehouse(spark, args), delivery, _run(args), _settings(args))
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the stored tables of an existing warehouse in this session's catalog, and print their names."""
+    print(*upkeep.publish_tables(_warehouse(spark, args)), sep="\n")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Compact and publish all tables, and print the folders that are no longer read and may be expired."""
+    print(*upkeep.compact_tables(_warehouse(spark, args)), sep="\n")
+
+
 def _export_maps(spark: SparkSession, args: Arguments) -> None:
     """Store every vessel's GeoJSON collection, playback layer, path and markers."""
     warehouse = _warehouse(spark, args)
@@ -117,13 +126,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run streaming jobs over a folder in which raw reports land as Parquet files."""
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    feed, warehouse = Feed(spark, args.folder).stream(args.max_files), _warehouse(spark, args)
+    feed, warehouse = Feed(spark, args.folder).stream(), _warehouse(spark, args)
     runner.run([writer for name in args.job or LIVE_JOBS for writer in LIVE_JOBS[name](feed, warehouse)], args.interval)
 
 
 def _stream_csv(spark: SparkSession, args: Arguments) -> None:
     """Append CSV files to the raw table as they land in a folder."""
-    runner.run(intake.ingest_csv(stream_lines(spark, args.folder), _warehouse(spark, args)), args.interval)
+    runner.run(intake.ingest_csv(args.folder, _warehouse(spark, args)), args.interval)
 
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
@@ -170,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     deliver = add("deliver", _deliver, stored, timed, ruled)
     deliver.add_argument("delivery_id")
     deliver.add_argument("path")
+    add("publish", _publish, stored)
+    add("compact", _compact, stored)
     maps = add("export-maps", _export_maps, stored)
     maps.add_argument("--max-points", type=int, default=DEFAULT_MAX_POINTS)
     maps.add_argument("--features", help="a new folder for text files with one GeoJSON feature per line")
@@ -177,12 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     add("export-database", _export_database, stored)
     stream = add("stream", _stream, stored, live)
     stream.add_argument("--job", action="append", choices=LIVE_JOBS, help="run only these jobs")
-    stream.add_argument("--max-files", type=int, help="the most files in one batch, for working off a backlog")
     add("stream-csv", _stream_csv, stored, live)
     for lookup, options in LOOKUP_OPTIONS.items():
         subparser = add(lookup.__name__.replace("_", "-"), _lookup, stored, text=lookup.__doc__)
         subparser.set_defaults(lookup=lookup)
-        subparser.add_argument("--mmsi", type=int, required=lookup is not serving.anomalies)
+        subparser.add_argument("--mmsi", type=int, required="since" not in options)
         for name, kind in options.items():
             subparser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
     query = add("query", _query)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Sequence
 
 from wakeline.plans.ingest import RAW, load_csv
+from wakeline.plans.lookup_tables import rebuild_lookups
 from wakeline.plans.models import ANOMALIES, MART, MODELS, Settings, publish_mart
 from wakeline.plans.runs import BUILT, SKIPPED, Journal, Outcome, Run, succeeded
 from wakeline.sources.warehouse import Warehouse
@@ -32,7 +33,9 @@ def build_steps(
     journal = Journal(warehouse, run)
 
     def built(name: str) -> list[Outcome]:
-        return [Outcome(name, BUILT, MODELS[name].rebuild(warehouse, run, settings).count())]
+        stored = MODELS[name].rebuild(warehouse, run, settings)
+        rebuild_lookups(warehouse, name)
+        return [Outcome(name, BUILT, stored.count())]
 
     def checked(name: str) -> list[Outcome]:
         task = f"{name}-checks"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.plans.runs import Run
 from wakeline.schemas import RAW_REPORTS
-from wakeline.sources.csv_files import list_files, parse_lines, read_lines
+from wakeline.sources.csv_files import MISSING_COLUMNS, common_folder, list_files, parse_files, read_lines
 from wakeline.sources.files import Location
 from wakeline.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ LOAD_SCHEMAS = {
 # Load reports count progress in chunks of this many rows.
 CHUNK_ROWS = 5000
 
-_RAW_COMMENT = "Position reports as they were delivered"
+RAW_COMMENT = "Position reports as they were delivered"
 
 
 def create_load_tables(warehouse: Warehouse) -> None:
@@ -35,8 +35,8 @@ def create_load_tables(warehouse: Warehouse) -> None:
 
 
 def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
-    """Parse once and write once; the two outcomes land in two folders, which become the two tables."""
-    parsed = parse_lines(lines).withColumns(
+    """Write the parsed lines once; the two outcomes land in two folders, which become the two tables."""
+    parsed = lines.withColumns(
         {
             "line_text": F.expr("nvl2(problem, line_text, NULL)"),
             "ingested_at": run.stamp(),
@@ -47,18 +47,19 @@ def _store_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
     parsed.write.partitionBy("target").parquet(folder.path)
     for name, schema in LOAD_SCHEMAS.items():
         warehouse[name].adopt((folder / f"target={name}").make_folder().path, StructType.fromDDL(schema))
-    warehouse[RAW].publish(_RAW_COMMENT)
+    warehouse[RAW].publish(RAW_COMMENT)
 
 
-def _file_counts(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
+def _file_counts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    lacking = F.when(F.col("problem").startswith(MISSING_COLUMNS), F.substring_index("problem", ":", -1))
     tagged = (
-        list_files(warehouse.spark, paths)
-        .selectExpr("file_name", "'' AS target")
-        .union(warehouse[RAW].read().selectExpr("file_name", f"'{RAW}'"))
-        .union(warehouse[QUARANTINE].read().selectExpr("file_name", f"'{QUARANTINE}'"))
+        files.selectExpr("file_name", "'' AS target", "string(NULL) AS lacking")
+        .union(warehouse[RAW].read().selectExpr("file_name", f"'{RAW}'", "NULL"))
+        .union(warehouse[QUARANTINE].read().select("file_name", F.lit(QUARANTINE), lacking))
     )
     return tagged.groupBy("file_name").agg(
-        F.lit("loaded").alias("status"),
+        F.expr("nvl2(max(lacking), 'refused', 'loaded') AS status"),
+        F.expr("max(lacking) AS missing_columns"),
         F.expr(f"count_if(target = '{RAW}') AS rows_ingested"),
         F.expr(f"count_if(target = '{QUARANTINE}') AS rows_quarantined"),
     )
@@ -67,21 +68,24 @@ def _file_counts(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
 def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None) -> DataFrame:
     """Replace the raw table by the records of CSV files or folders, and quarantine bad lines.
 
-    A missing path is skipped, and if there are no files at all the tables stay as they are. The
-    result, which is also added to the load log, has one row per file.
+    A missing path is skipped, and if there are no files at all the tables stay as they are. A file
+    that lacks a column is refused whole. The result, which is also added to the load log, has one row
+    per file, named by its path below the folder that all the paths share.
     """
     spark, run = warehouse.spark, run or Run()
     paths = list(map(str, paths))
-    present = [path for path in paths if Location(spark, path).has_content()]
-    missing = [PurePosixPath(path).name for path in paths if not Location(spark, path).exists()]
+    root, locations = common_folder(spark, paths), [Location(spark, path) for path in paths]
+    present = [location.path for location in locations if location.has_content()]
+    missing = [posixpath.relpath(location.bare_path(), root) for location in locations if not location.exists()]
     report = (
         spark.range(1, numPartitions=1)
         .select(F.explode(F.lit(missing).cast("array<string>")).alias("file_name"))
         .selectExpr("*", "'skipped' AS status", "bigint(NULL) AS rows_ingested", "bigint(NULL) AS rows_quarantined")
+        .withColumn("missing_columns", F.expr("string(NULL)"))
     )
     if present:
-        _store_lines(warehouse, read_lines(spark, present), run)
-        report = report.unionByName(_file_counts(warehouse, present))
+        _store_lines(warehouse, parse_files(read_lines(spark, present), root), run)
+        report = report.unionByName(_file_counts(warehouse, list_files(spark, present, root)))
     else:
         create_load_tables(warehouse)
     context = {
@@ -91,11 +95,11 @@ def load_csv(warehouse: Warehouse, paths: Sequence[str], run: Run | None = None)
         "target_table": F.lit(warehouse[RAW].qualified_name),
     }
     warehouse[LOAD_LOG].append(report.withColumns(context), run.run_id)
-    return warehouse[LOAD_LOG].read([run.run_id])
+    return warehouse[LOAD_LOG].read_load(run.run_id, "run_id")
 
 
 def append_delivery(warehouse: Warehouse, reports: DataFrame, delivery_id: str) -> bool:
     """Add raw reports to the raw table unless that delivery is in it already; True if they were added."""
     added = warehouse[RAW].append(reports, delivery_id)
-    warehouse[RAW].publish(_RAW_COMMENT)
+    warehouse[RAW].publish(RAW_COMMENT)
     return added

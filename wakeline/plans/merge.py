@@ -1,8 +1,8 @@
 """Bringing the stored tables up to date with a delivery, to the same result as a full rebuild.
 
 A delivery may hold new, late and re-sent reports. Each merge works out only the rows that these
-can change, rewrites only the partitions that hold them, and commits together with the delivery's
-id. Repeating a merge therefore changes nothing, and one that stopped can simply be run again.
+can change, writes just those as a patch, and commits together with the delivery's id. Repeating
+a merge therefore changes nothing, and one that stopped can simply be run again.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import slot_of, slot_start
 from wakeline.operators.anomalies import detect_anomalies
 from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_reports
-from wakeline.operators.lookups import SUMMARY_COLUMNS, newest_reports
 from wakeline.operators.skew import forget_skew, shuffle_tasks, with_skew
-from wakeline.operators.tracks import build_tracks, track_heads
+from wakeline.operators.tracks import build_tracks, track_heads, track_tails
+from wakeline.plans import lookup_tables
 from wakeline.plans.build import publish_if_sound
 from wakeline.plans.ingest import append_delivery
 from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS, Settings
 from wakeline.plans.runs import Journal, Outcome, Run
-from wakeline.schemas import REPORT_COLUMNS
 from wakeline.sources.scratch import materialize, scratch_scope
-from wakeline.sources.warehouse import Table, Warehouse, by_key
+from wakeline.sources.warehouse import Table, Warehouse
 
-SUMMARIES, ANOMALY_CHANGES = "summaries", "anomaly_changes"
+ANOMALY_CHANGES = "anomaly_changes"
 
 _SAME_REPORT = ["mmsi", "basedatetime"]
 _COPIES_AT_ONCE = 10_000
@@ -47,12 +46,10 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
     if table.includes(delivery.delivery_id):
         return
     arrived = materialize(model.stamp(clean_reports(delivery.reports, settings.strict), run), "delivery")
-    keys = materialize(arrived.select(*_SAME_REPORT).distinct(), "delivered-keys")
-    days = model.layout.partitions_of(arrived)
-    repeated, untouched = (table.read(days).join(keys, _SAME_REPORT, how) for how in ("semi", "anti"))
-    copies = materialize(forget_skew(arrived.unionByName(repeated)), "copies")
-    judged = model.stamp(reflag_reports(copies), run)
-    table.replace_partitions(judged.unionByName(untouched), days, delivery.delivery_id)
+    stored = table.read(model.layout.partitions_of(arrived))
+    repeated = materialize(stored.join(arrived.select(*_SAME_REPORT).distinct(), _SAME_REPORT, "semi"), "repeated")
+    judged = model.stamp(reflag_reports(forget_skew(arrived.unionByName(repeated))), run)
+    table.patch(judged, repeated.select(*_SAME_REPORT).distinct(), delivery.delivery_id)
 
 
 def _cleaned_with(warehouse: Warehouse, delivery: Delivery) -> Table:
@@ -61,26 +58,38 @@ def _cleaned_with(warehouse: Warehouse, delivery: Delivery) -> Table:
     return warehouse[CLEANED]
 
 
+def _tails_before(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Each changed vessel's last track rows before ``changed_from``. Only late reports need the history for that."""
+    known = materialize(warehouse[lookup_tables.POSITIONS].read().join(changes, "mmsi"), "known-vessels")
+    is_before = F.expr("position_timestamp < changed_from")
+    tails, late = known.where(is_before).select("mmsi", F.inline("tail")), known.where(~is_before).select(changes.columns)
+    if latest := late.agg(F.max("changed_from")).first()[0]:
+        history = warehouse[TRACKS].read_days(end=latest).join(late, "mmsi").where(is_before)
+        tails = tails.union(track_tails(history.select(tails.columns)))
+    return materialize(tails, "track-tails")
+
+
 def merge_tracks(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings = Settings()) -> None:
-    """Continue each delivered vessel's track from its last stored row before the earliest change."""
+    """Continue each delivered vessel's track from its last row before the earliest change, and move its position."""
     table, model = warehouse[TRACKS], MODELS[TRACKS]
+    # This does nothing, unless a job stopped between storing the tracks and their positions.
+    lookup_tables.refresh_positions(warehouse)
     if table.includes(delivery.delivery_id):
         return
     cleaned = _cleaned_with(warehouse, delivery)
     changes = materialize(
         typed_reports(delivery.reports).groupBy("mmsi").agg(F.min("base_datetime").alias("changed_from")), "changes"
     )
-    unchanged = table.read().join(changes, "mmsi").where("position_timestamp < changed_from")
-    heads = materialize(changes.join(track_heads(unchanged), "mmsi", "left"), "track-heads")
+    tails = _tails_before(warehouse, changes)
+    heads = materialize(changes.join(track_heads(tails), "mmsi", "left"), "track-heads")
     # A vessel without a head had no usable report before the change, so its track starts there.
     cuts = heads.selectExpr("mmsi", "coalesce(head.time + INTERVAL 1 MICROSECOND, changed_from) AS redo_from")
     earliest = cuts.agg(F.min("redo_from")).first()[0]
 
-    reports = with_skew(cleaned.read_days(earliest)).join(cuts, "mmsi").where("base_datetime >= redo_from")
-    days = MODELS[CLEANED].layout.partitions_of(reports)
-    redone = model.stamp(build_tracks(reports, settings.distance, heads), run)
-    kept = table.read(days).join(cuts, "mmsi", "left").where("(position_timestamp >= redo_from) IS NOT TRUE")
-    table.replace_partitions(redone.unionByName(kept.drop("redo_from")), days, delivery.delivery_id)
+    reports = with_skew(cleaned.read_days(earliest).join(cuts, "mmsi").where("base_datetime >= redo_from"))
+    redone = materialize(model.stamp(build_tracks(reports, settings.distance, heads), run), "redone-tracks")
+    table.patch(redone, cuts.toDF("mmsi", "position_timestamp"), delivery.delivery_id, onward="position_timestamp")
+    lookup_tables.replace_positions(warehouse, changes.select("mmsi"), tails.union(redone.select(tails.columns)))
 
 
 def _slots_around(reports: DataFrame, seconds: int) -> DataFrame:
@@ -121,51 +130,29 @@ def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings
     span = F.sequence(slot_start("slot", seconds).cast("date"), slot_start("slot + 1", seconds).cast("date"))
     days = model.layout.partitions_of(slots.select(F.explode(span).alias("position_timestamp")))
 
-    def within(rows: DataFrame, time: str, chosen: DataFrame, how: str = "semi") -> DataFrame:
-        return rows.withColumn("slot", slot_of(time, seconds)).join(chosen, ["mmsi", "slot"], how).drop("slot")
+    def within(rows: DataFrame, time: str, chosen: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", slot_of(time, seconds)).join(chosen, ["mmsi", "slot"], "semi").drop("slot")
 
     affected = slots.where("affected")
     events = detect_anomalies(within(with_skew(cleaned.read(days)), "base_datetime", slots), settings.rules)
     new = materialize(within(events, "position_timestamp", affected), "events")
-    old, kept = (within(table.read(days), "position_timestamp", affected, how) for how in ("semi", "anti"))
+    old = within(table.read(days), "position_timestamp", affected)
     changes = _differences(old.select(new.columns), new).withColumn("delivery_id", F.lit(delivery.delivery_id))
     warehouse[ANOMALY_CHANGES].append(changes, delivery.delivery_id)
-    table.replace_partitions(model.stamp(new, run).unionByName(kept), days, delivery.delivery_id)
+    instants = anomaly_changes(warehouse, delivery.delivery_id).select("mmsi", "position_timestamp").distinct()
+    table.patch(model.stamp(new.join(instants, instants.columns, "semi"), run), instants, delivery.delivery_id)
 
 
 def anomaly_changes(warehouse: Warehouse, delivery_id: str) -> DataFrame:
     """The events that merging a delivery ``added`` or ``retracted``, one row per copy."""
-    return warehouse[ANOMALY_CHANGES].read([delivery_id])
-
-
-def store_summaries(warehouse: Warehouse, cleaned: DataFrame) -> None:
-    """Replace the summary table. It keeps each vessel's whole newest report, to settle later ties."""
-    newest = newest_reports(cleaned).selectExpr(*REPORT_COLUMNS, "'inserted' AS outcome", "string(NULL) AS delivery_id")
-    warehouse[SUMMARIES].replace(newest, by_key("mmsi"))
-
-
-def upsert_summaries(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Let delivered reports replace the summaries that they follow in report order, and add new vessels."""
-    table = warehouse[SUMMARIES]
-    if table.includes(delivery.delivery_id):
-        return
-    arrived = materialize(newest_reports(typed_reports(delivery.reports)).select(*REPORT_COLUMNS), "summaries")
-    stored = table.read().join(arrived.select("mmsi"), "mmsi", "semi").select(*REPORT_COLUMNS)
-    shown = F.struct(*(name for name in SUMMARY_COLUMNS if name in REPORT_COLUMNS), "base_datetime")
-    outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") != shown, "updated").otherwise("unchanged")
-    changed = (
-        newest_reports(stored.union(arrived))
-        .join(stored.select("mmsi", shown.alias("before")), "mmsi", "left")
-        .select(*REPORT_COLUMNS, outcome.alias("outcome"), F.lit(delivery.delivery_id).alias("delivery_id"))
-    )
-    table.upsert(materialize(changed, "summaries"), ["mmsi"], by_key("mmsi"), delivery.delivery_id)
+    return warehouse[ANOMALY_CHANGES].read_load(delivery_id, "delivery_id")
 
 
-def summaries_after(warehouse: Warehouse, delivery_id: str) -> DataFrame:
-    """All summaries, each with the ``outcome`` that the latest delivery had for it."""
-    outcome = F.when(F.col("delivery_id") == delivery_id, F.col("outcome")).otherwise("unchanged")
-    stored = warehouse[SUMMARIES].read().withColumnRenamed("base_datetime", "last_seen")
-    return stored.select(*SUMMARY_COLUMNS, outcome.alias("outcome"))
+def merge_summaries(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Update the summaries of the delivered vessels. A warehouse without any gets them from its cleaned table."""
+    if not warehouse[lookup_tables.SUMMARIES].exists():
+        lookup_tables.rebuild_lookups(warehouse, CLEANED)
+    lookup_tables.upsert_summaries(warehouse, typed_reports(delivery.reports), delivery.delivery_id)
 
 
 def _delivery_steps(warehouse: Warehouse, delivery: Delivery, run: Run, settings: Settings) -> Iterator[Outcome]:
@@ -173,8 +160,7 @@ def _delivery_steps(warehouse: Warehouse, delivery: Delivery, run: Run, settings
     with scratch_scope(warehouse.spark):
         for merge in (merge_cleaned, merge_tracks, merge_anomalies):
             merge(warehouse, delivery, run, settings)
-        if warehouse[SUMMARIES].exists():
-            upsert_summaries(warehouse, delivery)
+        merge_summaries(warehouse, delivery)
     for model in MODELS.values():
         model.publish(warehouse)
     yield from MODELS[TRACKS].check(warehouse, settings)

@@ -23,6 +23,7 @@ from wakeline.sources.warehouse import Layout, Warehouse, by_day
 
 CLEANED, TRACKS, ANOMALIES, MART = "cleaned", "tracks", "anomalies", "mart"
 
+MART_COMMENT = "Checked anomaly events, with their evidence as JSON"
 MART_COLUMNS = "mmsi, position_timestamp, anomaly_type, to_json(details) AS details, created_at"
 
 
@@ -132,5 +133,5 @@ def publish_mart(warehouse: Warehouse) -> DataFrame:
     The view is bound to that version, so events that fail a later check never show in it.
     """
     warehouse[MART].mirror(warehouse[ANOMALIES])
-    warehouse[MART].publish("Checked anomaly events, with their evidence as JSON", MART_COLUMNS)
+    warehouse[MART].publish(MART_COMMENT, MART_COLUMNS)
     return warehouse.spark.table(warehouse[MART].qualified_name)

@@ -1,15 +1,18 @@
-"""Single lookups against a built warehouse, reading only the days that they ask about."""
+"""Single lookups against a built warehouse, reading only the row or the days that they ask about."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.times import parse_time
 from wakeline.operators import lookups
 from wakeline.operators.lookups import DEFAULT_MAX_POINTS, DEFAULT_PAGE_LIMIT, Time
 from wakeline.operators.map_layers import single_map
 from wakeline.operators.trajectories import display_positions
-from wakeline.plans.models import CLEANED, MART, TRACKS
+from wakeline.plans.lookup_tables import POSITIONS, read_summaries
+from wakeline.plans.models import CLEANED, MART
+from wakeline.schemas import POSITION_COLUMNS
 from wakeline.sources.warehouse import Table, Warehouse
 
 
@@ -19,12 +22,12 @@ def _days(table: Table, start: Time | None, end: Time | None = None) -> DataFram
 
 def summary(warehouse: Warehouse, mmsi: int) -> DataFrame:
     """The vessel's identity and dimensions; no row if it is unknown."""
-    return lookups.vessel_summary(warehouse[CLEANED].read(), mmsi)
+    return lookups.narrow(read_summaries(warehouse), mmsi).select(*lookups.SUMMARY_COLUMNS)
 
 
 def position(warehouse: Warehouse, mmsi: int) -> DataFrame:
     """The vessel's latest track position; no row if it has none."""
-    return lookups.latest_position(warehouse[TRACKS].read(), mmsi)
+    return lookups.narrow(warehouse[POSITIONS].read(), mmsi).select("mmsi", *POSITION_COLUMNS)
 
 
 def trajectory(
@@ -45,10 +48,16 @@ def anomalies(
     limit: int = DEFAULT_PAGE_LIMIT,
     page: int = 1,
 ) -> DataFrame:
-    """One page of the published anomalies, newest first."""
-    return lookups.anomaly_page(_days(warehouse[MART], since), mmsi, since, limit, page)
+    """One row with a page of the published anomalies as ``data``, newest first, and its figures, even if empty."""
+    events = _days(warehouse[MART], since)
+    shown = ("mmsi", "position_timestamp", "anomaly_type", "details", "created_at")
+    listed = lookups.events_of_page(events, mmsi, since, limit, page)
+    data = F.sort_array(F.collect_list(F.struct("place", F.struct(*shown).alias("event"))))["event"]
+    total = lookups.count_anomalies(events, mmsi, since)
+    figures = {"limit": F.lit(limit), "page": F.lit(page), "total": total.scalar()}
+    return listed.agg(data.alias("data"), F.count("*").alias("count")).withColumns(figures)
 
 
 def anomaly_total(warehouse: Warehouse, mmsi: int | None = None, since: Time | None = None) -> DataFrame:
-    """The number of published anomalies that match, which an empty page cannot tell."""
+    """The number of published anomalies that match."""
     return lookups.count_anomalies(_days(warehouse[MART], since), mmsi, since)

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from wakeline.operators.anomalies import COG_JUMP, EVENT_COLUMNS, HIGH_SPEED, count_by_type, flatten_details
 from wakeline.operators.monitoring import track_coverage
 from wakeline.operators.tracks import CLASS_COLUMNS, RUNNING_COLUMNS
-from wakeline.plans import build, merge
+from wakeline.plans import build, lookup_tables, merge, upkeep
 from wakeline.plans.ingest import RAW, append_delivery
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, TRACKS, Settings
 from wakeline.plans.runs import FAILED, Journal, Outcome, Run
 from wakeline.queries import inputs
-from wakeline.schemas import REPORT_COLUMNS
+from wakeline.schemas import POSITION_COLUMNS, REPORT_COLUMNS
 from wakeline.sources.dataset import read_table, table_path
 from wakeline.sources.warehouse import Warehouse
 
+# Per table: its time column, its audit stamp, and what marks a row as needing attention.
+_TIMES = {RAW: "ingested_at", CLEANED: "base_datetime"} | dict.fromkeys((TRACKS, ANOMALIES, MART), "position_timestamp")
+_STAMPS = {CLEANED: "processed_at", TRACKS: "track_processed_at", ANOMALIES: "created_at", MART: "created_at"}
+_MARKS = {RAW: "false", CLEANED: "flag_reason IS NOT NULL", TRACKS: "has_potential_anomaly", ANOMALIES: "true"}
+
 
 def _with_raw_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -32,7 +37,7 @@ def _next_delivery(spark: SparkSession, data_dir: str) -> merge.Delivery:
 
 def _describe(warehouse: Warehouse, model: str) -> DataFrame:
     """What a reader of the model sees now. Later writes go to other files and do not change it."""
-    time = "base_datetime" if model == CLEANED else "position_timestamp"
+    time = _TIMES[model]
     return warehouse[model].read().agg(
         F.lit(model).alias("model"),
         F.count("*").alias("row_count"),
@@ -134,6 +139,74 @@ def merge_anomalies(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def upsert_vessel_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The vessel summaries after upserting the next delivery, each marked inserted, updated or unchanged."""
     warehouse, delivery = warehouse or Warehouse.temporary(spark), _next_delivery(spark, data_dir)
-    merge.store_summaries(warehouse, inputs.reports(spark, data_dir))
-    merge.upsert_summaries(warehouse, delivery)
-    return merge.summaries_after(warehouse, delivery.delivery_id)
+    lookup_tables.store_summaries(warehouse, inputs.reports(spark, data_dir))
+    merge.merge_summaries(warehouse, delivery)
+    return lookup_tables.summaries_after(warehouse, delivery.delivery_id)
+
+
+def refresh_lookup_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every vessel's stored summary and latest position after the next delivery, and how that position moved."""
+    warehouse = _with_raw_table(spark, data_dir, warehouse)
+    build.build_models(warehouse)
+    before = warehouse[lookup_tables.POSITIONS].read().selectExpr("mmsi", "position_timestamp AS before")
+    merge.apply_delivery(warehouse, _next_delivery(spark, data_dir))
+    change = """
+        CASE WHEN position_timestamp <=> before THEN 'same' WHEN before IS NULL THEN 'added'
+             WHEN position_timestamp IS NULL THEN 'removed' WHEN position_timestamp > before THEN 'later'
+             ELSE 'earlier' END AS position_change
+    """
+    return (
+        lookup_tables.read_summaries(warehouse)
+        .select("mmsi", "vessel_name", "imo", "call_sign", "last_seen")
+        .join(warehouse[lookup_tables.POSITIONS].read().select("mmsi", *POSITION_COLUMNS), "mmsi", "left")
+        .join(before, "mmsi", "left")
+        .selectExpr("* EXCEPT (before)", change)
+    )
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build, merge the next delivery and compact; then what each table shows, beside what its files still hold.
+
+    ``marked_rows`` are flagged reports, suspect legs or events, and ``running_km`` sums the tracks' running totals.
+    """
+    warehouse = _with_raw_table(spark, data_dir, warehouse)
+    build.build_models(warehouse)
+    merge.apply_delivery(warehouse, _next_delivery(spark, data_dir))
+    upkeep.compact_tables(warehouse)
+
+    def measured(model: str) -> DataFrame:
+        shown = warehouse[model].read().agg(
+            F.lit(model).alias("model"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("mmsi").alias("vessel_count"),
+            F.max(_TIMES[model]).alias("last_time"),
+            F.count_if(F.expr(_MARKS[model])).alias("marked_rows"),
+            F.expr("sum(cumulative_distance_km)" if model == TRACKS else "double(NULL)").alias("running_km"),
+        )
+        storage = upkeep.measure_storage(warehouse[model]).select(F.struct("*")).scalar()
+        return shown.withColumn("storage", storage).selectExpr("* EXCEPT (storage)", "storage.*")
+
+    return reduce(DataFrame.union, map(measured, _MARKS))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per model and day, what a reader finds by name who has published a built warehouse from its location."""
+    warehouse = _with_raw_table(spark, data_dir, warehouse)
+    build.build_models(warehouse, Run("2024-03-15T05:00:00Z"))
+    reopened = Warehouse(spark, warehouse.location.path, f"{warehouse.namespace}_reader")
+    for _ in range(2):
+        upkeep.publish_tables(reopened)
+
+    def by_day(model: str) -> DataFrame:
+        day = F.col(_TIMES[model]).cast("date").alias("data_date")
+        return (
+            spark.table(reopened[model].qualified_name)
+            .groupBy(F.lit(model).alias("model"), day)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("mmsi").alias("vessel_count"),
+                F.max(_STAMPS[model]).alias("built_at"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(by_day, _STAMPS))

@@ -1,13 +1,20 @@
-"""Headed CSV files of position reports, read in batch or as a stream."""
+"""Headed CSV files of position reports, read in batch or as a stream.
+
+Files are read as plain lines, since a line that cannot be loaded is kept as it came. Each file's own
+header says where its columns are.
+"""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.schemas import RAW_COLUMNS, RAW_TYPES, REPORT_FIELDS
+from wakeline.sources.files import Location
+from wakeline.sources.scratch import materialize
 
 # Spellings of "no value" that spreadsheets and data frame libraries write into CSV fields.
 MISSING_VALUE_TOKENS = (
@@ -35,6 +42,9 @@ MISSING_VALUE_TOKENS = (
 HEADER = ",".join(REPORT_FIELDS)
 LINES_PER_PIECE = 50_000
 
+# The problem of every line of a refused file, followed by the names of the columns.
+MISSING_COLUMNS = "missing_columns:"
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_COLUMNS) - 1}}}+\z"
@@ -42,47 +52,106 @@ _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_COLUMNS) - 1}}}+\z"
 # A cast alone would also take "Infinity", "1d" and hexadecimal for numbers.
 _NOT_IN_A_NUMBER = "[^0-9.eE+ -]"
 
-# The reader drops each file's header and blank lines but leaves the others in one piece, since a
-# quarantined line is kept as it came. Naming that one column after the header makes Spark warn of
-# files with another. A line that happens to hold the unused separator lands in `whole`.
-_LINE_SCHEMA = f"`{HEADER}` string, whole string"
-_LINE_OPTIONS = {
-    "header": True,
-    "sep": "\x1f",
-    "quote": "",
-    "columnNameOfCorruptRecord": "whole",
-    "recursiveFileLookup": True,
-}
+
+def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The innermost folder that holds all the given files and is, or holds, all the given folders."""
+    locations = (Location(spark, path) for path in paths)
+    folders = [at.bare_path() if at.is_folder() else posixpath.dirname(at.bare_path()) for at in locations]
+    return posixpath.commonpath(folders or ["/"])
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of each record in the given files or folders."""
-    return _named_lines(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).csv(list(paths)))
+    """The ``file_path`` and ``line_text`` of each line in the given files or folders, for :func:`parse_files`."""
+    return _placed_lines(spark.read.text(list(paths), recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_lines`, for the files that land in a folder."""
-    return _named_lines(spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).csv(folder))
+    """As :func:`read_lines`, for the files that land in a folder. A batch always holds whole files."""
+    return _placed_lines(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name`` of each file under the paths, including those that hold only a header."""
+def list_files(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """The ``file_name`` below ``root`` of each file under the paths, including those that hold only a header."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.select(_file_name()).distinct()
+    return files.select("_metadata.file_path").select(_file_name(root)).distinct()
 
 
-def _named_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(_file_name(), F.coalesce("whole", HEADER).alias("line_text"))
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    placed = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    return placed.where("trim(line_text) != ''")
 
 
-def _file_name() -> Column:
-    """The name of the file being read, or of the file that :func:`restore_files` made it a piece of."""
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+def _file_name(root: str) -> Column:
+    """A ``file_path`` below ``root``, or the name of the file that :func:`restore_files` made it a piece of."""
+    folder = "substring_index(substring_index(file_path, '/', -2), '/', 1)"
     of_piece = f"replace(substring({folder}, instr({folder}, '-') + 1), '~', '%')"
-    of_file = "replace(_metadata.file_name, '+', '%2B')"
+    above = f"^[^/]*(//[^/]*)?(/[^/]+){{{root.rstrip('/').count('/')}}}/"
+    of_file = f"replace(regexp_replace(file_path, '{above}', ''), '+', '%2B')"
     return F.expr(f"url_decode(if(startswith({folder}, 'piece='), {of_piece}, {of_file})) AS file_name")
 
 
+def _raw_fields(line: str) -> Column:
+    """The fields of a well-quoted line, each as it is spelled there."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+
+
+def _file_layouts(lines: DataFrame, root: str) -> DataFrame:
+    """Per file: its ``header``, how many ``repeats`` of that follow, and the ``places`` of the report fields in it.
+
+    ``places`` is null for the usual order. A file that lacks a field has a ``refusal``.
+    """
+    maybe_header = F.when(F.col("line_text").contains("TransceiverClass"), F.col("line_text"))
+    place = F.struct("file_block_start", F.monotonically_increasing_id())
+    names = F.transform(_raw_fields("header"), lambda name: F.btrim(name, F.lit('"')))
+    lacking = F.array_join(F.array_except(F.lit(list(REPORT_FIELDS)), "names"), ",")
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in REPORT_FIELDS))
+    return (
+        lines.withColumn("place", place)
+        .groupBy("file_path", maybe_header.alias("text"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        .groupBy("file_path")
+        .agg(F.expr("min_by(coalesce(text, ''), place) AS header"), F.expr("min_by(copies, place) - 1 AS repeats"))
+        .withColumn("names", names)
+        .select(
+            "file_path",
+            _file_name(root),
+            "header",
+            "repeats",
+            F.when(F.col("names") != F.lit(list(REPORT_FIELDS)), places).alias("places"),
+            F.size("names").alias("width"),
+            F.when(lacking != "", F.concat(F.lit(MISSING_COLUMNS), lacking)).alias("refusal"),
+        )
+    )
+
+
+def parse_files(lines: DataFrame, root: str) -> DataFrame:
+    """:func:`parse_lines` for whole files, with their ``file_name`` below the folder ``root``.
+
+    Columns are matched by their exact names in each file's first line, and unknown ones are ignored. Every
+    line of a file that lacks a report field gets that as its problem. Only headers and lines of nothing but
+    spaces are left out. The lines are read twice, and never shuffled unless there are very many files.
+    """
+    layouts = materialize(_file_layouts(lines, root), "csv-layouts")
+    repeats = F.expr("explode(sequence(1, repeats))")
+    repeated_headers = layouts.where("repeats > 0 AND refusal IS NULL").withColumn("repeats", repeats)
+    records = (
+        lines.join(layouts, "file_path")
+        .where("line_text != header OR refusal IS NOT NULL")
+        .select(*layouts.columns, "line_text")
+        .union(repeated_headers.withColumn("line_text", F.col("header")))
+    )
+    needs_sorting = F.expr("places IS NOT NULL AND refusal IS NULL") & F.col("line_text").rlike(_WELL_QUOTED)
+    in_usual_order = "array_join(transform(places, place -> get(spelled, place)), ',', '')"
+    records = records.withColumn("spelled", F.when(needs_sorting, _raw_fields("line_text"))).selectExpr(
+        "file_name",
+        "line_text",
+        f"nvl2(spelled, {in_usual_order}, line_text) AS record",
+        "coalesce(refusal, if(size(spelled) > width, 'too_many_fields', NULL)) AS misfit",
+    )
+    parsed = parse_lines(records, "record")
+    return parsed.withColumn("problem", F.coalesce("misfit", "problem")).drop("record", "misfit")
+
+
 def null_if_missing(field: str) -> Column:
     """The text unchanged, or null if it is exactly a missing-value token."""
     return F.expr(f"if({field} IN {MISSING_VALUE_TOKENS}, NULL, {field})")
@@ -97,12 +166,12 @@ def _number(name: str) -> Column:
     return F.expr(value).alias(name)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the raw report fields of each ``line_text``, and the ``problem`` if it cannot be loaded.
+def parse_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    """Add the raw report fields of each ``text`` in the usual order, and the ``problem`` if it cannot be loaded.
 
     Short lines are padded with nulls. Values are not range-checked here.
     """
-    line = F.col("line_text")
+    line = F.col(text)
     as_text = ", ".join(f"{name} string" for name in RAW_COLUMNS)
     numeric = [name for name, data_type in RAW_TYPES.items() if data_type != "string"]
     not_cast = F.expr(" OR ".join(f"{name} IS NOT NULL AND numbers.{name} IS NULL" for name in numeric))

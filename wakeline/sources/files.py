@@ -27,6 +27,11 @@ class Location:
         system, path = self._resolve()
         return Location(self.spark, system.makeQualified(path).toString())
 
+    def bare_path(self) -> str:
+        """The absolute path without scheme and host."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().getPath()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -44,24 +49,45 @@ class Location:
         """Whether this is a file, or a folder with something in it, that Spark would read."""
         return any(self._visible_names())
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> Location:
         system, path = self._resolve()
         system.mkdirs(path)
         return self
 
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """A uniquely named place in this folder, which does not exist yet."""
+        return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[Location]:
         """Make a new, uniquely named folder in this one, and remove that folder after the block."""
-        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
+        folder = self.new_folder(prefix)
         try:
-            yield folder
+            yield folder.make_folder()
         finally:
-            system, path = folder._resolve()
-            system.delete(path, True)
+            folder.remove()
+
+    @contextmanager
+    def folder_shown_when_done(self, prefix: str) -> Iterator[Location]:
+        """A place for a new folder in this one, which Spark's readers overlook until the block has ended."""
+        folder = self.new_folder(f"_{prefix}")
+        yield folder
+        system, draft = folder._resolve()
+        if not system.rename(draft, (self / draft.getName()[1:])._resolve()[1]):
+            raise OSError(f"Could not complete {folder.path}")
 
     def folder_until_exit(self, prefix: str) -> Location:
         """Make a new, uniquely named folder in this one. It is removed when Spark shuts down."""
-        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
+        folder = self.new_folder(prefix).make_folder()
         system, path = folder._resolve()
         system.deleteOnExit(path)
         return folder
@@ -85,3 +111,14 @@ class Location:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path)
+
+
+class OwnFolder(Location):
+    """A folder that this run has named and filled itself. No other kind is ever removed."""
+
+    def parts(self) -> list[OwnFolder]:
+        return [OwnFolder(self.spark, (self / name).path) for name in self.names()]
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)

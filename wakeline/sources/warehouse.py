@@ -3,32 +3,59 @@
 Overwriting a Parquet folder in place destroys the old table before the new one is complete.
 Here every write goes to a new folder, and a small version file then says which folders make up
 the table. A job that stops before that leaves the previous table as it was, and readers never
-see a mixture. Nothing is deleted; :meth:`Table.unused_folders` lists what can be expired.
-One job at a time may write to a table.
+see a mixture. One job at a time may write to a table.
+
+Changing a few rows writes only those, as a *patch*, beside the keys of the rows they supersede.
+Reads leave the superseded rows out by an anti join, until :meth:`Table.compact` folds the patches in.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wakeline.sources.files import Location
+from wakeline.sources.files import Location, OwnFolder
 from wakeline.sources.scratch import scratch_path
 
+# Loads below this size are combined by compaction.
+SMALL_LOAD_BYTES = 256 << 20
+
 _BASE = "(base)"
+_BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
+
+
+def batch_label(batch_id: int) -> str:
+    """The label of a stream's batch. Batches come in order, so a table need only remember its last."""
+    return f"(batch {batch_id})"
+
+
+def _implies(known: str, label: str) -> bool:
+    last, asked = _BATCH_LABEL.fullmatch(known), _BATCH_LABEL.fullmatch(label)
+    return int(asked[1]) <= int(last[1]) if last and asked else known == label
+
+
+def _new_id() -> str:
+    return uuid4().hex[:12]
+
+
+def _schema_text(schema: StructType) -> str:
+    # Column metadata describes one DataFrame, such as its heavy keys, and would go stale here.
+    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().json()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per value of ``expression``, named ``column``, with files sorted by ``sort_by``."""
+    """One folder per value of ``expression``, named ``column``, whose files hold separate ranges of ``sort_by``."""
 
     column: str
     expression: str
@@ -40,7 +67,7 @@ class Layout:
 
 
 def by_day(time_column: str, lookup_columns: Sequence[str] = ("mmsi",)) -> Layout:
-    """A time range reads only its days' folders, and a vessel only its own pages of their files."""
+    """A time range reads only its days' folders, and a vessel only the files whose range it lies in."""
     return Layout("utc_date", f"date({time_column})", (*lookup_columns, time_column))
 
 
@@ -49,20 +76,57 @@ def by_key(key: str, shards: int = 8) -> Layout:
     return Layout("shard", f"pmod(xxhash64({key}), {shards})", (key,))
 
 
+@dataclass(frozen=True)
+class Patch:
+    """New rows by partition, and a table of keys. A ``stored`` row from before is out if it matches a ``gone`` key."""
+
+    folders: Mapping[str, str]
+    keys_folder: str
+    keys_schema: str
+    matches: str
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by partition or load, and the labelled changes it includes."""
+    """One state of a table: its folders by partition or load, its patches, and the labelled changes it includes.
+
+    ``version_id`` names the content, so it stays the same when compaction only moves the rows.
+    """
 
-    number: int
-    version_id: str
     schema: str
-    layout: Layout | None
-    folders: Mapping[str, str]
-    labels: Sequence[str]
+    layout: Layout | None = None
+    folders: Mapping[str, str] = field(default_factory=dict)
+    labels: Sequence[str] = ()
+    patches: Sequence[Patch] = ()
+    version_id: str = field(default_factory=_new_id)
+    number: int = 0
+
+    @classmethod
+    def parse(cls, text: str) -> Version:
+        fields = json.loads(text)
+        patches = [Patch(**patch) for patch in fields.get("patches", ())]
+        return cls(**fields | {"layout": fields["layout"] and Layout(**fields["layout"]), "patches": patches})
 
     def struct(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
+    def includes(self, label: str) -> bool:
+        return any(_implies(known, label) for known in self.labels)
+
+    def changed(self, label: str | None, **changes) -> Version:
+        labels = [*(known for known in self.labels if not _implies(label, known)), label] if label else self.labels
+        return replace(self, labels=labels, version_id=_new_id(), **changes)
+
+    def generations(self) -> list[Mapping[str, str]]:
+        """The folders of rows: first those from before all patches, then those of each patch."""
+        return [self.folders, *(patch.folders for patch in self.patches)]
+
+    def row_folders(self) -> list[str]:
+        return [folder for folders in self.generations() for folder in folders.values()]
+
+    def is_superseded(self) -> str:
+        return f"gone.generation > stored.generation AND {self.patches[0].matches}"
+
 
 class Table:
     """A named table of a warehouse. Every call looks up its latest version."""
@@ -85,8 +149,7 @@ class Table:
         if beyond == 1:
             return None
         absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._version_file(n).exists())
-        fields = json.loads(self._version_file(absent - 1).read_text())
-        return Version(**{**fields, "layout": fields["layout"] and Layout(**fields["layout"])})
+        return Version.parse(self._version_file(absent - 1).read_text())
 
     def version(self) -> Version:
         """As :meth:`current`, for a table that must exist."""
@@ -101,138 +164,192 @@ class Table:
     def includes(self, label: str) -> bool:
         """Whether the change with this label is part of the table."""
         version = self.current()
-        return version is not None and label in version.labels
+        return version is not None and version.includes(label)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the named partitions or appended loads."""
-        version = self.version()
-        names = version.folders.keys() if parts is None else version.folders.keys() & set(parts)
-        return self.spark.read.schema(version.struct()).parquet(*(version.folders[name] for name in sorted(names)))
+        return self._rows(self.version(), parts, "anti")
+
+    def read_load(self, label: str, column: str) -> DataFrame:
+        """One load of a table whose rows carry their load's label in ``column``, also after compaction."""
+        return self.read([label] if label in self.version().folders else None).where(F.col(column) == label)
 
     def read_days(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Of a table laid out :func:`by_day`, the days from that of ``start`` to that of ``end``."""
         first, last = (bound and bound.isoformat()[:10] for bound in (start, end))
-        return self.read([day for day in self.version().folders if (first or day) <= day <= (last or day)])
+        days = {day for folders in self.version().generations() for day in folders}
+        return self.read([day for day in days if (first or day) <= day <= (last or day)])
 
     def create(self, schema: StructType) -> None:
         """Make the first version of the table, without rows."""
-        self._commit(None, schema, None, {}, [])
+        self._commit(None, Version(_schema_text(schema)))
 
     def replace(self, rows: DataFrame, layout: Layout | None = None, labels: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. ``labels`` name the changes that they already include."""
         previous = self.current()
         folders = self._write(rows, layout) if layout else {_BASE: self._write_whole(rows)}
-        self._commit(previous, rows.schema, layout, folders, labels)
+        self._commit(previous, Version(_schema_text(rows.schema), layout, folders, labels))
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add a load in the table's schema, exactly once: a label it already includes adds nothing and gives False."""
         previous = self.current()
-        folders, labels = (previous.folders, previous.labels) if previous else ({}, [])
-        if label in labels:
+        version = previous or Version(_schema_text(rows.schema))
+        if version.includes(label):
             return False
-        if previous and previous.layout:
-            raise ValueError(f"{self.qualified_name} is partitioned; replace its partitions instead of appending")
-        if label in folders:
+        if version.layout:
+            raise ValueError(f"{self.qualified_name} is partitioned; patch it instead of appending")
+        if label in version.folders:
             raise ValueError(f"The label {label!r} is reserved")
-        if previous:
-            rows = rows.to(previous.struct())
-        self._commit(previous, rows.schema, None, {**folders, label: self._write_whole(rows)}, [*labels, label])
+        folder = self._write_whole(rows.to(version.struct()))
+        self._commit(previous, version.changed(label, folders={**version.folders, label: folder}))
         return True
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
-        """Make ``rows`` the whole content of the named partitions, and leave the others' files alone."""
+    def patch(self, rows: DataFrame, superseded: DataFrame, label: str | None = None, onward: str = "") -> None:
+        """Add ``rows`` to a table with a layout, in place of those that have one of the ``superseded`` keys.
+
+        Keys are never null and have the same columns in every patch. The column named as ``onward``
+        matches its own value and all greater ones. No stored file is read or rewritten.
+        """
         previous = self.version()
-        written = self._write(rows, previous.layout)
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
-        kept = {name: folder for name, folder in previous.folders.items() if name not in partitions}
-        labels = [*previous.labels, label] if label else previous.labels
-        self._commit(previous, rows.schema, previous.layout, kept | written, labels)
+        matches = " AND ".join(f"stored.{key} {'>=' if key == onward else '='} gone.{key}" for key in superseded.columns)
+        if not previous.layout or any(patch.matches != matches for patch in previous.patches):
+            raise ValueError(f"{self.qualified_name} needs a layout, and patches that all have the same keys")
+        folders = self._write(rows.to(previous.struct()), previous.layout)
+        patch = Patch(folders, self._write_whole(superseded, "keys"), superseded.schema.toNullable().toDDL(), matches)
+        self._commit(previous, previous.changed(label, patches=[*previous.patches, patch]))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], layout: Layout, label: str | None = None) -> None:
-        """Insert or overwrite rows by their never-null ``keys``, which must decide their partition."""
-        if not self.exists():
+        """Insert or overwrite rows by their never-null ``keys``."""
+        if self.exists():
+            self.patch(rows, rows.select(*keys), label)
+        else:
             self.replace(rows, layout, [label] if label else [])
+
+    def compact(self, min_pieces: int = 1) -> None:
+        """Fold in the patches, or combine the small loads, if that does away with at least ``min_pieces`` of them.
+
+        Only the partitions that patches have touched are rewritten. Readers see the same rows, and labels stay.
+        """
+        previous = self.version()
+        if previous.layout and len(previous.patches) >= min_pieces:
+            thinned = previous.layout.partitions_of(self._rows(previous, None, "semi"))
+            parts = {*thinned, *(name for patch in previous.patches for name in patch.folders)}
+            written = self._write(self.read(parts), previous.layout)
+        elif not previous.layout and len(parts := self._small_loads(previous, min_pieces)) > min_pieces:
+            written = {f"(loads {_new_id()})": self._write_whole(self.read(parts).hint("rebalance"))}
+        else:
             return
-        touched = self.version().layout.partitions_of(rows)
-        if touched or label:
-            others = self.read(touched).join(rows, list(keys), "left_anti")
-            self.replace_partitions(rows.unionByName(others), touched, label)
+        kept = {name: folder for name, folder in previous.folders.items() if name not in parts}
+        self._commit(previous, replace(previous, folders=kept | written, patches=[]))
 
     def adopt(self, folder: str, schema: StructType) -> None:
         """Replace the table by Parquet data that is already written, without copying it."""
-        self._commit(self.current(), schema, None, {_BASE: Location(self.spark, folder).absolute().path}, [])
+        folders = {_BASE: Location(self.spark, folder).absolute().path}
+        self._commit(self.current(), Version(_schema_text(schema), folders=folders))
 
     def mirror(self, source: Table) -> None:
         """Replace the table by the present content of another, without copying it."""
-        version = source.version()
-        self._commit(self.current(), version.struct(), version.layout, version.folders, version.labels)
+        self._commit(self.current(), source.version())
 
     def publish(self, comment: str = "", columns: str = "*", analyze: bool = False) -> None:
         """Show the present content to SQL users as the view :attr:`qualified_name`.
 
-        Each version gets its own external catalog table, so switching the view is a single step.
+        Each version gets its own external catalog table, so switching the view is a single step. That of
+        the version before stays too, for queries that have just been planned against it.
         """
-        version, sql = self.version(), self.spark.sql
-        table, layout = self.catalog_table(), version.layout
-        fields = version.struct().toDDL()
-        column = layout.column if layout else "load_id"
+        version, table = self.version(), self.catalog_table()
         self.warehouse.create_namespace()
-        sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({fields}, {column} string) USING parquet PARTITIONED BY ({column})"
-            f" LOCATION {_quoted(self.location.path)} COMMENT {_quoted(comment)}"
-        )
-        partitions = (f"PARTITION ({column} = {_quoted(n)}) LOCATION {_quoted(f)}" for n, f in version.folders.items())
-        if version.folders:
-            sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        part = version.layout.column if version.layout else "load_id"
+        self._register(table, version.struct().toDDL(), part, version.generations(), comment)
         if analyze:
-            sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-        sql(f"CREATE OR REPLACE VIEW {self.qualified_name} COMMENT {_quoted(comment)} AS SELECT {columns} FROM {table}")
+            self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+        rows = f"SELECT * EXCEPT (generation) FROM {table} stored"
+        if version.patches:
+            keys = [{}, *({_BASE: patch.keys_folder} for patch in version.patches)]
+            self._register(f"{table}_gone", version.patches[0].keys_schema, part, keys, "Keys of superseded rows")
+            rows += f" ANTI JOIN {table}_gone gone ON {version.is_superseded()}"
+        view = f"{self.qualified_name} COMMENT {_quoted(comment)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({rows})")
+        self.drop_catalog_tables(keep_versions=2)
 
     def catalog_table(self) -> str:
         """The external table behind the view once the present version is published."""
-        return f"{self.qualified_name}_{self.version().version_id}"
-
-    def new_folder(self) -> str:
-        """An unused path for data that this table will :meth:`adopt`."""
-        return (self.location / "data" / uuid4().hex[:12]).path
+        version = self.version()
+        return f"{self.qualified_name}_v{version.number}_{version.version_id}"
+
+    def drop_catalog_tables(self, keep_versions: int) -> None:
+        """Drop the external tables of all but the last versions published. That removes no file."""
+        entries = self.spark.sql(f"SHOW TABLES IN {self.warehouse.namespace} LIKE '{self.name}_v*'").collect()
+        names = (re.fullmatch(rf"{self.name}_v(\d+)_[0-9a-f]{{12}}(_gone)?", entry.tableName) for entry in entries)
+        numbers = {name[0]: int(name[1]) for name in names if name}
+        published = sorted({number for number in numbers.values() if number <= self.version().number})
+        for name, number in numbers.items():
+            if number in published[:-keep_versions]:
+                self.spark.sql(f"DROP TABLE {self.warehouse.namespace}.{name}")
+
+    def new_folder(self, content: str = "rows") -> str:
+        """An unused path for data that this table will take in."""
+        self.warehouse.own_folders.append(folder := (self.location / "data").new_folder(content))
+        return folder.path
 
     def unused_folders(self) -> list[str]:
-        """This table's superseded and unfinished writes, which no table of the warehouse reads now."""
-        versions = (self.warehouse[name].current() for name in self.warehouse.location.names())
-        in_use = [folder for version in versions if version for folder in version.folders.values()]
-        written = ((self.location / "data" / name).path for name in (self.location / "data").names())
-        return [folder for folder in written if not any(used.startswith(folder) for used in in_use)]
+        """This table's superseded and unfinished writes, or their partitions, which no table reads now."""
+        versions = [table.version() for table in self.warehouse.tables()]
+        in_use = {folder for version in versions for folder in version.row_folders()}
+        in_use |= {patch.keys_folder for version in versions for patch in version.patches}
+        partly_used, folders = {folder.rpartition("/")[0] for folder in in_use}, []
+        for write in (self.location / "data" / name for name in (self.location / "data").names()):
+            folders += [write / name for name in write.names()] if write.path in partly_used else [write]
+        return [folder.path for folder in folders if folder.path not in in_use]
+
+    def _rows(self, version: Version, parts: Collection[str] | None, against_superseded: str) -> DataFrame:
+        def generation(number: int, schema: StructType | str, folders: list[str]) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*folders).withColumn("generation", F.lit(number))
+
+        wanted = [[at[name] for name in sorted(at) if parts is None or name in parts] for at in version.generations()]
+        if not version.patches:
+            return self.spark.read.schema(version.struct()).parquet(*wanted[0])
+        stored = (generation(number, version.struct(), folders) for number, folders in enumerate(wanted))
+        gone = (generation(n, patch.keys_schema, [patch.keys_folder]) for n, patch in enumerate(version.patches, 1))
+        stored, gone = reduce(DataFrame.union, stored).alias("stored"), reduce(DataFrame.union, gone).alias("gone")
+        return stored.join(gone, F.expr(version.is_superseded()), against_superseded).drop("generation")
+
+    def _small_loads(self, version: Version, min_pieces: int) -> list[str]:
+        loads = version.folders if len(version.folders) > min_pieces else {}
+        return [name for name, folder in loads.items() if Location(self.spark, folder).size() < SMALL_LOAD_BYTES]
+
+    def _register(self, table: str, fields: str, part: str, generations: Sequence[Mapping], comment: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({fields}, {part} string, generation int) USING parquet"
+            f" PARTITIONED BY ({part}, generation) LOCATION {_quoted(self.location.path)} COMMENT {_quoted(comment)}"
+        )
+        partitions = " ".join(
+            f"PARTITION ({part} = {_quoted(name)}, generation = {number}) LOCATION {_quoted(folder)}"
+            for number, folders in enumerate(generations)
+            for name, folder in folders.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _write_whole(self, rows: DataFrame) -> str:
-        folder = self.new_folder()
+    def _write_whole(self, rows: DataFrame, content: str = "rows") -> str:
+        folder = self.new_folder(content)
         rows.write.parquet(folder)
         return folder
 
     def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
-        # Rebalancing merges small partitions and splits large ones, so a busy day is many tasks.
-        folder = Location(self.spark, self.new_folder())
-        placed = rows.withColumn(layout.column, F.expr(f"string({layout.expression})"))
-        ordered = placed.hint("rebalance", layout.column).sortWithinPartitions(layout.column, *layout.sort_by)
+        # Ranges merge small partitions and split busy ones. The task a row came from splits even a flood of copies.
+        folder, order = Location(self.spark, self.new_folder()), (layout.column, *layout.sort_by)
+        placed = rows.selectExpr("*", f"string({layout.expression}) AS {layout.column}", "spark_partition_id() _origin")
+        ordered = placed.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
         ordered.write.partitionBy(layout.column).parquet(folder.path)
         return {name.partition("=")[2]: (folder / name).path for name in folder.names()}
 
-    def _commit(
-        self,
-        previous: Version | None,
-        schema: StructType,
-        layout: Layout | None,
-        folders: Mapping[str, str],
-        labels: Sequence[str],
-    ) -> None:
-        # Column metadata describes one DataFrame, such as its heavy keys, and would go stale here.
-        plain = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
+    def _commit(self, previous: Version | None, version: Version) -> None:
         number = previous.number + 1 if previous else 1
-        version = Version(number, uuid4().hex[:12], plain.json(), layout, folders, labels)
-        self._version_file(number).create_text(json.dumps(asdict(version)))
+        self._version_file(number).create_text(json.dumps(asdict(replace(version, number=number))))
 
 
 class Warehouse:
@@ -244,6 +361,7 @@ class Warehouse:
         self.spark = spark
         self.location = Location(spark, folder).absolute()
         self.namespace = namespace
+        self.own_folders: list[OwnFolder] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -256,6 +374,22 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self, name)
 
+    def tables(self) -> list[Table]:
+        return [table for table in map(self.__getitem__, self.location.names()) if table.exists()]
+
+    def dispose(self) -> list[str]:
+        """Remove the unused folders that were written through this object, and list all the other unused ones.
+
+        Folders from earlier runs may still have readers that this run cannot know of. They are left to
+        the storage's own expiry.
+        """
+        unused = {folder for table in self.tables() for folder in table.unused_folders()}
+        for folder in (part for write in self.own_folders for part in (*write.parts(), write)):
+            if folder.path in unused:
+                folder.remove()
+                unused.remove(folder.path)
+        return sorted(unused)
+
     def create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location.path)}")
 

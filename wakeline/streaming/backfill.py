@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import shuffle_tasks
-from wakeline.sources.csv_files import restore_files, stream_lines
+from wakeline.sources.csv_files import restore_files
 from wakeline.sources.warehouse import Warehouse
 from wakeline.streaming.feed import Feed
 from wakeline.streaming.intake import ingest_csv
@@ -31,15 +30,16 @@ def _waves(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     return [rows.where(~before & within) for before, within in pairwise([F.lit(False), *reached, F.lit(True)])]
 
 
-@contextmanager
-def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Streams cannot merge small partitions as they run, and commit each one's state with every batch."""
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+def _session_for_streams(spark: SparkSession, max_partitions: int) -> SparkSession:
+    """A session of the replay's own, with the caller's settings but fewer partitions if the input is small.
+
+    Streams cannot merge small partitions as they run, and commit each one's state with every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_PARTITIONS_SETTING, min(int(spark.conf.get(_PARTITIONS_SETTING)), max_partitions))
+    return session
 
 
 def _new_landing_folder(warehouse: Warehouse, name: str) -> str:
@@ -54,16 +54,15 @@ def replay_reports(reports: DataFrame, warehouse: Warehouse, jobs: Sequence[Job]
 
     The jobs stop after each wave. A whole wave can be held in state, so larger inputs take more waves.
     """
-    spark = warehouse.spark
-    feed = Feed(spark, _new_landing_folder(warehouse, "replayed_reports"))
+    spark, landing = warehouse.spark, _new_landing_folder(warehouse, "replayed_reports")
     task_loads = math.ceil(reports.count() / _WAVE_ROWS_PER_TASK)
+    feed = Feed(_session_for_streams(spark, max(task_loads, spark.sparkContext.defaultParallelism)), landing)
     waves = _waves(reports, F.col("ingested_at"), max(min_waves, math.ceil(task_loads / shuffle_tasks(spark))))
-    with _at_most_partitions(spark, max(task_loads, spark.sparkContext.defaultParallelism)):
-        for wave in waves:
-            feed.land(wave)
-            if wave is waves[-1]:
-                feed.close()
-            run([writer for job in jobs for writer in job(feed.stream(), warehouse)])
+    for wave in waves:
+        feed.land(wave)
+        if wave is waves[-1]:
+            feed.close()
+        run([writer for job in jobs for writer in job(feed.stream(), warehouse)])
 
 
 def replay_files(archive: DataFrame, warehouse: Warehouse, wave_count: int = 3) -> None:
@@ -71,4 +70,4 @@ def replay_files(archive: DataFrame, warehouse: Warehouse, wave_count: int = 3)
     landing = _new_landing_folder(warehouse, "replayed_files")
     for wave in _waves(archive, F.hash("file_name"), wave_count):
         restore_files(wave, landing)
-        run(ingest_csv(stream_lines(warehouse.spark, landing), warehouse))
+        run(ingest_csv(landing, warehouse))
