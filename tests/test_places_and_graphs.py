@@ -118,7 +118,7 @@ def test_ships_on_one_identity_conflict_but_lone_bad_fixes_do_not(any_spark):
         VESSEL + 1: [20.0, 20.0, 20.92, 20.92] * 2,
         VESSEL + 2: [20.0, 60.0, -30.0, 100.0],
         VESSEL + 3: [20.0, 20.0, 60.0, 20.0],
-        VESSEL + 4: [-50.0, 20.0, 60.0, 20.0, -30.0, 20.0, 20.0, 100.0, 20.0],
+        VESSEL + 4: [-50.0, 20.0, 60.0, 20.0, -30.0, -30.0, 20.0, 100.0, 100.0, 20.0],
     }
     reports = [report(600 * n, mmsi=mmsi, lon=lon) for mmsi, lons in longitudes.items() for n, lon in enumerate(lons)]
     conflicts = identity_conflicts(cleaned_from(any_spark, reports * 2))

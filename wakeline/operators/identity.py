@@ -70,9 +70,9 @@ def identity_conflicts(
 ) -> DataFrame:
     """Identities used by several ships at once, which makes them jump again and again between distant places.
 
-    A jump is a step between successive reports that exceeds what ``max_knots`` allows by ``slack_km``. A lone
-    bad fix makes two, out and straight back, and these do not count unless the next jump goes to the same
-    place again. An identity is listed if at least ``min_jumps``, and ``min_share`` of all its jumps, do count.
+    A jump is a step between successive reports that exceeds what ``max_knots`` allows by ``slack_km``. A bad
+    fix, or a burst of them, makes two, out and back. These do not count unless the next jump goes to the
+    same place. An identity is listed if at least ``min_jumps``, and ``min_share`` of all its jumps, do count.
     """
 
     def km(start: str) -> Column:
@@ -87,11 +87,10 @@ def identity_conflicts(
 
         is_back = reachable_from("left").eqNullSafe(True)
         revisits = is_back & (km("left") <= F.col("km") / 10) & F.expr("left.time < base_datetime")
-        at_once = F.lag("place").over(window) == F.col("place") - 1
         return (
             jumps.withColumn("left", F.lag("start").over(window))
             .withColumn("revisits", revisits)
-            .withColumn("ends_glitch", is_back & at_once & ~after("revisits"))
+            .withColumn("ends_glitch", is_back & ~after("revisits"))
             .withColumn("was_no_glitch", F.col("revisits") & after("ends_glitch"))
         )
 
