@@ -100,7 +100,7 @@ def _estimate_strength(groups: DataFrame) -> float:
     groups. What exceeds chance gives the correlation of two documents of one group, ``1 / (1 + strength)``.
     """
     n, good, parent_n, parent_good = map(F.col, ("n", "good", "parent_n", "parent_good"))
-    share, rest = parent_good / parent_n, 1 - n / parent_n
+    share, rest = F.try_divide(parent_good, parent_n), 1 - F.try_divide(n, parent_n)
     variance = share * (1 - share)
     excess, scale = groups.agg(
         F.sum(n * (good / n - share) ** 2 - variance * rest), F.sum(variance * rest * (n - 1))
