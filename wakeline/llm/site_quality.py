@@ -9,6 +9,7 @@ document's prior is its path's posterior without the document itself, and eviden
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from wakeline.llm.frames import free_name, lookup_side
 from wakeline.llm.labelled import binary_labels, feature_sample, sigmoid
 from wakeline.llm.text_statistics import quality_features, text_counts
 from wakeline.llm.url_filter import url_host, url_path
+from wakeline.operators.columns import computed_once
 from wakeline.sources.scratch import materialize
 
 # Limits on how many documents' worth of belief the level above is given.
@@ -27,6 +29,7 @@ MIN_STRENGTH, MAX_STRENGTH = 1.0, 1e6
 MIN_PRIOR = 0.001
 
 _KNOTS = np.array([0.0, 0.5, 1.0, 2.0, 4.0])
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -56,33 +59,39 @@ class TextClassifier:
     sample_log_odds: float
 
     @classmethod
-    def fit(cls, values: np.ndarray, is_good: np.ndarray, penalty: float = 0.3, steps: int = 20) -> TextClassifier:
+    def fit(cls, values: np.ndarray, is_good: np.ndarray, penalty: float = 0.3, steps: int = 25) -> TextClassifier:
         """Newton's method with a ridge penalty. Without examples, no text is evidence for anything."""
         centre, spread = (np.median(values, axis=0), values.std(axis=0)) if len(values) else (0.0, 0.0)
         spread = np.broadcast_to(np.where(spread > 1e-9, spread, 1.0), values.shape[1])
         knots = centre + np.append(-_KNOTS[:0:-1], _KNOTS)[:, None] * spread
         widths = np.diff(knots, axis=0)
-        ramps = np.clip((values[:, None, :] - knots[:-1]) / widths, 0, 1).reshape(len(values), widths.size)
-        design = np.column_stack([ramps, np.ones(len(values))])
         log_odds = float(np.log((is_good.sum() + 1) / (len(is_good) - is_good.sum() + 1)))
-        weights = np.zeros(design.shape[1])
+        weights = np.zeros(widths.size + 1)
         for _ in range(steps):
-            chances = sigmoid(design @ weights + log_odds)
-            curvature = (design.T * (chances * (1 - chances))) @ design + penalty * np.eye(len(weights))
-            step = np.linalg.solve(curvature, design.T @ (is_good - chances) - penalty * weights)
-            weights += step / max(1.0, np.abs(design @ step).max(initial=0) / 4)
+            ascent, curvature = -penalty * weights, penalty * np.eye(len(weights))
+            for rows in (slice(at, at + _ROWS_AT_ONCE) for at in range(0, len(values), _ROWS_AT_ONCE)):
+                ramps = np.clip((values[rows, None, :] - knots[:-1]) / widths, 0, 1).reshape(-1, widths.size)
+                design = np.column_stack([ramps, np.ones(len(ramps))])
+                chances = sigmoid(design @ weights + log_odds)
+                ascent += design.T @ (is_good[rows] - chances)
+                curvature += (design.T * (chances * (1 - chances))) @ design
+            step = np.linalg.solve(curvature, ascent)
+            weights += step / max(1.0, np.linalg.norm(step) / 2)
         return cls(knots, weights[:-1].reshape(widths.shape) / widths, float(weights[-1]), log_odds)
 
-    def evidence(self, features: str) -> Column:
-        """The log likelihood ratio of good to bad, from an array column of the statistics."""
-        lines = []
-        for index, (knots, slopes) in enumerate(zip(self.knots.T.tolist(), self.slopes.T.tolist())):
-            pieces = (
-                f"{slope!r}D * (least(greatest(`{features}`[{index}], {low!r}D), {high!r}D) - {low!r}D)"
-                for slope, low, high in zip(slopes, knots, knots[1:])
-            )
-            lines.append(F.expr(" + ".join(pieces)))
-        return sum(lines, F.lit(self.intercept))
+    def evidence(self, features: Column) -> Column:
+        """The log likelihood ratio of good to bad, from an array of the statistics."""
+        pieces = [
+            {"feature": feature, "low": self.knots[at, feature], "high": self.knots[at + 1, feature], "slope": slope}
+            for (at, feature), slope in np.ndenumerate(self.slopes)
+        ]
+
+        def add(total: Column, piece: Column) -> Column:
+            within = F.least(F.greatest(features[piece["feature"]], piece["low"]), piece["high"])
+            return total + piece["slope"] * (within - piece["low"])
+
+        schema = "array<struct<feature: int, low: double, high: double, slope: double>>"
+        return F.aggregate(F.from_json(F.lit(json.dumps(pieces)), schema), F.lit(self.intercept), add)
 
 
 def _chance(log_odds: Column) -> Column:
@@ -133,12 +142,11 @@ class QualityModel:
 
     def score_described(self, rows: DataFrame, described: str) -> DataFrame:
         """:meth:`score` for rows whose statistics and site keys are already in a struct column, which is dropped."""
-        features, totals = free_name(rows, "features"), free_name(rows, "totals")
+        evidence, totals = free_name(rows, "evidence"), free_name(rows, "totals")
         paths = self.paths.select(F.struct("*").alias(totals))
         rows = rows.join(paths, F.col(described)["path_key"] == F.col(totals)["path_key"], "left")
-        rows = rows.withColumn(features, F.col(described)["features"])
-        rows = rows.withColumn("evidence", self.classifier.evidence(features))
-        own = _chance(F.col("evidence") + self.classifier.sample_log_odds)
+        rows = computed_once(rows, **{evidence: self.classifier.evidence(F.col(described)["features"])})
+        own = _chance(F.col(evidence) + self.classifier.sample_log_odds)
 
         def without_own(good: str, n: str) -> tuple[Column, Column]:
             return F.greatest(F.col(totals)[good] - own, F.lit(0)), F.greatest(F.col(totals)[n] - 1, F.lit(0))
@@ -147,11 +155,11 @@ class QualityModel:
         path = _shrunk(*without_own("good", "n"), F.col("host_posterior"), self.path_strength)
         prior = F.least(F.greatest("path_posterior", F.lit(MIN_PRIOR)), F.lit(1 - MIN_PRIOR))
         return (
-            rows.withColumn("host_posterior", host)
+            rows.withColumns({"evidence": F.col(evidence), "host_posterior": host})
             .withColumn("path_posterior", path)
             .withColumn("score", _chance(F.col("evidence") + F.log(prior / (1 - prior))))
             .withColumn("kept", F.col("score") >= self.min_score)
-            .drop(described, features, totals)
+            .drop(described, evidence, totals)
         )
 
 
@@ -178,7 +186,7 @@ def fit_site_quality(
     features = {key: F.col("features")[index] for index, key in enumerate(quality_features(F.col(name)))}
     classifier = TextClassifier.fit(*feature_sample(flat, features, binary_labels(labels, "quality"), max_rows))
 
-    good = F.sum(_chance(classifier.evidence("features") + classifier.sample_log_odds))
+    good = F.sum(_chance(classifier.evidence(F.col("features")) + classifier.sample_log_odds))
     paths = materialize(flat.groupBy("host_key", "path_key").agg(F.count("*").alias("n"), good.alias("good")), "paths")
     hosts = materialize(paths.groupBy("host_key").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "hosts")
     n, n_good = (total or 0 for total in hosts.agg(F.sum("n"), F.sum("good")).first())

@@ -109,6 +109,17 @@ def _log_odds(n_toxic: int, n_rows: int) -> float:
     return math.log((n_toxic + 1) / (n_rows - n_toxic + 1))
 
 
+def _train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> tuple[TextNetwork, DataFrame]:
+    """The network, and the ``doc_id`` of every example it has seen."""
+    sample = _training_sample(docs, labels, settings)
+    is_toxic = sample["label"].to_numpy()
+    network = train_network(sample["text"].combine_chunks(), is_toxic, settings.network)
+    # The sample holds more than its share of the rarer class.
+    in_all = labels.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    network.output_bias += _log_odds(*in_all) - _log_odds(np.count_nonzero(is_toxic), len(is_toxic))
+    return network, docs.sparkSession.createDataFrame(sample.select(["doc_id"]))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Train the network on a bounded sample of ``docs`` with a ``labels.toxic``, and calibrate on all the others.
 
@@ -117,14 +128,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     labels = binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     labels = materialize(labels, "toxicity-labels")
-    sample = _training_sample(docs, labels, settings)
-    is_toxic = sample["label"].to_numpy()
-    network = train_network(sample["text"].combine_chunks(), is_toxic, settings.network)
-    # The sample holds more than its share of the rarer class.
-    in_all = labels.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    network.output_bias += _log_odds(*in_all) - _log_odds(np.count_nonzero(is_toxic), len(is_toxic))
+    network, seen = _train(docs, labels, settings)
+    pa.default_memory_pool().release_unused()
 
-    unseen = labels.join(docs.sparkSession.createDataFrame(sample.select(["doc_id"])), "doc_id", "left_anti")
+    unseen = labels.join(seen, "doc_id", "left_anti")
     scored = docs.select("doc_id", "lang", "text").join(lookup_side(unseen, "calibration-labels"), "doc_id")
     scored = scored.select("lang", "label", toxicity_score("text", network).alias("score"))
     thresholds = calibrate_thresholds(scored, settings.default_threshold, settings.min_examples)

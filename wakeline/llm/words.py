@@ -46,6 +46,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(texts)]):
         yield texts.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
