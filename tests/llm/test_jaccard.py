@@ -5,17 +5,20 @@ from functools import cache
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, documents, prose, shingles_of, with_clashing_columns
 from wakeline.llm.jaccard import JoinTuning, choose_boundary, drop_near_duplicates, jaccard_components, similar_pairs
-from wakeline.llm.shingles import Similarity
+from wakeline.llm.shingles import PrefixRule, Similarity
 
 # Tiny limits, so that a few hundred documents make crowded lists and groups of many tiles.
 CRAMPED = JoinTuning(sketch_cells=5000, short_list=4, block_sets=12)
 CASES = {
-    "by cost": (Similarity(3, 90), CRAMPED),
+    "by cost": (Similarity(3, 90), replace(CRAMPED, sketch_cells=150)),
     "all small": (Similarity(2, 50), replace(CRAMPED, boundary=60)),
     "all large, blind order": (Similarity(5, 80), replace(CRAMPED, boundary=0, sketch_cells=1)),
 }
@@ -99,11 +102,22 @@ def test_one_row_of_each_component_stays_with_all_its_columns(results):
 
 
 def test_the_boundary_moves_to_where_subsets_are_cheaper_than_lists(spark):
-    sets = frame(spark, [(size, [0] * (size // 10 + 2)) for size in (15, 25, 500)], "size long, prefix array<long>")
+    sets = frame(spark, zip([15, 25, 500]), "size long")
+    rule = PrefixRule(Similarity(3, 90), np.zeros(1), spare_percent=0)
 
     def boundary(*entries: tuple[int, int]) -> int:
-        return choose_boundary(sets, frame(spark, entries, "size long, length long"), Similarity(3, 90), JoinTuning())
+        return choose_boundary(sets, frame(spark, entries, "size long, length long"), rule, JoinTuning())
 
     assert boundary() == 1
     assert boundary((15, 9), (25, 2), *[(500, 16)] * 52) == 15
     assert boundary((15, 2), (25, 16)) == 25
+
+
+@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2), st.integers(1, 100), st.integers(0, 100))
+def test_similar_sets_share_two_prefix_entries_beyond_their_spare_ones(sets, percent, spare_percent):
+    rule = PrefixRule(Similarity(1, percent), np.zeros(1), spare_percent)
+    for a, b in combinations(sets, 2):
+        if 100 * len(a & b) >= percent * len(a | b):
+            size = min(len(a), len(b))
+            one, other = ({*[*sorted(side), "filler"][: rule.length(len(side))]} for side in (a, b))
+            assert len(one & other) >= rule.length(size) - size * (100 - percent) // 100 >= 2

@@ -5,8 +5,9 @@ prefix, and meets the small sets that list the same one. A large set has too man
 inverted list of each entry and counts who turns up twice. The size that separates the two is the one at
 which they make the fewest rows together.
 
-Pairs are formed only from short lists. The sets on a crowded list go to verification as a group instead,
-so no list is capped and none is expanded into all its pairs. Identical texts take part once.
+Pairs are formed only from short lists. Sets that cannot be sure to meet their partners there go to
+verification in groups, by their crowded lists. So no list is capped, and none is expanded into all its
+pairs. Identical texts take part once.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.frames import free_name, lookup_side
-from wakeline.llm.shingles import PREFIX_OVERLAP, Similarity, count_shingles, shingle_set, size_and_prefix
+from wakeline.llm.shingles import PREFIX_OVERLAP, PrefixRule, Similarity, shingle_set, size_and_prefix
 from wakeline.llm.verification import BLOCK_SETS, all_links, spanning_links
 from wakeline.operators.graphs import connected_components
 from wakeline.sources.scratch import materialize
@@ -43,12 +44,11 @@ def _text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _distinct_sets(docs: DataFrame, similarity: Similarity, tuning: JoinTuning) -> DataFrame:
+def _distinct_sets(docs: DataFrame, rule: PrefixRule) -> DataFrame:
     """One row per distinct text: ``text_key``, ``set_id``, its smallest ``doc_id``, ``size`` and ``prefix``."""
-    counts = count_shingles(docs, similarity.words, tuning.sketch_cells)
     sets = (
         docs.select("doc_id", _text_key().alias("text_key"), "text")
-        .select("doc_id", "text_key", size_and_prefix("text", similarity, counts).alias("set"))
+        .select("doc_id", "text_key", size_and_prefix("text", rule).alias("set"))
         .groupBy("text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), F.first("set").alias("set"))
         .select("text_key", F.monotonically_increasing_id().alias("set_id"), "doc_id", "n_rows", "set.*")
@@ -65,30 +65,32 @@ def _shared_lists(sets: DataFrame, keys: Column) -> DataFrame:
     return materialize(entries.join(materialize(lists.filter("length > 1"), "lists"), "key"), "list-entries")
 
 
-def _prefix_subsets() -> Column:
+def _prefix_subsets(rule: PrefixRule) -> Column:
     def with_earlier(entry: Column, index: Column) -> Column:
         return F.transform(F.slice("prefix", 1, index), lambda earlier: F.xxhash64(earlier, entry))
 
-    return F.flatten(F.transform("prefix", with_earlier))
+    without_spares = F.slice("prefix", 1, rule.lacking(F.col("size")).cast("int") + PREFIX_OVERLAP)
+    return F.flatten(F.transform(without_spares, with_earlier))
 
 
-def choose_boundary(sets: DataFrame, entries: DataFrame, similarity: Similarity, tuning: JoinTuning) -> int:
+def choose_boundary(sets: DataFrame, entries: DataFrame, rule: PrefixRule, tuning: JoinTuning) -> int:
     """The size up to which listing subsets, and beyond which scanning lists, makes the fewest rows.
 
     Scanning a short list makes a row per other set on it, and a crowded list a row per block of sets.
     One row is collected per prefix length, and their number is at most the root of the corpus's length.
     """
-    length, prefix = F.col("length"), F.size("prefix").cast("long")
+    length, prefix = F.col("length"), rule.lacking(F.col("size")) + PREFIX_OVERLAP
     scanned = F.when(length <= tuning.short_list, length - 1).otherwise(F.ceil(length / tuning.block_sets))
     savings = entries.select("size", scanned.alias("saved")).union(sets.select("size", -prefix * (prefix - 1) / 2))
-    by_length = savings.groupBy(F.floor(F.col("size") * (100 - similarity.percent) / 100))
-    rows = sorted(by_length.agg(F.max("size"), F.sum("saved")).collect())
+    rows = sorted(savings.groupBy(prefix).agg(F.max("size"), F.sum("saved")).collect())
     sizes, saved = [0, *(row[1] for row in rows)], [0, *accumulate(row[2] for row in rows)]
     # Sets whose prefix reaches the filler are always small: the filler's list holds them all.
-    return max(sizes[saved.index(max(saved))], 100 // similarity.percent)
+    return max(sizes[saved.index(max(saved))], 100 // rule.similarity.percent)
 
 
-def _candidate_groups(entries: DataFrame, shared_lists: int, above: int, percent: int, short_list: int) -> DataFrame:
+def _candidate_groups(
+    entries: DataFrame, shared_lists: int, above: int, may_skip: Column, percent: int, short_list: int
+) -> DataFrame:
     """Groups that unite each set of a size ``above`` the given one with all smaller sets that may be similar."""
     entries = entries.filter(F.col("largest") > above)
     short = entries.filter(F.col("length") <= short_list).select("key", F.struct("size", "set_id").alias("set"))
@@ -105,19 +107,24 @@ def _candidate_groups(entries: DataFrame, shared_lists: int, above: int, percent
         .agg(F.min(smaller)["set_id"].alias("group"), F.collect_list(smaller).alias("partners"))
         .select("group", F.inline(F.array_append("partners", larger)))
     )
-    crowded = entries.filter(F.col("length") > short_list).select(F.col("first_set").alias("group"), "size", "set_id")
-    return partners.unionByName(crowded)
+    crowded = (
+        entries.filter(F.col("length") > short_list)
+        .withColumn("n_crowded", F.count("*").over(Window.partitionBy("set_id")))
+        .filter(F.col("n_crowded") > may_skip)
+    )
+    return partners.unionByName(crowded.select(F.col("first_set").alias("group"), "size", "set_id"))
 
 
-def _candidates(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, tuning: JoinTuning
-) -> tuple[DataFrame, DataFrame]:
-    """Groups such that every similar pair lies within one, and the whole shingle sets of their members."""
+def _candidates(docs: DataFrame, similarity: Similarity, tuning: JoinTuning) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct sets, groups of them such that every similar pair lies within one, and the members' shingles."""
+    rule = PrefixRule.for_corpus(docs, similarity, tuning.sketch_cells)
+    sets = _distinct_sets(docs, rule)
     entries = _shared_lists(sets, F.col("prefix"))
-    boundary = choose_boundary(sets, entries, similarity, tuning) if tuning.boundary is None else tuning.boundary
-    subsets = _shared_lists(sets.filter(F.col("size") <= boundary), _prefix_subsets())
-    light = _candidate_groups(subsets, 1, 0, similarity.percent, tuning.short_list)
-    heavy = _candidate_groups(entries, PREFIX_OVERLAP, boundary, similarity.percent, tuning.short_list)
+    boundary = choose_boundary(sets, entries, rule, tuning) if tuning.boundary is None else tuning.boundary
+    subsets = _shared_lists(sets.filter(F.col("size") <= boundary), _prefix_subsets(rule))
+    smallest_partner, limits = F.col("size") - rule.lacking(F.col("size")), (similarity.percent, tuning.short_list)
+    light = _candidate_groups(subsets, 1, 0, F.lit(0), *limits)
+    heavy = _candidate_groups(entries, PREFIX_OVERLAP, boundary, rule.spare(smallest_partner), *limits)
     members = materialize(light.union(heavy).distinct(), "candidate-groups")
 
     wanted = sets.join(members, "set_id", "left_semi").select("set_id", "text_key", F.col("doc_id").alias("first_id"))
@@ -125,13 +132,13 @@ def _candidates(
     texts = docs.select("doc_id", "text").join(lookup_side(wanted, "candidate-ids"), is_first)
     texts = texts.select("set_id", "text").dropDuplicates(["set_id"])
     shingles = texts.select("set_id", shingle_set("text", similarity.words).alias("shingles"))
-    return members, materialize(shingles, "candidate-sets")
+    return sets, members, materialize(shingles, "candidate-sets")
 
 
 def _text_components(docs: DataFrame, similarity: Similarity, tuning: JoinTuning) -> DataFrame:
     """The distinct texts, each with its ``component_id`` and whether it ``leads`` that component."""
-    sets = _distinct_sets(docs, similarity, tuning)
-    links = spanning_links(*_candidates(docs, sets, similarity, tuning), similarity.percent, tuning.block_sets)
+    sets, members, shingles = _candidates(docs, similarity, tuning)
+    links = spanning_links(members, shingles, similarity.percent, tuning.block_sets)
     linked = connected_components(links).select(F.col("node").alias("set_id"), "component")
     linked = materialize(linked.join(sets.select("set_id", "doc_id", "text_key"), "set_id"), "linked-texts")
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
@@ -189,8 +196,8 @@ def similar_pairs(
     treated as by :func:`jaccard_components`, which is the one to use on crowds of near copies, since these
     have quadratically many links.
     """
-    sets = _distinct_sets(docs, similarity, tuning)
-    links = all_links(*_candidates(docs, sets, similarity, tuning), similarity.percent, tuning.block_sets)
+    sets, members, shingles = _candidates(docs, similarity, tuning)
+    links = all_links(members, shingles, similarity.percent, tuning.block_sets)
     names = sets.select("set_id", "doc_id")
     links = links.join(names.toDF("src", "one"), "src").join(names.toDF("dst", "other"), "dst")
     ends = F.array_sort(F.array("one", "other"))

@@ -36,9 +36,36 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100")
 
-    def prefix_length(self, size: int) -> int:
-        """A partner lacks at most ``size - ceil(size * percent / 100)`` of a set's shingles."""
-        return size * (100 - self.percent) // 100 + PREFIX_OVERLAP
+
+@dataclass(frozen=True)
+class PrefixRule:
+    """Which of a set's shingles stand for it: the rarest, by the counters in ``counts`` and then by hash.
+
+    Under any order that all sets share, a prefix that is ``n`` entries longer than what a partner can lack
+    has ``n`` entries in common with the partner's (Wang, Li and Feng 2012). Rarity only keeps dissimilar sets
+    apart. The more shingles share a counter, the more frequent ones slip into prefixes, so these get *spare*
+    entries beyond ``PREFIX_OVERLAP``: a set may skip as many crowded lists as it has spare entries.
+    """
+
+    similarity: Similarity
+    counts: np.ndarray
+    spare_percent: int
+
+    @classmethod
+    def for_corpus(cls, docs: DataFrame, similarity: Similarity, n_cells: int) -> PrefixRule:
+        """Spare entries go from none at 64 shingles per counter to as many as a partner can lack at 4,096."""
+        counts = count_shingles(docs, similarity.words, n_cells)
+        return cls(similarity, counts, int(np.interp(np.log2(counts.mean() + 1), [6, 12], [0, 100])))
+
+    def length(self, size: int) -> int:
+        lacking = size * (100 - self.similarity.percent) // 100
+        return lacking + PREFIX_OVERLAP + min(lacking, size - lacking - 1) * self.spare_percent // 100
+
+    def lacking(self, size: Column) -> Column:
+        return F.floor(size * (100 - self.similarity.percent) / 100)
+
+    def spare(self, size: Column) -> Column:
+        return F.floor(F.least(self.lacking(size), size - self.lacking(size) - 1) * self.spare_percent / 100)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -97,19 +124,18 @@ def count_shingles(docs: DataFrame, width: int, n_cells: int) -> np.ndarray:
     return counts
 
 
-def size_and_prefix(text: Column | str, similarity: Similarity, counts: np.ndarray) -> Column:
-    """A struct of a text's ``size`` in shingles and its ``prefix``: the rarest of them, by ``counts`` and then hash.
+def size_and_prefix(text: Column | str, rule: PrefixRule) -> Column:
+    """A struct of a text's ``size`` in shingles and its ``prefix``, rarest first.
 
-    Under any order that all sets share, two similar ones have ``PREFIX_OVERLAP`` prefix entries in common
-    (Wang, Li and Feng 2012); rarity only keeps dissimilar ones apart. So that this holds for sets that need
-    to share only one shingle, every set is taken to end in the same filler, 0.
+    Every set is taken to end in the same filler, 0, so that even sets of one shingle have two entries in common.
     """
 
     def prefixes(texts: pa.Array) -> pa.Array:
         sizes, rarest = [], []
-        for shingles in shingle_sets(texts, similarity.words):
-            rank = counts[shingles % len(counts)].astype(np.int64) * len(shingles) + np.arange(len(shingles))
-            length = similarity.prefix_length(len(shingles))
+        for shingles in shingle_sets(texts, rule.similarity.words):
+            counts = rule.counts[shingles % len(rule.counts)].astype(np.int64)
+            rank = counts * len(shingles) + np.arange(len(shingles))
+            length = rule.length(len(shingles))
             sizes.append(len(shingles))
             rarest.append(np.append(shingles[np.sort(rank)[:length] % max(len(shingles), 1)], 0)[:length])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), _as_lists(rarest)], ["size", "prefix"])
