@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import wrap_degrees
 from wakeline.functions.times import next_slot, seconds_between, slot_of, slot_start
+from wakeline.operators.batches import group_starts, whole_groups
 from wakeline.operators.lookups import DEFAULT_MAX_POINTS, MAX_POINTS, Time, position_history, require_within
-from wakeline.operators.outliers import MAX_SPEED_KPH, reachable_in_groups
-from wakeline.operators.sequencing import Sequencer, WholeGroups, per_vessel
+from wakeline.operators.outliers import MAX_SPEED_KPH
+from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.walking import accepted_rows, with_fix_columns
 from wakeline.schemas import POSITION_COLUMNS
 
 # A display trajectory starts from this many times its budget, leaving room for rejected points.
@@ -51,12 +57,25 @@ def display_positions(
 ) -> DataFrame:
     """Each vessel's display trajectory: its earliest reports in range, without jumps, thinned.
 
-    Only ``fetch_factor * max_points`` reports are looked at, which bounds every later group.
+    Only ``fetch_factor * max_points`` reports are looked at, which bounds every later group. So a task
+    thins each vessel by the rule of :func:`thin` as soon as it has walked it, without another shuffle.
     """
     require_within("max_points", max_points, 1, MAX_POINTS)
     fetched = position_history(cleaned, mmsi, start, end, fetch_factor * max_points)
-    accepted = reachable_in_groups(fetched, ["mmsi"], ["point_no"], max_kph)
-    return thin(accepted, WholeGroups("mmsi"), max_points).select("mmsi", "point_no", *POSITION_COLUMNS)
+
+    def walk_and_thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points in whole_groups(accepted_rows(batches, ["mmsi"], max_kph), ["mmsi"]):
+            firsts = np.flatnonzero(group_starts(points, ["mmsi"]))
+            counts = np.diff(firsts, append=len(points))
+            index, count = np.arange(len(points)) - np.repeat(firsts, counts), np.repeat(counts, counts)
+            step = -(-count // max_points)
+            point_no = -(-index // step) + 1
+            shown = (index % step == 0) | (index == count - 1) & (point_no <= max_points)
+            numbered = points.set_column(points.schema.get_field_index("point_no"), "point_no", [point_no])
+            yield from numbered.filter(shown).to_batches()
+
+    ordered = with_fix_columns(fetched.repartition("mmsi").sortWithinPartitions("mmsi", "point_no"))
+    return ordered.mapInArrow(walk_and_thin, fetched.schema)
 
 
 def resample(accepted: DataFrame, tick_seconds: int = 600, max_gap_hours: int = 2) -> DataFrame:

@@ -80,15 +80,17 @@ def accepted_after(anchor: Fix, fixes: np.ndarray, max_kph: float) -> np.ndarray
     return _accepted(track, np.arange(len(track)) == 0, max_kph)[1:]
 
 
-def walk_groups(positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float) -> DataFrame:
-    """The accepted positions of each group of integer ``keys``, by which they must be partitioned already."""
+def accepted_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_kph: float) -> Iterator[pa.RecordBatch]:
+    """The accepted ones among sorted rows that have the fix columns, without those columns."""
+    anchor: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*anchor, batch])
+        kept = rows.filter(_accepted(fixes_of(rows), group_starts(rows, keys), max_kph))
+        yield kept.slice(len(anchor)).drop_columns(FIX_COLUMNS)
+        anchor = [kept.slice(kept.num_rows - 1)]
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            rows = pa.concat_batches([*anchor, batch])
-            kept = rows.filter(_accepted(fixes_of(rows), group_starts(rows, keys), max_kph))
-            yield kept.slice(len(anchor)).drop_columns(FIX_COLUMNS)
-            anchor = [kept.slice(kept.num_rows - 1)]
 
-    return with_fix_columns(positions.sortWithinPartitions(*keys, *order)).mapInArrow(walk, positions.schema)
+def walk_groups(positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float) -> DataFrame:
+    """The accepted positions of each group of integer ``keys``, by which they must be partitioned already."""
+    ordered = with_fix_columns(positions.sortWithinPartitions(*keys, *order))
+    return ordered.mapInArrow(lambda batches: accepted_rows(batches, keys, max_kph), positions.schema)

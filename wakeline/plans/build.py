@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 
+from wakeline.operators.skew import measure_skew
 from wakeline.plans.ingest import RAW, load_csv
 from wakeline.plans.lookup_tables import rebuild_lookups
 from wakeline.plans.models import ANOMALIES, MART, MODELS, Settings, publish_mart
@@ -30,10 +31,13 @@ def build_steps(
     """
     if unknown := set(models) - set(ALL_MODELS):
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {ALL_MODELS}")
-    journal = Journal(warehouse, run)
+    journal, skew = Journal(warehouse, run), None
 
     def built(name: str) -> list[Outcome]:
-        stored = MODELS[name].rebuild(warehouse, run, settings)
+        # The same vessels are heavy in every table, so they are counted only for the first model.
+        nonlocal skew
+        skew = skew or measure_skew(warehouse[MODELS[name].source].read(), "mmsi")
+        stored = MODELS[name].rebuild(warehouse, run, settings, skew)
         rebuild_lookups(warehouse, name)
         return [Outcome(name, BUILT, stored.count())]
 

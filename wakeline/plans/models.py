@@ -15,6 +15,7 @@ from wakeline.functions.geo import mercator_km
 from wakeline.operators.anomalies import ANOMALY_TYPES, AnomalyRules, detect_anomalies
 from wakeline.operators.checks import AcceptedValues, Check, NotNull, count_offences
 from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.skew import Skew, note_skew
 from wakeline.operators.tracks import CONTINUITY_VALUES, MOVEMENT_VALUES, Distance, build_tracks
 from wakeline.plans.ingest import RAW
 from wakeline.plans.runs import FAILED, PASSED, Outcome, Run
@@ -63,11 +64,12 @@ class Model:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     analyze: bool = False
 
-    def rebuild(self, warehouse: Warehouse, run: Run, settings: Settings = Settings()) -> DataFrame:
+    def rebuild(self, warehouse: Warehouse, run: Run, settings: Settings, skew: Skew) -> DataFrame:
         """Derive the model from the stored table above it, whose deliveries it then includes too."""
         source = warehouse[self.source]
         with scratch_scope(warehouse.spark):
-            return self.store(warehouse, self.derive(source.read(), settings), run, source.version().labels)
+            rows = self.derive(note_skew(source.read(), "mmsi", skew), settings)
+            return self.store(warehouse, rows, run, source.version().labels)
 
     def store(self, warehouse: Warehouse, rows: DataFrame, run: Run, deliveries: Sequence[str] = ()) -> DataFrame:
         """Replace and publish the model's table, and return what is now stored."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import triage
+from wakeline.operators import anomalies, triage
 from wakeline.operators.anomalies import EVENT_COLUMNS, flatten_details, measure_turns, sweep_thresholds
+from wakeline.operators.tracks import build_tracks
 from wakeline.plans.build import build_models
 from wakeline.plans.models import ANOMALIES, MART, MODELS
 from wakeline.plans.runs import Run
 from wakeline.queries import inputs
+from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
 
 
@@ -39,12 +41,14 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomaly at its vessel's last track position as of the event."""
-    return triage.locate_events(inputs.events(spark, data_dir), inputs.tracks(spark, data_dir))
+    cleaned = materialize(inputs.motion(spark, data_dir), "cleaned")
+    return triage.locate_events(anomalies.detect_anomalies(cleaned), build_tracks(cleaned))
 
 
 def anomaly_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, what the track table's suspicion flag and the anomaly rules each catch."""
-    return triage.rule_agreement(inputs.tracks(spark, data_dir), inputs.events(spark, data_dir))
+    cleaned = materialize(inputs.motion(spark, data_dir), "cleaned")
+    return triage.rule_agreement(build_tracks(cleaned), anomalies.detect_anomalies(cleaned))
 
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wakeline.plans.models import ANOMALIES, CLEANED, MODELS, TRACKS
 from wakeline.plans.runs import Run
 from wakeline.queries import inputs
 from wakeline.schemas import MOTION_COLUMNS, RAW_COLUMNS, REPORT_COLUMNS
-from wakeline.sources.scratch import scratch_path
+from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.warehouse import Warehouse
 
 # The navigation status codes and transceiver classes that AIS defines.
@@ -82,7 +82,8 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, how many reports reach the track table, and whether its position is stale or missing."""
-    coverage = inputs.motion(spark, data_dir, lambda rows: monitoring.track_coverage(rows, build_tracks(rows)))
+    cleaned = materialize(inputs.motion(spark, data_dir), "cleaned")
+    coverage = monitoring.track_coverage(cleaned, build_tracks(cleaned))
     counts = ("cleaned_rows", "flagged_rows", "gap_dropped_rows", "track_rows")
     return coverage.select("mmsi", *counts, "last_seen", "last_tracked", "position_state")
 
