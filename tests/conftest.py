@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -79,3 +81,30 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def jobs_ahead(request) -> Iterator[dict[str, Future]]:
+    """One small query leaves most cores idle, so those of tests marked ``runs_ahead`` go on beside all other tests.
+
+    The mark's ``job`` takes a way to get fixtures and the test's parameters, and returns what is to be called.
+    """
+    pool, futures = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        for mark in item.iter_markers("runs_ahead"):
+            try:
+                futures[item.nodeid] = pool.submit(mark.kwargs["job"](request.getfixturevalue, **item.callspec.params))
+            except pytest.skip.Exception as skipped:
+                futures[item.nodeid] = pool.submit(pytest.skip, skipped.msg)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, jobs_ahead):
+    """What this test's ``runs_ahead`` job returned."""
+    return jobs_ahead[request.node.nodeid].result()
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: item.get_closest_marker("runs_ahead") is not None)

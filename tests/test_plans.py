@@ -15,7 +15,7 @@ from wakeline.cli import main
 from wakeline.operators import lookups
 from wakeline.operators.anomalies import EVENT_COLUMNS, AnomalyRules, flatten_details
 from wakeline.operators.requests import answer_anomaly_requests
-from wakeline.plans import lookup_tables, serving, upkeep
+from wakeline.plans import serving, upkeep
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
 from wakeline.plans.lookup_tables import POSITIONS
@@ -31,7 +31,7 @@ from wakeline.queries.statements import statement
 from wakeline.schemas import REQUESTS
 from wakeline.sources.csv_files import HEADER
 from wakeline.sources.scratch import materialize
-from wakeline.sources.warehouse import Warehouse
+from wakeline.sources.warehouse import Table, Warehouse
 
 DAY = 86_400
 FIRST_RUN, SECOND_RUN = Run("2024-03-15T10:30:00+05:30"), Run("2024-03-16T05:00:00Z")
@@ -210,8 +210,14 @@ def test_one_late_row_per_day_writes_only_what_it_changes(spark, monkeypatch):
     late = [report(day * DAY + 60, mmsi=VESSEL + day) for day in range(5)]
     warehouse, delivery = build(spark, history), Delivery("late", frame(spark, late))
     before = {name: warehouse[name].version().folders for name in MODELS}
-    with monkeypatch.context() as stop, pytest.raises(TypeError):
-        stop.setattr(lookup_tables, "replace_positions", None)
+
+    def crash_at_positions(table, *arguments, patch=Table.patch, **options):
+        if table.warehouse is warehouse and table.name == POSITIONS:
+            raise OSError("stopped midway")
+        patch(table, *arguments, **options)
+
+    with monkeypatch.context() as stop, pytest.raises(OSError, match="stopped midway"):
+        stop.setattr(Table, "patch", crash_at_positions)
         apply_delivery(warehouse, delivery, SECOND_RUN)
     apply_delivery(warehouse, delivery, SECOND_RUN)
 

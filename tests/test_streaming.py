@@ -113,7 +113,7 @@ def test_tracks_survive_a_crash_between_storing_rows_and_tails(spark, step, ware
     assert values(warehouse[tracking.LIVE_TRACKS].read(), "position_sequence") == [1, 2, 3, 4]
 
     def crash_at_tails(table, rows, label, append=Table.append):
-        if table.name.endswith("_tails"):
+        if table.warehouse is warehouse and table.name.endswith("_tails"):
             raise OSError("stopped midway")
         return append(table, rows, label)
 

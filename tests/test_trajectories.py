@@ -140,10 +140,11 @@ def test_a_shuttle_with_hundreds_of_trips_is_simplified_in_a_few_passes(spark, m
     round_trip = [(0.0, 1.0), (0.0, 1.1), (0.0, 1.2), (0.1, 1.3), (0.1, 1.2), (0.1, 1.1)]
     fixes = [(lat + rng.uniform(0, scatter), lon + rng.uniform(0, scatter)) for lat, lon in round_trip * 300]
     shuttle = [report(hour * HOUR, lat=lat, lon=lon) for hour, (lat, lon) in enumerate(fixes)]
-    tracks = tracks_from(spark, shuttle + hourly(range(1, 9), mmsi=VESSEL + 1))
+    tracks = tracks_from(spark.newSession(), shuttle + hourly(range(1, 9), mmsi=VESSEL + 1))
 
     def counted_pass(points, *arguments):
-        passes.append(values(points.select("mmsi").distinct(), "mmsi"))
+        if points.sparkSession is tracks.sparkSession:
+            passes.append(values(points.select("mmsi").distinct(), "mmsi"))
         return cut_long_spans(points, *arguments)
 
     monkeypatch.setattr(simplification, "_cut_long_spans", counted_pass)

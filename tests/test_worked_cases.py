@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -203,21 +202,16 @@ SCENES = (
     (ALERTS, ALERT_RESULTS),
 )
 EXPECTED = {case: rows for _, results in SCENES for case, rows in results.items()}
+TABLES = {case: tables for tables, results in SCENES for case in results}
 
 
-@pytest.fixture(scope="module")
-def found(spark, tmp_path_factory):
-    """Each case's columns of its query, run several at a time because one alone leaves most cores idle."""
-
-    def run(case: str, data_dir: str) -> list:
-        name, columns = case.split(": ")
-        return values(QUERIES[name](spark, data_dir), *columns.split())
-
-    folders = [write_data_folder(tmp_path_factory.mktemp("scene"), **tables) for tables, _ in SCENES]
-    with ThreadPoolExecutor(8) as pool:
-        yield {case: pool.submit(run, case, folder) for folder, (_, cases) in zip(folders, SCENES) for case in cases}
+def run_case(fixture, case: str):
+    (name, columns), spark = case.split(": "), fixture("spark")
+    data_dir = write_data_folder(fixture("tmp_path_factory").mktemp(name), **TABLES[case])
+    return lambda: values(QUERIES[name](spark, data_dir), *columns.split())
 
 
+@pytest.mark.runs_ahead(job=run_case)
 @pytest.mark.parametrize("case", EXPECTED, ids=lambda case: case.partition(":")[0])
-def test_query_gives_the_hand_worked_result(found, case):
-    assert found[case].result() == EXPECTED[case]
+def test_query_gives_the_hand_worked_result(outcome, case):
+    assert outcome == EXPECTED[case]
