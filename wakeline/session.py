@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,3 +26,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("wakeline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A new session with the settings of ``spark`` and some changed ones, which its other users never see."""
+    session = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()]:
+        session.conf.set(name, value)
+    return session
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a :func:`derived_session`, in which everything built on them will run."""
+    spark, view = rows.sparkSession, f"wakeline_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return derived_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

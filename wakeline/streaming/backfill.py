@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import shuffle_tasks
+from wakeline.session import derived_session
 from wakeline.sources.csv_files import restore_files
 from wakeline.sources.warehouse import Warehouse
 from wakeline.streaming.feed import Feed
@@ -35,11 +36,7 @@ def _session_for_streams(spark: SparkSession, max_partitions: int) -> SparkSessi
 
     Streams cannot merge small partitions as they run, and commit each one's state with every batch.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set(_PARTITIONS_SETTING, min(int(spark.conf.get(_PARTITIONS_SETTING)), max_partitions))
-    return session
+    return derived_session(spark, {_PARTITIONS_SETTING: min(int(spark.conf.get(_PARTITIONS_SETTING)), max_partitions)})
 
 
 def _new_landing_folder(warehouse: Warehouse, name: str) -> str:
