@@ -24,8 +24,13 @@ from wakeline.llm.shingles import Similarity
 from wakeline.llm.site_quality import fit_site_quality
 from wakeline.llm.toxicity import fit_toxicity
 from wakeline.llm.words import word_count
+from wakeline.session import with_settings
 from wakeline.sources.scratch import scratch_path, scratch_scope
 
+# Spark's usual batches of thousands of rows are tens of megabytes of text, held in the JVM and in Python at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": 128}
+CACHED_WORDS = 400_000
+
 
 def _beside_whole_row(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs, with the untouched row as ``document`` so that no result can replace its columns."""
@@ -34,30 +39,34 @@ def _beside_whole_row(docs: DataFrame, *inputs: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
+    docs = with_settings(docs, SMALL_BATCHES)
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return model.judge(_beside_whole_row(docs, "text", "lang")).filter("NOT toxic").select("document.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely bad than good, given their text, source and language."""
+    docs = with_settings(docs, SMALL_BATCHES)
     model, _ = fit_site_quality(docs, read_corpus_table(spark, sf_dir, "labels"), source_and_language())
     return model.score(_beside_whole_row(docs, "text", "source", "lang")).filter("kept").select("document.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by 80% of their five-word shingles."""
-    return drop_near_duplicates(docs, Similarity(words=5, percent=80))
+    return drop_near_duplicates(with_settings(docs, SMALL_BATCHES), Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The standard mix in shuffled order. A document appears once for every time it is taken."""
+    docs = with_settings(docs, SMALL_BATCHES)
     sized = _beside_whole_row(docs, "doc_id", "source").withColumn("size", word_count("document.text"))
     return draw_mix(sized, plan_standard_mix(sized)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids, its sequence and its offset there."""
-    packed = pack_pieces(cut_pieces(docs, word_vocabulary(spark), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = cut_pieces(with_settings(docs, SMALL_BATCHES), word_vocabulary(spark, CACHED_WORDS), SEQUENCE_TOKENS)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 

@@ -38,19 +38,27 @@ def uniform_draw(*columns: Column | str) -> Column:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, key: str, draw: Column, weight: Column, ties: Sequence[Column | str] = ()
+    rows: DataFrame,
+    name: str,
+    key: str,
+    draw: Column,
+    weight: Column,
+    ties: Sequence[Column | str] = (),
+    narrow_copy: DataFrame | None = None,
 ) -> DataFrame:
     """Add the summed weight of the rows that have the same non-null key and come earlier by ``draw``.
 
     ``draw`` is a :func:`uniform_draw`. Its range is cut into as many stretches as there are shuffle
     partitions, so a key that holds most rows is still summed by all tasks, and only one subtotal per
-    stretch meets in a single task. The result does not depend on their number. ``rows`` is read twice.
+    stretch meets in a single task. The result does not depend on their number. ``rows`` is read twice,
+    unless a ``narrow_copy`` of them is given for the subtotals.
     """
     stretch, subtotal = free_name(rows, "stretch"), free_name(rows, "subtotal")
-    rows = rows.withColumn(stretch, F.floor(draw * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    stretches = {stretch: F.floor(draw * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))}
+    rows, narrow_copy = (table.withColumns(stretches) for table in (rows, rows if narrow_copy is None else narrow_copy))
     across = Window.partitionBy(key).orderBy(stretch)
     earlier = (
-        rows.groupBy(key, stretch)
+        narrow_copy.groupBy(key, stretch)
         .agg(F.sum(weight).alias(subtotal))
         .withColumn(subtotal, F.sum(subtotal).over(across) - F.col(subtotal))
     )

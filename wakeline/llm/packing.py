@@ -109,8 +109,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     error. Further columns are carried along, and ones named like the two results are replaced. Pieces
     of one length are ranked by a hash of ``doc_id`` and ``start``, in parallel however common the
     length is. Repeated pieces each get a place of their own. No pieces give no rows.
+
+    ``pieces`` is computed twice, so that their ids are shuffled once and never stored in between.
     """
-    stored = materialize(pieces, "pieces")
+    stored = materialize(pieces.select("doc_id", "start", "length"), "piece-lengths")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -122,7 +124,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     slots = F.broadcast(slots.select(F.struct("*").alias(slot)))
     length, first_rank, end_rank, repeats, first_sequence, offset = (F.col(slot)[name] for name in _SLOT_FIELDS)
     draw = uniform_draw("doc_id", "start", F.lit(seed))
-    ranked = with_total_before(stored, rank, "length", draw, F.lit(1), ties=("doc_id", "start"))
+    ranked = with_total_before(pieces, rank, "length", draw, F.lit(1), ties=("doc_id", "start"), narrow_copy=stored)
     placed = ranked.join(slots, (F.col("length") == length) & (F.col(rank) >= first_rank) & (F.col(rank) < end_rank))
     index = F.col(rank) - first_rank
     place = {

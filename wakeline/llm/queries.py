@@ -16,7 +16,7 @@ from wakeline.llm.perspectives import rotate_perspectives
 from wakeline.llm.shingles import Similarity
 from wakeline.llm.site_quality import Site, fit_site_quality
 from wakeline.llm.token_files import read_token_files, write_token_files
-from wakeline.llm.tokenizing import Vocabulary, vocabulary_path
+from wakeline.llm.tokenizing import MAX_CACHED_WORDS, Vocabulary, vocabulary_path
 from wakeline.llm.toxicity import fit_toxicity
 from wakeline.llm.url_filter import judge_urls
 from wakeline.llm.vantage_trees import build_index, nearest_neighbours
@@ -57,8 +57,8 @@ def plan_standard_mix(sized: DataFrame) -> MixPlan:
     return plan_mix(sized, weights, budget=1.5, max_repeats=2)
 
 
-def word_vocabulary(spark: SparkSession) -> Vocabulary:
-    return Vocabulary(spark, vocabulary_path("word_bpe_49k.json"), END_ID)
+def word_vocabulary(spark: SparkSession, cached_words: int = MAX_CACHED_WORDS) -> Vocabulary:
+    return Vocabulary(spark, vocabulary_path("word_bpe_49k.json"), END_ID, cached_words)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def rotated_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), word_vocabulary(spark), SEQUENCE_TOKENS)
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    digests = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "piece-digests")
+    packed = pack_pieces(digests, SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -168,7 +168,8 @@ class WordCachingEncoder:
 class Vocabulary:
     """A tokenizer file, read where the application starts and sent to the executors, and the id that ends a text."""
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, cached_words: int = MAX_CACHED_WORDS):
+        self._cached_words = cached_words
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
@@ -189,5 +190,5 @@ class Vocabulary:
         # A worker keeps a broadcast's value between tasks, and so the encoder and its cache.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = WordCachingEncoder(state["definition"])
+            state["encoder"] = WordCachingEncoder(state["definition"], self._cached_words)
         return state["encoder"]
