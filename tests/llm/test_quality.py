@@ -45,7 +45,8 @@ def test_planted_conjunctions_are_found_despite_noisy_labels(spark):
 
     rows = frame(spark, zip(range(6000), *unseen.values()), "n long, a double, b double, c double, d double")
     kept = learned.first_match({name: F.col(name) for name in unseen}).isNull()
-    verdicts = np.array(values(rows.withColumns({"kept": kept, "sql": F.expr(learned.to_sql())}), "kept", "sql", by="n"))
+    judged = rows.withColumns({"kept": kept, "sql": F.expr(learned.to_sql())})
+    verdicts = np.array(values(judged, "kept", "sql", by="n"))
     assert (verdicts[:, 0] == verdicts[:, 1]).all()
     assert (verdicts[:, 0] != truth(unseen)).mean() > 0.99
 

@@ -59,8 +59,9 @@ def test_many_rules_agree_with_trying_each(spark):
     places = [place(1) for _ in range(2000)]
 
     def outcome(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        return max(fits)[:1:-1] if fits else (None, "block")
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
+        return (best[1] + best[2], best[0]) if best else (None, "block")
 
     pages = frame(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)], "n long, url string")
     judged = judge_urls(pages, frame(spark, [*rules, (None, "a", "/"), ("allow", None, None)], RULES), default="block")

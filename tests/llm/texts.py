@@ -67,7 +67,7 @@ def base_counts(text: str | None) -> dict[str, int]:
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len({at + k for at, window in enumerate(windows) if found[window] > 1 for k in range(3)}),
-        "n_distinct_words": len(set(words)),
+        "n_distinct_words": len({(at // 200, word) for at, word in enumerate(words)}),
     }
 
 

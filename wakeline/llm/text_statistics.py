@@ -23,6 +23,7 @@ from wakeline.llm.words import (
 )
 
 REPEAT_WINDOW = 3
+VARIETY_WINDOW = 200
 
 # The characters that each of these counts takes in.
 CHARACTER_CLASSES = {
@@ -52,8 +53,14 @@ def _per_text_codes(parts: Parts) -> np.ndarray:
     return parts.owners() << 32 | parts.codes
 
 
-def _distinct_counts(parts: Parts) -> np.ndarray:
-    return count_between(np.diff(np.sort(_per_text_codes(parts)), prepend=-1) != 0, parts.offsets)
+def _per_stretch_codes(words: Parts) -> np.ndarray:
+    """As :func:`_per_text_codes`, for each successive stretch of ``VARIETY_WINDOW`` words."""
+    places = np.arange(len(words.codes)) - words.offsets[words.owners()]
+    return np.cumsum(places % VARIETY_WINDOW == 0) << 32 | words.codes
+
+
+def _distinct_counts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return count_between(np.diff(np.sort(codes), prepend=-1) != 0, offsets)
 
 
 def _repeat_words(words: Parts) -> np.ndarray:
@@ -72,10 +79,10 @@ def _count(texts: pa.LargeStringArray) -> pa.StructArray:
     counts = {
         "n_words": np.diff(words.offsets),
         "word_chars": count_between(starts_character & ~is_white_space(data), offsets),
-        "n_distinct_words": _distinct_counts(words),
+        "n_distinct_words": _distinct_counts(_per_stretch_codes(words), words.offsets),
         "n_repeat_words": _repeat_words(words),
         "n_lines": np.diff(lines.offsets),
-        "n_dup_lines": np.diff(lines.offsets) - _distinct_counts(lines),
+        "n_dup_lines": np.diff(lines.offsets) - _distinct_counts(_per_text_codes(lines), lines.offsets),
     }
     for name, members in CHARACTER_CLASSES.items():
         counts[name] = count_between(is_among(data, members.encode()), offsets)
@@ -87,7 +94,8 @@ def text_counts(text: Column | str) -> Column:
 
     ``word_chars`` are the code points in words. ``n_lines`` are the lines with a word, and ``n_dup_lines``
     those equal to an earlier one. ``n_repeat_words`` are the words inside any three-word window that occurs
-    twice or more, its first occurrence included.
+    twice or more, its first occurrence included. ``n_distinct_words`` starts counting afresh every
+    ``VARIETY_WINDOW`` words, so that length alone does not make a text look monotonous.
     """
 
     def counts(texts: pa.Array) -> pa.Array:
