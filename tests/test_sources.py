@@ -15,6 +15,7 @@ from tests.builders import VESSEL, at, frame, values
 from tests.comparison import assert_same_rows
 from wakeline.plans.ingest import LOAD_LOG, QUARANTINE, RAW, load_csv
 from wakeline.schemas import CSV_LINES
+from wakeline.session import with_settings
 from wakeline.sources.csv_files import HEADER, MISSING_VALUE_TOKENS, parse_files, parse_lines, read_lines, restore_files
 from wakeline.sources.database import Database
 from wakeline.sources.files import Location
@@ -182,6 +183,13 @@ def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(s
     assert not Location(spark, path).exists()
 
 
+def test_rows_can_be_given_settings_that_their_session_does_not_see(hostile_spark):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+    moved = with_settings(hostile_spark.range(3), {names[0]: 2})
+    assert [moved.sparkSession.conf.get(name) for name in names] == ["2", "America/New_York"]
+    assert (moved.count(), hostile_spark.conf.get(names[0])) == (3, "8")
+
+
 def test_a_cluster_needs_a_shared_folder_and_a_shared_database():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -62,7 +62,8 @@ def _tails_before(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Each changed vessel's last track rows before ``changed_from``. Only late reports need the history for that."""
     known = materialize(warehouse[lookup_tables.POSITIONS].read().join(changes, "mmsi"), "known-vessels")
     is_before = F.expr("position_timestamp < changed_from")
-    tails, late = known.where(is_before).select("mmsi", F.inline("tail")), known.where(~is_before).select(changes.columns)
+    tails = known.where(is_before).select("mmsi", F.inline("tail"))
+    late = known.where(~is_before).select(changes.columns)
     if latest := late.agg(F.max("changed_from")).first()[0]:
         history = warehouse[TRACKS].read_days(end=latest).join(late, "mmsi").where(is_before)
         tails = tails.union(track_tails(history.select(tails.columns)))

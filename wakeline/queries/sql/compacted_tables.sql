@@ -9,5 +9,6 @@ LEFT JOIN (SELECT 'raw' AS model, mmsi, ingested_at AS time, false AS marked, NU
            SELECT 'tracks', mmsi, position_timestamp, has_potential_anomaly, cumulative_distance_km
            FROM vessel_tracks_over_all_reports
            UNION ALL
-           SELECT 'anomalies', mmsi, position_timestamp, true, NULL FROM detect_anomalies_over_all_reports) USING (model)
+           SELECT 'anomalies', mmsi, position_timestamp, true, NULL
+           FROM detect_anomalies_over_all_reports) USING (model)
 GROUP BY model

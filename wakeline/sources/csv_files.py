@@ -101,7 +101,7 @@ def _file_layouts(lines: DataFrame, root: str) -> DataFrame:
     ``places`` is null for the usual order. A file that lacks a field has a ``refusal``.
     """
     maybe_header = F.when(F.col("line_text").contains("TransceiverClass"), F.col("line_text"))
-    place = F.struct("file_block_start", F.monotonically_increasing_id())
+    place = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()).otherwise(2**63 - 1)
     names = F.transform(_raw_fields("header"), lambda name: F.btrim(name, F.lit('"')))
     lacking = F.array_join(F.array_except(F.lit(list(REPORT_FIELDS)), "names"), ",")
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in REPORT_FIELDS))

@@ -210,8 +210,8 @@ class Table:
         Keys are never null and have the same columns in every patch. The column named as ``onward``
         matches its own value and all greater ones. No stored file is read or rewritten.
         """
-        previous = self.version()
-        matches = " AND ".join(f"stored.{key} {'>=' if key == onward else '='} gone.{key}" for key in superseded.columns)
+        previous, keys = self.version(), superseded.columns
+        matches = " AND ".join(f"stored.{key} {'>=' if key == onward else '='} gone.{key}" for key in keys)
         if not previous.layout or any(patch.matches != matches for patch in previous.patches):
             raise ValueError(f"{self.qualified_name} needs a layout, and patches that all have the same keys")
         folders = self._write(rows.to(previous.struct()), previous.layout)
