@@ -18,7 +18,7 @@ from wakeline.operators.requests import answer_anomaly_requests
 from wakeline.plans import serving, upkeep
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
-from wakeline.plans.lookup_tables import POSITIONS
+from wakeline.plans.lookup_tables import POSITIONS, SUMMARIES
 from wakeline.plans.merge import Delivery, anomaly_changes, apply_delivery, merge_anomalies, merge_cleaned, merge_tracks
 from wakeline.plans.models import ANOMALIES, CLEANED, MART, MODELS, TRACKS, Settings
 from wakeline.plans.runs import Outcome, Run, run_history, succeeded
@@ -200,9 +200,9 @@ def test_a_delivery_that_stops_and_is_repeated_ends_like_a_rebuild(spark):
     not_redone = warehouse[TRACKS].read().where(F.col("track_processed_at") == FIRST_RUN.stamp())
     assert values(not_redone, "mmsi", "position_sequence") == [(VESSEL + v, n) for v in (0, 1) for n in (1, 2)]
 
-    versions = [warehouse[name].version() for name in (RAW, *MODELS)]
+    versions = [warehouse[name].version() for name in (RAW, *MODELS, SUMMARIES, POSITIONS)]
     apply_delivery(warehouse, delivery)
-    assert [warehouse[name].version() for name in (RAW, *MODELS)] == versions
+    assert [warehouse[name].version() for name in (RAW, *MODELS, SUMMARIES, POSITIONS)] == versions
 
 
 def test_one_late_row_per_day_writes_only_what_it_changes(spark, monkeypatch):

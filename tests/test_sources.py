@@ -76,7 +76,7 @@ def test_columns_are_found_by_name_and_every_line_of_every_file_is_accounted_for
     files = {
         "a/ais.csv": [HEADER.replace("LAT,LON", "LON,LAT"), *["1,t,20,10"] * 40, "\t", " \t", "  "],
         "b/ais.csv": [backwards, '"x,""y"' + "," * 14 + "21,11,t,2", backwards, "," * 18, '"open'],
-        "no lat.csv": [HEADER.replace("LAT,", "lat,").replace(",Draft", ""), "3,t,12,22"],
+        "no lat.csv": [HEADER.replace("LAT,", "lat,").replace(",TransceiverClass", ""), "3,t,12,22"],
     }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -87,7 +87,7 @@ def test_columns_are_found_by_name_and_every_line_of_every_file_is_accounted_for
         ("a/ais.csv", "loaded", 40, 2, None),
         ("b/ais.csv", "loaded", 1, 3, None),
         ("c/ais.csv", "skipped", None, None, None),
-        ("no lat.csv", "refused", 0, 2, "LAT,Draft"),
+        ("no lat.csv", "refused", 0, 2, "LAT,TransceiverClass"),
     ]
     assert set(values(warehouse[RAW].read(), "mmsi", "lat", "lon")) == {(1, 10, 20), (2, 11, 21)}
     problems = values(warehouse[QUARANTINE].read().where("file_name = 'b/ais.csv'"), "problem")

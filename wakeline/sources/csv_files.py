@@ -49,6 +49,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_COLUMNS) - 1}}}+\z"
 
+# Only such lines are remembered while looking for each file's first. The usual record fails at its first field.
+_NAMES_A_FIELD = f"(?s)^(?![0-9]{{9}},).*?({'|'.join(REPORT_FIELDS)})"
+
 # A cast alone would also take "Infinity", "1d" and hexadecimal for numbers.
 _NOT_IN_A_NUMBER = "[^0-9.eE+ -]"
 
@@ -100,7 +103,7 @@ def _file_layouts(lines: DataFrame, root: str) -> DataFrame:
 
     ``places`` is null for the usual order. A file that lacks a field has a ``refusal``.
     """
-    maybe_header = F.when(F.col("line_text").contains("TransceiverClass"), F.col("line_text"))
+    maybe_header = F.when(F.col("line_text").rlike(_NAMES_A_FIELD), F.col("line_text"))
     place = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()).otherwise(2**63 - 1)
     names = F.transform(_raw_fields("header"), lambda name: F.btrim(name, F.lit('"')))
     lacking = F.array_join(F.array_except(F.lit(list(REPORT_FIELDS)), "names"), ",")
