@@ -27,8 +27,16 @@ from wakeline.llm.words import word_count
 from wakeline.session import with_settings
 from wakeline.sources.scratch import scratch_path, scratch_scope
 
-# Spark's usual batches of thousands of rows are tens of megabytes of text, held in the JVM and in Python at once.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": 128}
+SMALL_BATCHES = {
+    # Spark's usual batches of thousands of rows are tens of megabytes of text, held in the JVM and in Python at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+    # Parquet guesses from the rows so far when a page will be full, so long rows after short ones make huge pages.
+    # Their compression buffers lie outside the heap and are pooled for as long as the executor lives.
+    "parquet.page.size.row.check.min": 8,
+    "parquet.page.size.row.check.max": 32,
+    "parquet.block.size": 32 << 20,
+}
 CACHED_WORDS = 400_000
 
 
