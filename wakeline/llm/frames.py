@@ -46,22 +46,29 @@ def with_total_before(
     ties: Sequence[Column | str] = (),
     narrow_copy: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the summed weight of the rows that have the same non-null key and come earlier by ``draw``.
+    """Add the summed non-null weight of the rows that have the same key and come earlier by ``draw``.
 
     ``draw`` is a :func:`uniform_draw`. Its range is cut into as many stretches as there are shuffle
     partitions, so a key that holds most rows is still summed by all tasks, and only one subtotal per
     stretch meets in a single task. The result does not depend on their number. ``rows`` is read twice,
     unless a ``narrow_copy`` of them is given for the subtotals.
+
+    What precedes a stretch enters it as an opening row, not by a join, so ``rows`` is shuffled and sorted once.
     """
     stretch, subtotal = free_name(rows, "stretch"), free_name(rows, "subtotal")
     stretches = {stretch: F.floor(draw * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))}
     rows, narrow_copy = (table.withColumns(stretches) for table in (rows, rows if narrow_copy is None else narrow_copy))
     across = Window.partitionBy(key).orderBy(stretch)
-    earlier = (
+    openings = (
         narrow_copy.groupBy(key, stretch)
         .agg(F.sum(weight).alias(subtotal))
         .withColumn(subtotal, F.sum(subtotal).over(across) - F.col(subtotal))
     )
-    within = Window.partitionBy(key, stretch).orderBy(draw, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col(subtotal) + F.sum(weight).over(within) - weight
-    return rows.join(earlier, [key, stretch]).withColumn(name, total).drop(stretch, subtotal)
+    order = (F.desc_nulls_last(subtotal), draw, *ties)
+    within = Window.partitionBy(key, stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, F.sum(F.coalesce(subtotal, weight)).over(within) - weight)
+        .filter(F.col(subtotal).isNull())
+        .drop(stretch, subtotal)
+    )
