@@ -211,3 +211,14 @@ def test_values_survive_the_database_and_loading_twice(any_spark):
         database.replace_tables({"things": rows})
     assert_same_rows(database.read("things"), rows)
     assert "made-up" not in repr(database)
+
+
+def test_a_busy_vessel_is_read_back_through_all_connections(spark):
+    database = Database.embedded(spark)
+    database.replace_tables({"events": spark.range(4000).select(F.lit(VESSEL).alias("mmsi"))})
+    events = database.read("events")
+    by_task = events.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    shares = [row["count"] for row in by_task.collect()]
+    assert events.columns == ["mmsi"]
+    assert (len(shares), sum(shares)) == (database.connections, 4000)
+    assert max(shares) < 1.5 * min(shares)
