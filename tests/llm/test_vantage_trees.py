@@ -4,8 +4,9 @@ import pytest
 
 from tests.builders import frame, values
 from tests.llm.texts import with_clashing_columns
-from wakeline.llm.queries import SEARCH_RELAXATION
+from wakeline.llm.queries import nearest_embeddings
 from wakeline.llm.vantage_trees import TreeSearch, build_index, nearest_neighbours
+from wakeline.sources.dataset import table_path
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -49,11 +50,26 @@ def test_a_larger_factor_compares_less_and_keeps_its_recall(spark):
         found = {(row["query_id"], row["vec_id"]) for row in walk.run().to_pylist()}
         return walk.comparisons, len(found & exact) / len(exact)
 
-    (full, full_recall), (relaxed, recall), (hasty, hasty_recall) = map(search, (1, SEARCH_RELAXATION, 20))
+    (full, full_recall), (relaxed, recall), (hasty, hasty_recall) = map(search, (1, 1.5, 20))
     assert hasty < relaxed < full < 0.5 * 50 * len(points)
     assert hasty_recall < 0.9 <= recall <= full_recall == 1
 
 
+@pytest.mark.parametrize("long_vectors", [1, 3])
+def test_a_few_long_vectors_cost_the_query_no_neighbour(spark, tmp_path, long_vectors):
+    points = np.random.default_rng(3).normal(size=(2000, 64))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    points[1 : 1 + long_vectors] *= 4
+    vectors = dict(enumerate(points.tolist()))
+    frame(spark, vectors.items(), VECTORS).write.parquet(table_path(str(tmp_path), "embeddings"))
+
+    found = values(nearest_embeddings(spark, str(tmp_path)), "query_id", "rank", "vec_id", "score")
+    exact = brute_force(vectors, range(0, 2000, 20), 20)
+    recall = len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    assert recall == 1
+    assert found == exact
+
+
 def test_a_factor_below_one_is_refused():
     with pytest.raises(ValueError, match="at least 1"):
         nearest_neighbours(None, None, 5, relaxation=0.5)

@@ -27,7 +27,6 @@ from wakeline.sources.scratch import materialize, scratch_path
 END_ID = 2
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
-SEARCH_RELAXATION = 1.5
 
 # Verdict, host and path of each URL rule.
 URL_RULES = (
@@ -83,9 +82,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector by id, the 20 others of largest inner product."""
+    """For every twentieth vector by id, the 20 others of largest inner product, by exact search."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.filter("vec_id % 20 = 0"), 20, SEARCH_RELAXATION)
+    return nearest_neighbours(build_index(vectors), vectors.filter("vec_id % 20 = 0"), 20)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

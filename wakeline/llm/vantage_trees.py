@@ -167,6 +167,7 @@ def nearest_neighbours(
 
     A subtree is skipped if even its nearest possible row, taken ``relaxation`` times as far, would not
     improve the answer. A factor of 1 is exact search; larger ones compare less and may miss neighbours.
+    They suit only vectors of similar norm: one long vector stretches its shard's sphere, and most are then missed.
     Scores are always exact, in double precision, and ties go to the smaller ``vec_id``.
 
     ``queries`` has ``vec_id`` and ``embedding``, under the rules of :func:`build_index`. A query meets
