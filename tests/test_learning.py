@@ -11,15 +11,17 @@ from pyspark.ml.pipeline import PipelineModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import VESSEL, cleaned_from, report, sphere_km, tracks_from, values
+from tests.builders import VESSEL, cleaned_from, frame, report, sphere_km, tracks_from, values
 from tests.comparison import assert_same_rows, connect
 from wakeline.learning import normality, routes
+from wakeline.learning.arrivals import predict_arrivals
 from wakeline.learning.next_position import predict_next_positions
 from wakeline.learning.vessels import KINDS, predict_drafts, predict_kinds, vessel_profiles
 from wakeline.operators.tracks import build_true_distance_tracks
 from wakeline.queries import inputs, predictions
 from wakeline.queries.catalog import QUERIES
 from wakeline.queries.statements import statement
+from wakeline.sources.dataset import TABLE_SCHEMAS
 from wakeline.sources.scratch import materialize
 
 
@@ -114,6 +116,15 @@ def sail(mmsi: int, waypoints: list[tuple[float, float]], steps: int = 10, secon
     return [report(seconds * i, mmsi=mmsi, lat=lat, lon=lon, **fields) for i, (lat, lon) in enumerate(fixes)]
 
 
+def test_a_call_beyond_many_nearer_harbours_is_predicted(spark, tmp_path):
+    passed = [(number, "PASSED", 1.2, 10.0 + 0.02 * number) for number in range(25)]
+    harbours = frame(spark, [*passed, (99, "FAR", 1.0, 13.0)], TABLE_SCHEMAS["harbours"])
+    fixes = [*((600 * step, 10.0 + 0.05 * step, 18.0) for step in range(10)), (36000, 13.0, 0.0), (36600, 13.0, 0.0)]
+    reports = [report(s, mmsi=VESSEL + ship, lat=1.0, lon=lon, sog=sog) for ship in range(10) for s, lon, sog in fixes]
+    predicted = predict_arrivals(tracks_from(spark, reports), harbours, str(tmp_path / "model"))
+    assert values(predicted.where("fold = 'test'"), "harbour_id", "predicted_harbour_id") == [(99, 99)] * 20
+
+
 def test_the_wrong_way_and_the_wrong_speed_for_a_lane_score_highest(spark):
     east, west, usual = [(1.5, 1.2), (1.5, 1.5)], [(1.5, 1.5), (1.5, 1.2)], {"sog": 10.8}
     reports = [row for ship in range(30) for row in sail(VESSEL + ship, east, **usual)]

@@ -1,17 +1,18 @@
 """Predicting at which harbour a vessel under way will call next, and when.
 
-One forest rates each nearby harbour as the destination, from where it lies relative to the vessel's course
-and from how often vessels call there. A second estimates the hours to the harbour that was rated best.
+Every harbour is a candidate. Going outward from the vessel, one forest gives the chance of a call at each
+harbour if there is none at a nearer one, from where it lies relative to the vessel's course and from how
+often vessels call there. A second estimates the hours to the harbour that comes out likeliest.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KNOTS_PER_KPH, great_circle_km, wrap_degrees
@@ -20,12 +21,14 @@ from wakeline.learning.training import TRAIN, fit_and_save, fold
 from wakeline.operators.harbours import harbour_stays, placed_harbours, positions_at_harbours
 from wakeline.operators.proximity import nearest_points
 from wakeline.operators.sequencing import Sequencer, per_vessel
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, materialize_with
 
 HORIZON_HOURS = 24
-RATED_HARBOURS = 10
 
-# What is known of a position and one harbour near it.
+# The nearest harbours are looked at first. A position that they do not settle goes on to all harbours.
+FIRST_LOOK_HARBOURS = 10
+
+# What is known of a position and one harbour.
 FEATURES = {
     "km": "distance_km",
     "nearness": "place",
@@ -69,13 +72,16 @@ def _approaches(tracks: DataFrame, at_harbour: DataFrame, stays: DataFrame) -> D
     return within_horizon.select(*_ROW, "lat", "lon", "sog", "cog", "vessel_type", "last_harbour", "call", *facts)
 
 
-def _options(approaches: DataFrame, harbours: DataFrame, stays: DataFrame) -> DataFrame:
-    """One row of features per position and nearby harbour."""
+def _with_callers(harbours: DataFrame, stays: DataFrame) -> DataFrame:
     callers = stays.where(fold() == TRAIN).groupBy("harbour_id").agg(F.count_distinct("mmsi").alias("calling_vessels"))
-    known = materialize(placed_harbours(harbours).drop("harbour_name").join(callers, "harbour_id", "left"), "harbours")
+    return placed_harbours(harbours).drop("harbour_name").join(callers, "harbour_id", "left")
+
+
+def _options(approaches: DataFrame, harbours: DataFrame, count: int) -> DataFrame:
+    """One row of features per position and each of its ``count`` nearest harbours."""
     east = wrap_degrees("near.lon - lon") * F.cos(F.radians("lat"))
     return (
-        nearest_points(approaches, known, _ROW, RATED_HARBOURS, ties="near.harbour_id")
+        nearest_points(approaches, harbours, _ROW, count, ties="near.harbour_id")
         .select("*", "near.harbour_id", "near.calling_vessels")
         .withColumn("bearing", F.degrees(F.atan2(east, F.expr("near.lat - lat"))))
         .withColumn("nearest_km", F.min("distance_km").over(Window.partitionBy(*_ROW)))
@@ -92,6 +98,47 @@ def _on_features(estimator: Estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), estimator])
 
 
+def _nearer_options() -> WindowSpec:
+    return Window.partitionBy(*_ROW).orderBy("nearness").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _up_to_call(options: DataFrame) -> DataFrame:
+    """The harbours with no call at a nearer one, which is the condition of the chance to be learned."""
+    called_nearer = F.coalesce(F.max("is_called").over(_nearer_options()), F.lit(0.0))
+    return options.withColumn("called_nearer", called_nearer).where("called_nearer = 0").drop("called_nearer")
+
+
+def _likeliest(options: DataFrame, rater: Model | None) -> DataFrame:
+    """Each position's likeliest option, ``settled`` if all harbours beyond its options together are no likelier."""
+    rated = rater.transform(options) if rater else options
+    passes = vector_to_array("probability")[0] if rater else F.lit(0.0)
+    chance = (1 - F.col("passes")) * F.coalesce(F.product("passes").over(_nearer_options()), F.lit(1.0))
+    best = F.max_by(F.struct(*options.columns), F.struct("chance", -F.col("nearness")))
+    return (
+        rated.select(*options.columns, passes.alias("passes"))
+        .withColumn("chance", chance)
+        .groupBy(*_ROW)
+        .agg(best.alias("best"), (F.max("chance") >= F.product("passes")).alias("settled"))
+        .select("best.*", "settled")
+    )
+
+
+def _choose_harbours(approaches: DataFrame, harbours: DataFrame, model_folder: str) -> DataFrame:
+    """Learn from every training call, however far, and give each position the likeliest of all harbours."""
+    harbours, harbour_count = materialize_with(harbours, "harbours", F.count("*"))
+    near = materialize(_options(approaches, harbours, FIRST_LOOK_HARBOURS), "harbour-options")
+
+    def all_options_except(done: DataFrame) -> DataFrame:
+        return _options(approaches.join(done, _ROW, "anti"), harbours, harbour_count)
+
+    far = all_options_except(near.where("is_called = 1")).where(f"nearness > {FIRST_LOOK_HARBOURS}")
+    examples = materialize(_up_to_call(near.unionByName(far)), "harbour-examples")
+    rater = fit_and_save(_on_features(RandomForestClassifier(labelCol="is_called", **_FOREST)), examples, model_folder)
+
+    settled = materialize(_likeliest(near, rater).where("settled"), "settled-harbours")
+    return settled.unionByName(_likeliest(all_options_except(settled), rater)).drop("settled")
+
+
 def predict_arrivals(tracks: DataFrame, harbours: DataFrame, model_folder: str) -> DataFrame:
     """For each position under way that has a call within a day: that call, and the predicted harbour and hours.
 
@@ -101,14 +148,9 @@ def predict_arrivals(tracks: DataFrame, harbours: DataFrame, model_folder: str)
     tracks = materialize(tracks.select(*_ROW, *used, "movement_classification"), "tracks")
     at_harbour = materialize(positions_at_harbours(tracks, harbours), "at-harbour")
     stays = materialize(harbour_stays(at_harbour), "stays")
-    options = materialize(_options(_approaches(tracks, at_harbour, stays), harbours, stays), "harbour-options")
-
-    rater = _on_features(RandomForestClassifier(labelCol="is_called", **_FOREST))
-    rater = fit_and_save(rater, options, f"{model_folder}/harbour")
-    chance = 1 - vector_to_array("probability")[0]
-    rated = rater.transform(options).withColumn("chance", chance) if rater else options.withColumn("chance", F.lit(0))
-    best = F.max_by(F.struct(*options.columns), F.struct("chance", -F.col("nearness")))
-    chosen = materialize(rated.groupBy(*_ROW).agg(best.alias("best")).select("best.*"), "chosen-harbours")
+    approaches = materialize(_approaches(tracks, at_harbour, stays), "approaches")
+    chosen = _choose_harbours(approaches, _with_callers(harbours, stays), f"{model_folder}/harbour")
+    chosen = materialize(chosen, "chosen-harbours")
 
     # Learning the root of the hours keeps the long tail of late arrivals from pulling all estimates up.
     timer = _on_features(RandomForestRegressor(labelCol="root_hours", **_FOREST))
