@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 from tests.builders import frame
 from tests.llm.texts import with_clashing_columns
 from wakeline.llm.perspectives import rotate_perspectives
@@ -62,3 +64,26 @@ def test_a_very_long_dialogue_is_cut_into_successive_parts_without_losing_a_turn
             expected.setdefault((conv_id, place // 10, speaker), []).append(text)
     assert len(examples) == len(expected)
     assert {tuple(example[:3]): masked(example) for example in examples} == expected
+
+
+def test_a_later_part_begins_with_the_system_message_and_earlier_turns_without_loss(spark):
+    # A made-up dialogue that is one turn too long for a single part.
+    rows = [(1, 0, "system", "Be brief."), *((1, number, "ab"[number % 2], str(number)) for number in range(1, 513))]
+    (later,) = rotate_perspectives(frame(spark, rows, TURNS)).where("part > 0").collect()
+    assert [message.content for message in later.messages] == ["Be brief.", *map(str, range(480, 513))]
+    assert later.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\n480<|im_end|>\n")
+    assert masked(later) == ["512"]
+
+
+@pytest.mark.parametrize("context_turns", [0, 2, 9])
+def test_context_repeats_no_turn_within_a_part_and_adds_no_part(spark, context_turns):
+    # Made-up dialogues of three full parts, of which only the first opens with a system message.
+    speakers = {1: ["system", *"a" * 11], None: [*"a" * 12]}
+    rows = [(key, number, name, str(number)) for key, names in speakers.items() for number, name in enumerate(names)]
+    examples = rotate_perspectives(frame(spark, rows, TURNS), max_turns=4, context_turns=context_turns).collect()
+    assert len(examples) == 6
+    for example in examples:
+        start, opening = 4 * example.part, {0} if example.conv_id else set()
+        shown = sorted(opening | set(range(max(start - context_turns, 0), start + 4)))
+        assert [int(message.content) for message in example.messages] == shown
+        assert masked(example) == [str(number) for number in range(start, start + 4) if number not in opening]

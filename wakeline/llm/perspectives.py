@@ -34,8 +34,11 @@ class ChatTemplate:
         return F.concat_ws("", *header, message["content"], F.lit(self.end + self.separator))
 
 
-def _cut_long_dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns across range partitions, so that no task gets a whole dialogue, and cut by that number."""
+def _cut_long_dialogues(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Number the turns across range partitions, so that no task gets a whole dialogue, and cut by that number.
+
+    A turn is ``own`` in one part, and is repeated in the later parts that need it as context.
+    """
     order = ("conv_id", F.col("turn").asc_nulls_last(), "speaker", "text_hash")
     # The input partition spreads even a flood of identical turns; which copy lands where makes no difference.
     spread = turns.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
@@ -44,19 +47,27 @@ def _cut_long_dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
     placed = placed.withColumn("dialogue", F.struct("conv_id"))
     ranges = placed.groupBy("dialogue", "range").agg(F.count("*").alias("turns"), F.min("place").alias("first"))
     before = F.sum("turns").over(Window.partitionBy("dialogue").orderBy("range")) - F.col("turns")
-    shifts = ranges.select("dialogue", "range", (before - F.col("first")).alias("shift"))
-    part = F.floor((F.col("place") + F.col("shift")) / max_turns)
-    return placed.join(shifts, ["dialogue", "range"]).select(*turns.columns, part.alias("part"))
+    last = F.sum("turns").over(Window.partitionBy("dialogue")) - 1
+    shifts = ranges.select("dialogue", "range", (before - F.col("first")).alias("shift"), last.alias("last"))
+    number = F.col("place") + F.col("shift")
+    is_opening = (number == 0) & (F.col("speaker") == SYSTEM)
+    needed_until = F.when(is_opening, F.col("last")).otherwise(F.least(number + context_turns, "last"))
+    own_part = F.floor(number / max_turns)
+    return (
+        placed.join(shifts, ["dialogue", "range"])
+        .withColumn("part", F.explode(F.sequence(own_part, F.floor(needed_until / max_turns))))
+        .select(*turns.columns, "part", (F.col("part") == own_part).alias("own"))
+    )
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _with_parts(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
     counts = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = lookup_side(counts.filter(F.col("count") > max_turns).select("long_id"), "long-dialogue-ids")
-    whole = turns.withColumn("part", F.lit(0).cast("long"))
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "own": F.lit(True)})
     if long_ids.isEmpty():
         return whole
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    cut = _cut_long_dialogues(turns.join(long_ids, is_long, "left_semi"), max_turns)
+    cut = _cut_long_dialogues(turns.join(long_ids, is_long, "left_semi"), max_turns, context_turns)
     return whole.join(long_ids, is_long, "left_anti").unionByName(cut)
 
 
@@ -67,7 +78,7 @@ def _as_message(turn: Column) -> Column:
         role.alias("role"),
         F.when(role == USER, speaker).alias("name"),
         turn["text"].alias("content"),
-        (role == ASSISTANT).alias("loss"),
+        ((role == ASSISTANT) & turn["own"]).alias("loss"),
     )
 
 
@@ -87,7 +98,11 @@ def _loss_spans(template: ChatTemplate) -> Column:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), max_turns: int = 512
+    conversations: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    max_turns: int = 512,
+    context_turns: int = 32,
 ) -> DataFrame:
     """Render every dialogue of ``conv_id``, ``turn``, ``text`` and a speaker column once per participant.
 
@@ -96,7 +111,9 @@ def rotate_perspectives(
     ranges of that text, from 0 and without their end, that hold the assistant's content and end marker.
 
     A dialogue of over ``max_turns`` turns is cut into successive parts of that many, each rendered for
-    everyone who speaks in it. No turn is lost, and no row or task holds an unbounded dialogue.
+    everyone who speaks in it. No turn is lost, and no row or task holds an unbounded dialogue. A later part
+    begins with the dialogue's first turn, if that is a system message, and the ``context_turns`` turns before
+    the part. These repeats carry no loss and add no participant, so every spoken turn carries loss once.
 
     The speaker ``system`` stays a system message and is no participant; a part without participants gets
     one row with a null perspective. A null speaker is ``unknown``, a null text is empty, and texts are never
@@ -104,6 +121,8 @@ def rotate_perspectives(
     by speaker and a hash of the text, and repeated rows are all rendered. Other columns are ignored, and an
     empty table gives no rows.
     """
+    if context_turns < 0:
+        raise ValueError("context_turns must not be negative")
     text = F.coalesce("text", F.lit(""))
     turns = conversations.select(
         "conv_id",
@@ -112,12 +131,13 @@ def rotate_perspectives(
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
     )
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "text_hash", "text")
+    turn = F.struct("own", F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "text_hash", "text")
+    speakers = F.filter("turns", lambda spoken: spoken["own"])["speaker"]
     return (
-        _with_parts(turns, max_turns)
+        _with_parts(turns, max_turns, context_turns)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("participants", F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
+        .withColumn("participants", F.array_remove(F.array_distinct(speakers), SYSTEM))
         .withColumn("perspective", F.explode_outer("participants"))
         .withColumn("messages", F.transform("turns", _as_message))
         .select(
