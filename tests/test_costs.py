@@ -1,3 +1,25 @@
 """What jobs shuffle, sort and store, which decides how far they scale."""
 
+from pyspark.sql import DataFrame
 
+from tests.builders import frame
+from tests.comparison import assert_same_rows
+from wakeline.operators import proximity
+
+
+def steps_of(rows: DataFrame, name: str) -> list[str]:
+    """The lines of the physical plan that name an operator, from the last step to the first."""
+    return [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if f"- {name}" in line]
+
+
+def test_few_points_are_searched_exactly_without_storing_or_shuffling_pairs(spark, monkeypatch):
+    schema = "id long, lat double, lon double"
+    origins = frame(spark, [*((n, n * 7.0 % 180 - 90, n * 37.0 % 360 - 180) for n in range(60)), (60, None, 0)], schema)
+    twins = frame(spark, [(n, n // 2 * 9.0 - 90, n // 2 * 45.0 % 360 - 180) for n in range(40)], schema)
+    found = proximity.nearest_points(origins, twins, ["id"], 3, "near.id")
+    assert found.inputFiles() == []
+    assert ["REPARTITION" in step for step in steps_of(found, "Exchange")] == [True]
+    monkeypatch.setattr(proximity, "_MAX_SHARED_POINTS", 39)
+    by_grid = proximity.nearest_points(origins, twins, ["id"], 3, "near.id")
+    assert by_grid.inputFiles()
+    assert_same_rows(found, by_grid)

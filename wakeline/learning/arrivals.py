@@ -21,6 +21,7 @@ from wakeline.learning.training import TRAIN, fit_and_save, fold
 from wakeline.operators.harbours import harbour_stays, placed_harbours, positions_at_harbours
 from wakeline.operators.proximity import nearest_points
 from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.skew import note_skew, skew_of, with_skew
 from wakeline.sources.scratch import materialize, materialize_with
 
 HORIZON_HOURS = 24
@@ -50,13 +51,18 @@ _FOREST = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 5, "weightCol":
 
 def _approaches(tracks: DataFrame, at_harbour: DataFrame, stays: DataFrame) -> DataFrame:
     """The positions under way with a call ahead, each with that call and the last position at a harbour."""
-    visits = at_harbour.select(*_ROW, F.struct("harbour_id", "position_timestamp", "lat", "lon").alias("last_harbour"))
-    calls = stays.selectExpr("mmsi", "first_sequence AS position_sequence", "struct(harbour_id, arrived_at) AS call")
+    # Visits, positions and calls take turns on one line per vessel, so they meet without a join.
+    place = F.struct("harbour_id", "position_timestamp", "lat", "lon").alias("last_harbour")
+    visits = at_harbour.select("mmsi", F.expr("3 * position_sequence AS turn"), place)
+    moving = with_skew(tracks).where("sog >= 1").withColumn("turn", F.expr("3 * position_sequence + 1"))
+    calls = stays.selectExpr("mmsi", "3 * first_sequence + 2 AS turn", "struct(harbour_id, arrived_at) AS call")
+    marks = visits.withColumn("last_visit", F.col("turn")).unionByName(calls, allowMissingColumns=True)
+    line = note_skew(moving.unionByName(marks, allowMissingColumns=True), "mmsi", skew_of(moving))
 
     def look_both_ways(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
-        rows = rows.join(visits, _ROW, "left").join(calls, _ROW, "left").withColumn("at_sea", F.isnull("last_harbour"))
-        rows = sequencer.accumulate(rows, "position_sequence", latest=["last_harbour"])
-        rows = sequencer.number(rows, [F.desc("position_sequence")], "from_end")
+        rows = sequencer.accumulate(rows, "turn", latest=["last_harbour", "last_visit"])
+        rows = rows.withColumn("at_sea", F.expr("turn % 3 = 1 AND last_visit IS DISTINCT FROM turn - 1"))
+        rows = sequencer.number(rows.where("at_sea OR call IS NOT NULL"), [F.desc("turn")], "from_end")
         return sequencer.accumulate(rows, "from_end", latest=["call"])
 
     facts = {
@@ -67,7 +73,7 @@ def _approaches(tracks: DataFrame, at_harbour: DataFrame, stays: DataFrame) -> D
         # A vessel that reports every few seconds must not drown out the others.
         "weight": F.expr("least(greatest(hours_since_prev_position, 0.001), 0.5)"),
     }
-    under_way = per_vessel(tracks, look_both_ways).where("at_sea AND sog >= 1").withColumns(facts)
+    under_way = per_vessel(line, look_both_ways).where("at_sea").withColumns(facts)
     within_horizon = under_way.where(f"call.arrived_at - position_timestamp <= INTERVAL {HORIZON_HOURS} HOURS")
     return within_horizon.select(*_ROW, "lat", "lon", "sog", "cog", "vessel_type", "last_harbour", "call", *facts)
 
@@ -124,19 +130,26 @@ def _likeliest(options: DataFrame, rater: Model | None) -> DataFrame:
 
 
 def _choose_harbours(approaches: DataFrame, harbours: DataFrame, model_folder: str) -> DataFrame:
-    """Learn from every training call, however far, and give each position the likeliest of all harbours."""
+    """Learn from every training call, however far, and give each position the likeliest of all harbours.
+
+    There are many options to a position, so they are worked out where they are needed instead of being stored.
+    """
     harbours, harbour_count = materialize_with(harbours, "harbours", F.count("*"))
-    near = materialize(_options(approaches, harbours, FIRST_LOOK_HARBOURS), "harbour-options")
 
-    def all_options_except(done: DataFrame) -> DataFrame:
-        return _options(approaches.join(done, _ROW, "anti"), harbours, harbour_count)
+    def all_options(open_positions: DataFrame) -> DataFrame:
+        keys = materialize(open_positions.select(*_ROW), "open-positions")
+        return _options(approaches.join(keys, _ROW, "semi"), harbours, harbour_count)
 
-    far = all_options_except(near.where("is_called = 1")).where(f"nearness > {FIRST_LOOK_HARBOURS}")
-    examples = materialize(_up_to_call(near.unionByName(far)), "harbour-examples")
-    rater = fit_and_save(_on_features(RandomForestClassifier(labelCol="is_called", **_FOREST)), examples, model_folder)
+    training = _options(approaches.where(F.col("fold") == TRAIN), harbours, FIRST_LOOK_HARBOURS)
+    near = materialize(_up_to_call(training).drop("hours_to_arrival"), "harbour-examples")
+    far = _up_to_call(all_options(near.where(f"nearness = {FIRST_LOOK_HARBOURS} AND is_called = 0")))
+    far = materialize(far.where(f"nearness > {FIRST_LOOK_HARBOURS}").select(near.columns), "harbour-examples")
+    forest = _on_features(RandomForestClassifier(labelCol="is_called", **_FOREST))
+    rater = fit_and_save(forest, near.union(far), model_folder)
 
-    settled = materialize(_likeliest(near, rater).where("settled"), "settled-harbours")
-    return settled.unionByName(_likeliest(all_options_except(settled), rater)).drop("settled")
+    first = materialize(_likeliest(_options(approaches, harbours, FIRST_LOOK_HARBOURS), rater), "chosen-harbours")
+    second = materialize(_likeliest(all_options(first.where("NOT settled")), rater), "chosen-harbours")
+    return first.where("settled").unionByName(second).drop("settled")
 
 
 def predict_arrivals(tracks: DataFrame, harbours: DataFrame, model_folder: str) -> DataFrame:
@@ -150,7 +163,6 @@ def predict_arrivals(tracks: DataFrame, harbours: DataFrame, model_folder: str)
     stays = materialize(harbour_stays(at_harbour), "stays")
     approaches = materialize(_approaches(tracks, at_harbour, stays), "approaches")
     chosen = _choose_harbours(approaches, _with_callers(harbours, stays), f"{model_folder}/harbour")
-    chosen = materialize(chosen, "chosen-harbours")
 
     # Learning the root of the hours keeps the long tail of late arrivals from pulling all estimates up.
     timer = _on_features(RandomForestRegressor(labelCol="root_hours", **_FOREST))

@@ -6,6 +6,8 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wakeline.functions.geo import EARTH_RADIUS_KM, great_circle_km, sphere_xyz,
 from wakeline.functions.times import hours_between, slot_of, slot_start
 from wakeline.operators.columns import computed_once
 from wakeline.operators.graphs import connected_components, nearest_sources
+from wakeline.operators.skew import gather, sorting_tasks
 from wakeline.sources.scratch import materialize
 
 CUBE = ("cube_x", "cube_y", "cube_z")
@@ -24,6 +27,11 @@ _KPH_PER_KNOT = 1.852
 # The radii of a search for nearest points. The last takes in the whole globe.
 _SEARCH_RADII_KM = (15.0, 120.0, 1000.0, math.pi * EARTH_RADIUS_KM + 1)
 
+# Up to so many points are sent to every task, which compares so many pairs at a time.
+_MAX_SHARED_POINTS = 10_000
+_PAIRS_AT_ONCE = 250_000
+_COSINE_MARGIN = 1e-12
+
 
 def with_home_cube(points: DataFrame, radius_km: float) -> DataFrame:
     """Add the cube of Earth-centred space that holds each ``lat`` and ``lon``.
@@ -136,6 +144,40 @@ def collision_risks(
     )
 
 
+def _directions(lat: pa.Array, lon: pa.Array) -> np.ndarray:
+    north, east = (np.radians(degrees.to_numpy(zero_copy_only=False)) for degrees in (lat, lon))
+    return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+
+def _shortlists(origins: np.ndarray, points: np.ndarray, count: int) -> pa.Array:
+    """Per origin, the numbers of its ``count`` nearest points and of all that rounding could put among them."""
+    sizes, numbers = [[0]], []
+    for part in np.array_split(origins, origins.shape[1] * points.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
+        cosines = np.einsum("ao,ap->op", part, points)
+        listed = cosines >= np.partition(cosines, -count, axis=1)[:, [-count]] - _COSINE_MARGIN
+        sizes.append(listed.sum(axis=1))
+        numbers.append(listed.nonzero()[1].astype(np.int16))
+    return pa.ListArray.from_arrays(np.concatenate(sizes).cumsum().astype(np.int32), np.concatenate(numbers))
+
+
+def _with_shortlisted(origins: DataFrame, points: pa.Table, keys: Sequence[str], count: int) -> DataFrame:
+    """Each origin with its shortlisted points as ``near``. Only origins are shuffled, never the pairs."""
+    spark, directions = origins.sparkSession, _directions(points["lat"], points["lon"])
+    numbered = spark.createDataFrame(pa.table({"point_no": np.arange(len(points)), "near": points["near"]}))
+
+    @F.arrow_udf("array<smallint>")
+    def shortlist(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        return _shortlists(_directions(lat, lon), directions, count)
+
+    listed = origins.withColumn("shortlist", shortlist(F.expr("double(lat)"), F.expr("double(lon)")))
+    return (
+        gather(listed, sorting_tasks(spark, origins.count() * count), *keys)
+        .withColumn("point_no", F.explode_outer("shortlist"))
+        .join(F.broadcast(numbered), "point_no")
+        .drop("shortlist", "point_no")
+    )
+
+
 def nearest_points(
     origins: DataFrame,
     points: DataFrame,
@@ -149,16 +191,27 @@ def nearest_points(
 
     ``keys`` identify an origin, and it meets only ``eligible`` points with the same ``within`` columns. The
     search widens in a few steps, each only for the origins that have not yet found enough.
+
+    A few points that are open to all origins are searched in one step. The result is then not stored, and is
+    partitioned by ``keys``, so that further work per origin takes no shuffle.
     """
-    waiting, found = materialize(origins, "origins"), []
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", ties))
+    km = great_circle_km("lat", "lon", "near.lat", "near.lon")
+    if not within and eligible == "true":
+        placed = points.selectExpr("double(lat) AS lat", "double(lon) AS lon", "struct(*) AS near")
+        few = placed.where("abs(lat) + abs(lon) < double('inf')").limit(_MAX_SHARED_POINTS + 1).toArrow()
+        if 0 < len(few) <= _MAX_SHARED_POINTS:
+            pairs = _with_shortlisted(origins, few, keys, min(count, len(few)))
+            return pairs.withColumn("distance_km", km).withColumn("place", place).where(f"place <= {count}")
+
+    waiting, found = materialize(origins, "origins"), []
     for radius in _SEARCH_RADII_KM:
         homes = with_home_cube(points.withColumn("near", F.struct("*")), radius).select(*within, *CUBE, "near")
         nearest = (
             with_nearby_cubes(waiting, radius)
             .join(homes, [*within, *CUBE])
             .drop(*CUBE)
-            .withColumn("distance_km", great_circle_km("lat", "lon", "near.lat", "near.lon"))
+            .withColumn("distance_km", km)
             .where(f"distance_km <= {radius} AND {eligible}")
             .withColumn("place", place)
             .where(f"place <= {count}")

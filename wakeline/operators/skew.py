@@ -18,6 +18,10 @@ MAX_SHARE_SETTING = "spark.wakeline.skew.maxShare"
 MIN_ROWS_SETTING = "spark.wakeline.skew.minRows"
 DEFAULT_MIN_ROWS = 30_000
 
+# About how many rows one task should sort at most.
+SORT_ROWS_SETTING = "spark.wakeline.sortRows"
+DEFAULT_SORT_ROWS = 250_000
+
 # A heavy key is cut into blocks of this fraction of a task's share.
 BLOCKS_PER_TASK = 4
 
@@ -37,6 +41,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks it takes to sort so many rows in bounded memory; None if one per core will do.
+
+    Adaptive execution sizes tasks by compressed bytes, which is far less than what a chain of sorts holds.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    turns = math.ceil(row_count / cores / int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+    return turns * cores if turns > 1 else None
+
+
+def gather(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, in the number of ``tasks`` from :func:`sorting_tasks`."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def measure_skew(rows: DataFrame, key: str) -> Skew:
     """Count rows per key. At most ``1 / share`` keys can exceed a share, which bounds what is fetched."""
     spark = rows.sparkSession
