@@ -1,8 +1,9 @@
 """What jobs shuffle, sort and store, which decides how far they scale."""
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.builders import frame
+from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from wakeline.operators import proximity
 
@@ -23,3 +24,26 @@ def test_few_points_are_searched_exactly_without_storing_or_shuffling_pairs(spar
     by_grid = proximity.nearest_points(origins, twins, ["id"], 3, "near.id")
     assert by_grid.inputFiles()
     assert_same_rows(found, by_grid)
+
+
+@pytest.fixture
+def written(warehouse, monkeypatch) -> dict[str, DataFrame]:
+    """The rows that were last written to each table of the warehouse."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        if path.startswith(warehouse.location.path):
+            seen[path.split("/")[-3]] = writer._df
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return seen
+
+
+def test_small_loads_are_combined_without_a_shuffle(spark, warehouse, written):
+    table = warehouse["numbers"]
+    for load in range(3):
+        table.append(spark.range(4 * load, 4 * load + 4), f"load {load}")
+    table.compact()
+    assert steps_of(written["numbers"], "Exchange") == []
+    assert (values(table.read(), "id"), len(table.read().inputFiles())) == (list(range(12)), 1)

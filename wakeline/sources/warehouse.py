@@ -27,8 +27,9 @@ from pyspark.sql.types import StructField, StructType
 from wakeline.sources.files import Location, OwnFolder
 from wakeline.sources.scratch import scratch_path
 
-# Loads below this size are combined by compaction.
+# Loads below this size are combined by compaction, into files of at least about the second size.
 SMALL_LOAD_BYTES = 256 << 20
+_MIN_FILE_BYTES = 8 << 20
 
 _BASE = "(base)"
 _BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
@@ -236,7 +237,8 @@ class Table:
             parts = {*thinned, *(name for patch in previous.patches for name in patch.folders)}
             written = self._write(self.read(parts), previous.layout)
         elif not previous.layout and len(parts := self._small_loads(previous, min_pieces)) > min_pieces:
-            written = {f"(loads {_new_id()})": self._write_whole(self.read(parts).hint("rebalance"))}
+            files = sum(Location(self.spark, previous.folders[name]).size() for name in parts) // _MIN_FILE_BYTES
+            written = {f"(loads {_new_id()})": self._write_whole(self.read(parts).coalesce(max(files, 1)))}
         else:
             return
         kept = {name: folder for name, folder in previous.folders.items() if name not in parts}
