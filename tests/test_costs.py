@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from wakeline.operators import proximity
+from wakeline.plans.models import ANOMALIES
 
 
 def steps_of(rows: DataFrame, name: str) -> list[str]:
@@ -47,3 +48,10 @@ def test_small_loads_are_combined_without_a_shuffle(spark, warehouse, written):
     table.compact()
     assert steps_of(written["numbers"], "Exchange") == []
     assert (values(table.read(), "id"), len(table.read().inputFiles())) == (list(range(12)), 1)
+
+
+def test_laying_out_the_events_does_not_judge_the_reports_again(spark, warehouse, written):
+    warehouse[RAW].replace(frame(spark, [report(0), report(60, sog=70.0)]))
+    build_models(warehouse, models=[CLEANED, ANOMALIES])
+    assert steps_of(written[ANOMALIES], "Window") == []
+    assert values(warehouse[ANOMALIES].read(), "anomaly_type") == ["high_speed"]

@@ -19,7 +19,7 @@ from wakeline.operators.skew import Skew, note_skew
 from wakeline.operators.tracks import CONTINUITY_VALUES, MOVEMENT_VALUES, Distance, build_tracks
 from wakeline.plans.ingest import RAW
 from wakeline.plans.runs import FAILED, PASSED, Outcome, Run
-from wakeline.sources.scratch import scratch_scope
+from wakeline.sources.scratch import materialize, scratch_scope
 from wakeline.sources.warehouse import Layout, Warehouse, by_day
 
 CLEANED, TRACKS, ANOMALIES, MART = "cleaned", "tracks", "anomalies", "mart"
@@ -118,7 +118,8 @@ MODELS = {
         Model(
             name=ANOMALIES,
             source=CLEANED,
-            derive=lambda cleaned, settings: detect_anomalies(cleaned, settings.rules),
+            # Events are few, and sampling the ranges of their layout would judge all reports a second time.
+            derive=lambda cleaned, settings: materialize(detect_anomalies(cleaned, settings.rules), "events"),
             stamp=stamp_anomalies,
             layout=by_day("position_timestamp"),
             comment="One event per firing of an anomaly rule, with its evidence",
