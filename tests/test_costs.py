@@ -1,12 +1,17 @@
 """What jobs shuffle, sort and store, which decides how far they scale."""
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from wakeline.operators import proximity
+from wakeline.plans import merge
 from wakeline.plans.models import ANOMALIES
+from wakeline.plans.runs import Run
+from wakeline.session import derived_session
+from wakeline.sources.scratch import materialize
+from wakeline.sources.warehouse import Warehouse
 
 
 def steps_of(rows: DataFrame, name: str) -> list[str]:
@@ -55,3 +60,28 @@ def test_laying_out_the_events_does_not_judge_the_reports_again(spark, warehouse
     build_models(warehouse, models=[CLEANED, ANOMALIES])
     assert steps_of(written[ANOMALIES], "Window") == []
     assert values(warehouse[ANOMALIES].read(), "anomaly_type") == ["high_speed"]
+
+
+def noting(session: SparkSession, stored: dict[str, DataFrame]):
+    """A stand-in for ``materialize`` that also keeps one session's rows by their purpose."""
+
+    def note_and_store(rows: DataFrame, purpose: str) -> DataFrame:
+        if rows.sparkSession is session:
+            stored[purpose] = rows
+        return materialize(rows, purpose)
+
+    return note_and_store
+
+
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_stored_rows(spark, monkeypatch):
+    session, stored = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), {}
+    warehouse = Warehouse.temporary(session)
+    warehouse[RAW].replace(frame(session, [report(second) for second in range(3000)]))
+    build_models(warehouse, models=[CLEANED])
+    monkeypatch.setattr(merge, "materialize", noting(session, stored))
+    delivery = merge.Delivery("next", frame(session, [report(second) for second in range(2999, 9000)]))
+    merge.merge_cleaned(warehouse, delivery, Run())
+    assert steps_of(stored["repeated"], "Exchange") == []
+    counts = warehouse[CLEANED].read().groupBy("duplicate_count").count()
+    assert values(counts, "duplicate_count", "count") == [(1, 8999), (2, 2)]
+    assert all(path.endswith(".zstd.parquet") for path in warehouse[CLEANED].read().inputFiles())

@@ -47,9 +47,11 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
         return
     arrived = materialize(model.stamp(clean_reports(delivery.reports, settings.strict), run), "delivery")
     stored = table.read(model.layout.partitions_of(arrived))
-    repeated = materialize(stored.join(arrived.select(*_SAME_REPORT).distinct(), _SAME_REPORT, "semi"), "repeated")
+    # A delivery's keys soon outgrow a broadcast, so they meet the stored keys alone. Few of them are repeated.
+    keys = materialize(stored.select(*_SAME_REPORT).join(arrived, _SAME_REPORT, "semi").distinct(), "repeated-keys")
+    repeated = materialize(stored.join(keys, _SAME_REPORT, "semi"), "repeated")
     judged = model.stamp(reflag_reports(forget_skew(arrived.unionByName(repeated))), run)
-    table.patch(judged, repeated.select(*_SAME_REPORT).distinct(), delivery.delivery_id)
+    table.patch(judged, keys, delivery.delivery_id)
 
 
 def _cleaned_with(warehouse: Warehouse, delivery: Delivery) -> Table:

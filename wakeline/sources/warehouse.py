@@ -31,6 +31,8 @@ from wakeline.sources.scratch import scratch_path
 SMALL_LOAD_BYTES = 256 << 20
 _MIN_FILE_BYTES = 8 << 20
 
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 _BASE = "(base)"
 _BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
 
@@ -338,7 +340,7 @@ class Table:
 
     def _write_whole(self, rows: DataFrame, content: str = "rows") -> str:
         folder = self.new_folder(content)
-        rows.write.parquet(folder)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
         return folder
 
     def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
@@ -346,7 +348,7 @@ class Table:
         folder, order = Location(self.spark, self.new_folder()), (layout.column, *layout.sort_by)
         placed = rows.selectExpr("*", f"string({layout.expression}) AS {layout.column}", "spark_partition_id() _origin")
         ordered = placed.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
-        ordered.write.partitionBy(layout.column).parquet(folder.path)
+        ordered.write.options(**_PARQUET_OPTIONS).partitionBy(layout.column).parquet(folder.path)
         return {name.partition("=")[2]: (folder / name).path for name in folder.names()}
 
     def _commit(self, previous: Version | None, version: Version) -> None:
