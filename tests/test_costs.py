@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.builders import frame, values
+from tests.builders import at, frame, values
 from tests.comparison import assert_same_rows
 from wakeline.operators import proximity
 from wakeline.plans import merge
@@ -12,6 +12,7 @@ from wakeline.plans.runs import Run
 from wakeline.session import derived_session
 from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
+from wakeline.streaming.feed import timely_reports
 
 
 def steps_of(rows: DataFrame, name: str) -> list[str]:
@@ -85,3 +86,10 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_stored_rows(spar
     counts = warehouse[CLEANED].read().groupBy("duplicate_count").count()
     assert values(counts, "duplicate_count", "count") == [(1, 8999), (2, 2)]
     assert all(path.endswith(".zstd.parquet") for path in warehouse[CLEANED].read().inputFiles())
+
+
+def test_choosing_the_timely_reports_does_not_parse_their_times_again(spark):
+    reports = frame(spark, [report(0), report(1, ingested_at=at(7200)), report(2, ingested_at=at(0))])
+    timely = timely_reports(materialize(reports.selectExpr("*", "boolean(NULL) AS closes_feed"), "feed"))
+    assert not [step for step in steps_of(timely, "Filter") if "timestamp_ntz" in step]
+    assert values(timely, "base_datetime") == [at(0)]
