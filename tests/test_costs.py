@@ -7,7 +7,8 @@ from tests.builders import at, frame, values
 from tests.comparison import assert_same_rows
 from wakeline.operators import proximity
 from wakeline.plans import merge
-from wakeline.plans.models import ANOMALIES
+from wakeline.plans.lookup_tables import POSITIONS, SUMMARIES
+from wakeline.plans.models import ANOMALIES, TRACKS
 from wakeline.plans.runs import Run
 from wakeline.session import derived_session
 from wakeline.sources.scratch import materialize
@@ -93,3 +94,11 @@ def test_choosing_the_timely_reports_does_not_parse_their_times_again(spark):
     timely = timely_reports(materialize(reports.selectExpr("*", "boolean(NULL) AS closes_feed"), "feed"))
     assert not [step for step in steps_of(timely, "Filter") if "timestamp_ntz" in step]
     assert values(timely, "base_datetime") == [at(0)]
+
+
+def test_the_lookup_tables_sort_the_history_in_small_splits(spark, warehouse, written):
+    warehouse[RAW].replace(frame(spark, [report(0), report(60)]))
+    build_models(warehouse, models=[CLEANED, TRACKS])
+    for name, time in ((SUMMARIES, "base_datetime"), (POSITIONS, "position_timestamp")):
+        assert written[name].sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(8 << 20)
+        assert values(warehouse[name].read(), time) == [at(60)]

@@ -72,7 +72,7 @@ def refresh_positions(warehouse: Warehouse) -> None:
     """Derive the whole position table from the stored tracks, unless it already belongs to them."""
     tracks_id = warehouse[TRACKS].version().version_id
     if not warehouse[POSITIONS].includes(tracks_id):
-        warehouse[POSITIONS].replace(_positions(warehouse[TRACKS].read()), _BY_VESSEL, [tracks_id])
+        warehouse[POSITIONS].replace(_positions(warehouse[TRACKS].read_in_small_splits()), _BY_VESSEL, [tracks_id])
 
 
 def replace_positions(warehouse: Warehouse, vessels: DataFrame, track_ends: DataFrame) -> None:
@@ -83,6 +83,6 @@ def replace_positions(warehouse: Warehouse, vessels: DataFrame, track_ends: Data
 def rebuild_lookups(warehouse: Warehouse, model: str) -> None:
     """Rebuild the lookup table that is derived from a model, if it has one."""
     if model == CLEANED:
-        store_summaries(warehouse, warehouse[CLEANED].read(), warehouse[CLEANED].version().labels)
+        store_summaries(warehouse, warehouse[CLEANED].read_in_small_splits(), warehouse[CLEANED].version().labels)
     elif model == TRACKS:
         refresh_positions(warehouse)

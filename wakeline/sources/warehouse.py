@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wakeline.session import derived_session
 from wakeline.sources.files import Location, OwnFolder
 from wakeline.sources.scratch import scratch_path
 
@@ -31,7 +32,13 @@ from wakeline.sources.scratch import scratch_path
 SMALL_LOAD_BYTES = 256 << 20
 _MIN_FILE_BYTES = 8 << 20
 
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+# A row group is the least that a task can read of a file.
+_ROW_GROUP_BYTES = 8 << 20
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": _ROW_GROUP_BYTES,
+}
 
 _BASE = "(base)"
 _BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
@@ -173,6 +180,11 @@ class Table:
         """The table as it is now, or only the named partitions or appended loads."""
         return self._rows(self.version(), parts, "anti")
 
+    def read_in_small_splits(self) -> DataFrame:
+        """The whole table at about one row group per task, for jobs whose tasks sort all that they read."""
+        session = derived_session(self.spark, {"spark.sql.files.maxPartitionBytes": _ROW_GROUP_BYTES})
+        return Warehouse(session, self.warehouse.location.path)[self.name].read()
+
     def read_load(self, label: str, column: str) -> DataFrame:
         """One load of a table whose rows carry their load's label in ``column``, also after compaction."""
         return self.read([label] if label in self.version().folders else None).where(F.col(column) == label)
