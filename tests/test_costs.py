@@ -3,13 +3,19 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.builders import at, frame, values
-from tests.comparison import assert_same_rows
+from tests.builders import at, frame, report, values
+from tests.comparison import assert_same_rows, connect
 from wakeline.operators import proximity
+from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING
 from wakeline.plans import merge
+from wakeline.plans.build import build_models
+from wakeline.plans.ingest import RAW
 from wakeline.plans.lookup_tables import POSITIONS, SUMMARIES
-from wakeline.plans.models import ANOMALIES, TRACKS
+from wakeline.plans.models import ANOMALIES, CLEANED, TRACKS
 from wakeline.plans.runs import Run
+from wakeline.queries import inputs
+from wakeline.queries.catalog import QUERIES
+from wakeline.queries.statements import statement
 from wakeline.session import derived_session
 from wakeline.sources.scratch import materialize
 from wakeline.sources.warehouse import Warehouse
@@ -102,3 +108,13 @@ def test_the_lookup_tables_sort_the_history_in_small_splits(spark, warehouse, wr
     for name, time in ((SUMMARIES, "base_datetime"), (POSITIONS, "position_timestamp")):
         assert written[name].sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(8 << 20)
         assert values(warehouse[name].read(), time) == [at(60)]
+
+
+@pytest.mark.parametrize("name", ["area_visits"])
+def test_more_rows_are_sorted_by_more_tasks_after_the_same_one_shuffle(spark, awkward_dir, name):
+    row_count = inputs.raw(spark, awkward_dir).count()
+    session = derived_session(spark, {MIN_ROWS_SETTING: 2, MAX_SHARE_SETTING: 1, SORT_ROWS_SETTING: row_count // 11})
+    rows = QUERIES[name](session, awkward_dir)
+    assert len(steps_of(rows, "Exchange")) == 1
+    assert rows.rdd.getNumPartitions() == 12
+    assert_same_rows(rows, connect(awkward_dir).sql(statement(name)).to_arrow_table())

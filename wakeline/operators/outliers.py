@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.batches import stream_groups
 from wakeline.operators.sequencing import BLOCK, Sequencer, SplitGroups, per_vessel
+from wakeline.operators.skew import gather_light
 from wakeline.operators.walking import FIX_COLUMNS, Fix, accepted_after, fixes_of, walk_groups, with_fix_columns
 from wakeline.schemas import MOTION_COLUMNS, POSITION_COLUMNS
 
@@ -82,7 +83,7 @@ def reachable_in_groups(
     positions: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_kph: float = MAX_SPEED_KPH
 ) -> DataFrame:
     """The same rule within each group of integer ``keys``, for groups known to be of bounded size."""
-    return walk_groups(positions.repartition(*keys), keys, order, max_kph)
+    return walk_groups(gather_light(positions, *keys), keys, order, max_kph)
 
 
 def _per_block(spark: SparkSession, rows: Sequence[tuple], *columns: str) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import BLOCKS_PER_TASK, note_skew, skew_of, with_skew
+from wakeline.operators.skew import BLOCKS_PER_TASK, gather, note_skew, skew_of, with_skew
 from wakeline.sources.scratch import materialize
 
 # Working columns of split groups, which :func:`per_key` drops at the end.
@@ -80,21 +80,32 @@ def _accumulate_within(
 
 @dataclass(frozen=True)
 class WholeGroups(Sequencer):
-    """For keys known to be of bounded size. Any chain of operations shares one shuffle."""
+    """For keys known to be of bounded size. Any chain of operations shares one shuffle.
+
+    A large table names its number of ``tasks``, so that the rows sorted by each do not grow with it.
+    """
+
+    tasks: int | None = None
 
     def count_peers(self, rows, by, name, **aggregates):
         peers = Window.partitionBy(self.key, *by)
         aggregates = {name: F.count("*"), **aggregates}
-        return rows.repartition(self.key).withColumns({new: value.over(peers) for new, value in aggregates.items()})
+        rows = gather(rows, self.tasks, self.key)
+        return rows.withColumns({new: value.over(peers) for new, value in aggregates.items()})
 
     def number(self, rows, order, name):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(self.key).orderBy(*order)).cast("long"))
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(*order))
+        return self._in_tasks(rows).withColumn(name, place.cast("long"))
 
     def look_back(self, rows, number, reach, derive):
-        return derive(rows, Window.partitionBy(self.key).orderBy(number))
+        return derive(self._in_tasks(rows), Window.partitionBy(self.key).orderBy(number))
 
     def accumulate(self, rows, number, sums=(), latest=()):
-        return _accumulate_within(rows, [self.key], number, sums, latest)
+        return _accumulate_within(self._in_tasks(rows), [self.key], number, sums, latest)
+
+    def _in_tasks(self, rows: DataFrame) -> DataFrame:
+        # Spark drops this shuffle where an earlier operation has already made it.
+        return gather(rows, self.tasks, self.key) if self.tasks else rows
 
 
 @dataclass(frozen=True)
@@ -197,7 +208,7 @@ def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], Dat
     rows = with_skew(rows, key)
     skew = skew_of(rows, key)
     if not skew.heavy_keys:
-        result = job(rows, WholeGroups(key))
+        result = job(rows, WholeGroups(key, skew.light_tasks))
     elif not skew.has_light_keys:
         result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK, TASK)
     else:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import mercator_x, mercator_y
 from wakeline.operators.batches import group_starts, whole_groups
 from wakeline.operators.sequencing import Sequencer, per_vessel
-from wakeline.operators.skew import shuffle_tasks, skew_of
+from wakeline.operators.skew import gather_light, shuffle_tasks, skew_of
 from wakeline.sources.scratch import materialize
 
 # Distances this close to the greatest count as equal, and the earliest of those points is taken.
@@ -169,7 +169,7 @@ def simplify_tracks(tracks: DataFrame, limit_km: float = 0.5, max_span_points: i
     """The points that carry each track's shape; every other lies within ``limit_km`` of the line."""
 
     def whole(points: DataFrame) -> DataFrame:
-        return _simplify_spans(points.repartition("mmsi"), ["mmsi"], limit_km)
+        return _simplify_spans(gather_light(points), ["mmsi"], limit_km)
 
     def simplify(points: DataFrame, _: Sequencer) -> DataFrame:
         skew = skew_of(points)

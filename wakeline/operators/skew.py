@@ -28,12 +28,16 @@ BLOCKS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Skew:
-    """Which keys of a table hold more than ``task_rows`` rows, and how many tasks to share them among."""
+    """Which keys of a table hold more than ``task_rows`` rows, and how many tasks to share them among.
+
+    ``light_tasks`` are the :func:`sorting_tasks` of the other keys.
+    """
 
     heavy_keys: list
     task_rows: int
     heavy_tasks: int
     has_light_keys: bool = True
+    light_tasks: int | None = None
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -65,9 +69,12 @@ def measure_skew(rows: DataFrame, key: str) -> Skew:
     sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count().where(f"count > {min_rows}")
     total = sizes_and_total.agg(F.max("count")).scalar()
     largest = dict(sizes_and_total.where(F.col("count") >= share * total).collect())
-    task_rows = max(min_rows, math.ceil(largest.pop(None, 0) * share))
+    row_count = largest.pop(None, 0)
+    task_rows = max(min_rows, math.ceil(row_count * share))
     heavy = {value: size for value, size in largest.items() if size > task_rows}
-    return Skew(list(heavy), task_rows, min(tasks, math.ceil(BLOCKS_PER_TASK * sum(heavy.values()) / task_rows)))
+    heavy_rows = sum(heavy.values())
+    heavy_tasks = min(tasks, math.ceil(BLOCKS_PER_TASK * heavy_rows / task_rows))
+    return Skew(list(heavy), task_rows, heavy_tasks, light_tasks=sorting_tasks(spark, row_count - heavy_rows))
 
 
 def _note_name(rows: DataFrame) -> str:
@@ -88,6 +95,11 @@ def skew_of(rows: DataFrame, key: str = "mmsi") -> Skew:
     return Skew(**with_skew(rows, key).schema[key].metadata[_note_name(rows)])
 
 
+def gather_light(rows: DataFrame, key: str = "mmsi", *more_keys: str) -> DataFrame:
+    """:func:`gather` into the tasks noted for the light keys, which costs nothing if the rows are there already."""
+    return gather(rows, rows.schema[key].metadata.get(_note_name(rows), {}).get("light_tasks"), key, *more_keys)
+
+
 def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
     """Have the next operator count again. Use it after a union, which keeps only its first input's note."""
     return rows.withMetadata(key, {})

@@ -15,6 +15,7 @@ from wakeline.operators.batches import group_starts, whole_groups
 from wakeline.operators.lookups import DEFAULT_MAX_POINTS, MAX_POINTS, Time, position_history, require_within
 from wakeline.operators.outliers import MAX_SPEED_KPH
 from wakeline.operators.sequencing import Sequencer, per_vessel
+from wakeline.operators.skew import gather_light
 from wakeline.operators.walking import accepted_rows, with_fix_columns
 from wakeline.schemas import POSITION_COLUMNS
 
@@ -74,7 +75,7 @@ def display_positions(
             numbered = points.set_column(points.schema.get_field_index("point_no"), "point_no", [point_no])
             yield from numbered.filter(shown).to_batches()
 
-    ordered = with_fix_columns(fetched.repartition("mmsi").sortWithinPartitions("mmsi", "point_no"))
+    ordered = with_fix_columns(gather_light(fetched).sortWithinPartitions("mmsi", "point_no"))
     return ordered.mapInArrow(walk_and_thin, fetched.schema)
 
 
