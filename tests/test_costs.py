@@ -110,7 +110,7 @@ def test_the_lookup_tables_sort_the_history_in_small_splits(spark, warehouse, wr
         assert values(warehouse[name].read(), time) == [at(60)]
 
 
-@pytest.mark.parametrize("name", ["area_visits"])
+@pytest.mark.parametrize("name", ["area_visits", "vessel_identity_history"])
 def test_more_rows_are_sorted_by_more_tasks_after_the_same_one_shuffle(spark, awkward_dir, name):
     row_count = inputs.raw(spark, awkward_dir).count()
     session = derived_session(spark, {MIN_ROWS_SETTING: 2, MAX_SHARE_SETTING: 1, SORT_ROWS_SETTING: row_count // 11})
