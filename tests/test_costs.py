@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.builders import at, frame, report, values
+from tests.builders import VESSEL, at, frame, report, values
 from tests.comparison import assert_same_rows, connect
+from wakeline.learning import vessels
 from wakeline.operators import proximity
+from wakeline.operators.cleaning import typed_reports
 from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING
 from wakeline.plans import merge
 from wakeline.plans.build import build_models
@@ -118,3 +120,13 @@ def test_more_rows_are_sorted_by_more_tasks_after_the_same_one_shuffle(spark, aw
     assert len(steps_of(rows, "Exchange")) == 1
     assert rows.rdd.getNumPartitions() == 12
     assert_same_rows(rows, connect(awkward_dir).sql(statement(name)).to_arrow_table())
+
+
+def test_profiles_find_the_last_type_without_sorting_all_reports(spark, monkeypatch):
+    session, stored = spark.newSession(), {}
+    monkeypatch.setattr(vessels, "materialize", noting(session, stored))
+    retyped = [report(0, vesseltype=80.0), report(9, vesseltype=52.0, lat=11.0), report(9), report(20, vesseltype=0.0)]
+    others = [report(mmsi=VESSEL + 1), report(mmsi=VESSEL + 2, vesseltype=None)]
+    profiles = vessels.vessel_profiles(typed_reports(frame(session, [*retyped, *others])))
+    assert steps_of(stored["vessel-figures"], "Sort") == []
+    assert values(profiles, "vessel_type", by="mmsi") == [52, 70, None]

@@ -57,7 +57,11 @@ def vessel_kind(vessel_type: str = "vessel_type") -> Column:
 
 
 def vessel_profiles(cleaned: DataFrame) -> DataFrame:
-    """One row per vessel: :data:`MOVEMENT_AND_SIZE`, its last positive ``vessel_type`` and ``mean_draft``."""
+    """One row per vessel: :data:`MOVEMENT_AND_SIZE`, its last positive ``vessel_type`` and ``mean_draft``.
+
+    The figures have a fixed width, so tasks add them up without sorting their reports. Report order matters
+    only among the last typed reports of a vessel that has had several types.
+    """
     moving = f"if(sog >= {_SPEED_BANDS[0][0]} AND sog < {_SPEED_BANDS[-1][1]}, double(sog), NULL)"
     aggregates = {
         "length": "avg(if(length > 0, double(length), NULL))",
@@ -70,11 +74,20 @@ def vessel_profiles(cleaned: DataFrame) -> DataFrame:
         **{f"from_{low}_knots": f"avg(int({moving} >= {low} AND {moving} < {high}))" for low, high in _SPEED_BANDS},
         "mean_draft": "try_divide(double(sum(if(draft > 0, draft, NULL))), count_if(draft > 0))",
     }
-    last_typed = F.max(F.when(F.col("vessel_type") > 0, report_rank()))
-    return (
-        cleaned.withColumns(sphere_xyz("lat", "lon"))
+    types = {"lowest_type": "min(vessel_type)", "highest_type": "max(vessel_type)", "typed_at": "max(base_datetime)"}
+    figures = aggregates | {name: f"{value} FILTER (WHERE vessel_type > 0)" for name, value in types.items()}
+    by_vessel = cleaned.withColumns(sphere_xyz("lat", "lon")).groupBy("mmsi")
+    vessels = materialize(by_vessel.agg(*(F.expr(v).alias(k) for k, v in figures.items())), "vessel-figures")
+    retyped = vessels.where("lowest_type < highest_type").selectExpr("mmsi", "typed_at AS base_datetime")
+    last_types = (
+        cleaned.join(materialize(retyped, "retyped-vessels"), retyped.columns, "semi")
+        .where("vessel_type > 0")
         .groupBy("mmsi")
-        .agg(last_typed["vessel_type"].alias("vessel_type"), *(F.expr(v).alias(k) for k, v in aggregates.items()))
+        .agg(F.max(report_rank())["vessel_type"].alias("last_type"))
+    )
+    return (
+        vessels.join(last_types, "mmsi", "left")
+        .selectExpr("mmsi", "coalesce(last_type, highest_type) AS vessel_type", *aggregates)
         .withColumn("slenderness", F.expr("length / width"))
         .fillna(_MISSING, list(MOVEMENT_AND_SIZE))
     )
