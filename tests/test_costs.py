@@ -7,8 +7,9 @@ from tests.builders import VESSEL, at, frame, report, values
 from tests.comparison import assert_same_rows, connect
 from wakeline.learning import vessels
 from wakeline.operators import proximity
-from wakeline.operators.cleaning import typed_reports
+from wakeline.operators.cleaning import clean_reports, typed_reports
 from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING
+from wakeline.operators.tracks import build_tracks
 from wakeline.plans import merge
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
@@ -130,3 +131,23 @@ def test_profiles_find_the_last_type_without_sorting_all_reports(spark, monkeypa
     profiles = vessels.vessel_profiles(typed_reports(frame(session, [*retyped, *others])))
     assert steps_of(stored["vessel-figures"], "Sort") == []
     assert values(profiles, "vessel_type", by="mmsi") == [52, 70, None]
+
+
+def test_a_build_derives_and_lays_out_each_large_table_in_one_shuffle(spark, awkward_dir, warehouse, written):
+    raw = inputs.raw(spark, awkward_dir)
+    warehouse[RAW].replace(raw)
+    build_models(warehouse, models=[CLEANED, TRACKS])
+    assert len(steps_of(written[CLEANED], "Sort")) == 1
+    for name, expected in ((CLEANED, clean_reports(raw)), (TRACKS, build_tracks(clean_reports(raw)))):
+        assert len(steps_of(written[name], "Exchange")) == 1
+        assert_same_rows(warehouse[name].read().select(expected.columns), expected)
+
+
+def test_a_long_history_does_not_get_a_file_per_task_and_day(spark):
+    session = derived_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse = Warehouse.temporary(session)
+    daily = [report(day * 86_400, mmsi=VESSEL + ship) for day in range(63) for ship in range(8)]
+    warehouse[RAW].replace(frame(session, daily))
+    build_models(warehouse, models=[CLEANED, TRACKS])
+    assert warehouse[TRACKS].read().count() == len(daily)
+    assert len(warehouse[TRACKS].read().inputFiles()) < 63 + 8

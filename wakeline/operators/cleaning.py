@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wakeline.functions.geo import point
 from wakeline.functions.ordering import report_order, report_rank
 from wakeline.functions.times import is_readable_time, to_utc
 from wakeline.operators.sequencing import Sequencer, per_vessel
-from wakeline.operators.skew import with_skew
+from wakeline.operators.skew import gather_in_ranges, with_skew
 from wakeline.schemas import MAX_MMSI, MIN_MMSI, RAW_TYPES, REPORT_COLUMNS
 
 ZERO_POSITION = "zero_position"
@@ -105,10 +107,11 @@ def is_at_zero() -> Column:
     return F.expr("location_point.lat = 0 AND location_point.lon = 0")
 
 
-def flag_reports(valid: DataFrame) -> DataFrame:
+def flag_reports(valid: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
     """Add ``duplicate_count`` and the comma-joined ``flag_reason``, which is null on a sound report.
 
     Copies are the reports of one vessel with the same time text. All of them are kept.
+    ``placed_by`` names columns that copies always share, by which the rows are already dealt to tasks.
     """
     flags = {
         ZERO_POSITION: is_at_zero(),
@@ -125,7 +128,7 @@ def flag_reports(valid: DataFrame) -> DataFrame:
     }
 
     def flag(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
-        copies = sequencer.count_peers(rows, ["basedatetime"], "duplicate_count", **extent)
+        copies = sequencer.count_peers(rows, [*placed_by, "basedatetime"], "duplicate_count", **extent)
         return copies.withColumn("flag_reason", reasons).drop(*extent)
 
     return per_vessel(valid, flag)
@@ -171,10 +174,18 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     return normalize_reports(valid_reports(raw)).select(*REPORT_COLUMNS, "location_point")
 
 
-def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """The cleaned table: one typed row per valid report, with problems flagged and copies kept."""
-    flagged = flag_reports(valid_reports(with_skew(raw), strict))
-    return normalize_reports(flagged, strict).select(*CLEANED_COLUMNS)
+def clean_reports(raw: DataFrame, strict: bool = False, day_column: str | None = None) -> DataFrame:
+    """The cleaned table: one typed row per valid report, with problems flagged and copies kept.
+
+    With a ``day_column``, copies meet in ranges of day, vessel and time, so the result can be stored by day
+    without another shuffle or sort. That column is added, and holds the UTC date.
+    """
+    valid, order, columns = valid_reports(with_skew(raw), strict), (), CLEANED_COLUMNS
+    if day_column:
+        order, columns = (day_column, "mmsi", "base_datetime"), (*CLEANED_COLUMNS, day_column)
+        timed = valid.withColumn("base_datetime", to_utc("basedatetime"))
+        valid = gather_in_ranges(timed.withColumn(day_column, F.expr("date(base_datetime)")), order)
+    return normalize_reports(flag_reports(valid, order), strict).select(*columns)
 
 
 def reflag_reports(cleaned: DataFrame) -> DataFrame:

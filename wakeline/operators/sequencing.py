@@ -67,6 +67,9 @@ class Sequencer(ABC):
             lambda part, window: part.withColumns({new: F.lag(old).over(window) for new, old in columns.items()}),
         )
 
+    def _peer_columns(self, by: Sequence[str]) -> list[str]:
+        return list(by) if self.key in by else [self.key, *by]
+
 
 def _accumulate_within(
     rows: DataFrame, group: Sequence[str], number: str, sums: Sequence[str], latest: Sequence[str]
@@ -83,14 +86,16 @@ class WholeGroups(Sequencer):
     """For keys known to be of bounded size. Any chain of operations shares one shuffle.
 
     A large table names its number of ``tasks``, so that the rows sorted by each do not grow with it.
+    Rows that are already ``in_ranges`` are moved only if a window needs that.
     """
 
     tasks: int | None = None
+    in_ranges: bool = False
 
     def count_peers(self, rows, by, name, **aggregates):
-        peers = Window.partitionBy(self.key, *by)
+        peers = Window.partitionBy(*self._peer_columns(by))
         aggregates = {name: F.count("*"), **aggregates}
-        rows = gather(rows, self.tasks, self.key)
+        rows = rows if self.in_ranges else gather(rows, self.tasks, self.key)
         return rows.withColumns({new: value.over(peers) for new, value in aggregates.items()})
 
     def number(self, rows, order, name):
@@ -105,7 +110,7 @@ class WholeGroups(Sequencer):
 
     def _in_tasks(self, rows: DataFrame) -> DataFrame:
         # Spark drops this shuffle where an earlier operation has already made it.
-        return gather(rows, self.tasks, self.key) if self.tasks else rows
+        return gather(rows, self.tasks, self.key) if self.tasks and not self.in_ranges else rows
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,7 @@ class SplitGroups(Sequencer):
     tasks: int
 
     def count_peers(self, rows, by, name, **aggregates):
-        group = [self.key, *by]
+        group = self._peer_columns(by)
         repeated = (
             rows.groupBy(*group)
             .agg(F.count("*").alias(name), *(value.alias(new) for new, value in aggregates.items()))
@@ -208,7 +213,7 @@ def per_key(rows: DataFrame, key: str, job: Callable[[DataFrame, Sequencer], Dat
     rows = with_skew(rows, key)
     skew = skew_of(rows, key)
     if not skew.heavy_keys:
-        result = job(rows, WholeGroups(key, skew.light_tasks))
+        result = job(rows, WholeGroups(key, skew.light_tasks, skew.in_ranges))
     elif not skew.has_light_keys:
         result = job(rows, SplitGroups(key, skew.task_rows, skew.heavy_tasks)).drop(BLOCK, TASK)
     else:

@@ -7,7 +7,8 @@ once. It only ever affects balance, never results.
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ BLOCKS_PER_TASK = 4
 class Skew:
     """Which keys of a table hold more than ``task_rows`` rows, and how many tasks to share them among.
 
-    ``light_tasks`` are the :func:`sorting_tasks` of the other keys.
+    ``light_tasks`` are the :func:`sorting_tasks` of the other keys, which are ``in_ranges`` after
+    :func:`gather_in_ranges`.
     """
 
     heavy_keys: list
@@ -38,6 +40,7 @@ class Skew:
     heavy_tasks: int
     has_light_keys: bool = True
     light_tasks: int | None = None
+    in_ranges: bool = False
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -100,6 +103,13 @@ def gather_light(rows: DataFrame, key: str = "mmsi", *more_keys: str) -> DataFra
     return gather(rows, rows.schema[key].metadata.get(_note_name(rows), {}).get("light_tasks"), key, *more_keys)
 
 
+def gather_in_ranges(rows: DataFrame, order: Sequence[str], key: str = "mmsi") -> DataFrame:
+    """Deal rows of light keys to tasks by ranges of ``order``, where the next operators leave them if they can."""
+    skew = skew_of(rows, key)
+    ranged = rows.repartitionByRange(skew.light_tasks, *order) if skew.light_tasks else rows.repartitionByRange(*order)
+    return note_skew(ranged, key, replace(skew, in_ranges=True))
+
+
 def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:
     """Have the next operator count again. Use it after a union, which keeps only its first input's note."""
     return rows.withMetadata(key, {})

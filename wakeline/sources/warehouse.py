@@ -39,6 +39,10 @@ _PARQUET_OPTIONS = {
     "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": _ROW_GROUP_BYTES,
 }
+_SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": _ROW_GROUP_BYTES,
+    "spark.sql.files.openCostInBytes": _ROW_GROUP_BYTES // 32,
+}
 
 _BASE = "(base)"
 _BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
@@ -75,6 +79,15 @@ class Layout:
         """The partitions that the rows fall into, whose number the calendar or a modulus bounds."""
         return [name for (name,) in rows.selectExpr(f"string({self.expression})").distinct().collect()]
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.column, F.expr(self.expression))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition, dealt to the tasks that will write them."""
+        # Ranges merge small partitions and split busy ones. The task a row came from splits even a flood of copies.
+        placed = self.with_partition(rows).withColumn("_origin", F.spark_partition_id())
+        return placed.repartitionByRange(self.column, *self.sort_by, "_origin").drop("_origin")
+
 
 def by_day(time_column: str, lookup_columns: Sequence[str] = ("mmsi",)) -> Layout:
     """A time range reads only its days' folders, and a vessel only the files whose range it lies in."""
@@ -182,7 +195,7 @@ class Table:
 
     def read_in_small_splits(self) -> DataFrame:
         """The whole table at about one row group per task, for jobs whose tasks sort all that they read."""
-        session = derived_session(self.spark, {"spark.sql.files.maxPartitionBytes": _ROW_GROUP_BYTES})
+        session = derived_session(self.spark, _SMALL_SPLITS)
         return Warehouse(session, self.warehouse.location.path)[self.name].read()
 
     def read_load(self, label: str, column: str) -> DataFrame:
@@ -202,9 +215,14 @@ class Table:
     def replace(self, rows: DataFrame, layout: Layout | None = None, labels: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. ``labels`` name the changes that they already include."""
         previous = self.current()
-        folders = self._write(rows, layout) if layout else {_BASE: self._write_whole(rows)}
+        folders = self._write(layout.deal(rows), layout) if layout else {_BASE: self._write_whole(rows)}
         self._commit(previous, Version(_schema_text(rows.schema), layout, folders, labels))
 
+    def replace_dealt(self, dealt: DataFrame, layout: Layout, labels: Sequence[str] = ()) -> None:
+        """As :meth:`replace`, for rows that have the layout's column and are written by the tasks that hold them."""
+        previous, schema = self.current(), _schema_text(dealt.drop(layout.column).schema)
+        self._commit(previous, Version(schema, layout, self._write(dealt, layout), labels))
+
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add a load in the table's schema, exactly once: a label it already includes adds nothing and gives False."""
         previous = self.current()
@@ -229,7 +247,7 @@ class Table:
         matches = " AND ".join(f"stored.{key} {'>=' if key == onward else '='} gone.{key}" for key in keys)
         if not previous.layout or any(patch.matches != matches for patch in previous.patches):
             raise ValueError(f"{self.qualified_name} needs a layout, and patches that all have the same keys")
-        folders = self._write(rows.to(previous.struct()), previous.layout)
+        folders = self._write(previous.layout.deal(rows.to(previous.struct())), previous.layout)
         patch = Patch(folders, self._write_whole(superseded, "keys"), superseded.schema.toNullable().toDDL(), matches)
         self._commit(previous, previous.changed(label, patches=[*previous.patches, patch]))
 
@@ -249,7 +267,7 @@ class Table:
         if previous.layout and len(previous.patches) >= min_pieces:
             thinned = previous.layout.partitions_of(self._rows(previous, None, "semi"))
             parts = {*thinned, *(name for patch in previous.patches for name in patch.folders)}
-            written = self._write(self.read(parts), previous.layout)
+            written = self._write(previous.layout.deal(self.read(parts)), previous.layout)
         elif not previous.layout and len(parts := self._small_loads(previous, min_pieces)) > min_pieces:
             files = sum(Location(self.spark, previous.folders[name]).size() for name in parts) // _MIN_FILE_BYTES
             written = {f"(loads {_new_id()})": self._write_whole(self.read(parts).coalesce(max(files, 1)))}
@@ -355,11 +373,9 @@ class Table:
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
         return folder
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
-        # Ranges merge small partitions and split busy ones. The task a row came from splits even a flood of copies.
-        folder, order = Location(self.spark, self.new_folder()), (layout.column, *layout.sort_by)
-        placed = rows.selectExpr("*", f"string({layout.expression}) AS {layout.column}", "spark_partition_id() _origin")
-        ordered = placed.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+    def _write(self, dealt: DataFrame, layout: Layout) -> dict[str, str]:
+        folder = Location(self.spark, self.new_folder())
+        ordered = dealt.sortWithinPartitions(layout.column, *layout.sort_by)
         ordered.write.options(**_PARQUET_OPTIONS).partitionBy(layout.column).parquet(folder.path)
         return {name.partition("=")[2]: (folder / name).path for name in folder.names()}
 
