@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tests.builders import VESSEL, at, frame, report, values
 from tests.comparison import assert_same_rows, connect
 from wakeline.learning import vessels
-from wakeline.operators import proximity
+from wakeline.operators import matching, proximity
 from wakeline.operators.cleaning import clean_reports, typed_reports
+from wakeline.operators.lookups import newest_reports
 from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING
 from wakeline.operators.tracks import build_tracks
-from wakeline.plans import merge
+from wakeline.plans import lookup_tables, merge
 from wakeline.plans.build import build_models
 from wakeline.plans.ingest import RAW
 from wakeline.plans.lookup_tables import POSITIONS, SUMMARIES
@@ -151,3 +152,29 @@ def test_a_long_history_does_not_get_a_file_per_task_and_day(spark):
     build_models(warehouse, models=[CLEANED, TRACKS])
     assert warehouse[TRACKS].read().count() == len(daily)
     assert len(warehouse[TRACKS].read().inputFiles()) < 63 + 8
+
+
+def test_summaries_rank_only_the_reports_of_each_last_instant(spark, warehouse, monkeypatch):
+    ranked = []
+
+    def note_and_rank(reports: DataFrame) -> DataFrame:
+        if not reports.isStreaming and set(reports.inputFiles()) & stored:
+            ranked.append(reports.count())
+        return newest_reports(reports)
+
+    warehouse[RAW].replace(frame(spark, [*map(report, range(50)), report(49, lat=11.0), report(3, mmsi=VESSEL + 1)]))
+    build_models(warehouse, models=[CLEANED])
+    stored = set(warehouse[CLEANED].read().inputFiles())
+    monkeypatch.setattr(lookup_tables, "newest_reports", note_and_rank)
+    lookup_tables.rebuild_lookups(warehouse, CLEANED)
+    assert ranked == [3]
+    assert values(warehouse[SUMMARIES].read(), "base_datetime", "lat", by="mmsi") == [(at(49), 11), (at(3), 10)]
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_matching_rows_are_those_of_a_semi_join_however_full_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(matching, "_SIEVE_WORDS", words)
+    twice = [(n % 400 - 200, "ab"[n % 2]) for n in range(800)]
+    rows = frame(spark, [*twice, (None, "a"), (3, None)], "n long, s string")
+    keys = frame(spark, [*((n, "a") for n in range(-150, 150, 3)), (0, "a"), (None, "a"), (3, None)], "n int, s string")
+    assert_same_rows(matching.matching_rows(rows, keys), rows.join(keys, keys.columns, "semi"))

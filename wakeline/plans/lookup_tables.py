@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.lookups import SUMMARY_COLUMNS, newest_reports
+from wakeline.operators.matching import matching_rows
 from wakeline.operators.tracks import track_tails
 from wakeline.plans.models import CLEANED, TRACKS
 from wakeline.schemas import POSITION_COLUMNS, REPORT_COLUMNS
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, scratch_scope
 from wakeline.sources.warehouse import Warehouse, by_key
 
 SUMMARIES, POSITIONS = "summaries", "positions"
@@ -80,9 +81,17 @@ def replace_positions(warehouse: Warehouse, vessels: DataFrame, track_ends: Data
     warehouse[POSITIONS].patch(_positions(track_ends), vessels, warehouse[TRACKS].version().version_id)
 
 
+def _last_instants(cleaned: DataFrame) -> DataFrame:
+    """The reports of each vessel's last instant, the only ones that can be its newest."""
+    last_seen = cleaned.groupBy("mmsi").agg(F.max("base_datetime").alias("base_datetime"))
+    return matching_rows(cleaned, materialize(last_seen, "last-seen"))
+
+
 def rebuild_lookups(warehouse: Warehouse, model: str) -> None:
     """Rebuild the lookup table that is derived from a model, if it has one."""
     if model == CLEANED:
-        store_summaries(warehouse, warehouse[CLEANED].read_in_small_splits(), warehouse[CLEANED].version().labels)
+        with scratch_scope(warehouse.spark):
+            candidates = _last_instants(warehouse[CLEANED].read_in_small_splits())
+            store_summaries(warehouse, candidates, warehouse[CLEANED].version().labels)
     elif model == TRACKS:
         refresh_positions(warehouse)
