@@ -1,5 +1,8 @@
 """What jobs shuffle, sort and store, which decides how far they scale."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -178,3 +181,35 @@ def test_matching_rows_are_those_of_a_semi_join_however_full_the_sieve(spark, mo
     rows = frame(spark, [*twice, (None, "a"), (3, None)], "n long, s string")
     keys = frame(spark, [*((n, "a") for n in range(-150, 150, 3)), (0, "a"), (None, "a"), (3, None)], "n int, s string")
     assert_same_rows(matching.matching_rows(rows, keys), rows.join(keys, keys.columns, "semi"))
+
+
+def rows_shuffled_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of a call write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for found in jobs for stage in found.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.fixture
+def long_history(spark) -> tuple[Warehouse, merge.Delivery]:
+    """3,000 built reports and a delivery that repeats one, in a session in which no keys fit a broadcast."""
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    warehouse = Warehouse.temporary(session)
+    warehouse[RAW].replace(frame(session, [report(20 * step) for step in range(3000)]))
+    build_models(warehouse, models=[CLEANED, ANOMALIES])
+    return warehouse, merge.Delivery("next", frame(session, [report(2000), report(60_000, sog=70.0)]))
+
+
+def test_merging_anomalies_shuffles_only_the_reports_near_the_delivery(spark, long_history):
+    warehouse, delivery = long_history
+    merge.merge_cleaned(warehouse, delivery, Run())
+    assert 0 < rows_shuffled_by(spark, lambda: merge.merge_anomalies(warehouse, delivery, Run())) < 500
+    assert values(merge.anomaly_changes(warehouse, "next"), "position_timestamp") == [at(2000), at(60_000)]

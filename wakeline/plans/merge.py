@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import slot_of, slot_start
-from wakeline.operators.anomalies import detect_anomalies
+from wakeline.operators.anomalies import RULE_INPUT_COLUMNS, detect_anomalies
 from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_reports
+from wakeline.operators.matching import matching_rows
 from wakeline.operators.skew import forget_skew, shuffle_tasks, with_skew
 from wakeline.operators.tracks import build_tracks, track_heads, track_tails
 from wakeline.plans import lookup_tables
@@ -133,13 +134,15 @@ def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings
     span = F.sequence(slot_start("slot", seconds).cast("date"), slot_start("slot + 1", seconds).cast("date"))
     days = model.layout.partitions_of(slots.select(F.explode(span).alias("position_timestamp")))
 
-    def within(rows: DataFrame, time: str, chosen: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", slot_of(time, seconds)).join(chosen, ["mmsi", "slot"], "semi").drop("slot")
+    def affected(events: DataFrame) -> DataFrame:
+        slotted = events.withColumn("slot", slot_of("position_timestamp", seconds))
+        return slotted.join(slots.where("affected"), ["mmsi", "slot"], "semi").drop("slot")
 
-    affected = slots.where("affected")
-    events = detect_anomalies(within(with_skew(cleaned.read(days)), "base_datetime", slots), settings.rules)
-    new = materialize(within(events, "position_timestamp", affected), "events")
-    old = within(table.read(days), "position_timestamp", affected)
+    # The rules read a heavy vessel's reports several times, so the history is searched once and the finds stored.
+    history = cleaned.read(days).select(*RULE_INPUT_COLUMNS, slot_of("base_datetime", seconds).alias("slot"))
+    nearby = materialize(matching_rows(history, slots.select("mmsi", "slot")).drop("slot"), "nearby-reports")
+    new = materialize(affected(detect_anomalies(nearby, settings.rules)), "events")
+    old = affected(table.read(days))
     changes = _differences(old.select(new.columns), new).withColumn("delivery_id", F.lit(delivery.delivery_id))
     warehouse[ANOMALY_CHANGES].append(changes, delivery.delivery_id)
     instants = anomaly_changes(warehouse, delivery.delivery_id).select("mmsi", "position_timestamp").distinct()
