@@ -213,3 +213,21 @@ def test_merging_anomalies_shuffles_only_the_reports_near_the_delivery(spark, lo
     merge.merge_cleaned(warehouse, delivery, Run())
     assert 0 < rows_shuffled_by(spark, lambda: merge.merge_anomalies(warehouse, delivery, Run())) < 500
     assert values(merge.anomaly_changes(warehouse, "next"), "position_timestamp") == [at(2000), at(60_000)]
+
+
+def most_rows_in_a_file(rows: DataFrame) -> int:
+    return max(values(rows.groupBy("_metadata.file_path").count(), "count"))
+
+
+def speeding_fleet(spark: SparkSession, start: int = 0) -> DataFrame:
+    """1,200 reports of one day, each of which is a track row and an event."""
+    return frame(spark, [report(start + n, mmsi=VESSEL + n % 120, sog=70.0) for n in range(1200)])
+
+
+def test_a_build_gives_more_rows_more_tasks_to_sort_and_write_them(spark):
+    warehouse = Warehouse.temporary(derived_session(spark, {MIN_ROWS_SETTING: 2, SORT_ROWS_SETTING: 100}))
+    warehouse[RAW].replace(speeding_fleet(warehouse.spark))
+    build_models(warehouse)
+    for name in (CLEANED, TRACKS, ANOMALIES):
+        assert warehouse[name].read().count() == 1200
+        assert most_rows_in_a_file(warehouse[name].read()) <= 130

@@ -63,6 +63,11 @@ def gather(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def deal_by_ranges(rows: DataFrame, tasks: int | None, *order: str) -> DataFrame:
+    """As :func:`gather`, with a range of ``order`` in each task."""
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def measure_skew(rows: DataFrame, key: str) -> Skew:
     """Count rows per key. At most ``1 / share`` keys can exceed a share, which bounds what is fetched."""
     spark = rows.sparkSession
@@ -106,8 +111,7 @@ def gather_light(rows: DataFrame, key: str = "mmsi", *more_keys: str) -> DataFra
 def gather_in_ranges(rows: DataFrame, order: Sequence[str], key: str = "mmsi") -> DataFrame:
     """Deal rows of light keys to tasks by ranges of ``order``, where the next operators leave them if they can."""
     skew = skew_of(rows, key)
-    ranged = rows.repartitionByRange(skew.light_tasks, *order) if skew.light_tasks else rows.repartitionByRange(*order)
-    return note_skew(ranged, key, replace(skew, in_ranges=True))
+    return note_skew(deal_by_ranges(rows, skew.light_tasks, *order), key, replace(skew, in_ranges=True))
 
 
 def forget_skew(rows: DataFrame, key: str = "mmsi") -> DataFrame:

@@ -16,7 +16,7 @@ from wakeline.operators.anomalies import ANOMALY_TYPES, AnomalyRules, detect_ano
 from wakeline.operators.checks import AcceptedValues, Check, NotNull, count_offences
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.sequencing import Sequencer, WholeGroups, per_vessel
-from wakeline.operators.skew import Skew, gather_in_ranges, note_skew
+from wakeline.operators.skew import Skew, gather_in_ranges, note_skew, sorting_tasks
 from wakeline.operators.tracks import CONTINUITY_VALUES, MOVEMENT_VALUES, Distance, build_tracks
 from wakeline.plans.ingest import RAW
 from wakeline.plans.runs import FAILED, PASSED, Outcome, Run
@@ -60,7 +60,7 @@ def _derive_cleaned(raw: DataFrame, settings: Settings, _: int) -> DataFrame:
     def clean(reports: DataFrame, sequencer: Sequencer) -> DataFrame:
         if isinstance(sequencer, WholeGroups):
             return clean_reports(reports, settings.strict, _BY_REPORT_DAY.column)
-        return _BY_REPORT_DAY.deal(clean_reports(reports, settings.strict))
+        return _BY_REPORT_DAY.deal(clean_reports(reports, settings.strict), sequencer.tasks)
 
     return per_vessel(raw, clean)
 
@@ -69,7 +69,7 @@ def _derive_tracks(cleaned: DataFrame, settings: Settings, days: int) -> DataFra
     def link(reports: DataFrame, sequencer: Sequencer) -> DataFrame:
         if isinstance(sequencer, WholeGroups) and days <= _MAX_DAYS_PER_TASK:
             return _BY_POSITION_DAY.with_partition(build_tracks(gather_in_ranges(reports, ["mmsi"]), settings.distance))
-        return _BY_POSITION_DAY.deal(build_tracks(reports, settings.distance))
+        return _BY_POSITION_DAY.deal(build_tracks(reports, settings.distance), sequencer.tasks)
 
     return per_vessel(cleaned, link)
 
@@ -77,7 +77,7 @@ def _derive_tracks(cleaned: DataFrame, settings: Settings, days: int) -> DataFra
 def _derive_anomalies(cleaned: DataFrame, settings: Settings, _: int) -> DataFrame:
     # Events are few, and sampling the ranges of their layout would judge all reports a second time.
     events = materialize(detect_anomalies(cleaned, settings.rules), "events")
-    return _BY_POSITION_DAY.deal(events)
+    return _BY_POSITION_DAY.deal(events, sorting_tasks(events.sparkSession, events.count()))
 
 
 @dataclass(frozen=True)

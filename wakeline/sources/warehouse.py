@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wakeline.operators.skew import deal_by_ranges
 from wakeline.session import derived_session
 from wakeline.sources.files import Location, OwnFolder
 from wakeline.sources.scratch import scratch_path
@@ -82,11 +83,11 @@ class Layout:
     def with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, F.expr(self.expression))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition, dealt to the tasks that will write them."""
+    def deal(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The rows with their partition, dealt to the tasks that sort and write them. Large tables name how many."""
         # Ranges merge small partitions and split busy ones. The task a row came from splits even a flood of copies.
         placed = self.with_partition(rows).withColumn("_origin", F.spark_partition_id())
-        return placed.repartitionByRange(self.column, *self.sort_by, "_origin").drop("_origin")
+        return deal_by_ranges(placed, tasks, self.column, *self.sort_by, "_origin").drop("_origin")
 
 
 def by_day(time_column: str, lookup_columns: Sequence[str] = ("mmsi",)) -> Layout:
