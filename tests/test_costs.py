@@ -231,3 +231,15 @@ def test_a_build_gives_more_rows_more_tasks_to_sort_and_write_them(spark):
     for name in (CLEANED, TRACKS, ANOMALIES):
         assert warehouse[name].read().count() == 1200
         assert most_rows_in_a_file(warehouse[name].read()) <= 130
+
+
+def test_patches_and_compaction_give_more_rows_more_tasks_too(spark):
+    warehouse = Warehouse.temporary(derived_session(spark, {SORT_ROWS_SETTING: 100}))
+    warehouse[RAW].replace(speeding_fleet(warehouse.spark))
+    build_models(warehouse, models=[CLEANED])
+    merge.merge_cleaned(warehouse, merge.Delivery("next", speeding_fleet(warehouse.spark, 1200)), Run())
+    (patch,) = warehouse[CLEANED].version().patches
+    assert most_rows_in_a_file(spark.read.parquet(*patch.folders.values())) <= 130
+    warehouse[CLEANED].compact()
+    assert warehouse[CLEANED].read().count() == 2400
+    assert most_rows_in_a_file(warehouse[CLEANED].read()) <= 130

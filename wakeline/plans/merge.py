@@ -17,7 +17,7 @@ from wakeline.functions.times import slot_of, slot_start
 from wakeline.operators.anomalies import RULE_INPUT_COLUMNS, detect_anomalies
 from wakeline.operators.cleaning import clean_reports, reflag_reports, typed_reports
 from wakeline.operators.matching import matching_rows
-from wakeline.operators.skew import forget_skew, shuffle_tasks, with_skew
+from wakeline.operators.skew import forget_skew, shuffle_tasks, sorting_tasks, with_skew
 from wakeline.operators.tracks import build_tracks, track_heads, track_tails
 from wakeline.plans import lookup_tables
 from wakeline.plans.build import publish_if_sound
@@ -51,8 +51,9 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
     # A delivery's keys soon outgrow a broadcast, so they meet the stored keys alone. Few of them are repeated.
     keys = materialize(stored.select(*_SAME_REPORT).join(arrived, _SAME_REPORT, "semi").distinct(), "repeated-keys")
     repeated = materialize(stored.join(keys, _SAME_REPORT, "semi"), "repeated")
-    judged = model.stamp(reflag_reports(forget_skew(arrived.unionByName(repeated))), run)
-    table.patch(judged, keys, delivery.delivery_id)
+    reports = forget_skew(arrived.unionByName(repeated))
+    judged = model.stamp(reflag_reports(reports), run)
+    table.patch(judged, keys, delivery.delivery_id, tasks=sorting_tasks(warehouse.spark, reports.count()))
 
 
 def _cleaned_with(warehouse: Warehouse, delivery: Delivery) -> Table:
@@ -92,7 +93,8 @@ def merge_tracks(warehouse: Warehouse, delivery: Delivery, run: Run, settings: S
 
     reports = with_skew(cleaned.read_days(earliest).join(cuts, "mmsi").where("base_datetime >= redo_from"))
     redone = materialize(model.stamp(build_tracks(reports, settings.distance, heads), run), "redone-tracks")
-    table.patch(redone, cuts.toDF("mmsi", "position_timestamp"), delivery.delivery_id, onward="position_timestamp")
+    superseded, tasks = cuts.toDF("mmsi", "position_timestamp"), sorting_tasks(warehouse.spark, redone.count())
+    table.patch(redone, superseded, delivery.delivery_id, onward="position_timestamp", tasks=tasks)
     lookup_tables.replace_positions(warehouse, changes.select("mmsi"), tails.union(redone.select(tails.columns)))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wakeline.operators.skew import deal_by_ranges
+from wakeline.operators.skew import deal_by_ranges, sorting_tasks
 from wakeline.session import derived_session
 from wakeline.sources.files import Location, OwnFolder
 from wakeline.sources.scratch import scratch_path
@@ -238,17 +238,25 @@ class Table:
         self._commit(previous, version.changed(label, folders={**version.folders, label: folder}))
         return True
 
-    def patch(self, rows: DataFrame, superseded: DataFrame, label: str | None = None, onward: str = "") -> None:
+    def patch(
+        self,
+        rows: DataFrame,
+        superseded: DataFrame,
+        label: str | None = None,
+        onward: str = "",
+        tasks: int | None = None,
+    ) -> None:
         """Add ``rows`` to a table with a layout, in place of those that have one of the ``superseded`` keys.
 
         Keys are never null and have the same columns in every patch. The column named as ``onward``
-        matches its own value and all greater ones. No stored file is read or rewritten.
+        matches its own value and all greater ones. No stored file is read or rewritten. ``tasks`` is
+        as in :meth:`Layout.deal`.
         """
         previous, keys = self.version(), superseded.columns
         matches = " AND ".join(f"stored.{key} {'>=' if key == onward else '='} gone.{key}" for key in keys)
         if not previous.layout or any(patch.matches != matches for patch in previous.patches):
             raise ValueError(f"{self.qualified_name} needs a layout, and patches that all have the same keys")
-        folders = self._write(previous.layout.deal(rows.to(previous.struct())), previous.layout)
+        folders = self._write(previous.layout.deal(rows.to(previous.struct()), tasks), previous.layout)
         patch = Patch(folders, self._write_whole(superseded, "keys"), superseded.schema.toNullable().toDDL(), matches)
         self._commit(previous, previous.changed(label, patches=[*previous.patches, patch]))
 
@@ -268,7 +276,9 @@ class Table:
         if previous.layout and len(previous.patches) >= min_pieces:
             thinned = previous.layout.partitions_of(self._rows(previous, None, "semi"))
             parts = {*thinned, *(name for patch in previous.patches for name in patch.folders)}
-            written = self._write(previous.layout.deal(self.read(parts)), previous.layout)
+            folders = [folder for at in previous.generations() for name, folder in at.items() if name in parts]
+            tasks = sorting_tasks(self.spark, self.spark.read.schema(previous.struct()).parquet(*folders).count())
+            written = self._write(previous.layout.deal(self.read(parts), tasks), previous.layout)
         elif not previous.layout and len(parts := self._small_loads(previous, min_pieces)) > min_pieces:
             files = sum(Location(self.spark, previous.folders[name]).size() for name in parts) // _MIN_FILE_BYTES
             written = {f"(loads {_new_id()})": self._write_whole(self.read(parts).coalesce(max(files, 1)))}
