@@ -11,8 +11,9 @@ from tests.comparison import assert_same_rows, connect
 from wakeline.learning import vessels
 from wakeline.operators import matching, proximity
 from wakeline.operators.cleaning import clean_reports, typed_reports
+from wakeline.operators.identity import identity_history
 from wakeline.operators.lookups import newest_reports
-from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING
+from wakeline.operators.skew import MAX_SHARE_SETTING, MIN_ROWS_SETTING, SORT_ROWS_SETTING, measure_skew
 from wakeline.operators.tracks import build_tracks
 from wakeline.plans import lookup_tables, merge
 from wakeline.plans.build import build_models
@@ -243,3 +244,15 @@ def test_patches_and_compaction_give_more_rows_more_tasks_too(spark):
     warehouse[CLEANED].compact()
     assert warehouse[CLEANED].read().count() == 2400
     assert most_rows_in_a_file(warehouse[CLEANED].read()) <= 130
+
+
+def test_a_growing_vessel_gets_more_blocks_and_tasks_instead_of_larger_ones(spark):
+    session = derived_session(spark, {MIN_ROWS_SETTING: 2, SORT_ROWS_SETTING: 25})
+    for size in (200, 400):
+        others = [report(mmsi=VESSEL + 1 + ship) for ship in range(9 * size)]
+        renamed = [report(n, vesselname={0: "OLD", 130: "NEW"}.get(n)) for n in range(size)]
+        reports = typed_reports(frame(session, renamed + others))
+        skew = measure_skew(reports, "mmsi")
+        assert (skew.heavy_keys, skew.task_rows, skew.heavy_tasks >= size / 25) == ([VESSEL], 100, True)
+    history = identity_history(reports).where(f"mmsi = {VESSEL}")
+    assert values(history, "version_no", "vessel_name", "report_count") == [(1, "old", 130), (2, "new", 270)]

@@ -117,8 +117,8 @@ class WholeGroups(Sequencer):
 class SplitGroups(Sequencer):
     """For a few keys of any size, such that no task gets more than about ``task_rows`` rows.
 
-    The tables broadcast here hold one row per block. Heavy keys and blocks are both sized as a
-    share of the input, so their number is a small multiple of the shuffle partitions at any scale.
+    The tables broadcast here hold one row per block. Heavy keys and blocks are both sized by
+    what a task takes, so their number is a small multiple of the tasks at any scale.
     Blocks go to a fixed number of ``tasks``; adaptive execution would merge them again when they
     compress well, as the rows of one vessel do.
     """
@@ -171,8 +171,10 @@ class SplitGroups(Sequencer):
             rows = rows.withColumn(BLOCK, F.expr(f"{number} DIV {self._block_rows()}"))
         dealt = rows if TASK in rows.columns else self.spread(rows)
         earlier = self._earlier_blocks()
+        # Finding the latest text takes a sort, which must not be one of a whole input split.
+        blocks = dealt if latest else rows
         carried = (
-            rows.groupBy(self.key, BLOCK)
+            blocks.groupBy(self.key, BLOCK)
             .agg(
                 *(F.sum(name).alias(name) for name in sums),
                 *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, {number}))").alias(name) for name in latest),

@@ -13,8 +13,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is heavy if it exceeds both this share of all rows (by default one shuffle partition's)
-# and this number of rows.
+# A key is heavy if it exceeds both this share of all rows and this number of rows. The default share is
+# one shuffle partition's, until its blocks would be more than a task should sort.
 MAX_SHARE_SETTING = "spark.wakeline.skew.maxShare"
 MIN_ROWS_SETTING = "spark.wakeline.skew.minRows"
 DEFAULT_MIN_ROWS = 30_000
@@ -48,13 +48,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _sort_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS)))
+
+
 def sorting_tasks(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks it takes to sort so many rows in bounded memory; None if one per core will do.
 
     Adaptive execution sizes tasks by compressed bytes, which is far less than what a chain of sorts holds.
     """
     cores = spark.sparkContext.defaultParallelism
-    turns = math.ceil(row_count / cores / int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+    turns = math.ceil(row_count / cores / _sort_rows(spark))
     return turns * cores if turns > 1 else None
 
 
@@ -69,19 +73,21 @@ def deal_by_ranges(rows: DataFrame, tasks: int | None, *order: str) -> DataFrame
 
 
 def measure_skew(rows: DataFrame, key: str) -> Skew:
-    """Count rows per key. At most ``1 / share`` keys can exceed a share, which bounds what is fetched."""
+    """Count rows per key. Only the keys that fill a task of their own are fetched."""
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     share = float(spark.conf.get(MAX_SHARE_SETTING, str(1 / tasks)))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    max_rows = math.inf if spark.conf.get(MAX_SHARE_SETTING, None) else BLOCKS_PER_TASK * _sort_rows(spark)
     sizes_and_total = rows.where(F.isnotnull(key)).rollup(key).count().where(f"count > {min_rows}")
     total = sizes_and_total.agg(F.max("count")).scalar()
-    largest = dict(sizes_and_total.where(F.col("count") >= share * total).collect())
+    largest = dict(sizes_and_total.where(F.col("count") >= F.least(share * total, F.lit(max_rows))).collect())
     row_count = largest.pop(None, 0)
-    task_rows = max(min_rows, math.ceil(row_count * share))
+    task_rows = max(min_rows, min(math.ceil(row_count * share), max_rows))
     heavy = {value: size for value, size in largest.items() if size > task_rows}
     heavy_rows = sum(heavy.values())
-    heavy_tasks = min(tasks, math.ceil(BLOCKS_PER_TASK * heavy_rows / task_rows))
+    blocks = math.ceil(BLOCKS_PER_TASK * heavy_rows / task_rows)
+    heavy_tasks = min(blocks, max(tasks, sorting_tasks(spark, heavy_rows) or 0))
     return Skew(list(heavy), task_rows, heavy_tasks, light_tasks=sorting_tasks(spark, row_count - heavy_rows))
 
 
