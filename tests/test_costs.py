@@ -256,3 +256,10 @@ def test_a_growing_vessel_gets_more_blocks_and_tasks_instead_of_larger_ones(spar
         assert (skew.heavy_keys, skew.task_rows, skew.heavy_tasks >= size / 25) == ([VESSEL], 100, True)
     history = identity_history(reports).where(f"mmsi = {VESSEL}")
     assert values(history, "version_no", "vessel_name", "report_count") == [(1, "old", 130), (2, "new", 270)]
+
+
+def test_repeated_keys_too_many_to_broadcast_do_not_shuffle_the_history(spark, long_history):
+    warehouse, delivery = long_history
+    assert 0 < rows_shuffled_by(spark, lambda: merge.merge_cleaned(warehouse, delivery, Run())) < 500
+    counts = warehouse[CLEANED].read().groupBy("duplicate_count").count()
+    assert values(counts, "duplicate_count", "count") == [(1, 3000), (2, 2)]

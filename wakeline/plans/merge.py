@@ -49,8 +49,9 @@ def merge_cleaned(warehouse: Warehouse, delivery: Delivery, run: Run, settings:
     arrived = materialize(model.stamp(clean_reports(delivery.reports, settings.strict), run), "delivery")
     stored = table.read(model.layout.partitions_of(arrived))
     # A delivery's keys soon outgrow a broadcast, so they meet the stored keys alone. Few of them are repeated.
-    keys = materialize(stored.select(*_SAME_REPORT).join(arrived, _SAME_REPORT, "semi").distinct(), "repeated-keys")
-    repeated = materialize(stored.join(keys, _SAME_REPORT, "semi"), "repeated")
+    shared = matching_rows(stored.select(*_SAME_REPORT), arrived.select(*_SAME_REPORT))
+    keys = materialize(shared.distinct(), "repeated-keys")
+    repeated = materialize(matching_rows(stored, keys), "repeated")
     reports = forget_skew(arrived.unionByName(repeated))
     judged = model.stamp(reflag_reports(reports), run)
     table.patch(judged, keys, delivery.delivery_id, tasks=sorting_tasks(warehouse.spark, reports.count()))
