@@ -99,6 +99,18 @@ def test_a_silence_is_stored_while_it_lasts_and_ended_by_the_earliest_return(ste
     assert alerts() == [(VESSEL, at(0), at(29.5 * HOUR))]
 
 
+def test_vessels_that_share_a_state_fall_silent_on_their_own(spark, step, warehouse):
+    table, other = warehouse[silence.SILENCE_ALERTS], VESSEL + silence._SHARDS
+    step(silence.silence_alerts, report(0), report(10 * HOUR, mmsi=other), report(26 * HOUR, mmsi=other))
+    assert spark.read.format("statestore").load((table.location / "checkpoint").path).count() == 1
+    stored = table.version().number
+    step(silence.silence_alerts, report(27 * HOUR, mmsi=other))
+    assert table.version().number == stored
+    step(silence.silence_alerts, report(60 * HOUR), close=True)
+    alerts = values(table.read(), "mmsi", "silent_since", "resumed_at")
+    assert alerts == [(VESSEL, at(0), at(60 * HOUR)), (other, at(27 * HOUR), None)]
+
+
 def test_a_copy_that_is_exactly_an_hour_late_still_counts(step, warehouse):
     step(aggregates.duplicate_alerts, report(0), report(HOUR, ingested_at=at(HOUR)))
     step(aggregates.duplicate_alerts, report(0, ingested_at=at(HOUR)), report(0, ingested_at=at(HOUR + 1)), clock(DAY))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +24,9 @@ SILENCE_ALERTS = "silence_alerts"
 _HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 24 * _HOUR_MICROS
 
+# A call into Python costs far more than judging one vessel, so vessels share this prime number of states.
+_SHARDS = 2039
+
 # The first and last time, in microseconds, of reports with no silence among them.
 Spell = tuple[int, int]
 
@@ -44,24 +48,34 @@ def _join_spells(spells: Iterable[Spell], limit: int) -> list[Spell]:
     return joined
 
 
-def _watch_vessel(
+def _watch_vessels(
     key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, limit: int
 ) -> Iterator[pd.DataFrame]:
     """Report a silence once the watermark proves it, and again whenever its end may have moved."""
     if pd.isna(key[0]):
         return
     now = state.getCurrentWatermarkMs() * 1000
-    spells = list(zip(*state.get)) if state.exists else []
+    judged_at, *held = state.get if state.exists else (now,)
+    arrived = []
     for part in [] if state.hasTimedOut else arrivals:
-        spells += zip(part["micros_min"].tolist(), part["micros_max"].tolist())
-    spells = _join_spells(spells, limit)
-    silences = [(before[1], after[0]) for before, after in pairwise(spells)] + [(spells[-1][1], None)]
-
-    still_needed = [spell for spell, (_, resumed) in zip(spells, silences) if resumed is None or resumed > now]
-    state.update(tuple(map(list, zip(*still_needed))))
-    if due := [since + limit for since, _ in silences if since + limit >= now]:
-        state.setTimeoutTimestamp(due[0] // 1000 + 1)
-    if proven := [(key[0], since, resumed, now) for since, resumed in silences if since + limit < now]:
+        arrived += zip(*(part[name].tolist() for name in ("mmsi", "micros_min", "micros_max")))
+    heard_from = {mmsi for mmsi, _, _ in arrived}
+
+    still_needed, due, proven = [], [], []
+    for mmsi, rows in groupby(sorted([*zip(*held), *arrived]), itemgetter(0)):
+        spells = _join_spells((row[1:] for row in rows), limit)
+        for (first, since), (resumed, _) in pairwise([*spells, (None, None)]):
+            if resumed is None or resumed > now:
+                still_needed.append((mmsi, first, since))
+            if since + limit >= now:
+                due.append(since + limit)
+            elif mmsi in heard_from or since + limit >= judged_at:
+                proven.append((mmsi, since, resumed, now))
+
+    state.update((now, *map(list, zip(*still_needed))))
+    if due:
+        state.setTimeoutTimestamp(min(due) // 1000 + 1)
+    if proven:
         yield pd.DataFrame(proven, columns=["mmsi", "since", "resumed", "now"], dtype="Int64")
 
 
@@ -76,11 +90,12 @@ def silence_alerts(feed: DataFrame, warehouse: Warehouse, hours: int = 24) -> li
     )
     silences = (
         with_event_time(spells, feed, F.col("micros_max"))
-        .groupBy("mmsi")
+        .withColumn("shard", F.col("mmsi") % _SHARDS)
+        .groupBy("shard")
         .applyInPandasWithState(
-            partial(_watch_vessel, limit=limit),
+            partial(_watch_vessels, limit=limit),
             "mmsi long, since long, resumed long, now long",
-            "firsts array<long>, lasts array<long>",
+            "judged_at long, vessels array<long>, firsts array<long>, lasts array<long>",
             "update",
             GroupStateTimeout.EventTimeTimeout,
         )
