@@ -263,3 +263,10 @@ def test_repeated_keys_too_many_to_broadcast_do_not_shuffle_the_history(spark, l
     assert 0 < rows_shuffled_by(spark, lambda: merge.merge_cleaned(warehouse, delivery, Run())) < 500
     counts = warehouse[CLEANED].read().groupBy("duplicate_count").count()
     assert values(counts, "duplicate_count", "count") == [(1, 3000), (2, 2)]
+
+
+def test_retyped_vessels_too_many_to_broadcast_do_not_have_all_reports_sorted(spark):
+    session, found = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), []
+    reports = typed_reports(frame(session, [*map(report, range(3000)), report(3000, vesseltype=52.0)]))
+    assert 0 < rows_shuffled_by(spark, lambda: found.extend(vessels.vessel_profiles(reports).collect())) < 500
+    assert [profile.vessel_type for profile in found] == [52]

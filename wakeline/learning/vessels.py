@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import sphere_xyz
 from wakeline.functions.ordering import report_rank
 from wakeline.learning.training import fit_and_save, fold
+from wakeline.operators.matching import matching_rows
 from wakeline.sources.scratch import materialize
 
 # The AIS ship type codes of each kind of vessel. Any other positive code is of the last kind.
@@ -80,7 +81,7 @@ def vessel_profiles(cleaned: DataFrame) -> DataFrame:
     vessels = materialize(by_vessel.agg(*(F.expr(v).alias(k) for k, v in figures.items())), "vessel-figures")
     retyped = vessels.where("lowest_type < highest_type").selectExpr("mmsi", "typed_at AS base_datetime")
     last_types = (
-        cleaned.join(materialize(retyped, "retyped-vessels"), retyped.columns, "semi")
+        matching_rows(cleaned, materialize(retyped, "retyped-vessels"))
         .where("vessel_type > 0")
         .groupBy("mmsi")
         .agg(F.max(report_rank())["vessel_type"].alias("last_type"))
