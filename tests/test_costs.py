@@ -1,9 +1,11 @@
 """What jobs shuffle, sort and store, which decides how far they scale."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.builders import VESSEL, at, frame, report, values
@@ -195,8 +197,12 @@ def rows_shuffled_by(spark: SparkSession, job: Callable[[], object]) -> int:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty(120_000)
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for found in jobs for stage in found.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    shuffled = 0
+    for stage in {stage for found in jobs for stage in found.stageIds}:
+        # A busy session can forget a skipped stage at any moment. Those have written nothing.
+        with suppress(Py4JJavaError):
+            shuffled += engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return shuffled
 
 
 @pytest.fixture
