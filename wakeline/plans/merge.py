@@ -137,13 +137,16 @@ def merge_anomalies(warehouse: Warehouse, delivery: Delivery, run: Run, settings
     span = F.sequence(slot_start("slot", seconds).cast("date"), slot_start("slot + 1", seconds).cast("date"))
     days = model.layout.partitions_of(slots.select(F.explode(span).alias("position_timestamp")))
 
+    def near_delivery(reports: DataFrame) -> DataFrame:
+        slotted = reports.withColumn("slot", slot_of("base_datetime", seconds))
+        return matching_rows(slotted, slots.select("mmsi", "slot")).drop("slot")
+
     def affected(events: DataFrame) -> DataFrame:
         slotted = events.withColumn("slot", slot_of("position_timestamp", seconds))
         return slotted.join(slots.where("affected"), ["mmsi", "slot"], "semi").drop("slot")
 
     # The rules read a heavy vessel's reports several times, so the history is searched once and the finds stored.
-    history = cleaned.read(days).select(*RULE_INPUT_COLUMNS, slot_of("base_datetime", seconds).alias("slot"))
-    nearby = materialize(matching_rows(history, slots.select("mmsi", "slot")).drop("slot"), "nearby-reports")
+    nearby = materialize(cleaned.read(days, near_delivery).select(*RULE_INPUT_COLUMNS), "nearby-reports")
     new = materialize(affected(detect_anomalies(nearby, settings.rules)), "events")
     old = affected(table.read(days))
     changes = _differences(old.select(new.columns), new).withColumn("delivery_id", F.lit(delivery.delivery_id))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -45,6 +45,8 @@ _SMALL_SPLITS = {
     "spark.sql.files.openCostInBytes": _ROW_GROUP_BYTES // 32,
 }
 
+Pick = Callable[[DataFrame], DataFrame]
+
 _BASE = "(base)"
 _BATCH_LABEL = re.compile(r"\(batch (\d+)\)")
 
@@ -190,9 +192,12 @@ class Table:
         version = self.current()
         return version is not None and version.includes(label)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the named partitions or appended loads."""
-        return self._rows(self.version(), parts, "anti")
+    def read(self, parts: Collection[str] | None = None, pick: Pick = lambda rows: rows) -> DataFrame:
+        """The table as it is now, or only the named partitions or appended loads.
+
+        ``pick`` drops unwanted rows before they are joined to the superseded keys. It must keep all columns.
+        """
+        return self._rows(self.version(), parts, "anti", pick)
 
     def read_in_small_splits(self) -> DataFrame:
         """The whole table at about one row group per task, for jobs whose tasks sort all that they read."""
@@ -347,16 +352,18 @@ class Table:
             folders += [write / name for name in write.names()] if write.path in partly_used else [write]
         return [folder.path for folder in folders if folder.path not in in_use]
 
-    def _rows(self, version: Version, parts: Collection[str] | None, against_superseded: str) -> DataFrame:
+    def _rows(
+        self, version: Version, parts: Collection[str] | None, against_superseded: str, pick: Pick = lambda rows: rows
+    ) -> DataFrame:
         def generation(number: int, schema: StructType | str, folders: list[str]) -> DataFrame:
             return self.spark.read.schema(schema).parquet(*folders).withColumn("generation", F.lit(number))
 
         wanted = [[at[name] for name in sorted(at) if parts is None or name in parts] for at in version.generations()]
         if not version.patches:
-            return self.spark.read.schema(version.struct()).parquet(*wanted[0])
+            return pick(self.spark.read.schema(version.struct()).parquet(*wanted[0]))
         stored = (generation(number, version.struct(), folders) for number, folders in enumerate(wanted))
         gone = (generation(n, patch.keys_schema, [patch.keys_folder]) for n, patch in enumerate(version.patches, 1))
-        stored, gone = reduce(DataFrame.union, stored).alias("stored"), reduce(DataFrame.union, gone).alias("gone")
+        stored, gone = pick(reduce(DataFrame.union, stored)).alias("stored"), reduce(DataFrame.union, gone).alias("gone")
         return stored.join(gone, F.expr(version.is_superseded()), against_superseded).drop("generation")
 
     def _small_loads(self, version: Version, min_pieces: int) -> list[str]:
